@@ -27,7 +27,8 @@ HASHED_FEATURES = 2**14
 
 def fit_classifier(examples: DataFrame, categories: list[str]) -> PipelineModel | None:
     """Fit the boolean column `label` from text columns. None if no example has a label."""
-    cells = materialize(examples.dropna(subset="label").groupBy(*categories, F.col("label").cast("double").alias("label")).count())
+    answered = examples.dropna(subset="label").withColumn("label", F.col("label").cast("double"))
+    cells = materialize(answered.groupBy(*categories, "label").count())
     example_count = cells.agg(F.sum("count")).first()[0]
     if not example_count:
         return None

@@ -13,12 +13,16 @@ from cabtally.learning import features
 from cabtally.learning.features import DEFAULT_CUTOFF, RATE_CODES, TIME_SLOTS, ZONE_KINDS
 from cabtally.operators.joins import Lookup
 from cabtally.operators.zones import read_zones, with_zones
+from cabtally.sources.scratch import materialize
 from cabtally.sources.tables import read_table
 from cabtally.sources.versioned import no_rows
 
 # Durations outside this range are taken for meter faults and not learned from.
 SHORTEST_MINUTES, LONGEST_MINUTES = 1, 180
 
+# Distances are told apart when they differ by about this fraction.
+DISTANCE_STEP = 0.05
+
 CATEGORY_SIZES = {"slot": TIME_SLOTS, "rate": len(RATE_CODES) + 1, "from_kind": len(ZONE_KINDS) + 1, "to_kind": len(ZONE_KINDS) + 1}
 MEASURES = ("log_miles", "log_miles_squared", "is_unmapped", "is_within_zone")
 
@@ -26,16 +30,18 @@ MEASURES = ("log_miles", "log_miles_squared", "is_unmapped", "is_within_zone")
 def fit_duration_model(trips: DataFrame, zones: Lookup) -> PipelineModel:
     """Regress the logarithm of the duration on distance, time of week, rate and kinds of zone.
 
-    Traffic stretches a ride by a factor, which the logarithm makes additive. The normal equations need one pass
-    over the trips and no shuffle.
+    Traffic stretches a ride by a factor, which the logarithm makes additive. Trips with equal inputs become
+    one weighted example, which gives the same fit from a table whose size does not follow the number of trips.
     """
     indicators = [f"{name}_indicators" for name in CATEGORY_SIZES]
     stages = [
         OneHotEncoder(inputCols=list(CATEGORY_SIZES), outputCols=indicators, dropLast=False),
         VectorAssembler(inputCols=[*MEASURES, *indicators], outputCol="features"),
-        LinearRegression(labelCol="log_minutes", solver="normal", regParam=1e-3, standardization=False),
+        LinearRegression(labelCol="log_minutes", weightCol="trips", regParam=1e-3, standardization=False),
     ]
-    return Pipeline(stages=stages).fit(_described(trips, zones).withColumn("log_minutes", F.log(features.trip_minutes())))
+    alike = _described(trips, zones).groupBy(*CATEGORY_SIZES, *MEASURES)
+    examples = alike.agg(F.count("*").alias("trips"), F.avg(F.log(features.trip_minutes())).alias("log_minutes"))
+    return Pipeline(stages=stages).fit(materialize(examples))
 
 
 def with_predicted_minutes(trips: DataFrame, zones: Lookup, model: PipelineModel) -> DataFrame:
@@ -52,7 +58,7 @@ def _described(trips: DataFrame, zones: Lookup) -> DataFrame:
         features.category("dropoff_zone.zone_kind", ZONE_KINDS),
     )
     miles = features.straight_miles()
-    log_miles = F.zeroifnull(F.log(miles + 0.5))
+    log_miles = F.zeroifnull(F.rint(F.log(miles + 0.5) / DISTANCE_STEP) * DISTANCE_STEP)
     measures = (log_miles, F.pow(log_miles, 2), F.isnull(miles), F.expr("(pickup_location_id = dropoff_location_id) IS TRUE"))
     # Declaring how many values a category has spares the encoder a pass over the trips to find out.
     return with_zones(trips, zones, "zone_kind", "east_miles", "north_miles").select(

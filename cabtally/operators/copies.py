@@ -32,12 +32,16 @@ def first_copies(rows: DataFrame, order: Sequence[str], **aggregates: Column) ->
 
 
 def not_held(offered: DataFrame, held: DataFrame) -> DataFrame:
-    """The rows of a stored table `offered` whose trip is not among `held`.
+    """The rows of a stored table `offered` whose trip is not among `held`, which may be far larger.
 
-    `held` may be far larger. It is narrowed to the offered fingerprints first, so that a small delivery costs
-    one scan of it and no shuffle.
+    Whole rows are compared only where fingerprints agree. A small delivery thus costs one scan of `held` and no
+    shuffle of it, and a large one shuffles little more than fingerprints.
     """
-    prints = Lookup.of_stored(offered).select(fingerprint())
-    trip = F.struct(*TRIP_FIELDS).alias("trip")
-    suspects = prints.join_to(held.select(fingerprint(), trip), ["fingerprint"], "semi").select("trip").distinct()
-    return offered.select("*", trip).join(suspects, "trip", "anti").drop("trip")
+    key, trip = ["fingerprint"], F.struct(*TRIP_FIELDS).alias("trip")
+    offers, holdings = offered.select("*", fingerprint(), trip), held.select(fingerprint(), trip)
+    suspects = Lookup.of_stored(offers.select(*key))
+    if not suspects.is_small:
+        suspects = Lookup.of(holdings.select(*key).distinct().join(suspects.table, key, "semi"))
+    rivals = suspects.join_to(holdings, key, "semi").select("trip").distinct()
+    cleared = suspects.join_to(offers, key, "semi").join(rivals, "trip", "anti")
+    return suspects.join_to(offers, key, "anti").unionByName(cleared).select(*offered.columns)

@@ -21,20 +21,19 @@ def follow_to_roots(links: DataFrame) -> Lookup:
     first = Lookup.of(links.selectExpr("node", "parent AS root", "1L AS depth", "false AS is_settled"))
     pending, settled = first.table, []
     while True:
-        known = Lookup(reduce(DataFrame.unionByName, settled, pending), first.most_rows)
+        known = first.no_larger(reduce(DataFrame.unionByName, settled, pending))
         onward = known.select(F.col("node").alias("root"), F.struct("root", "depth", "is_settled").alias("onward"))
-        jumped = materialize(
-            onward.join_to(pending, ["root"], "left").selectExpr(
-                "node",
-                "coalesce(onward.root, root) AS root",
-                "depth + coalesce(onward.depth, 0) AS depth",
-                "coalesce(onward.is_settled, true) AS is_settled",
-            )
+        further = onward.join_to(pending, ["root"], "left").selectExpr(
+            "node",
+            "coalesce(onward.root, root) AS root",
+            "depth + coalesce(onward.depth, 0) AS depth",
+            "coalesce(onward.is_settled, true) AS is_settled",
         )
+        jumped = materialize(further)
         settled.append(jumped.where("is_settled"))
         pending = jumped.where("NOT is_settled")
         if pending.isEmpty():
-            return Lookup(reduce(DataFrame.unionByName, settled).drop("is_settled"), first.most_rows)
+            return first.no_larger(reduce(DataFrame.unionByName, settled).drop("is_settled"))
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -14,30 +14,39 @@ BROADCAST_ROWS = 500_000
 # A key is split into slices of about this many rows for a shuffle join.
 ROWS_PER_SLICE = 2_000_000
 
-# Only the heaviest keys are split. Any other key then holds less than this fraction's inverse of all rows.
+# Only this many of the heaviest keys are split. Any other holds under a ten-thousandth of the rows and joins as it is.
 MOST_HOT_KEYS = 10_000
 
 
+def has_at_most(rows: DataFrame, count: int) -> bool:
+    """Whether a table has no more than `count` rows. It is read only as far as needed to tell."""
+    return rows.select().offset(count).isEmpty()
+
+
 @dataclass(frozen=True)
 class Lookup:
-    """A narrow table with one row per key, together with a proven upper bound on its rows."""
+    """A narrow table to join to a large one, and whether it was found small enough to broadcast."""
 
     table: DataFrame
-    most_rows: int
+    is_small: bool
 
     @classmethod
     def of_stored(cls, table: DataFrame) -> "Lookup":
         """Measure a table that is cheap to read again."""
-        return cls(table, table.count())
+        return cls(table, has_at_most(table, BROADCAST_ROWS))
 
     @classmethod
     def of(cls, table: DataFrame) -> "Lookup":
         """Compute a derived table once and measure it."""
         return cls.of_stored(materialize(table))
 
+    def no_larger(self, table: DataFrame) -> "Lookup":
+        """A lookup of a table that cannot have more rows than this one, such as an aggregate of it."""
+        return replace(self, table=table)
+
     def select(self, *columns: Column | str) -> "Lookup":
         """The same lookup with other columns or column names."""
-        return replace(self, table=self.table.select(*columns))
+        return self.no_larger(self.table.select(*columns))
 
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Like `rows.join(table, keys, how)` for inner, left, semi and anti joins.
@@ -45,7 +54,7 @@ class Lookup:
         A small lookup is broadcast, and `rows` is not shuffled at all. A large one is joined by shuffle with
         the hot keys of `rows` spread over several tasks, unless `rows` is a stream, whose keys cannot be counted ahead.
         """
-        if self.most_rows <= BROADCAST_ROWS:
+        if self.is_small:
             return rows.join(F.broadcast(self.table), list(keys), how)
         if rows.isStreaming:
             return rows.join(self.table, list(keys), how)

@@ -1,19 +1,8 @@
 -- One row per line and field position, with the field's text, its value by type, and whether it is well formed.
-WITH layout AS (
-    SELECT unnest(range(18))::INTEGER AS field_position,
-           unnest(['vendor_id', 'pickup_ts', 'dropoff_ts', 'passenger_count', 'trip_distance', 'rate_code_id',
-                   'store_and_fwd_flag', 'pickup_location_id', 'dropoff_location_id', 'payment_type', 'fare_amount',
-                   'extra', 'mta_tax', 'tip_amount', 'tolls_amount', 'improvement_surcharge', 'total_amount',
-                   'congestion_surcharge']) AS field_name,
-           unnest(string_split(line_text, ',')[1:18]) AS field_text,
-           line_id, file_name
+WITH texts AS (
+    SELECT line_id, file_name, unnest(range(18))::INTEGER AS field_position,
+           unnest(string_split(line_text, ',')[1:18]) AS field_text
     FROM trip_lines
-), kinds AS (
-    SELECT *, CASE WHEN field_position IN (1, 2) THEN 'timestamp'
-                   WHEN field_position = 6 THEN 'string'
-                   WHEN field_position IN (0, 3, 5, 7, 8, 9) THEN 'integer'
-                   ELSE 'float' END AS kind
-    FROM layout
 )
 SELECT *,
        CASE WHEN kind = 'integer' AND regexp_full_match(field_text, '[+-]?\d+')
@@ -28,4 +17,5 @@ SELECT *,
        field_text IS NOT NULL
            AND (kind = 'string' OR integer_value IS NOT NULL OR timestamp_value IS NOT NULL OR float_value IS NOT NULL)
            AS is_parsed
-FROM kinds
+FROM texts
+JOIN $field_layout USING (field_position)

@@ -3,11 +3,13 @@
 A window function sorts each group in a single task. Here the order is cut into contiguous blocks of similar
 size instead. Each block is summarised, and what the earlier blocks carry into it is joined back. At most one
 row per block is carried, so that table is bounded by the number of partitions and can be broadcast.
+
+Spark reads the input twice, first to choose the cuts, so costly input should be materialized beforehand.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cabtally.functions.times import MINUTE
@@ -18,6 +20,11 @@ from cabtally.sources.scratch import materialize, pin_partitions
 TIME_SLICE = 5 * MINUTE
 
 
+def per_group(*keys: Column | str) -> WindowSpec:
+    """A window over many small groups. It leads with their hash, as Spark sorts fastest when the first key decides."""
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
 def earlier_rows(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     """The frame of all rows before the current one in its group."""
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

@@ -50,9 +50,12 @@ def invalid_lines(lines: DataFrame) -> DataFrame:
         for name in fields_of_type(*REASONS)
     ]
     too_short = F.when(F.col("field_count") < FIELD_COUNT, F.array(F.lit(None), F.lit("too_few_fields")))
+    # The few invalid lines are gathered first. That keeps the diagnosis out of the generated method that checks
+    # every line, which would otherwise grow too large for the JVM to compile.
     return (
         parse_lines(lines)
         .where("NOT is_valid")
+        .hint("rebalance")
         .withColumns({"fields": split_line("line_text"), "field_count": F.regexp_count("line_text", F.lit(",")) + 1})
         .withColumn("fault", F.coalesce(too_short, *faults))
         .selectExpr(*lines.columns, "field_count", "fault[0] AS bad_field", "fault[1] AS reason")

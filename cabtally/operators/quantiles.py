@@ -15,15 +15,18 @@ def exact_percentiles(
     value, before the shuffle, so a group costs its number of distinct values and not its number of rows. That
     suits values on a grid, such as whole seconds. `extra` aggregates see `value` and its count `occurrences`.
     """
-    group = Window.partitionBy(*keys)
+    # Spark sorts fastest when the first key decides, so the group's hash leads.
+    group = ["_hash", *keys]
+    ascending = Window.partitionBy(*group).orderBy(value)
+    so_far, everything = (ascending.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
     histogram = (
         rows.groupBy(*keys, value)
         .agg(F.count("*").alias("occurrences"))
-        .withColumn("_through", F.sum("occurrences").over(group.orderBy(value)))
-        .withColumn("_all", F.sum("occurrences").over(group))
+        .withColumn("_hash", F.xxhash64(*keys))
+        .withColumns({"_through": F.sum("occurrences").over(so_far), "_all": F.sum("occurrences").over(everything)})
     )
     picks = [
         F.min(F.when(F.col("_through") * 100 >= F.col("_all") * percent, F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
-    return histogram.groupBy(*keys).agg(F.sum("occurrences").alias("row_count"), *picks, *extra)
+    return histogram.groupBy(*group).agg(F.sum("occurrences").alias("row_count"), *picks, *extra).drop("_hash")

@@ -12,20 +12,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 LEAST_GAIN = 1e-12
 
 
-def rank_zones(routes: pd.DataFrame, damping: float, steps: int) -> pd.DataFrame:
-    """PageRank over one vendor's routes, as the scaled visits of cabs that start once from every zone."""
+def rank_zones(routes: pd.DataFrame, damping: float, tolerance: float) -> pd.DataFrame:
+    """PageRank over one vendor's routes, by power iteration. Whatever does not follow a route jumps."""
     zones, origin, target = _number_zones(routes)
     trips = routes["trips"].to_numpy()
     chance = damping * trips / np.bincount(origin, trips)[origin]
-    visits = np.ones(len(zones))
-    for _ in range(steps):
-        visits = 1 + np.bincount(target, visits[origin] * chance, len(zones))
+    previous, rank = 0.0, np.full(len(zones), 1 / len(zones))
+    while np.abs(rank - previous).max() > tolerance:
+        followed = np.bincount(target, rank[origin] * chance, len(zones))
+        previous, rank = rank, followed + (1 - followed.sum()) / len(zones)
     return pd.DataFrame(
         {
             "vendor_id": routes["vendor_id"].iat[0],
             "location_id": zones,
             "arrival_count": np.bincount(target, trips, len(zones)).astype(np.int64),
-            "flow_rank": visits / visits.sum(),
+            "flow_rank": rank,
         }
     )
 

@@ -2,13 +2,12 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.functions.times import MINUTE, elapsed, micros, shifted, window_start
 from cabtally.operators.graphs import follow_to_roots
-from cabtally.operators.joins import Lookup
-from cabtally.operators.ordering import TIME_SLICE
+from cabtally.operators.ordering import TIME_SLICE, per_group
 from cabtally.operators.windows import timed_trips
 from cabtally.sources.tables import read_table
 
@@ -27,7 +26,7 @@ def handovers(trips: DataFrame, longest_wait: timedelta) -> DataFrame:
         "stack(2, pickup_location_id, pickup_ts, trip_id, NULL, dropoff_location_id, dropoff_ts, NULL, trip_id)"
         " AS (location_id, at, starts, ends)"
     )
-    timeline = Window.partitionBy("vendor_id", "location_id", "slice").orderBy("at")
+    timeline = per_group("vendor_id", "location_id", "slice").orderBy("at")
     still_waiting = F.isnull("before.starts") & (elapsed("before.at", "at") <= micros(longest_wait))
     return (
         trips.selectExpr("vendor_id", events)
@@ -48,14 +47,15 @@ def chains(trips: DataFrame, longest_wait: timedelta = 15 * MINUTE) -> DataFrame
     moving = timed_trips(trips).where("dropoff_ts > pickup_ts")
     heads = follow_to_roots(handovers(moving, longest_wait).toDF("node", "parent"))
     places = heads.select(F.col("node").alias("trip_id"), "root", "depth")
-    lengths = heads.table.groupBy(F.col("root").alias("chain_id")).agg(F.max("depth").alias("links"))
+    lengths = heads.no_larger(heads.table.groupBy(F.col("root").alias("chain_id")).agg(F.max("depth").alias("links")))
     placed = places.join_to(moving.select("trip_id", "vendor_id"), ["trip_id"], "left")
-    return (
-        Lookup(lengths, heads.most_rows)
-        .join_to(placed.withColumn("chain_id", F.coalesce("root", "trip_id")), ["chain_id"], "left")
-        .selectExpr(
-            "trip_id", "vendor_id", "chain_id", "coalesce(depth, 0) + 1 AS chain_position", "coalesce(links, 0) + 1 AS chain_length"
-        )
+    named = placed.withColumn("chain_id", F.coalesce("root", "trip_id"))
+    return lengths.join_to(named, ["chain_id"], "left").selectExpr(
+        "trip_id",
+        "vendor_id",
+        "chain_id",
+        "coalesce(depth, 0) + 1 AS chain_position",
+        "coalesce(links, 0) + 1 AS chain_length",
     )
 
 

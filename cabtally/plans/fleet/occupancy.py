@@ -18,7 +18,7 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
     over the slices' net changes, so no task sorts all events of a vendor.
     """
     events = "stack(2, pickup_ts, 1, dropoff_ts, -1) AS (at, change)"
-    in_slice = Window.partitionBy("vendor_id", "slice").orderBy("at")
+    in_slice = Window.partitionBy("slice", "vendor_id").orderBy("at")
     slices = (
         timed_trips(trips)
         .where("dropoff_ts > pickup_ts")
@@ -27,7 +27,7 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
         .agg(F.sum("change").alias("change"), F.expr("count_if(change > 0) AS pickups"))
         .withColumn("slice", window_start("at", TIME_SLICE))
         .withColumn("level", F.sum("change").over(in_slice))
-        .groupBy("vendor_id", "slice")
+        .groupBy("slice", "vendor_id")
         .agg(
             F.sum("change").alias("change"),
             F.sum("pickups").alias("pickups"),

@@ -1,5 +1,6 @@
 """Writing trip text files that the report jobs can read."""
 
+from datetime import date
 from functools import reduce
 from operator import and_
 
@@ -8,13 +9,12 @@ from pyspark.sql import functions as F
 
 from cabtally.functions.amounts import is_plausible
 from cabtally.functions.line_format import trip_line
-from cabtally.functions.times import calendar_day
+from cabtally.functions.times import DAY, MICROSECOND, calendar_day, midnight, shifted
 from cabtally.operators.ordering import sorted_and_numbered
 from cabtally.operators.parsing import valid_trips
 from cabtally.schema import TRIP_FIELDS, fields_of_type
-from cabtally.sources.replay import partitions_for
-from cabtally.sources.scratch import new_folder
-from cabtally.sources.tables import read_table
+from cabtally.sources.scratch import materialize, new_folder
+from cabtally.sources.tables import partitions_for, read_landed_lines, read_table
 from cabtally.sources.text import write_lines
 
 # Spark numbers part files with five digits; beyond that their names would no longer sort in order.
@@ -25,7 +25,8 @@ def export_obstacle() -> Column:
     """Why a trip cannot be written as a valid line, or null if it can."""
     has_null = F.expr(" OR ".join(f"{name} IS NULL" for name in TRIP_FIELDS))
     has_plausible_floats = reduce(and_, map(is_plausible, fields_of_type("float")))
-    has_plain_years = reduce(and_, (F.year(calendar_day(name)).between(0, 9999) for name in fields_of_type("timestamp")))
+    first, last = midnight(date.min), shifted(midnight(date.max), DAY - MICROSECOND)
+    has_plain_years = reduce(and_, (F.col(name).between(first, last) for name in fields_of_type("timestamp")))
     return (
         F.when(has_null, "null_field")
         .when(~has_plausible_floats, "implausible_float")
@@ -39,7 +40,8 @@ def export_trips(trips: DataFrame, output_dir: str) -> DataFrame:
 
     Returns the `trip_id` and `line_text` of the exported trips.
     """
-    judged = trips.withColumn("reason", export_obstacle())
+    # The one-row generator puts judging and formatting into separate generated methods, each small enough to compile.
+    judged = trips.withColumn("reason", F.explode(F.array(export_obstacle())))
     lines = judged.where("reason IS NULL").select("trip_id", trip_line().alias("line_text"))
     write_lines(lines, f"{output_dir}/lines")
     judged.where("reason IS NOT NULL").write.parquet(f"{output_dir}/quarantine", mode="overwrite")
@@ -52,7 +54,7 @@ def write_in_pickup_order(lines: DataFrame, output_dir: str, file_count: int) ->
     Earlier output is replaced. Returns the lines with their `replay_no`, from 1, and their `pickup_day`.
     """
     order = ("pickup_ts", "dropoff_ts", "line_id")
-    timed = valid_trips(lines).select(*order, "line_text")
+    timed = materialize(valid_trips(lines).select(*order, "line_text"))
     numbered = sorted_and_numbered(timed, order, "replay_no", min(file_count, MOST_ORDERED_FILES))
     write_lines(numbered, output_dir)
     return numbered.select("replay_no", "line_id", calendar_day("pickup_ts").alias("pickup_day"), "line_text")
@@ -65,5 +67,5 @@ def export_trip_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def sort_lines_for_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rewrite the landed lines in ascending pickup order, so that replaying them as a stream drops nothing."""
-    lines = read_table(spark, sf_dir, "trip_lines")
+    lines = read_landed_lines(spark, sf_dir)
     return write_in_pickup_order(lines, new_folder(spark, "sorted"), partitions_for(spark, sf_dir, "trip_lines"))

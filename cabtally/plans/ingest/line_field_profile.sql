@@ -1,8 +1,9 @@
 SELECT field_position, field_name,
-       count(*) FILTER (field_text IS NULL) AS missing_count,
+       count(line_id) FILTER (field_text IS NULL) AS missing_count,
        count(*) FILTER (field_text = '') AS empty_count,
        count(*) FILTER (field_text != '' AND is_parsed) AS parsed_count,
        count(*) FILTER (field_text != '' AND NOT is_parsed) AS malformed_count,
        count(DISTINCT file_name) FILTER (field_text != '' AND NOT is_parsed) AS malformed_files
-FROM $line_fields
+FROM $field_layout
+LEFT JOIN $line_fields USING (field_position, field_name)
 GROUP BY ALL

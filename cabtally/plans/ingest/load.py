@@ -8,7 +8,7 @@ from cabtally.operators.parsing import invalid_lines, parse_lines
 from cabtally.schema import TRIP_FIELDS, TRIP_SCHEMA
 from cabtally.sources.replay import lines_as_files
 from cabtally.sources.scratch import new_folder
-from cabtally.sources.tables import publish_table, read_table
+from cabtally.sources.tables import publish_table, read_landed_lines
 from cabtally.sources.text import read_lines
 
 
@@ -59,4 +59,4 @@ def ingest_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def validate_trips(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write every landed line that would fail a strict run to a quarantine table, with the reason, and return it."""
-    return publish_table(invalid_lines(read_table(spark, sf_dir, "trip_lines")), output)
+    return publish_table(invalid_lines(read_landed_lines(spark, sf_dir)), output)

@@ -3,46 +3,53 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.functions.line_format import FIELD_COUNT, POSITIONS, field_text, parse_field, split_line
+from cabtally.functions.line_format import field_text, parse_field, split_line
 from cabtally.functions.times import HOUR, MILLISECOND, elapsed, whole, window_start
 from cabtally.operators.ordering import with_earlier_max
 from cabtally.operators.parsing import parse_lines, valid_trips
 from cabtally.schema import TRIP_FIELDS
-from cabtally.sources.tables import read_table
+from cabtally.sources.scratch import materialize
+from cabtally.sources.tables import read_landed_lines
 
-# One letter per field sums up a line, so lines are counted by pattern before anything is done per field.
-MISSING, EMPTY, PARSED, MALFORMED = "-", "e", "p", "x"
-COUNT_COLUMNS = {MISSING: "missing_count", EMPTY: "empty_count", PARSED: "parsed_count", MALFORMED: "malformed_count"}
+STATES = ("missing", "empty", "parsed", "malformed")
 
 
 def field_profile(lines: DataFrame) -> DataFrame:
-    """Per field position, the lines in which it is missing, empty, parsed or malformed, and the files at fault."""
-    is_plain = F.expr("is_valid AND store_and_fwd_flag != ''")
-    pattern = F.when(is_plain, PARSED * FIELD_COUNT).otherwise(F.concat(*[_state(name) for name in TRIP_FIELDS]))
-    counts = [F.sum(F.when(F.col("state") == state, F.col("count"))).alias(name) for state, name in COUNT_COLUMNS.items()]
+    """Per field position, the lines in which it is missing, empty, parsed or malformed, and the files at fault.
+
+    Lines in which every field parses are only counted. Just the others are taken apart field by field.
+    """
+    odd_text = F.expr("IF(is_valid AND store_and_fwd_flag != '', NULL, line_text)")
+    counts = [F.expr(f"sum(lines) FILTER (WHERE state = '{state}') AS {state}_count") for state in STATES]
     tallies = (
         parse_lines(lines)
-        .withColumn("fields", F.when(~is_plain, split_line("line_text")))
-        .groupBy("file_name", pattern.alias("pattern"))
-        .count()
-        .select("file_name", "count", F.posexplode(F.split("pattern", "")).alias("field_position", "state"))
+        .groupBy("file_name", odd_text.alias("odd_text"))
+        .agg(F.count("*").alias("lines"))
+        .withColumn("fields", split_line("odd_text"))
+        .select("file_name", "lines", F.posexplode(F.array(*map(_state, TRIP_FIELDS))).alias("field_position", "state"))
         .groupBy("field_position", "state", "file_name")
-        .agg(F.sum("count").alias("count"))
+        .agg(F.sum("lines").alias("lines"))
         .groupBy("field_position")
-        .agg(*counts, F.count_if(F.col("state") == MALFORMED).alias("malformed_files"))
+        .agg(*counts, F.expr("count_if(state = 'malformed') AS malformed_files"))
     )
-    names = lines.sparkSession.tvf.posexplode(F.lit(list(POSITIONS))).toDF("field_position", "field_name")
+    names = lines.sparkSession.tvf.posexplode(F.lit(list(TRIP_FIELDS))).toDF("field_position", "field_name")
     return names.join(tallies, "field_position", "left").fillna(0)
 
 
 def _state(name: str) -> Column:
     text = field_text(name)
-    return F.when(F.isnull(text), MISSING).when(text == "", EMPTY).when(F.isnull(parse_field(name)), MALFORMED).otherwise(PARSED)
+    return (
+        F.when(F.isnull("fields"), "parsed")
+        .when(F.isnull(text), "missing")
+        .when(text == "", "empty")
+        .when(F.isnull(parse_field(name)), "malformed")
+        .otherwise("parsed")
+    )
 
 
 def order_audit(lines: DataFrame) -> DataFrame:
     """Per file, how many valid lines have a pickup behind an earlier line's, and how many have missed their window."""
-    pickups = valid_trips(lines).select("file_name", "line_id", "pickup_ts")
+    pickups = materialize(valid_trips(lines).select("file_name", "line_id", "pickup_ts"))
     lag = elapsed("pickup_ts", "mark")
 
     def past_window(hours: int) -> Column:
@@ -63,9 +70,9 @@ def order_audit(lines: DataFrame) -> DataFrame:
 
 def line_field_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Profile each of the 18 positions of the landed lines, to see which fields senders get wrong."""
-    return field_profile(read_table(spark, sf_dir, "trip_lines"))
+    return field_profile(read_landed_lines(spark, sf_dir))
 
 
 def pickup_order_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Check whether the pickups of each landed file ascend, as a stream without a grace period assumes."""
-    return order_audit(read_table(spark, sf_dir, "trip_lines"))
+    return order_audit(read_landed_lines(spark, sf_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cabtally.functions.line_format import field_text, parse_field, split_line
 from cabtally.schema import TRIP_FIELDS, fields_of_type
 from cabtally.sources.replay import lines_as_files
-from cabtally.sources.tables import read_table
+from cabtally.sources.tables import read_landed_lines
 from cabtally.sources.text import read_lines
 
 
@@ -28,19 +28,19 @@ def scan_text_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def split_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Split every landed line into its 18 fields, as text."""
-    return raw_fields(read_table(spark, sf_dir, "trip_lines"))
+    return raw_fields(read_landed_lines(spark, sf_dir))
 
 
 def cast_int_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The six integer fields of every landed line, valid or not."""
-    return typed_fields(read_table(spark, sf_dir, "trip_lines"), "int")
+    return typed_fields(read_landed_lines(spark, sf_dir), "int")
 
 
 def cast_float_fields(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The nine float fields of every landed line, valid or not."""
-    return typed_fields(read_table(spark, sf_dir, "trip_lines"), "float")
+    return typed_fields(read_landed_lines(spark, sf_dir), "float")
 
 
 def parse_timestamps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pickup and dropoff of every landed line, valid or not."""
-    return typed_fields(read_table(spark, sf_dir, "trip_lines"), "timestamp")
+    return typed_fields(read_landed_lines(spark, sf_dir), "timestamp")

@@ -8,7 +8,7 @@ from cabtally.operators.parsing import parse_lines
 from cabtally.operators.windows import time_span
 from cabtally.schema import TRIP_SCHEMA
 from cabtally.sources.scratch import new_folder
-from cabtally.sources.tables import read_table
+from cabtally.sources.tables import read_landed_lines
 from cabtally.sources.versioned import AppendTable
 
 LEDGER_SCHEMA = "file_name string, line_count bigint, invalid_count bigint, first_invalid_line_id bigint, load_status string"
@@ -44,9 +44,9 @@ class StrictLoader:
         version = self._ledger.latest_version() + 1
         known = self._ledger.read(version - 1).select("file_name")
         verdicts = Lookup.of(file_verdicts(lines).join(known, "file_name", "anti"))
-        if verdicts.most_rows == 0:
+        if verdicts.table.isEmpty():
             return
-        accepted = Lookup(verdicts.table.where("load_status = 'loaded'").select("file_name"), verdicts.most_rows)
+        accepted = verdicts.no_larger(verdicts.table.where("load_status = 'loaded'").select("file_name"))
         self._trips.write(parse_lines(accepted.join_to(lines, ["file_name"], "semi")), version)
         self._ledger.write(verdicts.table, version)
 
@@ -63,5 +63,5 @@ class StrictLoader:
 def strict_file_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Offer the landed files to an empty trip table and state which were loaded and which rejected."""
     loader = StrictLoader(spark, new_folder(spark, "strict-load"))
-    loader.offer(read_table(spark, sf_dir, "trip_lines"))
+    loader.offer(read_landed_lines(spark, sf_dir))
     return loader.statement()

@@ -40,7 +40,7 @@ def rolling_periods(trips: DataFrame, rule: LongTripRule = LONG_TRIP) -> DataFra
     moved = f"named_struct('slice', slice - {length}, 'at', at - {length}, 'own', NULL, 'later', struct(trips, dropoff_ts))"
     parts = instants.selectExpr("vendor_id", f"inline(array({own}, {moved}))").unionByName(whole_slices, allowMissingColumns=True)
 
-    in_slice = Window.partitionBy("vendor_id", "slice")
+    in_slice = Window.partitionBy("slice", "vendor_id")
     return (
         parts.withColumn("later", _tally("later", in_slice.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)))
         .where("own IS NOT NULL")

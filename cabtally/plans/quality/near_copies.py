@@ -22,7 +22,7 @@ from cabtally.sources.scratch import materialize
 from cabtally.sources.tables import read_table
 
 RIDE = ("vendor_id", *ROUTE)
-CELL = (*RIDE, "pickup_cell", "dropoff_cell")
+CELL = ("pickup_cell", "dropoff_cell", *RIDE)
 
 # Half of the neighbouring cells, as steps along pickup and dropoff. The other half reach this cell in turn.
 NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
@@ -36,29 +36,28 @@ def near_copy_groups(trips: DataFrame, tolerance: timedelta = 30 * SECOND) -> Da
     on_grid = (
         timed_trips(trips)
         .dropna(subset=list(ROUTE))
-        .select("trip_id", pickup, dropoff, *RIDE, floor_to(pickup, tolerance), floor_to(dropoff, tolerance))
+        .select("trip_id", pickup, dropoff, floor_to(pickup, tolerance), floor_to(dropoff, tolerance), *RIDE)
         .toDF("trip_id", "pickup", "dropoff", *CELL)
     )
     points = materialize(_points_with_company(on_grid, tolerance))
     components = connected_components(_touching_cells(points, micros(tolerance))).withColumnRenamed("node", "cell_id")
-    cells = materialize(
+    cells = Lookup.of(
         points.where("trip_id = cell_id")
         .join(components, "cell_id", "left")
         .select(*CELL, "cell_trips", F.coalesce("component", "cell_id").alias("group_id"))
     )
-    cell_count = cells.count()
-    sizes = cells.groupBy("group_id").agg(F.sum("cell_trips").alias("group_size")).where("group_size > 1")
-    grouped_cells = Lookup(sizes, cell_count).join_to(cells, ["group_id"])
-    return Lookup(grouped_cells, cell_count).join_to(on_grid, CELL).select("trip_id", "group_id", "group_size")
+    sizes = cells.table.groupBy("group_id").agg(F.sum("cell_trips").alias("group_size")).where("group_size > 1")
+    grouped_cells = cells.no_larger(sizes).join_to(cells.table, ["group_id"])
+    return cells.no_larger(grouped_cells).join_to(on_grid, CELL).select("trip_id", "group_id", "group_size")
 
 
 def _points_with_company(on_grid: DataFrame, tolerance: timedelta) -> DataFrame:
     """One row per cell and pickup, leaving out lone trips that have no other pickup of their ride within reach."""
     reach, time_slice = micros(tolerance), CELLS_PER_SLICE * tolerance
-    by_pickup = Window.partitionBy(*RIDE, "slice").orderBy("pickup")
+    by_pickup = Window.partitionBy("slice", *RIDE).orderBy("pickup")
     previous = F.coalesce(F.lag("pickup").over(by_pickup), F.col("slice"))
     following = F.coalesce(F.lead("pickup").over(by_pickup), F.col("slice") + micros(time_slice))
-    cell = Window.partitionBy(*RIDE, "slice", "pickup_cell", "dropoff_cell")
+    cell = Window.partitionBy("slice", *CELL)
     return (
         on_grid.groupBy(*CELL, "pickup")
         .agg(
@@ -83,7 +82,7 @@ def _touching_cells(points: DataFrame, reach: int) -> DataFrame:
     """
     steps = ", ".join(f"{across * reach}L, {up * reach}L" for across, up in ((0, 0), *NEIGHBOURS))
     is_resident = F.expr("across = 0 AND up = 0")
-    so_far = Window.partitionBy(*RIDE, F.expr("pickup_cell + across"), F.expr("dropoff_cell + up")).orderBy(
+    so_far = Window.partitionBy(F.expr("pickup_cell + across"), F.expr("dropoff_cell + up"), *RIDE).orderBy(
         F.col("pickup") + F.when(is_resident, 0).otherwise(reach)
     )
     return (

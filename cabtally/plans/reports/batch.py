@@ -8,7 +8,7 @@ from cabtally.operators.literal_count import literal_totals
 from cabtally.operators.parsing import valid_trips
 from cabtally.operators.windows import as_report, window_totals
 from cabtally.rules import AIRPORT, LONG_TRIP, AirportRule, LongTripRule
-from cabtally.sources.tables import publish_table, read_table
+from cabtally.sources.tables import publish_table, read_landed_lines, read_table
 
 
 class Reading(StrEnum):
@@ -52,4 +52,4 @@ def long_trip_report_literal(
 
 def long_trip_report_local_zone(spark: SparkSession, sf_dir: str, zone: str = "America/New_York") -> DataFrame:
     """The long-trip report over lines that give wall-clock times. Durations are real, also when clocks change."""
-    return long_trips(valid_trips(read_table(spark, sf_dir, "trip_lines"), zone), zone=zone)
+    return long_trips(valid_trips(read_landed_lines(spark, sf_dir), zone), zone=zone)

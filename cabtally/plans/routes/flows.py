@@ -1,14 +1,13 @@
 """Where trips move. Trips are first counted per pair of zones, and only those counts form a graph."""
 
 import math
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.functions.times import calendar_day
 from cabtally.operators import small_graphs
-from cabtally.operators.joins import Lookup
+from cabtally.operators.joins import Lookup, has_at_most
 from cabtally.operators.windows import timed_trips
 from cabtally.operators.zones import between_known_zones, read_zones, with_districts
 from cabtally.rules import AIRPORT, LONG_TRIP
@@ -40,23 +39,26 @@ def flows_by_district(trips: DataFrame, zones: Lookup) -> DataFrame:
 
 def flow_ranks(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """The weighted PageRank of every zone in each vendor's own graph of trips, and the trips that end there."""
-    routes = materialize(trips.dropna(subset=["vendor_id", *ROUTE]).groupBy("vendor_id", *ROUTE).agg(F.count("*").alias("trips")))
-    steps = math.ceil(math.log(tolerance, damping))
+    if not (0 < damping < 1 and 1e-14 <= tolerance < 1):
+        raise ValueError("The damping must lie between 0 and 1, and the tolerance between 1e-14 and 1")
+    routed = trips.dropna(subset=["vendor_id", *ROUTE])
+    routes = materialize(routed.groupBy("vendor_id", *ROUTE).agg(F.count("*").alias("trips")))
 
     def rank_in_tasks(small: DataFrame) -> DataFrame:
-        rank = partial(small_graphs.rank_zones, damping=damping, steps=steps)
-        schema = "vendor_id int, location_id int, arrival_count bigint, flow_rank double"
-        return small.groupBy("vendor_id").applyInPandas(lambda vendor_routes: rank(vendor_routes), schema)
+        return small.groupBy("vendor_id").applyInPandas(
+            lambda of_vendor: small_graphs.rank_zones(of_vendor, damping, tolerance),
+            "vendor_id int, location_id int, arrival_count bigint, flow_rank double",
+        )
 
     sprawling = routes.groupBy("vendor_id").count().where(F.col("count") > ROUTES_PER_TASK).select("vendor_id")
     if sprawling.isEmpty():
         return rank_in_tasks(routes)
     vendors = Lookup.of(sprawling)
-    by_joins = _rank_by_joins(vendors.join_to(routes, ["vendor_id"], "semi"), damping, steps)
+    by_joins = _rank_by_joins(vendors.join_to(routes, ["vendor_id"], "semi"), damping, tolerance)
     return rank_in_tasks(vendors.join_to(routes, ["vendor_id"], "anti")).unionByName(by_joins)
 
 
-def _rank_by_joins(routes: DataFrame, damping: float, steps: int) -> DataFrame:
+def _rank_by_joins(routes: DataFrame, damping: float, tolerance: float) -> DataFrame:
     """Count the expected visits of cabs that start once from every zone and stop instead of jumping, then scale to 1."""
     routes = routes.withColumnRenamed("pickup_location_id", "location_id")
     departures = Lookup.of(routes.groupBy(*VENDOR_ZONE).agg(F.sum("trips").alias("departures")))
@@ -65,12 +67,12 @@ def _rank_by_joins(routes: DataFrame, damping: float, steps: int) -> DataFrame:
     start = Lookup.of(ends.groupBy(*VENDOR_ZONE).agg(F.sum("arrivals").alias("arrival_count"), F.lit(1.0).alias("visits")))
 
     visited = start
-    for _ in range(steps):
+    for _ in range(math.ceil(math.log(tolerance, damping))):
         moved = visited.join_to(chances, VENDOR_ZONE).selectExpr(
             "vendor_id", "dropoff_location_id AS location_id", "0L AS arrival_count", "visits * chance AS visits"
         )
         summed = moved.unionByName(start.table).groupBy(*VENDOR_ZONE).sum("arrival_count", "visits")
-        visited = Lookup(materialize(summed.toDF(*start.table.columns)), start.most_rows)
+        visited = start.no_larger(materialize(summed.toDF(*start.table.columns)))
 
     totals = Lookup.of(visited.table.groupBy("vendor_id").agg(F.sum("visits").alias("all_visits")))
     return totals.join_to(visited.table, ["vendor_id"]).selectExpr(*VENDOR_ZONE, "arrival_count", "visits / all_visits AS flow_rank")
@@ -82,8 +84,8 @@ def service_areas(trips: DataFrame, zones: Lookup) -> DataFrame:
     Spark reduces the trips to the traffic between pairs of known zones. The size of that graph follows from the
     zone lookup alone, which is checked, so the search for areas takes one short task at any number of trips.
     """
-    if zones.most_rows > MOST_ZONES:
-        raise ValueError(f"Service areas are meant for up to {MOST_ZONES} zones, not {zones.most_rows}")
+    if not has_at_most(zones.table, MOST_ZONES):
+        raise ValueError(f"Service areas are meant for a lookup of up to {MOST_ZONES} zones")
     traffic = trips.groupBy(*ROUTE).agg(F.count("*").alias("trips"))
     graph = with_districts(between_known_zones(traffic, zones), zones)
     return graph.groupBy().applyInPandas(small_graphs.divide_zones, "location_id bigint, trip_count bigint, area_id bigint")

@@ -9,7 +9,7 @@ from cabtally.rules import for_each_report
 from cabtally.schema import REPORT_FIELDS, TABLE_SCHEMAS, TRIP_FIELDS, VENDOR_WINDOW
 from cabtally.sources.scratch import materialize, new_folder
 from cabtally.sources.tables import read_table
-from cabtally.sources.versioned import NO_VERSION, AppendTable, KeyedTable, SnapshotTable
+from cabtally.sources.versioned import NO_VERSION, AppendTable, KeyedTable, VersionedTable, no_rows
 
 AMENDMENT_COLUMNS = ("amendment_id", "issued_ts", "change_kind")
 REPORT_ROW = ("report_name", *VENDOR_WINDOW)
@@ -42,19 +42,16 @@ def standing(overlaid: DataFrame) -> DataFrame:
 class AmendableArchive:
     """A trip table to which amendments can be applied in any order and any number of times.
 
-    Every merge writes a new snapshot, so one that stops midway leaves the earlier archive readable. An amended
-    row keeps its amendment's time and a cancelled trip stays as a marker, so an older amendment that arrives
-    in a later delivery cannot undo a newer one.
+    It starts out as the table `original`, which is only read. Every merge writes a new snapshot, so one that
+    stops midway leaves the earlier archive readable. An amended row keeps its amendment's time and a cancelled
+    trip stays as a marker, so an older amendment that arrives in a later delivery cannot undo a newer one.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._snapshots = SnapshotTable(spark, f"{path}/trips", TABLE_SCHEMAS["trip_amendments"])
-        self._quarantine = AppendTable(spark, f"{path}/quarantine", TABLE_SCHEMAS["trip_amendments"])
-
-    def seed(self, trips: DataFrame) -> None:
-        """Start an empty archive as a copy of `trips`. Does nothing to one that was started."""
-        if self._snapshots.latest_version() == NO_VERSION:
-            self._snapshots.write(self._snapshots.read().unionByName(trips, allowMissingColumns=True), 0)
+    def __init__(self, original: DataFrame, path: str) -> None:
+        spark, schema = original.sparkSession, TABLE_SCHEMAS["trip_amendments"]
+        self._original = no_rows(spark, schema).unionByName(original, allowMissingColumns=True)
+        self._snapshots = VersionedTable(spark, f"{path}/trips", schema)
+        self._quarantine = AppendTable(spark, f"{path}/quarantine", schema)
 
     def amend(self, amendments: DataFrame) -> None:
         """Update, insert and delete trips, and quarantine the amendments of unknown kind once each."""
@@ -63,18 +60,21 @@ class AmendableArchive:
         self._quarantine.write(newly_refused, self._quarantine.latest_version() + 1)
 
         version = self._snapshots.latest_version()
-        current = self._snapshots.read(version)
+        current = self._snapshot(version)
         contenders = amendments.unionByName(current.where("amendment_id IS NOT NULL"))
         self._snapshots.write(overlay(current, contenders), version + 1)
 
     def read(self) -> DataFrame:
         """The trips as they stand, each with the `amendment_id` that last replaced it, if any."""
-        return standing(self._snapshots.read()).select("trip_id", *TRIP_FIELDS, "amendment_id")
+        return standing(self._snapshot(self._snapshots.latest_version())).select("trip_id", *TRIP_FIELDS, "amendment_id")
 
     def quarantine(self) -> DataFrame:
         """The amendments that could not be applied."""
         return self._quarantine.read()
 
+    def _snapshot(self, version: int) -> DataFrame:
+        return self._original if version == NO_VERSION else self._snapshots.read_version(version)
+
 
 class PublishedReports:
     """The rows of both reports in one stored table that can be restated."""
@@ -113,9 +113,8 @@ def _report_rows(trips: DataFrame) -> DataFrame:
 
 
 def apply_trip_amendments(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the amendments into a copy of the archive and return the archive afterwards."""
-    archive = AmendableArchive(spark, new_folder(spark, "archive"))
-    archive.seed(read_table(spark, sf_dir, "trips"))
+    """Merge the amendments into a new snapshot of the archive and return that snapshot."""
+    archive = AmendableArchive(read_table(spark, sf_dir, "trips"), new_folder(spark, "archive"))
     archive.amend(read_table(spark, sf_dir, "trip_amendments"))
     return archive.read()
 

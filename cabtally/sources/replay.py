@@ -1,64 +1,44 @@
 """Turning landed tables back into delivered files, to reprocess history with the jobs that read files."""
 
-import math
-from collections.abc import Iterator
+from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.schema import ARRIVAL_ORDER
-from cabtally.sources import files
 from cabtally.sources.scratch import new_folder
-from cabtally.sources.tables import read_table, table_path
+from cabtally.sources.tables import read_table
 from cabtally.sources.text import write_lines
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-MEGABYTE = 1024 * 1024
+LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
 
-def partitions_for(spark: SparkSession, folder: str, table: str) -> int:
-    """A number of partitions for a table: all cores if each gets a megabyte, and more to stay within 64 each."""
-    megabytes = files.total_bytes(spark, table_path(folder, table)) / MEGABYTE
-    return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(megabytes)), math.ceil(megabytes / 64))
+def stretches(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
+    """Cut rows along an integer position into consecutive parts of similar size. Every row is in exactly one."""
+    position = F.coalesce(position, F.lit(LOWEST))
+    fractions = [number / count for number in range(count)]
+    starts = rows.agg(F.percentile_approx(position, fractions, 100)).first()[0] or []
+    bounds = sorted({LOWEST, *starts[1:], HIGHEST + 1})
+    return [rows.where(position.between(start, end - 1)) for start, end in pairwise(bounds)]
 
 
-def lines_as_files(spark: SparkSession, folder: str) -> str:
-    """Write the `trip_lines` table of a data folder as text files in scratch, and return their folder."""
-    target = f"{new_folder(spark, 'lines')}/files"
-    _write_verbatim(read_table(spark, folder, "trip_lines"), target)
-    return target
-
-
-def deliver_lines(lines: DataFrame, inbox: str, deliveries: int, parts: int) -> Iterator[bool]:
-    """Put landed lines into `inbox` as text files, one delivery per iteration. Yields whether it was the last."""
-    staging = f"{new_folder(lines.sparkSession, 'replay')}/files"
-    _write_verbatim(lines.repartitionByRange(max(parts, deliveries), "line_id"), staging)
-    return _deliver(lines.sparkSession, staging, inbox, deliveries)
+def deliver_feed(messages: DataFrame, inbox: str) -> None:
+    """Add messages to a folder as Parquet files."""
+    messages.write.parquet(inbox, mode="append")
 
 
-def deliver_feed(
-    feed: DataFrame, inbox: str, deliveries: int, parts: int, order: tuple[str, ...] = ARRIVAL_ORDER
-) -> Iterator[bool]:
-    """Put a feed into `inbox` as Parquet files, one stretch of `order` per iteration. Yields whether it was the last."""
-    staging = f"{new_folder(feed.sparkSession, 'replay')}/files"
-    # The input partition breaks ties, so that a flood of equal messages is spread over several files.
-    ranged = feed.withColumn("origin", F.spark_partition_id()).repartitionByRange(max(parts, deliveries), *order, "origin")
-    ranged.drop("origin").write.option("maxRecordsPerFile", 0).parquet(staging)
-    return _deliver(feed.sparkSession, staging, inbox, deliveries)
+def deliver_lines(lines: DataFrame, inbox: str) -> None:
+    """Add lines to a folder as text files that read back exactly.
 
-
-def _write_verbatim(lines: DataFrame, folder: str) -> None:
-    """Text readers drop a byte-order mark at the start of a file, so a line that brings its own there gets a second."""
+    Text readers drop a byte-order mark at the start of a file, so a line that brings its own there gets a second.
+    """
     starts_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     guard = F.when(starts_file & F.startswith("line_text", F.lit(BYTE_ORDER_MARK)), BYTE_ORDER_MARK).otherwise("")
-    write_lines(lines.select(F.concat(guard, "line_text").alias("line_text")), folder)
+    write_lines(lines.select(F.concat(guard, "line_text").alias("line_text")), inbox, mode="append")
 
 
-def _deliver(spark: SparkSession, staging: str, inbox: str, deliveries: int) -> Iterator[bool]:
-    parts = [name for name in files.list_names(spark, staging) if name.startswith("part-")]
-    parts.sort(key=lambda name: int(name.split("-")[1]))
-    files.make_folder(spark, inbox)
-    for number in range(1, deliveries + 1):
-        for name in parts[(number - 1) * len(parts) // deliveries : number * len(parts) // deliveries]:
-            files.move(spark, f"{staging}/{name}", f"{inbox}/{name}")
-        yield number == deliveries
+def lines_as_files(spark: SparkSession, folder: str) -> str:
+    """Write the `trip_lines` table of a data folder as text files in scratch, and return their folder."""
+    inbox = new_folder(spark, "lines")
+    deliver_lines(read_table(spark, folder, "trip_lines"), inbox)
+    return inbox

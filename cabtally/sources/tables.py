@@ -1,10 +1,15 @@
 """Parquet tables."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cabtally.schema import TABLE_SCHEMAS
+from cabtally.sources import files
 from cabtally.sources.scratch import new_folder
 
+MEGABYTE = 1024 * 1024
+
 
 def table_path(folder: str, name: str) -> str:
     """Where an input table lies in a data folder, as one Parquet file or a folder of them."""
@@ -16,6 +21,24 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def partitions_for(spark: SparkSession, folder: str, name: str) -> int:
+    """A number of partitions for a table: one per core if each gets half a megabyte, and more to stay within 64."""
+    megabytes = _megabytes(spark, folder, name)
+    return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(2 * megabytes)), math.ceil(megabytes / 64))
+
+
+def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Read `trip_lines` for parsing, which is costly enough to spread even a table that Spark would hardly split."""
+    lines = read_table(spark, folder, "trip_lines")
+    if 1 < _megabytes(spark, folder, "trip_lines") < spark.sparkContext.defaultParallelism:
+        return lines.repartition(partitions_for(spark, folder, "trip_lines"), "line_id")
+    return lines
+
+
+def _megabytes(spark: SparkSession, folder: str, name: str) -> float:
+    return files.total_bytes(spark, table_path(folder, name)) / MEGABYTE
+
+
 def publish_table(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write a table, replacing earlier output, and return what was written. Without a path it goes to scratch."""
     spark = rows.sparkSession

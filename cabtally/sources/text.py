@@ -15,9 +15,9 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True).withColumnRenamed("value", "line_text")
 
 
-def write_lines(lines: DataFrame, folder: str) -> None:
-    """Write `line_text` as one text file per partition, named in partition order, replacing earlier output."""
-    lines.select("line_text").write.mode("overwrite").option("maxRecordsPerFile", 0).text(folder)
+def write_lines(lines: DataFrame, folder: str, mode: str = "overwrite") -> None:
+    """Write `line_text` as one text file per partition, named in partition order, by default replacing the folder."""
+    lines.select("line_text").write.mode(mode).option("maxRecordsPerFile", 0).text(folder)
 
 
 def write_report_file(report: DataFrame, folder: str, file_name: str, single_file: bool = True) -> None:

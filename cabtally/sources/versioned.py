@@ -24,7 +24,7 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """The version folders of one table. Subclasses say how versions add up to the table's rows."""
+    """Versions that each stand alone, such as snapshots. In the subclasses they add up to one table."""
 
     spark: SparkSession
     path: str
@@ -61,14 +61,6 @@ class VersionedTable:
         return self.latest_version() if version is None else version
 
 
-class SnapshotTable(VersionedTable):
-    """Every version holds the whole table."""
-
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table as of a version, by default the latest."""
-        return self.read_version(self._resolve(as_of))
-
-
 class AppendTable(VersionedTable):
     """Every version adds rows."""
 

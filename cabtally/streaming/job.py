@@ -14,6 +14,8 @@ from cabtally.sources import files
 from cabtally.sources.scratch import short_lived
 from cabtally.sources.versioned import NO_VERSION, KeyedTable, VersionedTable
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamJob(ABC):
@@ -151,10 +153,9 @@ class CarriedState:
 @contextmanager
 def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so the override need only last until then."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count or usual)
+    usual = spark.conf.get(SHUFFLE_PARTITIONS)
+    spark.conf.set(SHUFFLE_PARTITIONS, count or usual)
     try:
         yield
     finally:
-        spark.conf.set(setting, usual)
+        spark.conf.set(SHUFFLE_PARTITIONS, usual)

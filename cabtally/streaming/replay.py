@@ -1,47 +1,52 @@
 """Running a streaming job over landed history, in deliveries, with a stop and a restart between them."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cabtally.schema import ARRIVAL_ORDER
-from cabtally.sources.replay import deliver_feed, deliver_lines, partitions_for
+from cabtally.sources.replay import deliver_feed, deliver_lines, stretches
 from cabtally.sources.scratch import new_folder
-from cabtally.sources.tables import read_table
-from cabtally.streaming.job import StreamJob
+from cabtally.sources.tables import partitions_for, read_table
+from cabtally.streaming.job import SHUFFLE_PARTITIONS, StreamJob
+
+JobFactory = Callable[..., StreamJob]
 
 
 def replay_feed(
     spark: SparkSession,
     folder: str,
-    make_job: Callable[..., StreamJob],
+    make_job: JobFactory,
     deliveries: int = 2,
-    order: tuple[str, ...] = ARRIVAL_ORDER,
+    order: str = "received_ts",
     input_ends: bool = True,
 ) -> DataFrame:
-    """The result of a job over the `trip_feed` table of a data folder, delivered in `order`."""
-    job = _job_in_scratch(spark, make_job, partitions_for(spark, folder, "trip_feed"))
-    feed = read_table(spark, folder, "trip_feed")
-    return run_deliveries(job, deliver_feed(feed, job.input_dir, deliveries, job.state_partitions, order), input_ends)
+    """The result of a job over the `trip_feed` table of a data folder, delivered in the order of a time column."""
+    parts = stretches(read_table(spark, folder, "trip_feed"), F.unix_micros(order), deliveries)
+    return run_deliveries(_job_in_scratch(spark, make_job, folder, "trip_feed"), parts, deliver_feed, input_ends)
 
 
-def replay_lines(spark: SparkSession, folder: str, make_job: Callable[..., StreamJob], deliveries: int = 3) -> DataFrame:
+def replay_lines(spark: SparkSession, folder: str, make_job: JobFactory, deliveries: int = 3) -> DataFrame:
     """The result of a job over the `trip_lines` table of a data folder, delivered as text files."""
-    job = _job_in_scratch(spark, make_job, partitions_for(spark, folder, "trip_lines"))
-    lines = read_table(spark, folder, "trip_lines")
-    return run_deliveries(job, deliver_lines(lines, job.input_dir, deliveries, job.state_partitions))
+    parts = stretches(read_table(spark, folder, "trip_lines"), F.col("line_id"), deliveries)
+    return run_deliveries(_job_in_scratch(spark, make_job, folder, "trip_lines"), parts, deliver_lines)
 
 
-def run_deliveries(job: StreamJob, deliveries: Iterable[bool], input_ends: bool = True) -> DataFrame:
+def run_deliveries(
+    job: StreamJob, parts: Sequence[DataFrame], deliver: Callable[[DataFrame, str], None], input_ends: bool = True
+) -> DataFrame:
     """Let a job catch up after each delivery, finish it with the last unless the input goes on, and give its result."""
-    for is_last in deliveries:
-        if is_last and input_ends:
+    for part in parts:
+        deliver(part, job.input_dir)
+        if input_ends and part is parts[-1]:
             job.finish()
         else:
             job.catch_up()
     return job.result()
 
 
-def _job_in_scratch(spark: SparkSession, make_job: Callable[..., StreamJob], partitions: int) -> StreamJob:
+def _job_in_scratch(spark: SparkSession, make_job: JobFactory, folder: str, table: str) -> StreamJob:
+    # Each state partition costs files in every batch, so a small table gets no more of them than it can fill.
+    partitions = min(partitions_for(spark, folder, table), int(spark.conf.get(SHUFFLE_PARTITIONS)))
     home = new_folder(spark, "stream")
     return make_job(spark, f"{home}/input", f"{home}/output", f"{home}/checkpoint", state_partitions=partitions)

@@ -17,8 +17,6 @@ from cabtally.sources import files
 from cabtally.streaming.job import StreamJob
 from cabtally.streaming.replay import replay_feed
 
-PICKUP_ORDER = ("pickup_ts", "message_id")
-
 # Spark's watermark starts at 1970 and would drop the trips of clocks set before that, so event time runs this far ahead.
 HEAD_START = 2000 * 365 * DAY
 END_OF_TIME = 100_000 * 365 * DAY
@@ -83,7 +81,7 @@ class WindowAssignments(StreamJob):
 def stream_airport_closed_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Publish only the finished hours of the airport report from a feed that is in pickup order and goes on."""
     job = partial(WatermarkedReport, rule=AIRPORT)
-    return replay_feed(spark, sf_dir, job, order=PICKUP_ORDER, input_ends=False).drop("window_start")
+    return replay_feed(spark, sf_dir, job, order="pickup_ts", input_ends=False).drop("window_start")
 
 
 def stream_airport_with_grace(spark: SparkSession, sf_dir: str, grace: timedelta = HOUR) -> DataFrame:
@@ -93,12 +91,12 @@ def stream_airport_with_grace(spark: SparkSession, sf_dir: str, grace: timedelta
 
 def stream_window_state(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The finished windows of the long-trip report from a feed in pickup order. The open window stays in state."""
-    return replay_feed(spark, sf_dir, partial(WatermarkedReport, rule=LONG_TRIP), order=PICKUP_ORDER, input_ends=False)
+    return replay_feed(spark, sf_dir, partial(WatermarkedReport, rule=LONG_TRIP), order="pickup_ts", input_ends=False)
 
 
 def stream_final_flush(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The long-trip report from a feed in pickup order that ends, so that its open window is emitted as well."""
-    return replay_feed(spark, sf_dir, partial(WatermarkedReport, rule=LONG_TRIP), order=PICKUP_ORDER)
+    return replay_feed(spark, sf_dir, partial(WatermarkedReport, rule=LONG_TRIP), order="pickup_ts")
 
 
 def stream_event_time(spark: SparkSession, sf_dir: str) -> DataFrame:
