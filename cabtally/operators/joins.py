@@ -11,8 +11,9 @@ from cabtally.sources.scratch import materialize
 # A lookup of a few narrow columns with this many rows takes some tens of megabytes as a hash table.
 BROADCAST_ROWS = 500_000
 
-# A key is split into slices of about this many rows for a shuffle join.
-ROWS_PER_SLICE = 2_000_000
+# For a shuffle join a key is split into slices of about this many rows, a few of which are counted to find out.
+ROWS_PER_SLICE = 1_000_000
+PROBES_PER_SLICE = 1_000
 
 # Only this many of the heaviest keys are split. Any other holds under a ten-thousandth of the rows and joins as it is.
 MOST_HOT_KEYS = 10_000
@@ -61,16 +62,23 @@ class Lookup:
         return _salted_join(rows, self.table, list(keys), how)
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot_keys = materialize(
-        rows.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / ROWS_PER_SLICE).alias("_slices"))
+def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The heaviest keys and the slices that each needs. These are estimates: they steer the balance, not the result."""
+    probes = min(PROBES_PER_SLICE, ROWS_PER_SLICE)
+    return materialize(
+        rows.sample(probes / ROWS_PER_SLICE, seed=0)
+        .groupBy(*keys)
+        .agg(F.ceil(F.count("*") / probes).alias("_slices"))
         .where("_slices > 1")
         .orderBy(F.desc("_slices"))
         .limit(MOST_HOT_KEYS)
         .select(F.struct(*keys).alias("_key"), "_slices")
     )
 
+
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    hot_keys = _hot_keys(rows, keys)
+
     def with_slices(side: DataFrame) -> DataFrame:
         # Structs compare null fields as equal, so a heap of null keys is spread out like any other hot key.
         marked = side.withColumn("_key", F.struct(*keys)).join(F.broadcast(hot_keys), "_key", "left")

@@ -39,61 +39,57 @@ def near_copy_groups(trips: DataFrame, tolerance: timedelta = 30 * SECOND) -> Da
         .select("trip_id", pickup, dropoff, floor_to(pickup, tolerance), floor_to(dropoff, tolerance), *RIDE)
         .toDF("trip_id", "pickup", "dropoff", *CELL)
     )
-    points = materialize(_points_with_company(on_grid, tolerance))
-    components = connected_components(_touching_cells(points, micros(tolerance))).withColumnRenamed("node", "cell_id")
-    cells = Lookup.of(
-        points.where("trip_id = cell_id")
-        .join(components, "cell_id", "left")
-        .select(*CELL, "cell_trips", F.coalesce("component", "cell_id").alias("group_id"))
-    )
-    sizes = cells.table.groupBy("group_id").agg(F.sum("cell_trips").alias("group_size")).where("group_size > 1")
-    grouped_cells = cells.no_larger(sizes).join_to(cells.table, ["group_id"])
-    return cells.no_larger(grouped_cells).join_to(on_grid, CELL).select("trip_id", "group_id", "group_size")
-
-
-def _points_with_company(on_grid: DataFrame, tolerance: timedelta) -> DataFrame:
-    """One row per cell and pickup, leaving out lone trips that have no other pickup of their ride within reach."""
-    reach, time_slice = micros(tolerance), CELLS_PER_SLICE * tolerance
-    by_pickup = Window.partitionBy("slice", *RIDE).orderBy("pickup")
-    previous = F.coalesce(F.lag("pickup").over(by_pickup), F.col("slice"))
-    following = F.coalesce(F.lead("pickup").over(by_pickup), F.col("slice") + micros(time_slice))
-    cell = Window.partitionBy("slice", *CELL)
+    cells = Lookup.of(_cells_with_company(on_grid, tolerance))
+    members = materialize(cells.select(*CELL, "cell_id").join_to(on_grid, CELL))
+    components = connected_components(_touching_cells(members, micros(tolerance)))
+
+    labelled = cells.table.join(components.withColumnRenamed("node", "cell_id"), "cell_id", "left")
+    groups = materialize(labelled.select("cell_id", "trips", F.coalesce("component", "cell_id").alias("group_id")))
+    sizes = groups.groupBy("group_id").agg(F.sum("trips").alias("group_size")).where("group_size > 1")
+    sized = cells.no_larger(sizes).join_to(groups, ["group_id"])
+    return cells.no_larger(sized).join_to(members, ["cell_id"]).select("trip_id", "group_id", "group_size")
+
+
+def _cells_with_company(on_grid: DataFrame, tolerance: timedelta) -> DataFrame:
+    """The cells, named by their lowest trip, without those of a lone trip that has no other pickup within reach.
+
+    Cells are compared within slices of time. One that is close to the edge of its slice is kept in any case.
+    """
+    time_slice = CELLS_PER_SLICE * tolerance
+    by_pickup = Window.partitionBy("slice", *RIDE).orderBy("pickup_cell")
+    previous = F.coalesce(F.lag("pickup_cell").over(by_pickup), F.col("slice") - micros(tolerance))
+    following = F.coalesce(F.lead("pickup_cell").over(by_pickup), F.col("slice") + micros(time_slice))
     return (
-        on_grid.groupBy(*CELL, "pickup")
-        .agg(
-            F.min("trip_id").alias("trip_id"),
-            F.count("*").alias("trips"),
-            F.min("dropoff").alias("first_dropoff"),
-            F.max("dropoff").alias("last_dropoff"),
-        )
-        .withColumn("slice", floor_to(F.col("pickup"), time_slice))
-        .withColumn("clearance", F.least(F.col("pickup") - previous, following - F.col("pickup")))
-        .where(f"trips > 1 OR clearance <= {reach}")
-        .withColumns({"cell_id": F.min("trip_id").over(cell), "cell_trips": F.sum("trips").over(cell)})
-        .drop("slice", "clearance", "trips")
+        on_grid.groupBy(*CELL)
+        .agg(F.min("trip_id").alias("cell_id"), F.count("*").alias("trips"))
+        .withColumn("slice", floor_to(F.col("pickup_cell"), time_slice))
+        .withColumn("clearance", F.least(F.col("pickup_cell") - previous, following - F.col("pickup_cell")))
+        .where(f"trips > 1 OR clearance <= {micros(tolerance)}")
+        .drop("slice", "clearance")
     )
 
 
-def _touching_cells(points: DataFrame, reach: int) -> DataFrame:
+def _touching_cells(members: DataFrame, reach: int) -> DataFrame:
     """The ids of neighbouring cells that hold a near pair.
 
-    Each point visits its neighbour cells at the latest pickup that it is near. Running extremes then give the
-    dropoffs of all residents up to there, of which only the one closest to the visitor's side can be too far.
+    The trips of a cell are merged per pickup, and each such point visits the neighbour cells at the latest pickup
+    that it is near. Running extremes then give the dropoffs of all residents up to there, of which only the one
+    closest to the visitor's side matters.
     """
     steps = ", ".join(f"{across * reach}L, {up * reach}L" for across, up in ((0, 0), *NEIGHBOURS))
     is_resident = F.expr("across = 0 AND up = 0")
-    so_far = Window.partitionBy(F.expr("pickup_cell + across"), F.expr("dropoff_cell + up"), *RIDE).orderBy(
-        F.col("pickup") + F.when(is_resident, 0).otherwise(reach)
-    )
+    visited_cell = Window.partitionBy(F.expr("pickup_cell + across"), F.expr("dropoff_cell + up"), *RIDE)
+    so_far = visited_cell.orderBy(F.col("pickup") + F.when(is_resident, 0).otherwise(reach))
+    residents = {
+        "host_id": F.min(F.when(is_resident, F.col("cell_id"))).over(so_far),
+        "lowest": F.min(F.when(is_resident, F.col("first_dropoff"))).over(so_far),
+        "highest": F.max(F.when(is_resident, F.col("last_dropoff"))).over(so_far),
+    }
     return (
-        points.selectExpr("*", f"stack({1 + len(NEIGHBOURS)}, {steps}) AS (across, up)")
-        .withColumns(
-            {
-                "host_id": F.min(F.when(is_resident, F.col("cell_id"))).over(so_far),
-                "lowest": F.min(F.when(is_resident, F.col("first_dropoff"))).over(so_far),
-                "highest": F.max(F.when(is_resident, F.col("last_dropoff"))).over(so_far),
-            }
-        )
+        members.groupBy(*CELL, "cell_id", "pickup")
+        .agg(F.min("dropoff").alias("first_dropoff"), F.max("dropoff").alias("last_dropoff"))
+        .selectExpr("*", f"stack({1 + len(NEIGHBOURS)}, {steps}) AS (across, up)")
+        .withColumns(residents)
         .where(f"host_id != cell_id AND lowest <= last_dropoff + {reach} AND highest >= first_dropoff - {reach}")
         .selectExpr("cell_id AS one", "host_id AS other")
     )

@@ -17,7 +17,7 @@ from cabtally.operators.literal_count import fold_states, single_trip_states
 from cabtally.operators.ordering import with_earlier_max
 from cabtally.operators.windows import TOTALS_SCHEMA, as_report, combined_figures, in_windows, single_trip_totals
 from cabtally.rules import AIRPORT, BOTH_REPORTS, LONG_TRIP, LongTripRule, ReportRule, for_each_report
-from cabtally.schema import ARRIVAL_ORDER, REPORT_FIELDS, VENDOR_WINDOW
+from cabtally.schema import ARRIVAL_ORDER, VENDOR_WINDOW
 from cabtally.sources.scratch import materialize
 from cabtally.sources.versioned import AppendTable
 from cabtally.streaming.job import BatchwiseJob, HoldingJob
@@ -83,7 +83,7 @@ class LateTrips(BatchwiseJob):
     rules: tuple[ReportRule, ...] = BOTH_REPORTS
 
     def source(self) -> DataFrame:
-        return self.read_feed().select(*ARRIVAL_ORDER, *REPORT_FIELDS)
+        return self.read_feed()
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         def seen_by(rule: ReportRule) -> DataFrame:

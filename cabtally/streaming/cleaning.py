@@ -11,7 +11,7 @@ from cabtally.functions.times import DAY, micros
 from cabtally.operators.copies import first_copies
 from cabtally.operators.joins import Lookup
 from cabtally.operators.windows import timed_trips
-from cabtally.schema import ARRIVAL_ORDER, TABLE_SCHEMAS
+from cabtally.schema import ARRIVAL_ORDER, TABLE_SCHEMAS, TRIP_FIELDS
 from cabtally.sources.versioned import AppendTable
 from cabtally.streaming.job import BatchwiseJob, CarriedState, HoldingJob
 from cabtally.streaming.replay import replay_feed
@@ -26,6 +26,8 @@ class FirstArrivals(BatchwiseJob):
     first and collapses the rest beforehand. A trip is new if all its copies so far carry one batch's time.
     """
 
+    FEED_COLUMNS = (*ARRIVAL_ORDER, *TRIP_FIELDS)
+
     def source(self) -> DataFrame:
         stamped = self.read_feed().withColumn("batch_ts", F.current_timestamp())
         return first_copies(stamped, ARRIVAL_ORDER, is_new=F.min("batch_ts") == F.max("batch_ts")).where("is_new")
@@ -52,8 +54,14 @@ class ReversalMatches(HoldingJob):
 
     horizon: timedelta = DAY
 
-    MATCH_SCHEMA = "reversal_message_id bigint, charge_message_id bigint, vendor_id int, pickup_ts timestamp, total_amount float"
-    PAYMENT_SCHEMA = "message_id bigint, received bigint, vendor_id int, pickup_ts timestamp, dropoff_ts timestamp, total_amount float"
+    FEED_COLUMNS = (*ARRIVAL_ORDER, *RIDE, "total_amount")
+    MATCH_SCHEMA = (
+        "reversal_message_id bigint, charge_message_id bigint, vendor_id int, pickup_ts timestamp, total_amount float"
+    )
+    PAYMENT_SCHEMA = (
+        "message_id bigint, received bigint, vendor_id int, pickup_ts timestamp, dropoff_ts timestamp, "
+        "total_amount float"
+    )
 
     def source(self) -> DataFrame:
         payments = timed_trips(self.read_feed()).where(is_finite("total_amount"))

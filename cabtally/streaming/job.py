@@ -9,7 +9,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
-from cabtally.schema import TABLE_SCHEMAS
+from cabtally.schema import ARRIVAL_ORDER, REPORT_FIELDS, TABLE_SCHEMAS
 from cabtally.sources import files
 from cabtally.sources.scratch import short_lived
 from cabtally.sources.versioned import NO_VERSION, KeyedTable, VersionedTable
@@ -24,6 +24,8 @@ class StreamJob(ABC):
     `state_partitions` overrides the session's shuffle partitions; Spark fixes that number at the first start.
     """
 
+    FEED_COLUMNS: ClassVar[tuple[str, ...]] = (*ARRIVAL_ORDER, *REPORT_FIELDS)
+
     spark: SparkSession
     input_dir: str
     output_dir: str
@@ -55,8 +57,8 @@ class StreamJob(ABC):
         self.catch_up()
 
     def read_feed(self) -> DataFrame:
-        """The input as Parquet files of feed messages. Files must appear in arrival order; rows within may not."""
-        return self._reader().schema(TABLE_SCHEMAS["trip_feed"]).parquet(self.input_dir)
+        """The job's `FEED_COLUMNS` from Parquet files of messages. The files must appear in arrival order."""
+        return self._reader().schema(TABLE_SCHEMAS["trip_feed"]).parquet(self.input_dir).select(*self.FEED_COLUMNS)
 
     def read_lines(self) -> DataFrame:
         """The input as text files of trip lines."""

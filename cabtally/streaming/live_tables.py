@@ -13,7 +13,7 @@ from cabtally.operators.ordering import earlier_rows
 from cabtally.operators.windows import TOTALS_SCHEMA, figures, in_windows, labelled, time_span, timed_trips, window_totals
 from cabtally.operators.zones import read_zones, with_districts
 from cabtally.rules import AIRPORT, BOTH_REPORTS, LONG_TRIP, AirportRule, ReportRule
-from cabtally.schema import REPORT_FIELDS, VENDOR_WINDOW
+from cabtally.schema import REPORT_FIELDS, ROUTE, VENDOR_WINDOW
 from cabtally.streaming.job import LiveTable
 from cabtally.streaming.replay import replay_feed
 
@@ -66,7 +66,11 @@ class DistrictTotals(LiveTable):
     zones: Lookup
     rule: AirportRule = AIRPORT
 
-    SCHEMA = "window_start timestamp, pickup_district string, dropoff_district string, trip_count bigint, passenger_total bigint"
+    FEED_COLUMNS = (*LiveTable.FEED_COLUMNS, *ROUTE)
+    SCHEMA = (
+        "window_start timestamp, pickup_district string, dropoff_district string, trip_count bigint, "
+        "passenger_total bigint"
+    )
     KEYS = ("window_start", "pickup_district", "dropoff_district")
 
     def source(self) -> DataFrame:

@@ -22,8 +22,9 @@ def replay_feed(
     input_ends: bool = True,
 ) -> DataFrame:
     """The result of a job over the `trip_feed` table of a data folder, delivered in the order of a time column."""
-    parts = stretches(read_table(spark, folder, "trip_feed"), F.unix_micros(order), deliveries)
-    return run_deliveries(_job_in_scratch(spark, make_job, folder, "trip_feed"), parts, deliver_feed, input_ends)
+    job = _job_in_scratch(spark, make_job, folder, "trip_feed")
+    feed = read_table(spark, folder, "trip_feed").select(*job.FEED_COLUMNS)
+    return run_deliveries(job, stretches(feed, F.unix_micros(order), deliveries), deliver_feed, input_ends)
 
 
 def replay_lines(spark: SparkSession, folder: str, make_job: JobFactory, deliveries: int = 3) -> DataFrame:
