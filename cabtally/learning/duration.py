@@ -14,8 +14,7 @@ from cabtally.learning.features import DEFAULT_CUTOFF, RATE_CODES, TIME_SLOTS, Z
 from cabtally.operators.joins import Lookup
 from cabtally.operators.zones import read_zones, with_zones
 from cabtally.sources.scratch import materialize
-from cabtally.sources.tables import read_table
-from cabtally.sources.versioned import no_rows
+from cabtally.sources.tables import no_rows, read_table
 
 # Durations outside this range are taken for meter faults and not learned from.
 SHORTEST_MINUTES, LONGEST_MINUTES = 1, 180

@@ -1,7 +1,7 @@
 """Telling copies of a trip apart from different trips.
 
 A trip has no id of its own. Rows are the same trip if all 18 fields are equal, where null equals null, NaN
-equals NaN and the two zeros are equal. That is how Spark compares grouping keys and structs.
+equals NaN and the two zeros are equal. That is how Spark compares grouping keys.
 """
 
 from collections.abc import Sequence
@@ -9,15 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabtally.functions.times import HOUR, window_start
 from cabtally.operators.joins import Lookup
 from cabtally.schema import TRIP_FIELDS, fields_of_type
 
 
-def fingerprint() -> Column:
-    """A hash of the trip fields. It only narrows down comparisons; the fields themselves decide."""
-    return F.xxhash64(*TRIP_FIELDS).alias("fingerprint")
-
-
 def first_copies(rows: DataFrame, order: Sequence[str], **aggregates: Column) -> DataFrame:
     """One row per distinct trip: the `order` columns and fields of its first copy, and aggregates over all copies.
 
@@ -26,22 +22,27 @@ def first_copies(rows: DataFrame, order: Sequence[str], **aggregates: Column) ->
     # Grouping turns -0.0 into 0.0, so the first copy's own floats travel with its place in the order.
     own = [*order, *fields_of_type("float")]
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    # The fingerprint leads the key so that the aggregation's sort rarely has to look at the other 18 columns.
-    grouped = rows.groupBy(fingerprint(), *TRIP_FIELDS).agg(F.min(F.struct(*own)).alias("first"), *named)
+    # A hash leads the key so that the aggregation's sort rarely has to look at the other 18 columns.
+    grouped = rows.groupBy(F.xxhash64(*TRIP_FIELDS), *TRIP_FIELDS).agg(F.min(F.struct(*own)).alias("first"), *named)
     return grouped.select(*[f"first.{name}" if name in own else name for name in (*order, *TRIP_FIELDS)], *aggregates)
 
 
-def not_held(offered: DataFrame, held: DataFrame) -> DataFrame:
-    """The rows of a stored table `offered` whose trip is not among `held`, which may be far larger.
+def new_trips(offered: DataFrame, held: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The `first_copies` of the offered trips that are not among `held`, which may be far larger.
 
-    Whole rows are compared only where fingerprints agree. A small delivery thus costs one scan of `held` and no
-    shuffle of it, and a large one shuffles little more than fingerprints.
+    One aggregation settles both which copy is first and whether a held row is among the copies.
     """
-    key, trip = ["fingerprint"], F.struct(*TRIP_FIELDS).alias("trip")
-    offers, holdings = offered.select("*", fingerprint(), trip), held.select(fingerprint(), trip)
-    suspects = Lookup.of_stored(offers.select(*key))
-    if not suspects.is_small:
-        suspects = Lookup.of(holdings.select(*key).distinct().join(suspects.table, key, "semi"))
-    rivals = suspects.join_to(holdings, key, "semi").select("trip").distinct()
-    cleared = suspects.join_to(offers, key, "semi").join(rivals, "trip", "anti")
-    return suspects.join_to(offers, key, "anti").unionByName(cleared).select(*offered.columns)
+    rivals = _possible_copies(held.select(*TRIP_FIELDS), offered).withColumn("is_held", F.lit(True))
+    together = offered.withColumn("is_held", F.lit(False)).unionByName(rivals, allowMissingColumns=True)
+    return first_copies(together, order, is_held=F.bool_or("is_held")).where("NOT is_held").drop("is_held")
+
+
+def _possible_copies(held: DataFrame, offered: DataFrame) -> DataFrame:
+    """Narrow `held` down without shuffling it, by the finest trait of the offered trips that can be broadcast."""
+    ride = F.xxhash64("vendor_id", "pickup_ts", "dropoff_ts")
+    vendor_hour = F.xxhash64("vendor_id", window_start("pickup_ts", HOUR))
+    for trait in (ride, vendor_hour):
+        traits = Lookup.of(offered.select(trait.alias("trait")).distinct())
+        if traits.is_small:
+            return traits.join_to(held.withColumn("trait", trait), ["trait"], "semi").drop("trait")
+    return held

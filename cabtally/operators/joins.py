@@ -1,15 +1,19 @@
-"""Many-to-one joins that stay balanced when a single key holds a large share of the rows."""
+"""Joins of a large table with a narrow one that stay balanced when a single key holds a large share of the rows."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from cabtally.sources.scratch import materialize
 
-# A lookup of a few narrow columns with this many rows takes some tens of megabytes as a hash table.
-BROADCAST_ROWS = 500_000
+# A lookup is broadcast only if it was measured to take no more than this as a hash table.
+BROADCAST_BYTES = 64 * 1024 * 1024
+WORD_BYTES = 8
+HASH_ENTRY_BYTES = 5 * WORD_BYTES
 
 # For a shuffle join a key is split into slices of about this many rows, a few of which are counted to find out.
 ROWS_PER_SLICE = 1_000_000
@@ -19,9 +23,20 @@ PROBES_PER_SLICE = 1_000
 MOST_HOT_KEYS = 10_000
 
 
-def has_at_most(rows: DataFrame, count: int) -> bool:
-    """Whether a table has no more than `count` rows. It is read only as far as needed to tell."""
-    return rows.select().offset(count).isEmpty()
+def hash_table_bytes(table: DataFrame) -> int:
+    """The memory that a table takes when broadcast. It is measured on the rows, since files may compress manyfold."""
+    row_bytes = sum((_value_bytes(F.col(field.name), field.dataType) for field in table.schema), HASH_ENTRY_BYTES)
+    return table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+
+
+def _value_bytes(value: Column, kind: DataType) -> Column | int:
+    if isinstance(kind, StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), 2 * WORD_BYTES)
+    if isinstance(kind, StringType | BinaryType):
+        return F.zeroifnull(F.octet_length(value)).cast("bigint") + 2 * WORD_BYTES
+    if isinstance(kind, ArrayType | MapType):
+        raise TypeError(f"A lookup cannot hold a column of type {kind.simpleString()}")
+    return WORD_BYTES
 
 
 @dataclass(frozen=True)
@@ -32,34 +47,39 @@ class Lookup:
     is_small: bool
 
     @classmethod
-    def of_stored(cls, table: DataFrame) -> "Lookup":
+    def of_stored(cls, table: DataFrame) -> Self:
         """Measure a table that is cheap to read again."""
-        return cls(table, has_at_most(table, BROADCAST_ROWS))
+        return cls(table, hash_table_bytes(table) <= BROADCAST_BYTES)
 
     @classmethod
-    def of(cls, table: DataFrame) -> "Lookup":
+    def of(cls, table: DataFrame) -> Self:
         """Compute a derived table once and measure it."""
         return cls.of_stored(materialize(table))
 
-    def no_larger(self, table: DataFrame) -> "Lookup":
-        """A lookup of a table that cannot have more rows than this one, such as an aggregate of it."""
+    def no_larger(self, table: DataFrame) -> Self:
+        """A lookup of a table that is about as narrow and cannot have more rows, such as an aggregate of this one."""
         return replace(self, table=table)
 
-    def select(self, *columns: Column | str) -> "Lookup":
+    def select(self, *columns: Column | str) -> Self:
         """The same lookup with other columns or column names."""
         return self.no_larger(self.table.select(*columns))
 
+    def where(self, condition: Column | str) -> Self:
+        """The part of the lookup that meets a condition."""
+        return self.no_larger(self.table.where(condition))
+
     def join_to(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Like `rows.join(table, keys, how)` for inner, left, semi and anti joins.
 
-        A small lookup is broadcast, and `rows` is not shuffled at all. A large one is joined by shuffle with
-        the hot keys of `rows` spread over several tasks, unless `rows` is a stream, whose keys cannot be counted ahead.
+        A small lookup is broadcast, and `rows` is not shuffled at all. A large one is joined by shuffle, with the
+        hot keys of `rows` spread over several tasks unless it is a stream, whose keys cannot be counted ahead.
         """
+        keys = list(keys)
         if self.is_small:
-            return rows.join(F.broadcast(self.table), list(keys), how)
-        if rows.isStreaming:
-            return rows.join(self.table, list(keys), how)
-        return _salted_join(rows, self.table, list(keys), how)
+            return rows.join(F.broadcast(self.table), keys, how)
+        if rows.isStreaming or (hot_keys := _hot_keys(rows, keys)).isEmpty():
+            return rows.join(self.table.hint("merge"), keys, how)
+        return _salted_join(rows, self.table, keys, how, hot_keys)
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -76,9 +96,7 @@ def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    hot_keys = _hot_keys(rows, keys)
-
+def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, hot_keys: DataFrame) -> DataFrame:
     def with_slices(side: DataFrame) -> DataFrame:
         # Structs compare null fields as equal, so a heap of null keys is spread out like any other hot key.
         marked = side.withColumn("_key", F.struct(*keys)).join(F.broadcast(hot_keys), "_key", "left")
@@ -86,6 +104,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
 
     # The input partition spreads even identical rows, and unlike a random salt it is the same when a task is retried.
     salt = F.pmod(F.xxhash64("_origin"), F.col("_slices"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_slices") - 1))
     left = with_slices(rows.withColumn("_origin", F.spark_partition_id())).withColumn("_salt", salt)
-    right = with_slices(table).withColumn("_salt", F.explode(F.sequence(F.lit(0), F.col("_slices") - 1)))
-    return left.drop("_origin", "_slices").join(right.drop("_slices"), [*keys, "_salt"], how).drop("_salt")
+    right = with_slices(table).withColumn("_salt", every_salt).drop("_slices")
+    return left.drop("_origin", "_slices").join(right.hint("merge"), [*keys, "_salt"], how).drop("_salt")

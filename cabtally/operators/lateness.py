@@ -15,9 +15,11 @@ from cabtally.functions.times import elapsed, micros, whole
 from cabtally.operators.joins import Lookup
 from cabtally.schema import ARRIVAL_ORDER
 
+WITHOUT_DELAY = {"closing": timedelta(0)}
 
-def with_closings(messages: DataFrame, window: timedelta, delays: Mapping[str, timedelta]) -> DataFrame:
-    """Add a column per named delay: the arrival that closed the message's window, or null while it is open.
+
+def window_closings(messages: DataFrame, window: timedelta, delays: Mapping[str, timedelta] = WITHOUT_DELAY) -> Lookup:
+    """Per `window_start`, a column for each named delay: the arrival that closed the window, or null if none did.
 
     `messages` needs `window_start`, `pickup_ts`, `received_ts` and `message_id`. The one ordered step sees a
     single row per window of the calendar, however many messages and vendors there are.
@@ -30,15 +32,20 @@ def with_closings(messages: DataFrame, window: timedelta, delays: Mapping[str, t
     newest_first = Window.orderBy(whole(F.unix_micros("window_start"), window).desc())
 
     def closing(delay: timedelta) -> Column:
+        # The deadline lies within the window this many ahead. Any pickup of a still later window is past it too.
         ahead = 1 + delay // window
         within = F.min(f"from_{micros(delay % window)}").over(newest_first.rangeBetween(-ahead, -ahead))
         beyond = F.min("from_0").over(newest_first.rangeBetween(Window.unboundedPreceding, -ahead - 1))
         return F.least(within, beyond)
 
-    closings = firsts.select("window_start", *[closing(delay).alias(name) for name, delay in delays.items()])
-    return Lookup.of(closings).join_to(messages, ["window_start"])
+    return Lookup.of(firsts.select("window_start", *[closing(delay).alias(name) for name, delay in delays.items()]))
+
+
+def with_closings(rows: DataFrame, closings: Lookup) -> DataFrame:
+    """Add the `window_closings` of each row's window."""
+    return closings.join_to(rows, ["window_start"])
 
 
-def is_late(closing: str) -> Column:
-    """Whether a message arrived after the closing held in a column of `with_closings`."""
+def is_late(closing: str = "closing") -> Column:
+    """Whether a message arrived after the closing held in a column of `window_closings`."""
     return F.coalesce(F.struct(*ARRIVAL_ORDER) > F.col(closing), F.lit(False))

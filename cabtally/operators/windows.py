@@ -4,12 +4,13 @@ Window totals are sums, minima and maxima. They shrink before the shuffle howeve
 totals of separate inputs combine into the totals of their union.
 """
 
+from collections.abc import Callable, Iterable
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabtally.functions.times import calendar_day, window_start
+from cabtally.functions.times import calendar_day, shifted, window_start
 from cabtally.rules import ReportRule
 from cabtally.schema import VENDOR_WINDOW
 
@@ -29,14 +30,34 @@ def in_windows(trips: DataFrame, length: timedelta) -> DataFrame:
     return timed_trips(trips).withColumn("window_start", window_start("pickup_ts", length))
 
 
+def in_report_windows(
+    trips: DataFrame, rules: Iterable[ReportRule], takes: Callable[[ReportRule], Column]
+) -> DataFrame:
+    """Each timed trip once for every report that `takes` it, so that one scan serves several reports.
+
+    The trip gains the `report_name`, and under that report its `window_start`, `window_end` and `contribution`.
+    """
+    placements = [
+        F.struct(
+            takes(rule).alias("is_taken"),
+            F.lit(rule.name).alias("report_name"),
+            window_start("pickup_ts", rule.window).alias("window_start"),
+            shifted(window_start("pickup_ts", rule.window), rule.window).alias("window_end"),
+            rule.contribution().cast("bigint").alias("contribution"),
+        )
+        for rule in rules
+    ]
+    return timed_trips(trips).select("*", F.inline(F.array(*placements))).where("is_taken").drop("is_taken")
+
+
 def time_span() -> list[Column]:
     """Aggregates for the earliest pickup and the latest dropoff, which may belong to different trips."""
     return [F.min("pickup_ts").alias("first_pickup_ts"), F.max("dropoff_ts").alias("last_dropoff_ts")]
 
 
-def figures(rule: ReportRule) -> list[Column]:
+def figures(contribution: Column) -> list[Column]:
     """Aggregates that turn counted trips into a window's figures."""
-    return [F.sum(rule.contribution()).alias("total"), *time_span()]
+    return [F.sum(contribution).alias("total"), *time_span()]
 
 
 def combined_figures() -> list[Column]:
@@ -50,15 +71,19 @@ def combined_figures() -> list[Column]:
 
 def window_totals(trips: DataFrame, rule: ReportRule) -> DataFrame:
     """The figures of every vendor and window with a counted trip, also those below the rule's bar."""
-    return in_windows(trips, rule.window).where(rule.counts()).groupBy(*VENDOR_WINDOW).agg(*figures(rule))
+    counted = in_windows(trips, rule.window).where(rule.counts())
+    return counted.groupBy(*VENDOR_WINDOW).agg(*figures(rule.contribution()))
+
+
+def own_figures(rule: ReportRule) -> list[Column]:
+    """The `FIGURES` of a window that holds just this trip; null if the trip does not count."""
+    values = rule.contribution().cast("bigint"), F.col("pickup_ts"), F.col("dropoff_ts")
+    return [F.when(rule.counts(), value).alias(name) for name, value in zip(FIGURES, values, strict=True)]
 
 
 def single_trip_totals(trips: DataFrame, rule: ReportRule, *keep: str) -> DataFrame:
     """Each trip that moves the rule's clock as window totals of its own, with null figures if it does not count."""
-    counts = rule.counts()
-    own = zip(FIGURES, (rule.contribution().cast("bigint"), F.col("pickup_ts"), F.col("dropoff_ts")))
-    seen = in_windows(trips, rule.window).where(rule.moves_clock())
-    return seen.select(*VENDOR_WINDOW, *[F.when(counts, value).alias(name) for name, value in own], *keep)
+    return in_windows(trips, rule.window).where(rule.moves_clock()).select(*VENDOR_WINDOW, *own_figures(rule), *keep)
 
 
 def reported(totals: DataFrame, rule: ReportRule) -> DataFrame:

@@ -13,6 +13,7 @@ from cabtally.functions.times import DAY, MICROSECOND, calendar_day, midnight, s
 from cabtally.operators.ordering import sorted_and_numbered
 from cabtally.operators.parsing import valid_trips
 from cabtally.schema import TRIP_FIELDS, fields_of_type
+from cabtally.sources.parquet import write_parquet
 from cabtally.sources.scratch import materialize, new_folder
 from cabtally.sources.tables import partitions_for, read_landed_lines, read_table
 from cabtally.sources.text import write_lines
@@ -44,7 +45,7 @@ def export_trips(trips: DataFrame, output_dir: str) -> DataFrame:
     judged = trips.withColumn("reason", F.explode(F.array(export_obstacle())))
     lines = judged.where("reason IS NULL").select("trip_id", trip_line().alias("line_text"))
     write_lines(lines, f"{output_dir}/lines")
-    judged.where("reason IS NOT NULL").write.parquet(f"{output_dir}/quarantine", mode="overwrite")
+    write_parquet(judged.where("reason IS NOT NULL"), f"{output_dir}/quarantine")
     return lines
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cabtally.operators.parsing import invalid_lines, parse_lines
 from cabtally.schema import TRIP_FIELDS, TRIP_SCHEMA
+from cabtally.sources.parquet import write_parquet
 from cabtally.sources.replay import lines_as_files
 from cabtally.sources.scratch import new_folder
 from cabtally.sources.tables import publish_table, read_landed_lines
@@ -47,8 +48,7 @@ class LoadedTrips:
 
 def load_files(spark: SparkSession, input_path: str, output_dir: str, zone: str = "UTC") -> LoadedTrips:
     """Load a trip file or a folder of them into `output_dir`, replacing earlier output."""
-    writer = sort_out(read_lines(spark, input_path), zone).write.option("partitionOverwriteMode", "static")
-    writer.parquet(output_dir, mode="overwrite", partitionBy="outcome")
+    write_parquet(sort_out(read_lines(spark, input_path), zone), output_dir, partition_by="outcome")
     return LoadedTrips(spark, output_dir)
 
 

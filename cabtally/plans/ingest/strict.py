@@ -11,7 +11,9 @@ from cabtally.sources.scratch import new_folder
 from cabtally.sources.tables import read_landed_lines
 from cabtally.sources.versioned import AppendTable
 
-LEDGER_SCHEMA = "file_name string, line_count bigint, invalid_count bigint, first_invalid_line_id bigint, load_status string"
+LEDGER_SCHEMA = (
+    "file_name string, line_count bigint, invalid_count bigint, first_invalid_line_id bigint, load_status string"
+)
 
 
 def file_verdicts(lines: DataFrame) -> DataFrame:
@@ -46,7 +48,7 @@ class StrictLoader:
         verdicts = Lookup.of(file_verdicts(lines).join(known, "file_name", "anti"))
         if verdicts.table.isEmpty():
             return
-        accepted = verdicts.no_larger(verdicts.table.where("load_status = 'loaded'").select("file_name"))
+        accepted = verdicts.where("load_status = 'loaded'").select("file_name")
         self._trips.write(parse_lines(accepted.join_to(lines, ["file_name"], "semi")), version)
         self._ledger.write(verdicts.table, version)
 

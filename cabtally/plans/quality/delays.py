@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.functions.times import MINUTE
-from cabtally.operators.lateness import is_late, with_closings
+from cabtally.operators.lateness import is_late, window_closings, with_closings
 from cabtally.operators.windows import in_windows
 from cabtally.rules import ReportRule, for_each_report
 from cabtally.schema import VENDOR_WINDOW
@@ -27,8 +27,9 @@ def losses_by_delay(feed: DataFrame, rule: ReportRule, delay_minutes: Sequence[i
         )
         for minutes in delay_minutes
     ]
+    delays = {f"closing_{minutes}": minutes * MINUTE for minutes in delay_minutes}
     return (
-        with_closings(seen, rule.window, {f"closing_{minutes}": minutes * MINUTE for minutes in delay_minutes})
+        with_closings(seen, window_closings(seen, rule.window, delays))
         .groupBy(*VENDOR_WINDOW)
         .agg(
             F.count("*").alias("seen"),

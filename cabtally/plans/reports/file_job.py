@@ -1,16 +1,19 @@
 """The whole job: trip text files in, both report files out."""
 
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.operators.parsing import parse_lines, require_valid
-from cabtally.plans.reports.batch import Reading, airport, long_trips
+from cabtally.operators.literal_count import literal_totals
+from cabtally.operators.parsing import require_valid
+from cabtally.operators.windows import as_report
+from cabtally.plans.reports.batch import Reading
+from cabtally.plans.reports.tallies import report_input, tallied_invalid_lines, tallied_totals, tally
 from cabtally.rules import AIRPORT, BOTH_REPORTS, LONG_TRIP, AirportRule, LongTripRule, ReportRule
-from cabtally.schema import REPORT_FIELDS
 from cabtally.sources.replay import lines_as_files
-from cabtally.sources.scratch import cached, new_folder
+from cabtally.sources.scratch import cached, materialize, new_folder, short_lived
 from cabtally.sources.text import read_lines, read_report_files, write_lines, write_report_file
 
 QUARANTINE = "quarantine"
@@ -29,15 +32,14 @@ class ReportFiles:
     def rules(self) -> tuple[ReportRule, ...]:
         return self.airport_rule, self.long_trip_rule
 
-    def write(self, report: DataFrame, rule: ReportRule, output_dir: str) -> None:
-        """Write one report under its file name, replacing the earlier edition."""
+    def write(self, totals: DataFrame, rule: ReportRule, output_dir: str) -> None:
+        """Write a rule's window totals as its report file, replacing the earlier edition."""
         local = {name: F.from_utc_timestamp(name, self.zone) for name in ("first_pickup_ts", "last_dropoff_ts")}
-        write_report_file(report.withColumns(local), output_dir, rule.file_name, self.single_file)
+        report = as_report(totals, rule, self.zone).withColumns(local)
+        write_report_file(report, output_dir, rule.file_name, self.single_file)
 
 
-def report_input(lines: DataFrame, zone: str) -> DataFrame:
-    """Validate all fields, but keep only those that the reports read, and the `line_text` of invalid lines."""
-    return parse_lines(lines, zone).selectExpr("is_valid", *REPORT_FIELDS, "IF(is_valid, NULL, line_text) AS line_text")
+USUAL_FILES = ReportFiles()
 
 
 def write_reports(
@@ -46,20 +48,28 @@ def write_reports(
     output_dir: str,
     reading: Reading = Reading.DOCUMENTED,
     strict: bool = False,
-    reports: ReportFiles = ReportFiles(),
+    reports: ReportFiles = USUAL_FILES,
 ) -> None:
     """Read and parse trip files once and write both reports to `output_dir`, replacing earlier output.
 
     Invalid lines go unchanged to the subfolder `quarantine`. A strict run instead raises `InvalidLineError`,
     before it has touched any output.
     """
-    with cached(report_input(read_lines(spark, input_path), reports.zone)) as parsed:
-        trips, invalid = parsed.where("is_valid"), parsed.where("NOT is_valid").select("line_text")
+    is_literal = Reading(reading) is Reading.LITERAL
+    airport_rule, long_trip_rule = reports.airport_rule, reports.long_trip_rule
+    parsed = report_input(read_lines(spark, input_path), reports.zone)
+
+    # Only the literal reading goes back to the single trips, so only then are they kept.
+    with short_lived(spark), cached(parsed) if is_literal else nullcontext():
+        tallies = materialize(tally(parsed, reports.rules))
+        invalid = tallied_invalid_lines(tallies)
         if strict:
             require_valid(invalid)
         write_lines(invalid, f"{output_dir}/{QUARANTINE}")
-        reports.write(airport(trips, reports.airport_rule), reports.airport_rule, output_dir)
-        reports.write(long_trips(trips, reports.long_trip_rule, reading, reports.zone), reports.long_trip_rule, output_dir)
+
+        long_trips = literal_totals(parsed, long_trip_rule) if is_literal else tallied_totals(tallies, long_trip_rule)
+        reports.write(tallied_totals(tallies, airport_rule), airport_rule, output_dir)
+        reports.write(long_trips, long_trip_rule, output_dir)
 
 
 def read_reports(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from cabtally.functions.times import calendar_day, shifted, trip_micros
 from cabtally.operators.literal_count import is_literally_long, literal_totals
 from cabtally.operators.windows import in_windows, reported, time_span, timed_trips, window_totals
 from cabtally.plans.reports.batch import airport, long_trips
-from cabtally.plans.reports.file_job import ReportFiles, read_reports
+from cabtally.plans.reports.file_job import USUAL_FILES, read_reports
 from cabtally.rules import AIRPORT, LONG_TRIP
 from cabtally.schema import REPORT_FIELDS, VENDOR_WINDOW
 from cabtally.sources.scratch import new_folder
@@ -132,6 +132,6 @@ def format_tuple_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 def sink_report_overwrite(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write both report files from the typed archive, replacing earlier output, and return their lines."""
     trips, output_dir = _trips(spark, sf_dir), output_dir or new_folder(spark, "reports")
-    ReportFiles().write(airport(trips), AIRPORT, output_dir)
-    ReportFiles().write(long_trips(trips), LONG_TRIP, output_dir)
+    for rule in USUAL_FILES.rules:
+        USUAL_FILES.write(window_totals(trips, rule), rule, output_dir)
     return read_reports(spark, output_dir)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cabtally.functions.times import calendar_day
 from cabtally.operators import small_graphs
-from cabtally.operators.joins import Lookup, has_at_most
+from cabtally.operators.joins import Lookup
 from cabtally.operators.windows import timed_trips
 from cabtally.operators.zones import between_known_zones, read_zones, with_districts
 from cabtally.rules import AIRPORT, LONG_TRIP
@@ -84,7 +84,7 @@ def service_areas(trips: DataFrame, zones: Lookup) -> DataFrame:
     Spark reduces the trips to the traffic between pairs of known zones. The size of that graph follows from the
     zone lookup alone, which is checked, so the search for areas takes one short task at any number of trips.
     """
-    if not has_at_most(zones.table, MOST_ZONES):
+    if zones.table.count() > MOST_ZONES:
         raise ValueError(f"Service areas are meant for a lookup of up to {MOST_ZONES} zones")
     traffic = trips.groupBy(*ROUTE).agg(F.count("*").alias("trips"))
     graph = with_districts(between_known_zones(traffic, zones), zones)

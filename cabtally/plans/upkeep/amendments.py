@@ -1,15 +1,18 @@
 """Corrections and cancellations of archived trips, and what they do to published reports."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabtally.operators.joins import Lookup
-from cabtally.operators.windows import FIGURES, TOTALS_SCHEMA, reported, window_totals
-from cabtally.rules import for_each_report
+from cabtally.operators.windows import FIGURES, TOTALS_SCHEMA, figures, in_report_windows
+from cabtally.rules import BOTH_REPORTS
 from cabtally.schema import REPORT_FIELDS, TABLE_SCHEMAS, TRIP_FIELDS, VENDOR_WINDOW
 from cabtally.sources.scratch import materialize, new_folder
-from cabtally.sources.tables import read_table
-from cabtally.sources.versioned import NO_VERSION, AppendTable, KeyedTable, VersionedTable, no_rows
+from cabtally.sources.tables import no_rows, read_table
+from cabtally.sources.versioned import NO_VERSION, AppendTable, KeyedTable, VersionedTable
 
 AMENDMENT_COLUMNS = ("amendment_id", "issued_ts", "change_kind")
 REPORT_ROW = ("report_name", *VENDOR_WINDOW)
@@ -66,7 +69,8 @@ class AmendableArchive:
 
     def read(self) -> DataFrame:
         """The trips as they stand, each with the `amendment_id` that last replaced it, if any."""
-        return standing(self._snapshot(self._snapshots.latest_version())).select("trip_id", *TRIP_FIELDS, "amendment_id")
+        latest = self._snapshot(self._snapshots.latest_version())
+        return standing(latest).select("trip_id", *TRIP_FIELDS, "amendment_id")
 
     def quarantine(self) -> DataFrame:
         """The amendments that could not be applied."""
@@ -109,7 +113,13 @@ class PublishedReports:
 
 
 def _report_rows(trips: DataFrame) -> DataFrame:
-    return for_each_report(lambda rule: reported(window_totals(trips, rule), rule))
+    reaches_bar = [(F.col("report_name") == rule.name) & rule.is_reported(F.col("total")) for rule in BOTH_REPORTS]
+    return (
+        in_report_windows(trips, BOTH_REPORTS, lambda rule: rule.counts())
+        .groupBy(*REPORT_ROW)
+        .agg(*figures(F.col("contribution")))
+        .where(reduce(or_, reaches_bar))
+    )
 
 
 def apply_trip_amendments(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.operators.copies import first_copies, not_held
+from cabtally.operators.copies import first_copies, new_trips
 from cabtally.schema import ARRIVAL_ORDER, TRIP_FIELDS, TRIP_SCHEMA
-from cabtally.sources.scratch import materialize, new_folder
+from cabtally.sources.scratch import new_folder
 from cabtally.sources.tables import publish_table, read_table
 from cabtally.sources.versioned import NO_VERSION, AppendTable
 
@@ -29,7 +29,7 @@ class GrowingArchive:
     def offer(self, feed: DataFrame) -> DataFrame:
         """Append the first arrival of each trip that is new, leaving all earlier files as they are. Returns those."""
         version = self._table.latest_version() + 1
-        new = not_held(materialize(first_copies(feed, ARRIVAL_ORDER)), self._table.read(version - 1))
+        new = new_trips(feed, self._table.read(version - 1), ARRIVAL_ORDER)
         self._table.write(new.withColumn("trip_id", F.lit(None).cast("bigint")), version)
         return self._table.read_version(version).select("message_id", *TRIP_FIELDS)
 

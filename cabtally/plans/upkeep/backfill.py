@@ -11,9 +11,9 @@ from cabtally.plans.reports.batch import airport
 from cabtally.rules import AIRPORT, AirportRule
 from cabtally.schema import TRIP_FIELDS
 from cabtally.sources import files
+from cabtally.sources.parquet import write_parquet
 from cabtally.sources.scratch import materialize, new_folder
-from cabtally.sources.tables import read_table
-from cabtally.sources.versioned import no_rows
+from cabtally.sources.tables import no_rows, read_table
 
 HOURS_SCHEMA = "vendor_id int, first_pickup_ts timestamp, last_dropoff_ts timestamp, passenger_total bigint"
 
@@ -32,7 +32,7 @@ class DailyAirportReport:
 
     def write(self, trips: DataFrame) -> None:
         """Store the report of all trips, replacing the whole table."""
-        self._save(self._report(trips), "static")
+        self._save(self._report(trips), keep_other_days=False)
 
     def backfill(self, trips: DataFrame, first_day: date, last_day: date) -> None:
         """Recompute a range of days, both included, with resent trips counted once. Other days are not touched."""
@@ -40,14 +40,14 @@ class DailyAirportReport:
             raise ValueError(f"The range {first_day} to {last_day} runs backward")
         in_range = (F.col("pickup_ts") >= midnight(first_day)) & (F.col("pickup_ts") < midnight(last_day + DAY))
         report = materialize(self._report(trips.where(in_range).select(*TRIP_FIELDS).distinct()))
-        self._save(report, "dynamic")
+        self._save(report, keep_other_days=True)
 
         # A dynamic overwrite passes over the days that it has no rows for, so those are emptied one by one.
         days = {first_day + offset * DAY for offset in range((last_day - first_day).days + 1)}
         for day in days - set(report.agg(F.collect_set("trip_day")).first()[0]):
             folder = f"{self.path}/trip_day={day.isoformat()}"
             if files.exists(self.spark, folder):
-                no_rows(self.spark, HOURS_SCHEMA).write.parquet(folder, mode="overwrite")
+                write_parquet(no_rows(self.spark, HOURS_SCHEMA), folder)
 
     def read(self) -> DataFrame:
         """The stored report."""
@@ -57,9 +57,9 @@ class DailyAirportReport:
     def _report(self, trips: DataFrame) -> DataFrame:
         return airport(trips, self.rule).withColumn("trip_day", calendar_day("first_pickup_ts"))
 
-    def _save(self, report: DataFrame, overwrite_mode: str) -> None:
-        writer = report.hint("rebalance", "trip_day").write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self.path, mode="overwrite", partitionBy="trip_day")
+    def _save(self, report: DataFrame, keep_other_days: bool) -> None:
+        by_day = report.hint("rebalance", "trip_day")
+        write_parquet(by_day, self.path, partition_by="trip_day", keep_other_partitions=keep_other_days)
 
 
 def backfill_airport_days(

@@ -118,4 +118,5 @@ BOTH_REPORTS = (AIRPORT, LONG_TRIP)
 
 def for_each_report(build: Callable[[ReportRule], DataFrame], rules: Iterable[ReportRule] = BOTH_REPORTS) -> DataFrame:
     """The rows that `build` gives for each rule, led by the column `report_name`."""
-    return reduce(DataFrame.unionByName, [build(rule).select(F.lit(rule.name).alias("report_name"), "*") for rule in rules])
+    named = [build(rule).select(F.lit(rule.name).alias("report_name"), "*") for rule in rules]
+    return reduce(DataFrame.unionByName, named)

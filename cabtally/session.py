@@ -1,13 +1,26 @@
-"""A Spark session with the settings that suit the jobs. No result depends on them."""
+"""Spark settings that suit the jobs. They affect speed and memory, never a result."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-RECOMMENDED_SETTINGS = {
+# Unlike the default INT96, this encoding has the statistics that let scans skip row groups by time. It also writes
+# about a third faster.
+PARQUET_SETTINGS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+# For streams whose state only grows. The default store keeps all state on the executors' heaps.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+SESSION_SETTINGS = {
+    **PARQUET_SETTINGS,
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the default INT96, this encoding has the column statistics that let scans skip row groups by time.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -16,4 +29,20 @@ RECOMMENDED_SETTINGS = {
 
 def build_session(app_name: str = "cabtally", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. The master and the resources are left to `spark-submit` unless given here."""
-    return SparkSession.builder.appName(app_name).config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change runtime settings for the length of a block, and leave the caller's session as it was."""
+    usual = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in usual.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

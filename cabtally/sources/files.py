@@ -70,15 +70,6 @@ def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         file_system.delete(located, True)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder to a name that is still free."""
-    file_system, located = _locate(spark, target)
-    if file_system.exists(located):
-        raise FileExistsError(target)
-    if not file_system.rename(_path(spark, source), located):
-        raise OSError(f"Could not move {source} to {target}")
-
-
 def replace_file(spark: SparkSession, source: str, target: str) -> None:
     """Rename a finished file to its public name, taking the place of an earlier edition in one step."""
     file_system, located = _locate(spark, target)

@@ -1,30 +1,35 @@
 """Turning landed tables back into delivered files, to reprocess history with the jobs that read files."""
 
-from itertools import pairwise
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabtally.sources.parquet import write_parquet
 from cabtally.sources.scratch import new_folder
 from cabtally.sources.tables import read_table
 from cabtally.sources.text import write_lines
 
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
-LOWEST, HIGHEST = -(2**63), 2**63 - 1
 
 
-def stretches(rows: DataFrame, position: Column, count: int) -> list[DataFrame]:
-    """Cut rows along an integer position into consecutive parts of similar size. Every row is in exactly one."""
-    position = F.coalesce(position, F.lit(LOWEST))
+def stretches(rows: DataFrame, column: str, count: int) -> list[DataFrame]:
+    """Cut rows along a time or integer column into consecutive parts of similar size, with nulls in the first.
+
+    Every row is in exactly one part. The bounds are plain comparisons, so a scan skips the row groups of other parts.
+    """
+    position, kind = F.col(column), rows.schema[column].dataType
     fractions = [number / count for number in range(count)]
-    starts = rows.agg(F.percentile_approx(position, fractions, 100)).first()[0] or []
-    bounds = sorted({LOWEST, *starts[1:], HIGHEST + 1})
-    return [rows.where(position.between(start, end - 1)) for start, end in pairwise(bounds)]
+    starts = rows.agg(F.percentile_approx(position.cast("bigint"), fractions, 100)).first()[0] or []
+    parts, rest = [], rows
+    for start in sorted(set(starts[1:])):
+        bound = F.lit(start).cast(kind)
+        parts.append(rest.where(position.isNull() | (position < bound)))
+        rest = rows.where(position >= bound)
+    return [*parts, rest]
 
 
 def deliver_feed(messages: DataFrame, inbox: str) -> None:
     """Add messages to a folder as Parquet files."""
-    messages.write.parquet(inbox, mode="append")
+    write_parquet(messages, inbox, "append")
 
 
 def deliver_lines(lines: DataFrame, inbox: str) -> None:

@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from cabtally.sources import files
+from cabtally.sources.parquet import write_parquet
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -35,7 +36,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a Parquet table. This cuts their lineage and shows Catalyst their real size."""
     spark = rows.sparkSession
     path = f"{_short_lived_folder.get() or new_folder(spark, 'step')}/{uuid4().hex}"
-    rows.write.parquet(path)
+    write_parquet(rows, path, "error")
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -4,11 +4,17 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabtally.schema import TABLE_SCHEMAS
+from cabtally.schema import TABLE_SCHEMAS, column_types
 from cabtally.sources import files
+from cabtally.sources.parquet import write_parquet
 from cabtally.sources.scratch import new_folder
 
-MEGABYTE = 1024 * 1024
+# Compressed bytes of a table per partition: less is not worth a task, and more would strain an executor's memory.
+LEAST_PARTITION_BYTES = 512 * 1024
+MOST_PARTITION_BYTES = 64 * 1024 * 1024
+
+# A table up to this size is often a single row group, which Spark reads in one task.
+UNSPLIT_TABLE_BYTES = 8 * 1024 * 1024
 
 
 def table_path(folder: str, name: str) -> str:
@@ -21,27 +27,30 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(folder, name))
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty frame that Catalyst knows to be empty, so joins and unions with it are planned away."""
+    columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in column_types(schema).items())
+    return spark.sql(f"SELECT {columns} WHERE false")
+
+
 def partitions_for(spark: SparkSession, folder: str, name: str) -> int:
-    """A number of partitions for a table: one per core if each gets half a megabyte, and more to stay within 64."""
-    megabytes = _megabytes(spark, folder, name)
-    return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(2 * megabytes)), math.ceil(megabytes / 64))
+    """A number of partitions that suits the size of an input table: one per core where that is reasonable."""
+    size = files.total_bytes(spark, table_path(folder, name))
+    most_useful, least_needed = (math.ceil(size / each) for each in (LEAST_PARTITION_BYTES, MOST_PARTITION_BYTES))
+    return max(1, least_needed, min(spark.sparkContext.defaultParallelism, most_useful))
 
 
 def read_landed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Read `trip_lines` for parsing, which is costly enough to spread even a table that Spark would hardly split."""
+    """Read `trip_lines` for parsing, which is costly enough to spread even a table that Spark would not split."""
     lines = read_table(spark, folder, "trip_lines")
-    if 1 < _megabytes(spark, folder, "trip_lines") < spark.sparkContext.defaultParallelism:
+    if 2 * LEAST_PARTITION_BYTES < files.total_bytes(spark, table_path(folder, "trip_lines")) < UNSPLIT_TABLE_BYTES:
         return lines.repartition(partitions_for(spark, folder, "trip_lines"), "line_id")
     return lines
 
 
-def _megabytes(spark: SparkSession, folder: str, name: str) -> float:
-    return files.total_bytes(spark, table_path(folder, name)) / MEGABYTE
-
-
 def publish_table(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write a table, replacing earlier output, and return what was written. Without a path it goes to scratch."""
     spark = rows.sparkSession
     path = path or f"{new_folder(spark, 'result')}/rows"
-    rows.write.mode("overwrite").parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)

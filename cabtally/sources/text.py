@@ -40,8 +40,5 @@ def write_report_file(report: DataFrame, folder: str, file_name: str, single_fil
 
 def read_report_files(spark: SparkSession, folder: str, file_names: Iterable[str]) -> DataFrame:
     """The lines of written reports, as `report_file` and `report_line`."""
-    reports = [
-        spark.read.text(f"{folder}/{name}").select(F.lit(name).alias("report_file"), F.col("value").alias("report_line"))
-        for name in file_names
-    ]
-    return reduce(DataFrame.unionByName, reports)
+    reports = [spark.read.text(f"{folder}/{name}").select(F.lit(name), "value") for name in file_names]
+    return reduce(DataFrame.union, reports).toDF("report_file", "report_line")

@@ -10,16 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabtally.schema import column_names, column_types
+from cabtally.schema import column_names
 from cabtally.sources import files
+from cabtally.sources.parquet import write_parquet
+from cabtally.sources.tables import no_rows
 
 NO_VERSION = -1
-
-
-def no_rows(spark: SparkSession, schema: str) -> DataFrame:
-    """An empty frame that Catalyst knows to be empty, so joins and unions with it are planned away."""
-    columns = [f"CAST(NULL AS {kind}) AS {name}" for name, kind in column_types(schema).items()]
-    return spark.range(0).selectExpr(*columns).where(F.lit(False))
+VERSION_PREFIX = "version="
 
 
 @dataclass(frozen=True)
@@ -37,8 +34,11 @@ class VersionedTable:
     def latest_version(self) -> int:
         """The last complete version, or `NO_VERSION`."""
         names = files.list_names(self.spark, self.path)
-        begun = sorted((int(name.removeprefix("version=")) for name in names if name.startswith("version=")), reverse=True)
-        return next((n for n in begun if files.exists(self.spark, f"{self._folder(n)}/_SUCCESS")), NO_VERSION)
+        begun = [int(name.removeprefix(VERSION_PREFIX)) for name in names if name.startswith(VERSION_PREFIX)]
+        for version in sorted(begun, reverse=True):
+            if files.exists(self.spark, f"{self._folder(version)}/_SUCCESS"):
+                return version
+        return NO_VERSION
 
     def read_version(self, version: int) -> DataFrame:
         """The rows that one step wrote."""
@@ -46,16 +46,17 @@ class VersionedTable:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(self._folder(version))
 
+    def read_versions(self, first: int, last: int) -> DataFrame:
+        """The rows that a run of steps wrote, each with its `version`. No other folder is listed."""
+        reader = self.spark.read.schema(f"{self.schema}, version bigint").option("basePath", self.path)
+        return reader.parquet(*[self._folder(version) for version in range(first, last + 1)])
+
     def write(self, rows: DataFrame, version: int) -> None:
         """Write the rows of one step."""
-        self._save(rows.select(*self.columns), version)
+        write_parquet(rows.select(*self.columns), self._folder(version))
 
     def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
-
-    def _save(self, rows: DataFrame, version: int) -> None:
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(self._folder(version))
+        return f"{self.path}/{VERSION_PREFIX}{version}"
 
     def _resolve(self, version: int | None) -> int:
         return self.latest_version() if version is None else version
@@ -89,21 +90,23 @@ class KeyedTable(VersionedTable):
         as_of = self._resolve(as_of)
         if as_of == NO_VERSION or as_of % self.compact_every == 0:
             return self.read_version(as_of)
-        folders = [self._folder(version) for version in range(as_of - as_of % self.compact_every, as_of + 1)]
-        reader = self.spark.read.schema(f"{self.schema}, is_deleted boolean, version bigint")
-        return self._newest(reader.option("basePath", self.path).parquet(*folders))
+        return self._newest(self._changes.read_versions(as_of - as_of % self.compact_every, as_of))
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Upsert rows, one per key. Those with a true `is_deleted` column delete their key instead."""
         is_deleted = F.col("is_deleted") if "is_deleted" in rows.columns else F.lit(False)
         changes = rows.select(*self.columns, is_deleted.alias("is_deleted"))
         if version == 0:
-            changes = changes.where(~F.col("is_deleted"))
+            changes = changes.where("NOT is_deleted")
         elif version % self.compact_every == 0:
             earlier = self.read(version - 1).withColumns({"is_deleted": F.lit(False), "version": F.lit(version - 1)})
             merged = self._newest(earlier.unionByName(changes.withColumn("version", F.lit(version))))
             changes = merged.withColumn("is_deleted", F.lit(False))
-        self._save(changes, version)
+        self._changes.write(changes, version)
+
+    @property
+    def _changes(self) -> VersionedTable:
+        return VersionedTable(self.spark, self.path, f"{self.schema}, is_deleted boolean")
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("version")))

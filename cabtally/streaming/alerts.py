@@ -10,51 +10,51 @@ from cabtally.functions.times import HOUR, elapsed, micros, window_start
 from cabtally.operators.windows import TOTALS_SCHEMA, combined_figures, single_trip_totals
 from cabtally.rules import LONG_TRIP, LongTripRule
 from cabtally.schema import ARRIVAL_ORDER, VENDOR_WINDOW
-from cabtally.sources.versioned import AppendTable, KeyedTable
-from cabtally.streaming.job import BatchwiseJob, LiveTable
+from cabtally.sources.versioned import KeyedTable
+from cabtally.streaming.job import AppendingJob, LiveTable
 from cabtally.streaming.replay import replay_feed
 
 
 @dataclass(frozen=True, kw_only=True)
-class EarlyAlerts(BatchwiseJob):
-    """Append one alert per vendor and window, in the batch whose trip brings it to the rule's number of long trips."""
+class EarlyAlerts(AppendingJob):
+    """Append one alert per vendor and window, in the batch whose trip brings it to the rule's number of long trips.
+
+    The state is each window's figures over its first trips, which stop changing once they reach that number.
+    """
 
     rule: LongTripRule = LONG_TRIP
 
+    SCHEMA = (
+        "vendor_id int, window_start timestamp, alert_message_id bigint, alert_received_ts timestamp, "
+        "first_pickup_ts timestamp, last_dropoff_ts timestamp"
+    )
+
     def source(self) -> DataFrame:
         return single_trip_totals(self.read_feed().where(self.rule.counts()), self.rule, *ARRIVAL_ORDER)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         schema = f"{TOTALS_SCHEMA}, received_ts timestamp, message_id bigint"
         progress = KeyedTable(self.spark, f"{self.checkpoint_dir}/progress", schema, VENDOR_WINDOW)
-        window = Window.partitionBy(*VENDOR_WINDOW)
+        progress.write(self._advance(progress.read(batch_id - 1), batch), batch_id)
+
+        alerts = progress.read_version(batch_id).where(self.rule.is_reported(F.col("total")))
+        self.table.write(alerts.withColumnsRenamed({name: f"alert_{name}" for name in ARRIVAL_ORDER}), batch_id)
 
+    def _advance(self, progress: DataFrame, batch: DataFrame) -> DataFrame:
+        """The windows that the batch brings closer to an alert, with the arrival of the last trip that they took."""
+        window = Window.partitionBy(*VENDOR_WINDOW)
         # Spark applies this limit within each task first, so a crowded window sends only a few rows to the shuffle.
-        firsts = batch.withColumn("place", F.row_number().over(window.orderBy(*ARRIVAL_ORDER)))
-        advanced = (
-            firsts.where(F.col("place") <= self.rule.min_trips)
-            .unionByName(progress.read(batch_id - 1).withColumn("place", F.lit(0)))
+        numbered = batch.withColumn("place", F.row_number().over(window.orderBy(*ARRIVAL_ORDER)))
+        firsts = numbered.where(F.col("place") <= self.rule.min_trips)
+        return (
+            firsts.unionByName(progress.withColumn("place", F.lit(0)))
             .withColumn("reached", F.sum("total").over(window.orderBy("place")))
             .where(F.col("reached") <= self.rule.min_trips)
             .groupBy(*VENDOR_WINDOW)
             .agg(*combined_figures(), F.max(F.struct("place", *ARRIVAL_ORDER)).alias("last"))
             .where("last.place > 0")
+            .select("*", "last.*")
         )
-        progress.write(advanced.select("*", "last.*"), batch_id)
-
-        alerts = progress.read_version(batch_id).where(self.rule.is_reported(F.col("total")))
-        self._output.write(alerts.withColumnsRenamed({name: f"alert_{name}" for name in ARRIVAL_ORDER}), batch_id)
-
-    def result(self) -> DataFrame:
-        return self._output.read()
-
-    @property
-    def _output(self) -> AppendTable:
-        schema = (
-            "vendor_id int, window_start timestamp, alert_message_id bigint, alert_received_ts timestamp, "
-            "first_pickup_ts timestamp, last_dropoff_ts timestamp"
-        )
-        return AppendTable(self.spark, self.output_dir, schema)
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -67,17 +67,18 @@ class VendorSilences(LiveTable):
 
     patience: timedelta = 3 * HOUR
 
+    FEED_COLUMNS = ("vendor_id", "received_ts")
     SCHEMA = "vendor_id int, last_seen_ts timestamp, resumed_ts timestamp"
     KEYS = ("vendor_id", "last_seen_ts")
 
     def source(self) -> DataFrame:
-        return self.read_feed().where("vendor_id IS NOT NULL").select("vendor_id", "received_ts")
+        return self.read_feed().where("vendor_id IS NOT NULL")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        state = self.carried("vendor_id int, received_ts timestamp")
+        state = self.carried("last_heard", "vendor_id int, received_ts timestamp")
         signs = batch.unionByName(state.before(batch_id))
-        state.save(signs.groupBy("vendor_id").agg(F.max("received_ts").alias("received_ts")), batch_id)
-        clock = state.before(batch_id + 1).agg(F.max("received_ts")).scalar()
+        last_heard = state.save(signs.groupBy("vendor_id").agg(F.max("received_ts").alias("received_ts")), batch_id)
+        clock = last_heard.agg(F.max("received_ts")).scalar()
 
         # No silence fits within a slot as long as the patience, so its first and last sign stand for all of them.
         silences = (

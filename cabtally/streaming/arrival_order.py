@@ -5,33 +5,35 @@ cut. These jobs decide message by message in arrival order, and give the same re
 """
 
 from dataclasses import dataclass
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.functions.times import shifted
-from cabtally.operators.lateness import is_late, with_closings
+from cabtally.operators.lateness import is_late, window_closings, with_closings
 from cabtally.operators.literal_count import fold_states, single_trip_states
 from cabtally.operators.ordering import with_earlier_max
-from cabtally.operators.windows import TOTALS_SCHEMA, as_report, combined_figures, in_windows, single_trip_totals
-from cabtally.rules import AIRPORT, BOTH_REPORTS, LONG_TRIP, LongTripRule, ReportRule, for_each_report
+from cabtally.operators.windows import TOTALS_SCHEMA, as_report, combined_figures, in_report_windows, single_trip_totals
+from cabtally.rules import AIRPORT, BOTH_REPORTS, LONG_TRIP, LongTripRule, ReportRule
 from cabtally.schema import ARRIVAL_ORDER, VENDOR_WINDOW
-from cabtally.sources.scratch import materialize
 from cabtally.sources.versioned import AppendTable
-from cabtally.streaming.job import BatchwiseJob, HoldingJob
+from cabtally.streaming.job import AppendingJob, CarriedState, HoldingJob
 from cabtally.streaming.replay import replay_feed
 
-EARLIEST = -(2**63)
+# In microseconds since 1970, some 146,000 years ago: earlier than any message can have arrived.
+BEFORE_ALL_ARRIVALS = -(2**62)
 
 
 @dataclass(frozen=True, kw_only=True)
 class ArrivalOrderReport(HoldingJob):
-    """Append each window of a report once, when it closes. Only the newest window is ever open, and it is the state."""
+    """Append each window of a report once, when it closes. Only the newest window is open, and it is the state."""
 
     rule: ReportRule
 
+    @property
+    def table(self) -> AppendTable:
+        return AppendTable(self.spark, self.output_dir, self.rule.schema)
+
     def source(self) -> DataFrame:
         return single_trip_totals(self.read_feed(), self.rule, "pickup_ts", *ARRIVAL_ORDER)
 
@@ -40,27 +42,28 @@ class ArrivalOrderReport(HoldingJob):
         return on_time.groupBy(*VENDOR_WINDOW).agg(*combined_figures())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        state = self.carried(TOTALS_SCHEMA)
         # The open window comes in again as the very first message, so everything before it is closed from the start.
-        still_open = state.before(batch_id).selectExpr(
-            "*", "window_start AS pickup_ts", f"timestamp_micros({EARLIEST // 2}) AS received_ts", f"{EARLIEST} AS message_id"
-        )
-        messages = with_closings(batch.unionByName(still_open), self.rule.window, {"closing": timedelta(0)})
-        windows = materialize(self.combine(messages.where(~is_late("closing"))))
-        newest = windows.agg(F.max(F.unix_micros("window_start"))).first()[0]
-        is_open = F.unix_micros("window_start") == newest
-        self._output.write(as_report(windows.where(~is_open), self.rule), batch_id)
-        state.save(windows.where(is_open), batch_id)
-
-    def flush(self, batch_id: int) -> None:
-        self._output.write(as_report(self.carried(TOTALS_SCHEMA).before(batch_id), self.rule), batch_id)
-
-    def result(self) -> DataFrame:
-        return self._output.read()
+        as_first_message = {
+            "pickup_ts": F.col("window_start"),
+            "received_ts": F.timestamp_micros(F.lit(BEFORE_ALL_ARRIVALS)),
+            "message_id": F.lit(0),
+        }
+        messages = batch.unionByName(self._open_window(batch_id).withColumns(as_first_message))
+        closings = window_closings(messages, self.rule.window)
+        totals = self.combine(with_closings(messages, closings).where(~is_late()))
+        windows = with_closings(totals, closings).withColumn("is_open", F.isnull("closing"))
+        closed = self._windows.save(windows, batch_id).where("NOT is_open")
+        self.table.write(as_report(closed, self.rule), batch_id)
+
+    def held_back(self, batch_id: int) -> DataFrame:
+        return as_report(self._open_window(batch_id), self.rule)
+
+    def _open_window(self, batch_id: int) -> DataFrame:
+        return self._windows.before(batch_id).where("is_open").drop("is_open")
 
     @property
-    def _output(self) -> AppendTable:
-        return AppendTable(self.spark, self.output_dir, self.rule.schema)
+    def _windows(self) -> CarriedState:
+        return self.carried("windows", f"{TOTALS_SCHEMA}, is_open boolean")
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -77,42 +80,39 @@ class LiteralLongTripReport(ArrivalOrderReport):
 
 
 @dataclass(frozen=True, kw_only=True)
-class LateTrips(BatchwiseJob):
+class LateTrips(AppendingJob):
     """Append each message that a report drops, once. The state is each report's last arrival and newest pickup."""
 
     rules: tuple[ReportRule, ...] = BOTH_REPORTS
 
+    SCHEMA = (
+        "report_name string, message_id bigint, vendor_id int, pickup_ts timestamp, window_end timestamp, "
+        "newest_pickup_ts timestamp"
+    )
+
     def source(self) -> DataFrame:
-        return self.read_feed()
+        seen = in_report_windows(self.read_feed(), self.rules, lambda rule: rule.moves_clock())
+        return seen.select("report_name", *ARRIVAL_ORDER, "vendor_id", "pickup_ts", "window_end")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        def seen_by(rule: ReportRule) -> DataFrame:
-            seen = in_windows(batch, rule.window).where(rule.moves_clock())
-            return seen.select(*ARRIVAL_ORDER, "vendor_id", "pickup_ts", shifted("window_start", rule.window).alias("window_end"))
-
-        state = self.carried("report_name string, received_ts timestamp, message_id bigint, pickup_ts timestamp")
-        rows = for_each_report(seen_by, self.rules).unionByName(state.before(batch_id), allowMissingColumns=True)
+        rows = batch.unionByName(self._reached.before(batch_id), allowMissingColumns=True)
         # Copies of a message become one row. Those of the previous batch's last message vanish into the carried row.
         messages = rows.groupBy("report_name", *ARRIVAL_ORDER).agg(
             *[F.max(name).alias(name) for name in ("vendor_id", "pickup_ts", "window_end")],
             F.bool_or(F.isnull("vendor_id")).alias("is_carried"),
         )
         judged = with_earlier_max(messages, ["report_name"], ARRIVAL_ORDER, "pickup_ts", "newest_pickup_ts")
-        self._output.write(judged.where("newest_pickup_ts >= window_end AND NOT is_carried"), batch_id)
+        self.table.write(judged.where("newest_pickup_ts >= window_end AND NOT is_carried"), batch_id)
 
-        reached = rows.groupBy("report_name").agg(F.max(F.struct(*ARRIVAL_ORDER)).alias("last"), F.max("pickup_ts").alias("pickup_ts"))
-        state.save(reached.select("report_name", "last.*", "pickup_ts"), batch_id)
-
-    def result(self) -> DataFrame:
-        return self._output.read()
+        reached = rows.groupBy("report_name").agg(
+            F.max(F.struct(*ARRIVAL_ORDER)).alias("last"), F.max("pickup_ts").alias("pickup_ts")
+        )
+        self._reached.save(reached.select("report_name", "last.*", "pickup_ts"), batch_id)
 
     @property
-    def _output(self) -> AppendTable:
-        schema = (
-            "report_name string, message_id bigint, vendor_id int, pickup_ts timestamp, window_end timestamp, "
-            "newest_pickup_ts timestamp"
-        )
-        return AppendTable(self.spark, self.output_dir, schema)
+    def _reached(self) -> CarriedState:
+        schema = "report_name string, received_ts timestamp, message_id bigint, pickup_ts timestamp"
+        return self.carried("reached", schema)
 
 
 def stream_airport_report(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -3,108 +3,120 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.functions.amounts import is_finite
-from cabtally.functions.times import DAY, micros
+from cabtally.functions.times import DAY, floor_to, micros
 from cabtally.operators.copies import first_copies
 from cabtally.operators.joins import Lookup
 from cabtally.operators.windows import timed_trips
 from cabtally.schema import ARRIVAL_ORDER, TABLE_SCHEMAS, TRIP_FIELDS
-from cabtally.sources.versioned import AppendTable
-from cabtally.streaming.job import BatchwiseJob, CarriedState, HoldingJob
+from cabtally.session import LARGE_STATE_SETTINGS
+from cabtally.sources.scratch import materialize
+from cabtally.sources.versioned import VersionedTable
+from cabtally.streaming.job import AppendingJob, CarriedState, HoldingJob
 from cabtally.streaming.replay import replay_feed
 
-RIDE = ("vendor_id", "pickup_ts", "dropoff_ts")
+PAYMENT = ("vendor_id", "pickup_ts", "dropoff_ts", "total_amount")
+PAYMENT_LOG_SCHEMA = (
+    "message_id bigint, received bigint, vendor_id int, pickup_ts timestamp, dropoff_ts timestamp, total_amount float"
+)
 
 
-class FirstArrivals(BatchwiseJob):
-    """Append the first arrival of each distinct trip. Spark's state store remembers every trip for good.
+class FirstArrivals(AppendingJob):
+    """Append the first arrival of each distinct trip. Spark's state store remembers every trip for good, on disk.
 
     `dropDuplicates` would keep an arbitrary copy within a batch and shuffle all of them. An aggregate keeps the
-    first and collapses the rest beforehand. A trip is new if all its copies so far carry one batch's time.
+    first and collapses the rest beforehand. A trip is new if all its copies so far carry one batch's time, which
+    Spark logs with the batch and so keeps when it repeats one.
     """
 
     FEED_COLUMNS = (*ARRIVAL_ORDER, *TRIP_FIELDS)
+    SCHEMA = TABLE_SCHEMAS["trip_feed"]
+    SETTINGS = LARGE_STATE_SETTINGS
 
     def source(self) -> DataFrame:
         stamped = self.read_feed().withColumn("batch_ts", F.current_timestamp())
         return first_copies(stamped, ARRIVAL_ORDER, is_new=F.min("batch_ts") == F.max("batch_ts")).where("is_new")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._output.write(batch, batch_id)
-
-    def result(self) -> DataFrame:
-        return self._output.read()
-
-    @property
-    def _output(self) -> AppendTable:
-        return AppendTable(self.spark, self.output_dir, TABLE_SCHEMAS["trip_feed"])
-
 
 @dataclass(frozen=True, kw_only=True)
 class ReversalMatches(HoldingJob):
     """Append each reversal with every charge of the same ride and amount that arrives within `horizon` of it.
 
     A pair is written when its second half arrives. A reversal is written alone once the feed has moved beyond
-    its horizon, or has ended. Payments are logged once and only the recent ones are read again. Reversals are
-    rare, so they are usually broadcast and the charges are not shuffled.
+    its horizon, or has ended. Each batch's payments are logged as they are, and only the batches that reach into
+    the horizon are read again. Reversals are rare, so they are usually broadcast and no charge is shuffled.
     """
 
     horizon: timedelta = DAY
 
-    FEED_COLUMNS = (*ARRIVAL_ORDER, *RIDE, "total_amount")
-    MATCH_SCHEMA = (
+    FEED_COLUMNS = (*ARRIVAL_ORDER, *PAYMENT)
+    SCHEMA = (
         "reversal_message_id bigint, charge_message_id bigint, vendor_id int, pickup_ts timestamp, total_amount float"
     )
-    PAYMENT_SCHEMA = (
-        "message_id bigint, received bigint, vendor_id int, pickup_ts timestamp, dropoff_ts timestamp, "
-        "total_amount float"
-    )
 
     def source(self) -> DataFrame:
         payments = timed_trips(self.read_feed()).where(is_finite("total_amount"))
-        return payments.select("message_id", F.unix_micros("received_ts").alias("received"), *RIDE, "total_amount")
+        return payments.select("message_id", F.unix_micros("received_ts").alias("received"), *PAYMENT)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        log = AppendTable(self.spark, f"{self.checkpoint_dir}/payments", self.PAYMENT_SCHEMA)
-        oldest, newest = (F.lit(value).cast("bigint") for value in batch.agg(F.min("received"), F.max("received")).first())
-        recent = log.read(batch_id - 1).where(F.col("received") >= oldest - micros(self.horizon))
-        redelivered = recent.where(F.col("received") >= oldest).select("message_id")
-        log.write(batch.distinct().join(redelivered, "message_id", "anti"), batch_id)
-        payments = log.read_version(batch_id).withColumn("is_new", F.lit(True)).unionByName(recent.withColumn("is_new", F.lit(False)))
-
-        reversals = payments.where("total_amount < 0").withColumnRenamed("message_id", "reversal_message_id")
-        pairs = self._pairs(reversals, payments.where("total_amount > 0"))
-        waiting = self._waiting.before(batch_id).unionByName(reversals.where("is_new"), allowMissingColumns=True)
-        given_up = waiting.where(F.col("received") < newest - micros(self.horizon)).join(pairs, "reversal_message_id", "anti")
-        self._output.write(pairs.unionByName(given_up.select(*pairs.columns)), batch_id)
-        self._waiting.save(waiting.join(self._output.read_version(batch_id), "reversal_message_id", "anti"), batch_id)
-
-    def flush(self, batch_id: int) -> None:
-        self._output.write(self._waiting.before(batch_id), batch_id)
-
-    def result(self) -> DataFrame:
-        return self._output.read()
-
-    def _pairs(self, reversals: DataFrame, charges: DataFrame) -> DataFrame:
-        mirrored = charges.selectExpr(*RIDE, "-total_amount AS total_amount", "struct(message_id, received, is_new) AS charge")
+        payments, horizon_start = self._log(batch, batch_id)
+        reversals = materialize(
+            payments.where("total_amount < 0")
+            .groupBy(F.col("message_id").alias("reversal_message_id"), "received", *PAYMENT)
+            .agg(F.bool_and("is_new").alias("is_new"))
+        )
+        pairs = materialize(self._new_pairs(reversals, payments.where("total_amount > 0")))
+        unmatched = (
+            self._waiting.before(batch_id)
+            .where("NOT is_expired")
+            .unionByName(reversals.where("is_new"), allowMissingColumns=True)
+            .join(pairs.select("reversal_message_id").distinct(), "reversal_message_id", "anti")
+            .withColumn("is_expired", F.col("received") < horizon_start)
+        )
+        given_up = self._waiting.save(unmatched, batch_id).where("is_expired")
+        self.table.write(pairs.unionByName(given_up.select(*pairs.columns)), batch_id)
+
+    def held_back(self, batch_id: int) -> DataFrame:
+        return self._waiting.before(batch_id).where("NOT is_expired")
+
+    def _log(self, batch: DataFrame, batch_id: int) -> tuple[DataFrame, Column]:
+        """Log a batch. Returns it with the earlier payments that it can match, and where the horizon now starts."""
+        log = VersionedTable(self.spark, f"{self.checkpoint_dir}/payments", PAYMENT_LOG_SCHEMA)
+        log.write(batch, batch_id)
+
+        recent = self.carried("recent_batches", "version int, last_received bigint")
+        own = log.read_version(batch_id).agg(F.lit(batch_id), F.max("received"))
+        batches = recent.before(batch_id).union(own)
+        oldest, clock = batches.agg(F.min("version"), F.max("last_received")).first()
+        horizon_start = F.lit(clock).cast("bigint") - micros(self.horizon)
+        recent.save(batches.where(F.col("last_received") >= horizon_start).coalesce(1), batch_id)
+        return log.read_versions(oldest, batch_id).withColumn("is_new", F.col("version") == batch_id), horizon_start
+
+    def _new_pairs(self, reversals: DataFrame, charges: DataFrame) -> DataFrame:
+        """The matches of which at least one half had not arrived before, each once however often it was delivered."""
+        # Arrival time is part of the key, in slots one horizon long, so payments far apart are never compared.
+        slot, step = floor_to(F.col("received"), self.horizon), micros(self.horizon)
+        offers = reversals.select("*", F.explode(F.array(slot - step, slot, slot + step)).alias("slot"))
+        mirrored = charges.withColumn("total_amount", -F.col("total_amount")).select(
+            *PAYMENT, slot.alias("slot"), F.struct("message_id", "received", "is_new").alias("charge")
+        )
         return (
-            Lookup.of_stored(reversals)
-            .join_to(mirrored, [*RIDE, "total_amount"])
-            .where(f"(is_new OR charge.is_new) AND abs(received - charge.received) <= {micros(self.horizon)}")
+            Lookup.of_stored(offers)
+            .join_to(mirrored, [*PAYMENT, "slot"])
+            .where(F.abs(F.col("received") - F.col("charge.received")) <= step)
             .withColumn("charge_message_id", F.col("charge.message_id"))
-            .select(*self._output.columns)
+            .groupBy(*self.table.columns)
+            .agg(F.expr("bool_and(is_new OR charge.is_new) AS is_new"))
+            .where("is_new")
+            .drop("is_new")
         )
 
     @property
     def _waiting(self) -> CarriedState:
-        return self.carried(f"{self.MATCH_SCHEMA}, received bigint")
-
-    @property
-    def _output(self) -> AppendTable:
-        return AppendTable(self.spark, self.output_dir, self.MATCH_SCHEMA)
+        return self.carried("unmatched", f"{self.SCHEMA}, received bigint, is_expired boolean")
 
 
 def stream_dedupe_trips(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,8 +1,7 @@
 """What all streaming jobs share: their folders, their life cycle, and the state they carry between batches."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Mapping
 from dataclasses import KW_ONLY, dataclass
 from typing import ClassVar
 
@@ -10,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from cabtally.schema import ARRIVAL_ORDER, REPORT_FIELDS, TABLE_SCHEMAS
+from cabtally.session import PARQUET_SETTINGS, overridden
 from cabtally.sources import files
 from cabtally.sources.scratch import short_lived
-from cabtally.sources.versioned import NO_VERSION, KeyedTable, VersionedTable
+from cabtally.sources.versioned import NO_VERSION, AppendTable, KeyedTable, VersionedTable
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -25,6 +25,7 @@ class StreamJob(ABC):
     """
 
     FEED_COLUMNS: ClassVar[tuple[str, ...]] = (*ARRIVAL_ORDER, *REPORT_FIELDS)
+    SETTINGS: ClassVar[Mapping[str, str]] = {}
 
     spark: SparkSession
     input_dir: str
@@ -43,14 +44,17 @@ class StreamJob(ABC):
         """What the job has published so far."""
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        """Start or resume the stream, by default running batch after batch. Takes the arguments of Spark's `trigger`."""
+        """Start or resume the stream with the arguments of Spark's `trigger`. By default, batch follows batch."""
         writer = self.writer().option("checkpointLocation", self.checkpoint_dir)
-        with _shuffle_partitions(self.spark, self.state_partitions):
+        partitions = {SHUFFLE_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
+        # A stream copies the session's settings when it starts, so the override need only last until then.
+        with overridden(self.spark, {**self.SETTINGS, **partitions}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> None:
         """Process the files that have arrived, and stop."""
-        self.start(availableNow=True).awaitTermination()
+        with overridden(self.spark, PARQUET_SETTINGS):
+            self.start(availableNow=True).awaitTermination()
 
     def finish(self) -> None:
         """Process the files that have arrived as the last ones, and publish whatever was waiting for more."""
@@ -65,15 +69,32 @@ class StreamJob(ABC):
         return self._reader().text(self.input_dir).withColumnRenamed("value", "line_text")
 
     def _reader(self) -> DataStreamReader:
-        reader = self.spark.readStream
+        reader = self.spark.readStream.option("recursiveFileLookup", True)
         return reader.option("maxFilesPerTrigger", self.max_files_per_batch) if self.max_files_per_batch else reader
 
 
+@dataclass(frozen=True)
+class CarriedState:
+    """Rows that one batch leaves for the next. Spark repeats at most the last batch, so two slots in turn suffice."""
+
+    slots: VersionedTable
+
+    def before(self, batch_id: int) -> DataFrame:
+        """What the previous batch left."""
+        return self.slots.read_version((batch_id - 1) % 2 if batch_id else NO_VERSION)
+
+    def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Leave rows for the next batch, and return them as stored."""
+        self.slots.write(rows, batch_id % 2)
+        return self.before(batch_id + 1)
+
+
 class BatchwiseJob(StreamJob):
     """A job that handles each micro-batch as a batch job, which may pre-aggregate, sort and split hot keys.
 
-    Everything that batch N writes is version N of some table and depends only on the batch and on earlier
-    versions. When Spark repeats a batch after a failure, it therefore writes the same again.
+    Spark's per-key state functions would instead hand all rows of a hot key to one task. Everything that batch N
+    writes is version N of some table and depends only on the batch and on earlier versions. When Spark repeats a
+    batch after a failure, it therefore writes the same again.
     """
 
     @abstractmethod
@@ -91,9 +112,9 @@ class BatchwiseJob(StreamJob):
 
         return self.source().writeStream.outputMode("update").foreachBatch(process_and_tidy)
 
-    def carried(self, schema: str) -> "CarriedState":
-        """The job's state from batch to batch, kept beside Spark's checkpoint."""
-        return CarriedState(VersionedTable(self.spark, f"{self.checkpoint_dir}/carried", schema))
+    def carried(self, name: str, schema: str) -> CarriedState:
+        """A table of the job's state from batch to batch, kept beside Spark's checkpoint."""
+        return CarriedState(VersionedTable(self.spark, f"{self.checkpoint_dir}/{name}", schema))
 
 
 class LiveTable(BatchwiseJob):
@@ -113,51 +134,42 @@ class LiveTable(BatchwiseJob):
         return self.table.read()
 
 
-class HoldingJob(BatchwiseJob):
+class AppendingJob(BatchwiseJob):
+    """A job whose batches add rows to a table and never change them."""
+
+    SCHEMA: ClassVar[str]
+
+    @property
+    def table(self) -> AppendTable:
+        return AppendTable(self.spark, self.output_dir, self.SCHEMA)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.write(batch, batch_id)
+
+    def result(self) -> DataFrame:
+        return self.table.read()
+
+
+class HoldingJob(AppendingJob):
     """A job that holds rows back until later input settles them. Once finished, it takes no more input."""
 
     @abstractmethod
-    def flush(self, batch_id: int) -> None:
-        """Publish what is still held back, as one more batch."""
+    def held_back(self, batch_id: int) -> DataFrame:
+        """The rows to publish if the input ends before this batch."""
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
-        if files.exists(self.spark, self._end_marker):
+        if files.list_names(self.spark, self._end_marker):
             raise RuntimeError(f"The stream at {self.checkpoint_dir} has been finished")
         return super().start(**trigger)
 
     def finish(self) -> None:
-        if not files.exists(self.spark, self._end_marker):
+        # The marker names the closing version, so finishing again, also after a failure, writes the same one.
+        if not files.list_names(self.spark, self._end_marker):
             self.catch_up()
-            files.make_folder(self.spark, self._end_marker)
-        committed = [int(name) for name in files.list_names(self.spark, f"{self.checkpoint_dir}/commits") if name.isdigit()]
-        self.flush(max(committed, default=NO_VERSION) + 1)
+            files.make_folder(self.spark, f"{self._end_marker}/{self.table.latest_version() + 1}")
+        (closing_version,) = map(int, files.list_names(self.spark, self._end_marker))
+        self.table.write(self.held_back(closing_version), closing_version)
 
     @property
     def _end_marker(self) -> str:
         return f"{self.checkpoint_dir}/end_of_input"
-
-
-@dataclass(frozen=True)
-class CarriedState:
-    """Rows that one batch leaves for the next. Spark repeats at most the last batch, so two slots in turn suffice."""
-
-    slots: VersionedTable
-
-    def before(self, batch_id: int) -> DataFrame:
-        """What the previous batch left."""
-        return self.slots.read_version((batch_id - 1) % 2 if batch_id else NO_VERSION)
-
-    def save(self, rows: DataFrame, batch_id: int) -> None:
-        """Leave rows for the next batch."""
-        self.slots.write(rows, batch_id % 2)
-
-
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so the override need only last until then."""
-    usual = spark.conf.get(SHUFFLE_PARTITIONS)
-    spark.conf.set(SHUFFLE_PARTITIONS, count or usual)
-    try:
-        yield
-    finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, usual)

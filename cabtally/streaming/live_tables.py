@@ -10,16 +10,32 @@ from pyspark.sql import functions as F
 from cabtally.functions.times import HOUR, MILLISECOND, MINUTE, elapsed, interval, micros, shifted, window_start
 from cabtally.operators.joins import Lookup
 from cabtally.operators.ordering import earlier_rows
-from cabtally.operators.windows import TOTALS_SCHEMA, figures, in_windows, labelled, time_span, timed_trips, window_totals
+from cabtally.operators.windows import (
+    TOTALS_SCHEMA,
+    figures,
+    in_report_windows,
+    in_windows,
+    labelled,
+    time_span,
+    timed_trips,
+    window_totals,
+)
 from cabtally.operators.zones import read_zones, with_districts
 from cabtally.rules import AIRPORT, BOTH_REPORTS, LONG_TRIP, AirportRule, ReportRule
 from cabtally.schema import REPORT_FIELDS, ROUTE, VENDOR_WINDOW
+from cabtally.session import LARGE_STATE_SETTINGS
 from cabtally.streaming.job import LiveTable
 from cabtally.streaming.replay import replay_feed
 
 
+class LiveAggregate(LiveTable):
+    """A streaming aggregate without a watermark. Spark keeps every group for good and emits those that change."""
+
+    SETTINGS = LARGE_STATE_SETTINGS
+
+
 @dataclass(frozen=True, kw_only=True)
-class LiveReport(LiveTable):
+class LiveReport(LiveAggregate):
     """A report over all trips received so far."""
 
     rule: ReportRule
@@ -35,7 +51,7 @@ class LiveReport(LiveTable):
 
 
 @dataclass(frozen=True, kw_only=True)
-class SlidingReport(LiveTable):
+class SlidingReport(LiveAggregate):
     """A report over overlapping windows, a new one of which starts every `slide`."""
 
     rule: ReportRule
@@ -49,7 +65,7 @@ class SlidingReport(LiveTable):
             timed_trips(self.read_feed())
             .where(self.rule.counts())
             .groupBy("vendor_id", F.window("pickup_ts", interval(self.rule.window), interval(self.slide)))
-            .agg(*figures(self.rule))
+            .agg(*figures(self.rule.contribution()))
             .withColumn("window_start", F.col("window.start"))
         )
 
@@ -60,7 +76,7 @@ class SlidingReport(LiveTable):
 
 
 @dataclass(frozen=True, kw_only=True)
-class DistrictTotals(LiveTable):
+class DistrictTotals(LiveAggregate):
     """Airport trips and passengers per window and ordered pair of districts, over all vendors."""
 
     zones: Lookup
@@ -104,42 +120,45 @@ class AirportWaves(LiveTable):
         return timed_trips(self.read_feed()).where(self.rule.counts()).select(*REPORT_FIELDS)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        new = batch.groupBy("vendor_id", window_start("pickup_ts", self.gap).alias("slot")).agg(
+        new = batch.groupBy("vendor_id", window_start("pickup_ts", self.gap)).agg(
             *time_span(),
             F.max("pickup_ts").alias("last_pickup_ts"),
             F.count("*").alias("trip_count"),
             F.sum("passenger_count").alias("passenger_total"),
+            F.lit(True).alias("is_new"),
         )
-        quiet = elapsed(F.max("last_pickup_ts").over(earlier_rows(["vendor_id"], ["first_pickup_ts"])), "first_pickup_ts")
-        pieces = (
-            new.unionByName(self.table.read(batch_id - 1), allowMissingColumns=True)
-            .withColumn("opens", F.when(F.isnull(quiet) | (quiet > micros(self.gap)), F.col("first_pickup_ts")))
-            .withColumn("wave", F.max("opens").over(Window.partitionBy("vendor_id").orderBy("first_pickup_ts")))
-        )
+        stored = self.table.read(batch_id - 1).withColumn("is_new", F.lit(False))
+        pieces = self._with_wave(new.select(*stored.columns).union(stored))
         grown = (
             pieces.groupBy("vendor_id", F.col("wave").alias("first_pickup_ts"))
             .agg(
-                *[F.max(name).alias(name) for name in ("last_pickup_ts", "last_dropoff_ts", "slot")],
+                *[F.max(name).alias(name) for name in ("last_pickup_ts", "last_dropoff_ts", "is_new")],
                 *[F.sum(name).alias(name) for name in ("trip_count", "passenger_total")],
-                F.lit(False).alias("is_deleted"),
             )
-            .where("slot IS NOT NULL")
+            .where("is_new")
+            .withColumn("is_deleted", F.lit(False))
         )
-        absorbed = pieces.where("slot IS NULL AND first_pickup_ts != wave").select(*self.KEYS, F.lit(True).alias("is_deleted"))
+        absorbed = pieces.where("NOT is_new AND first_pickup_ts != wave").selectExpr(*self.KEYS, "true AS is_deleted")
         self.table.write(grown.unionByName(absorbed, allowMissingColumns=True), batch_id)
 
+    def _with_wave(self, pieces: DataFrame) -> DataFrame:
+        """Add `wave`, the first pickup of the wave that each piece belongs to."""
+        busy_until = F.max("last_pickup_ts").over(earlier_rows(["vendor_id"], ["first_pickup_ts"]))
+        continues = elapsed(busy_until, "first_pickup_ts") <= micros(self.gap)
+        marked = pieces.withColumn("opens", F.when(continues, None).otherwise(F.col("first_pickup_ts")))
+        so_far = Window.partitionBy("vendor_id").orderBy("first_pickup_ts")
+        return marked.withColumn("wave", F.max("opens").over(so_far))
+
 
-class ClockProgress(LiveTable):
+class ClockProgress(LiveAggregate):
     """Per hour of arrivals, the watermark that each report had reached: just short of the newest pickup it saw."""
 
     SCHEMA = "report_name string, received_hour timestamp, newest_pickup_ts timestamp"
     KEYS = ("report_name", "received_hour")
 
     def source(self) -> DataFrame:
-        seen_by = F.array_compact(F.array(*[F.when(rule.moves_clock(), rule.name) for rule in BOTH_REPORTS]))
         return (
-            timed_trips(self.read_feed())
-            .withColumn("report_name", F.explode(seen_by))
+            in_report_windows(self.read_feed(), BOTH_REPORTS, lambda rule: rule.moves_clock())
             .groupBy("report_name", window_start("received_ts", HOUR).alias("received_hour"))
             .agg(F.max("pickup_ts").alias("newest_pickup_ts"))
         )

@@ -3,7 +3,6 @@
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cabtally.sources.replay import deliver_feed, deliver_lines, stretches
 from cabtally.sources.scratch import new_folder
@@ -24,12 +23,12 @@ def replay_feed(
     """The result of a job over the `trip_feed` table of a data folder, delivered in the order of a time column."""
     job = _job_in_scratch(spark, make_job, folder, "trip_feed")
     feed = read_table(spark, folder, "trip_feed").select(*job.FEED_COLUMNS)
-    return run_deliveries(job, stretches(feed, F.unix_micros(order), deliveries), deliver_feed, input_ends)
+    return run_deliveries(job, stretches(feed, order, deliveries), deliver_feed, input_ends)
 
 
 def replay_lines(spark: SparkSession, folder: str, make_job: JobFactory, deliveries: int = 3) -> DataFrame:
     """The result of a job over the `trip_lines` table of a data folder, delivered as text files."""
-    parts = stretches(read_table(spark, folder, "trip_lines"), F.col("line_id"), deliveries)
+    parts = stretches(read_table(spark, folder, "trip_lines"), "line_id", deliveries)
     return run_deliveries(_job_in_scratch(spark, make_job, folder, "trip_lines"), parts, deliver_lines)
 
 

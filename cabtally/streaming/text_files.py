@@ -7,12 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cabtally.functions.times import calendar_day
-from cabtally.operators.windows import TOTALS_SCHEMA, as_report, combined_figures, window_totals
 from cabtally.plans.ingest.load import LoadedTrips, sort_out
-from cabtally.plans.reports.file_job import QUARANTINE, ReportFiles, read_reports, report_input
-from cabtally.rules import for_each_report
-from cabtally.schema import VENDOR_WINDOW
-from cabtally.sources.scratch import cached
+from cabtally.plans.reports.file_job import QUARANTINE, USUAL_FILES, ReportFiles, read_reports
+from cabtally.plans.reports.tallies import report_input, tallied_invalid_lines, tallied_totals, tally, tally_schema
 from cabtally.sources.versioned import AppendTable
 from cabtally.streaming.job import BatchwiseJob, StreamJob
 from cabtally.streaming.replay import replay_lines
@@ -26,7 +23,8 @@ class StreamingLoad(StreamJob):
 
     def writer(self) -> DataStreamWriter:
         outcomes = sort_out(self.read_lines(), self.zone).withColumn("pickup_day", calendar_day("pickup_ts"))
-        return outcomes.writeStream.format("parquet").partitionBy("outcome", "pickup_day").option("path", self.output_dir)
+        writer = outcomes.writeStream.format("parquet").option("path", self.output_dir)
+        return writer.partitionBy("outcome", "pickup_day")
 
     def loaded(self) -> LoadedTrips:
         """The typed table and the quarantine."""
@@ -46,26 +44,24 @@ class StreamingLoad(StreamJob):
 class StreamingReportFiles(BatchwiseJob):
     """The whole job as a stream. Files may come in any order, and no line is dropped for lateness.
 
-    Each batch is parsed once and leaves its invalid lines and its share of the window totals. Finishing adds the
-    shares up and writes both report files; it can be done again when more files have come.
+    Each batch is parsed once and leaves its tallies and its invalid lines. Finishing adds the tallies up and
+    writes both report files; it can be done again when more files have come.
     """
 
-    reports: ReportFiles = ReportFiles()
+    reports: ReportFiles = USUAL_FILES
 
     def source(self) -> DataFrame:
         return report_input(self.read_lines(), self.reports.zone)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            self.quarantine.write(batch.where("NOT is_valid"), batch_id)
-            self._shares.write(for_each_report(lambda rule: window_totals(batch.where("is_valid"), rule), self.reports.rules), batch_id)
+        self._tallies.write(tally(batch, self.reports.rules), batch_id)
+        self.quarantine.write(tallied_invalid_lines(self._tallies.read_version(batch_id)), batch_id)
 
     def finish(self) -> None:
         self.catch_up()
-        shares = self._shares.read()
+        tallies = self._tallies.read()
         for rule in self.reports.rules:
-            totals = shares.where(F.col("report_name") == rule.name).groupBy(*VENDOR_WINDOW).agg(*combined_figures())
-            self.reports.write(as_report(totals, rule, self.reports.zone), rule, self.output_dir)
+            self.reports.write(tallied_totals(tallies, rule), rule, self.output_dir)
 
     def result(self) -> DataFrame:
         return read_reports(self.spark, self.output_dir)
@@ -76,8 +72,8 @@ class StreamingReportFiles(BatchwiseJob):
         return AppendTable(self.spark, f"{self.output_dir}/{QUARANTINE}", "line_text string")
 
     @property
-    def _shares(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.checkpoint_dir}/shares", f"report_name string, {TOTALS_SCHEMA}")
+    def _tallies(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.checkpoint_dir}/tallies", tally_schema(self.reports.rules))
 
 
 def stream_ingest_trips(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -9,15 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from cabtally.functions.times import DAY, HOUR, interval, shifted, window_start
-from cabtally.operators.windows import TOTALS_SCHEMA, combined_figures, labelled, reported, single_trip_totals, timed_trips
+from cabtally.functions.times import DAY, HOUR, interval, micros, shifted, window_start
+from cabtally.operators.windows import (
+    TOTALS_SCHEMA,
+    combined_figures,
+    labelled,
+    reported,
+    single_trip_totals,
+    timed_trips,
+)
 from cabtally.rules import AIRPORT, BOTH_REPORTS, LONG_TRIP, ReportRule
 from cabtally.schema import VENDOR_WINDOW
 from cabtally.sources import files
 from cabtally.streaming.job import StreamJob
 from cabtally.streaming.replay import replay_feed
 
-# Spark's watermark starts at 1970 and would drop the trips of clocks set before that, so event time runs this far ahead.
+# Spark's watermark starts at 1970 and would drop the trips of clocks set earlier, so event time runs this far ahead.
 HEAD_START = 2000 * 365 * DAY
 END_OF_TIME = 100_000 * 365 * DAY
 
@@ -34,13 +41,15 @@ class WatermarkedReport(StreamJob):
     grace: timedelta = timedelta(0)
 
     def writer(self) -> DataStreamWriter:
-        lead = math.ceil(HEAD_START / self.rule.window) * self.rule.window
-        trips = single_trip_totals(self.read_feed(), self.rule, "pickup_ts").withColumn("event_ts", shifted("pickup_ts", lead))
+        whole_windows_ahead = math.ceil(HEAD_START / self.rule.window) * self.rule.window
+        trips = single_trip_totals(self.read_feed(), self.rule, "pickup_ts")
 
         files.make_folder(self.spark, self._end_markers)
-        ends = self.spark.readStream.text(self._end_markers).select(shifted(F.timestamp_micros(F.lit(0)), END_OF_TIME).alias("event_ts"))
+        end_of_time = F.timestamp_micros(F.lit(micros(END_OF_TIME)))
+        ends = self.spark.readStream.text(self._end_markers).select(end_of_time.alias("event_ts"))
         totals = (
-            trips.unionByName(ends, allowMissingColumns=True)
+            trips.withColumn("event_ts", shifted("pickup_ts", whole_windows_ahead))
+            .unionByName(ends, allowMissingColumns=True)
             .withWatermark("event_ts", interval(self.grace))
             .groupBy("vendor_id", F.window("event_ts", interval(self.rule.window)))
             .agg(F.min("window_start").alias("window_start"), *combined_figures())
@@ -67,11 +76,14 @@ class WatermarkedReport(StreamJob):
 class WindowAssignments(StreamJob):
     """Append each timed message with its event time and the window that each report would put it in."""
 
-    SCHEMA = "message_id bigint, vendor_id int, event_ts timestamp, airport_window timestamp, long_trip_window timestamp"
+    SCHEMA = (
+        "message_id bigint, vendor_id int, event_ts timestamp, airport_window timestamp, long_trip_window timestamp"
+    )
 
     def writer(self) -> DataStreamWriter:
         windows = [window_start("pickup_ts", rule.window).alias(f"{rule.name}_window") for rule in BOTH_REPORTS]
-        assigned = timed_trips(self.read_feed()).select("message_id", "vendor_id", F.col("pickup_ts").alias("event_ts"), *windows)
+        event_time = F.col("pickup_ts").alias("event_ts")
+        assigned = timed_trips(self.read_feed()).select("message_id", "vendor_id", event_time, *windows)
         return assigned.writeStream.format("parquet").option("path", self.output_dir)
 
     def result(self) -> DataFrame:

@@ -49,7 +49,7 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture
 def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Shrink every size limit, so that a few rows take the paths that are meant for large and skewed tables."""
-    monkeypatch.setattr(joins, "BROADCAST_ROWS", 1)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1)
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 10)
     monkeypatch.setattr(literal_count, "ARRAY_LIMIT", 6)
     settings = {
