@@ -1,22 +1,41 @@
-"""The command line for the jobs that read trip text files. Run it with `python -m cabtally` or `spark-submit`."""
+"""The command line. Run it with `python -m cabtally`, or hand this file to `spark-submit`."""
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
+from cabtally.catalog import FEED_JOBS, summary, table_jobs
+from cabtally.functions.times import MINUTE
 from cabtally.operators.parsing import InvalidLineError
 from cabtally.plans.ingest.load import load_files
 from cabtally.plans.reports.batch import Reading
 from cabtally.plans.reports.file_job import ReportFiles, write_reports
+from cabtally.rules import AIRPORT, LONG_TRIP, AirportRule, LongTripRule
 from cabtally.session import build_session
+from cabtally.sources.parquet import write_parquet
+from cabtally.streaming.job import StreamJob
 from cabtally.streaming.text_files import StreamingLoad, StreamingReportFiles
 
+# The settings of the two reports: the option, its default and its meaning.
+RULE_OPTIONS = (
+    ("--rate-code", AIRPORT.rate_code, "rate code of airport trips"),
+    ("--min-passengers", AIRPORT.min_passengers, "least passengers of an airport trip"),
+    ("--airport-window", AIRPORT.window // MINUTE, "minutes in a window of the airport report"),
+    ("--min-minutes", LONG_TRIP.min_minutes, "least minutes of a long trip"),
+    ("--min-trips", LONG_TRIP.min_trips, "least long trips in a reported window"),
+    ("--long-trip-window", LONG_TRIP.window // MINUTE, "minutes in a window of the long-trip report"),
+)
+
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    """Run one job and return the exit status."""
+    """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
+    if options.command == "list":
+        for name, job in sorted(table_jobs().items()):
+            print(f"{name:32} {summary(job)}")
+        return 0
     try:
         options.run(spark or build_session(), options)
     except InvalidLineError as error:
@@ -26,51 +45,107 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write both report files, replacing earlier output."""
-    reports = ReportFiles(zone=options.zone, single_file=not options.parts)
-    write_reports(spark, options.input, options.output, options.reading, options.strict, reports)
+    """Read trip text files and write both report files, replacing earlier output."""
+    write_reports(spark, options.input, options.output, options.reading, options.strict, _report_files(options))
 
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write a typed trip table and its quarantine, replacing earlier output."""
+    """Read trip text files and write a typed trip table and its quarantine, replacing earlier output."""
     load_files(spark, options.input, options.output, options.zone)
 
 
 def _stream_reports(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Read the files that arrived since the last run, and write both report files over all files so far."""
-    reports = ReportFiles(zone=options.zone, single_file=not options.parts)
-    StreamingReportFiles(spark, options.input, options.output, options.checkpoint, reports=reports).finish()
+    """Read the text files that arrived since the last run, and write both report files over all files so far."""
+    StreamingReportFiles(spark, *_folders(options), reports=_report_files(options)).finish()
 
 
 def _stream_load(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Append the files that arrived since the last run to a typed trip table and its quarantine."""
-    job = StreamingLoad(spark, options.input, options.output, options.checkpoint, zone=options.zone)
-    if options.follow:
+    """Append the text files that arrived since the last run to a typed trip table and its quarantine."""
+    _advance(StreamingLoad(spark, *_folders(options), zone=options.zone), options.then)
+
+
+def _stream_feed(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a streaming job over the Parquet files of feed messages that arrived since the last run."""
+    job = FEED_JOBS[options.job](spark, *_folders(options))
+    _advance(job, options.then)
+    if options.export:
+        write_parquet(job.result(), options.export, "error")
+
+
+def _run(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run one of the listed jobs over a data folder, and show or write its result."""
+    result = table_jobs()[options.job](spark, options.data)
+    if options.output:
+        write_parquet(result, options.output, "overwrite" if options.replace else "error")
+    else:
+        result.show(truncate=False)
+
+
+def _advance(job: StreamJob, then: str) -> None:
+    if then == "follow":
         job.start().awaitTermination()
+    elif then == "finish":
+        job.finish()
     else:
         job.catch_up()
 
 
+def _folders(options: argparse.Namespace) -> tuple[str, str, str]:
+    return options.input, options.output, options.checkpoint
+
+
+def _report_files(options: argparse.Namespace) -> ReportFiles:
+    return ReportFiles(
+        AirportRule(options.rate_code, options.min_passengers, options.airport_window * MINUTE),
+        LongTripRule(options.min_minutes, options.min_trips, options.long_trip_window * MINUTE),
+        options.zone,
+        single_file=not options.parts,
+    )
+
+
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="cabtally", description="Jobs over headerless trip text files.")
-    commands = parser.add_subparsers(required=True)
-    jobs = {"reports": _reports, "load": _load, "stream-reports": _stream_reports, "stream-load": _stream_load}
-    for name, run in jobs.items():
-        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+    paths, text, rules, resumable, endless = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    paths.add_argument("--input", required=True, help="folder of input files; batch jobs also take one file")
+    paths.add_argument("--output", required=True, help="folder to write to")
+    text.add_argument("--zone", default="UTC", help="time zone of the times in the files (default: %(default)s)")
+    for option, default, meaning in RULE_OPTIONS:
+        rules.add_argument(option, type=int, default=default, metavar="N", help=f"{meaning} (default: %(default)s)")
+    rules.add_argument("--parts", action="store_true", help="write each report as a folder of part files")
+    resumable.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")
+    endless.add_argument(
+        "--then",
+        choices=["stop", "follow", "finish"],
+        default="stop",
+        help="after the files that are there: stop until the next run (default), wait for more, or end the input",
+    )
+
+    parser = argparse.ArgumentParser(prog="cabtally", description="Cab trip analytics on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    def add_command(name: str, run: Callable[..., None], *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=shared, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
-        command.add_argument("--input", required=True, help="folder of trip files; batch jobs also take one file")
-        command.add_argument("--output", required=True, help="folder to write to")
-        command.add_argument("--zone", default="UTC", help="time zone of the times in the files (default: UTC)")
-        if run in (_stream_reports, _stream_load):
-            command.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")
-        if run in (_reports, _stream_reports):
-            command.add_argument("--parts", action="store_true", help="write each report as a folder of part files")
-        if run is _reports:
-            readings = [reading.value for reading in Reading]
-            command.add_argument("--reading", choices=readings, default=Reading.DOCUMENTED, help="long-trip reading")
-            command.add_argument("--strict", action="store_true", help="fail on any invalid line")
-        if run is _stream_load:
-            command.add_argument("--follow", action="store_true", help="keep running and wait for more files")
+        return command
+
+    reports = add_command("reports", _reports, paths, text, rules)
+    readings = [reading.value for reading in Reading]
+    reports.add_argument("--reading", choices=readings, default=Reading.DOCUMENTED, help="how long trips are counted")
+    reports.add_argument("--strict", action="store_true", help="fail on any invalid line instead of setting it aside")
+
+    add_command("load", _load, paths, text)
+    add_command("stream-reports", _stream_reports, paths, resumable, text, rules)
+    add_command("stream-load", _stream_load, paths, resumable, endless, text)
+
+    feed = add_command("stream-feed", _stream_feed, paths, resumable, endless)
+    feed.add_argument("job", choices=FEED_JOBS, metavar="JOB", help="one of: %(choices)s")
+    feed.add_argument("--export", help="new folder for the job's current result as a plain Parquet table")
+
+    commands.add_parser("list", help="Name and describe the jobs that `run` takes.")
+    run = add_command("run", _run)
+    run.add_argument("job", choices=table_jobs(), metavar="JOB", help="a name from `cabtally list`")
+    run.add_argument("--data", required=True, help="folder that holds the input tables")
+    run.add_argument("--output", help="folder for the result as Parquet; without it, the first rows are shown")
+    run.add_argument("--replace", action="store_true", help="replace the output if it exists")
     return parser
 
 

@@ -1,17 +1,44 @@
-"""The jobs that run over a data folder, by name."""
+"""The jobs by name, for the command line and for schedulers."""
 
 import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from cabtally import learning, plans, streaming
+from cabtally.functions.times import HOUR
+from cabtally.rules import AIRPORT, LONG_TRIP
+from cabtally.streaming.alerts import EarlyAlerts, VendorSilences
+from cabtally.streaming.arrival_order import ArrivalOrderReport, LateTrips, LiteralLongTripReport
+from cabtally.streaming.cleaning import FirstArrivals, ReversalMatches
+from cabtally.streaming.live_tables import AirportWaves, LiveReport, SlidingReport
+from cabtally.streaming.replay import JobFactory
+from cabtally.streaming.watermarked import WatermarkedReport
+
+# The streams over a folder of feed messages that need no other input, with their usual settings.
+FEED_JOBS: dict[str, JobFactory] = {
+    "airport-report": partial(ArrivalOrderReport, rule=AIRPORT),
+    "airport-with-grace": partial(WatermarkedReport, rule=AIRPORT, grace=HOUR),
+    "airport-upsert": partial(LiveReport, rule=AIRPORT),
+    "airport-waves": AirportWaves,
+    "long-trip-report": partial(ArrivalOrderReport, rule=LONG_TRIP),
+    "long-trip-report-literal": LiteralLongTripReport,
+    "long-trip-with-grace": partial(WatermarkedReport, rule=LONG_TRIP, grace=HOUR),
+    "long-trip-upsert": partial(LiveReport, rule=LONG_TRIP),
+    "long-trip-sliding": partial(SlidingReport, rule=LONG_TRIP),
+    "long-trip-early-alerts": EarlyAlerts,
+    "late-trips": LateTrips,
+    "dedupe-trips": FirstArrivals,
+    "reversal-matches": ReversalMatches,
+    "vendor-silences": VendorSilences,
+}
 
 
 def table_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function that takes a session and a data folder, as `spark` and `sf_dir`, and gives its result."""
+    """The jobs over a data folder: every public function that takes `spark` and that folder, as `sf_dir`."""
     modules = [
         importlib.import_module(found.name)
         for package in (plans, streaming, learning)
@@ -23,3 +50,8 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if not name.startswith("_") and list(inspect.signature(function).parameters)[:2] == ["spark", "sf_dir"]
     }
+
+
+def summary(job: Callable[..., DataFrame]) -> str:
+    """What a job does, in one line."""
+    return inspect.getdoc(job).splitlines()[0]

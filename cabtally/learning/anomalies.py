@@ -5,7 +5,10 @@ scatter around each. A trip's deviations are measured in units of that scatter,
 reason that a clerk can check. Fitting takes two aggregations, the second without the first one's outliers.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from functools import reduce
+from operator import add
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.functions.amounts import is_finite
@@ -13,16 +16,15 @@ from cabtally.learning import features
 from cabtally.learning.features import RATE_CODES
 from cabtally.operators.joins import Lookup
 from cabtally.operators.zones import read_zones, with_zones
-from cabtally.sources.scratch import materialize
 from cabtally.sources.tables import read_table
 
-# What is checked: a measure, and the measure from which it is expected.
+# What is checked: a measure, and the measure from which it is expected. Party size is expected from none.
 RELATIONS = {
     "distance_for_route": ("distance", "route"),
     "duration_for_distance": ("duration", "distance"),
     "fare_for_distance": ("fare", "distance"),
     "fare_for_duration": ("fare", "duration"),
-    "party_size": ("passengers", "0D"),
+    "party_size": ("passengers", "constant"),
 }
 RECORDED_MEASURES = ("duration", "distance", "fare", "passengers")
 
@@ -38,42 +40,45 @@ LEAST_TRIPS = 50
 
 def anomaly_scores(trips: DataFrame, zones: Lookup, review_score: float = 6.0) -> DataFrame:
     """Each trip's `anomaly_score`, the length of its vector of deviations, and the `main_reason` behind it."""
-    measured = _measured(trips, zones)
-    believable = measured.where("is_believable")
-    rough = _with_deviations(believable, _fit_lines(believable))
-    ordinary = rough.where(F.greatest(*RELATIONS) <= OUTLIER_DEVIATION)
+    believable = _measured(trips.where(_is_believable()), zones)
+    ordinary = _with_deviations(believable, _fit_lines(believable)).where(F.greatest(*RELATIONS) <= OUTLIER_DEVIATION)
 
-    missing = F.sqrt(F.expr(" + ".join(f"int({name} IS NULL)" for name in RECORDED_MEASURES))) * MISSING_DEVIATION
+    missing_count = reduce(add, [F.isnull(name).cast("int") for name in RECORDED_MEASURES])
     reasons = [*RELATIONS, "missing_values"]
-    worst = ", ".join(f"named_struct('deviation', {reason}, 'reason', '{reason}')" for reason in reasons)
+    score = F.sqrt(reduce(add, [F.col(reason) * F.col(reason) for reason in reasons]))
+    worst = F.greatest(*[F.struct(F.col(name).alias("deviation"), F.lit(name).alias("reason")) for name in reasons])
     return (
-        _with_deviations(measured, _fit_lines(ordinary))
-        .withColumn("missing_values", missing)
-        .selectExpr(
-            "trip_id",
-            "vendor_id",
-            f"sqrt({' + '.join(f'pow({reason}, 2)' for reason in reasons)}) AS anomaly_score",
-            f"greatest({worst}).reason AS main_reason",
-        )
+        _with_deviations(_measured(trips, zones), _fit_lines(ordinary))
+        .withColumn("missing_values", F.sqrt(missing_count) * MISSING_DEVIATION)
+        .select("trip_id", "vendor_id", score.alias("anomaly_score"), worst["reason"].alias("main_reason"))
         .withColumn("needs_review", F.col("anomaly_score") >= review_score)
     )
 
 
-def _measured(trips: DataFrame, zones: Lookup) -> DataFrame:
-    def reading(name: str) -> Column:
-        return _signed_log(F.when(is_finite(name), F.col(name)))
+def _is_believable() -> Column:
+    """Whether a trip is free of the gross faults that would bend even a first fit."""
+    return (
+        F.col("trip_distance").between(0.05, 200)
+        & F.col("fare_amount").between(1, 1000)
+        & F.col("passenger_count").between(1, 9)
+        & features.trip_minutes().between(1, 360)
+    )
+
 
-    in_range = F.expr("trip_distance BETWEEN 0.05 AND 200 AND fare_amount BETWEEN 1 AND 1000 AND passenger_count BETWEEN 1 AND 9")
-    return with_zones(trips, zones, "east_miles", "north_miles").select(
+def _measured(trips: DataFrame, zones: Lookup) -> DataFrame:
+    measures = {
+        "route": features.straight_miles(),
+        "duration": features.trip_minutes(),
+        "distance": F.when(is_finite("trip_distance"), F.col("trip_distance")),
+        "fare": F.when(is_finite("fare_amount"), F.col("fare_amount")),
+        "passengers": F.col("passenger_count").cast("double"),
+        "constant": F.lit(0.0),
+    }
+    return with_zones(trips, zones, *features.AXES).select(
         "trip_id",
         "vendor_id",
         features.category("rate_code_id", RATE_CODES).alias("rate"),
-        _signed_log(features.straight_miles()).alias("route"),
-        _signed_log(features.trip_minutes()).alias("duration"),
-        reading("trip_distance").alias("distance"),
-        reading("fare_amount").alias("fare"),
-        _signed_log(F.col("passenger_count").cast("double")).alias("passengers"),
-        (in_range & features.trip_minutes().between(1, 360)).alias("is_believable"),
+        *[_signed_log(measure).alias(name) for name, measure in measures.items()],
     )
 
 
@@ -82,31 +87,33 @@ def _signed_log(value: Column) -> Column:
     return F.signum(value) * F.log1p(F.abs(value))
 
 
-def _fit_lines(measured: DataFrame) -> DataFrame:
-    """One row per rate category with the `lines` that apply to it."""
+def _fit_lines(measured: DataFrame) -> list[Row | None]:
+    """The model: for each of the seven rate categories, a line per relation. None if there is nothing to fit."""
+    lines = [_line(*measures).alias(name) for name, measures in RELATIONS.items()]
+    fitted = measured.rollup("rate").agg(F.count("*").alias("trips"), *lines).collect()
+    by_rate = {row.rate: row for row in fitted if row.rate is None or row.trips >= LEAST_TRIPS}
+    return [by_rate.get(rate, by_rate.get(None)) for rate in range(len(RATE_CODES) + 1)]
 
-    def line(name: str, y: str, x: str) -> str:
-        slope = f"coalesce(regr_slope({y}, {x}), 0)"
-        unexplained = f"try_divide(regr_syy({y}, {x}) - {slope} * regr_sxy({y}, {x}), regr_count({y}, {x}))"
-        return (
-            f"struct({slope} AS slope, regr_avgy({y}, {x}) - {slope} * regr_avgx({y}, {x}) AS intercept, "
-            f"sqrt(greatest({unexplained}, {LEAST_SCATTER**2}D)) AS scatter) AS {name}"
-        )
 
-    lines = ", ".join(line(name, *measures) for name, measures in RELATIONS.items())
-    fitted = materialize(measured.rollup("rate").agg(F.count("*").alias("trips"), F.expr(f"struct({lines}) AS lines")))
-    rates = measured.sparkSession.range(len(RATE_CODES) + 1, numPartitions=1).selectExpr("int(id) AS rate")
-    pooled = fitted.where("rate IS NULL").select("lines").scalar()
-    own = fitted.where(F.col("trips") >= LEAST_TRIPS)
-    return rates.join(own, "rate", "left").select("rate", F.coalesce("lines", pooled).alias("lines"))
+def _line(y: str, x: str) -> Column:
+    """An aggregate for the least-squares line of one measure on another, and the scatter around it."""
+    slope = F.zeroifnull(F.regr_slope(y, x))
+    intercept = F.regr_avgy(y, x) - slope * F.regr_avgx(y, x)
+    variance = F.try_divide(F.regr_syy(y, x) - slope * F.regr_sxy(y, x), F.regr_count(y, x))
+    scatter = F.sqrt(F.greatest(variance, F.lit(LEAST_SCATTER**2)))
+    return F.struct(slope.alias("slope"), intercept.alias("intercept"), scatter.alias("scatter"))
 
 
-def _with_deviations(measured: DataFrame, lines: DataFrame) -> DataFrame:
-    deviations = {
-        name: F.expr(f"coalesce(abs({y} - lines.{name}.intercept - lines.{name}.slope * {x}) / lines.{name}.scatter, 0)")
-        for name, (y, x) in RELATIONS.items()
-    }
-    return measured.join(F.broadcast(lines), "rate").withColumns(deviations).drop("lines")
+def _with_deviations(measured: DataFrame, model: list[Row | None]) -> DataFrame:
+    def coefficient(relation: str, name: str) -> Column:
+        by_rate = F.lit([lines and lines[relation][name] for lines in model])
+        return F.get(by_rate.cast("array<double>"), F.col("rate"))
+
+    def deviation(relation: str, y: str, x: str) -> Column:
+        expected = coefficient(relation, "intercept") + coefficient(relation, "slope") * F.col(x)
+        return F.zeroifnull(F.abs(F.col(y) - expected) / coefficient(relation, "scatter"))
+
+    return measured.withColumns({name: deviation(name, *measures) for name, measures in RELATIONS.items()})
 
 
 def score_trip_anomalies(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -36,10 +36,13 @@ def fit_classifier(examples: DataFrame, categories: list[str]) -> PipelineModel
     regression = LogisticRegression(
         family="binomial", weightCol="count", regParam=1 / example_count, standardization=False, maxIter=30, tol=1e-4
     )
-    return Pipeline(stages=[FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=categories, outputCol="features"), regression]).fit(cells)
+    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=categories, outputCol="features")
+    return Pipeline(stages=[hasher, regression]).fit(cells)
 
 
-def _with_chance(trips: DataFrame, categories: Mapping[str, Column], label: Column, learn: Column, apply: Column) -> DataFrame:
+def _with_chance(
+    trips: DataFrame, categories: Mapping[str, Column], label: Column, learn: Column, apply: Column
+) -> DataFrame:
     """The trips chosen by `apply`, with their `label` and its `chance` as learned from the trips chosen by `learn`."""
     as_text = {name: F.coalesce(value.cast("string"), F.lit("unknown")) for name, value in categories.items()}
     described = trips.withColumns({**as_text, "label": label})
@@ -49,7 +52,9 @@ def _with_chance(trips: DataFrame, categories: Mapping[str, Column], label: Colu
     return model.transform(described.where(apply)).withColumn("chance", vector_to_array(F.col("probability"))[1])
 
 
-def long_trip_risk(trips: DataFrame, zones: Lookup, cutoff: date = DEFAULT_CUTOFF, rule: LongTripRule = LONG_TRIP) -> DataFrame:
+def long_trip_risk(
+    trips: DataFrame, zones: Lookup, cutoff: date = DEFAULT_CUTOFF, rule: LongTripRule = LONG_TRIP
+) -> DataFrame:
     """For each trip from `cutoff` on, the chance that it is long, judged without its destination, and the truth."""
     categories = {
         "slot": features.time_slot(),
@@ -58,13 +63,15 @@ def long_trip_risk(trips: DataFrame, zones: Lookup, cutoff: date = DEFAULT_CUTOF
         "kind_and_rate": F.concat_ws("/", "pickup_zone.zone_kind", features.category("rate_code_id", RATE_CODES)),
         "rate": features.category("rate_code_id", RATE_CODES),
     }
-    zoned = with_zones(trips, zones, "location_id", "zone_kind", "east_miles", "north_miles", ends=["pickup"])
+    zoned = with_zones(trips, zones, "location_id", "zone_kind", *features.AXES, ends=["pickup"])
     earlier = features.is_before(cutoff)
     judged = _with_chance(zoned, categories, rule.counts(), learn=earlier, apply=~earlier)
     return judged.selectExpr("trip_id", "label AS is_long", "chance AS long_probability")
 
 
-def inferred_airport_rate(trips: DataFrame, zones: Lookup, cutoff: date = DEFAULT_CUTOFF, rule: AirportRule = AIRPORT) -> DataFrame:
+def inferred_airport_rate(
+    trips: DataFrame, zones: Lookup, cutoff: date = DEFAULT_CUTOFF, rule: AirportRule = AIRPORT
+) -> DataFrame:
     """Whether each trip without a rate code had the airport rate, and as a check also each trip from `cutoff` on."""
     categories = {
         "fare": _band(F.abs("fare_amount"), 0.5, 400),
@@ -73,10 +80,8 @@ def inferred_airport_rate(trips: DataFrame, zones: Lookup, cutoff: date = DEFAUL
         "has_toll": F.col("tolls_amount") != 0,
         "kinds": F.struct("pickup_zone.zone_kind", "dropoff_zone.zone_kind"),
     }
-    earlier = features.is_before(cutoff)
-    judged = _with_chance(
-        with_zones(trips, zones, "zone_kind"), categories, rule.has_rate(), learn=earlier, apply=F.isnull("rate_code_id") | ~earlier
-    )
+    zoned, earlier = with_zones(trips, zones, "zone_kind"), features.is_before(cutoff)
+    judged = _with_chance(zoned, categories, rule.has_rate(), learn=earlier, apply=F.isnull("rate_code_id") | ~earlier)
     return judged.selectExpr("trip_id", "label AS has_airport_rate", "chance >= 0.5 AS predicted_airport_rate")
 
 

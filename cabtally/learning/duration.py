@@ -22,7 +22,12 @@ SHORTEST_MINUTES, LONGEST_MINUTES = 1, 180
 # Distances are told apart when they differ by about this fraction.
 DISTANCE_STEP = 0.05
 
-CATEGORY_SIZES = {"slot": TIME_SLOTS, "rate": len(RATE_CODES) + 1, "from_kind": len(ZONE_KINDS) + 1, "to_kind": len(ZONE_KINDS) + 1}
+CATEGORY_SIZES = {
+    "slot": TIME_SLOTS,
+    "rate": len(RATE_CODES) + 1,
+    "from_kind": len(ZONE_KINDS) + 1,
+    "to_kind": len(ZONE_KINDS) + 1,
+}
 MEASURES = ("log_miles", "log_miles_squared", "is_unmapped", "is_within_zone")
 
 
@@ -58,24 +63,26 @@ def _described(trips: DataFrame, zones: Lookup) -> DataFrame:
     )
     miles = features.straight_miles()
     log_miles = F.zeroifnull(F.rint(F.log(miles + 0.5) / DISTANCE_STEP) * DISTANCE_STEP)
-    measures = (log_miles, F.pow(log_miles, 2), F.isnull(miles), F.expr("(pickup_location_id = dropoff_location_id) IS TRUE"))
+    is_within_zone = F.expr("(pickup_location_id = dropoff_location_id) IS TRUE")
+    measures = (log_miles, F.pow(log_miles, 2), F.isnull(miles), is_within_zone)
     # Declaring how many values a category has spares the encoder a pass over the trips to find out.
-    return with_zones(trips, zones, "zone_kind", "east_miles", "north_miles").select(
+    return with_zones(trips, zones, "zone_kind", *features.AXES).select(
         *trips.columns,
-        *[measure.alias(name) for measure, name in zip(measures, MEASURES)],
+        *[measure.alias(name) for measure, name in zip(measures, MEASURES, strict=True)],
         *[
             index.alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": size}})
-            for index, (name, size) in zip(categories, CATEGORY_SIZES.items())
+            for index, (name, size) in zip(categories, CATEGORY_SIZES.items(), strict=True)
         ],
     )
 
 
 def backtest_durations(trips: DataFrame, zones: Lookup, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """Learn from the trips before `cutoff`, and give the actual and predicted minutes of each later trip."""
-    training = trips.where(features.is_before(cutoff) & features.trip_minutes().between(SHORTEST_MINUTES, LONGEST_MINUTES))
+    earlier = features.is_before(cutoff)
+    training = trips.where(earlier & features.trip_minutes().between(SHORTEST_MINUTES, LONGEST_MINUTES))
     if training.isEmpty():
         return no_rows(trips.sparkSession, "trip_id bigint, actual_minutes double, predicted_minutes double")
-    predicted = with_predicted_minutes(trips.where(~features.is_before(cutoff)), zones, fit_duration_model(training, zones))
+    predicted = with_predicted_minutes(trips.where(~earlier), zones, fit_duration_model(training, zones))
     return predicted.select("trip_id", features.trip_minutes().alias("actual_minutes"), "predicted_minutes")
 
 

@@ -12,6 +12,7 @@ DEFAULT_CUTOFF = date(2024, 11, 4)
 
 RATE_CODES = (1, 2, 3, 4, 5, 6)
 ZONE_KINDS = ("airport", "airfield", "venue", "core", "outer")
+AXES = ("east_miles", "north_miles")
 TIME_SLOTS = 48
 
 
@@ -37,13 +38,14 @@ def category(value: str, known: tuple[int | str, ...]) -> Column:
 
 def straight_miles() -> Column:
     """The distance between the centres of `pickup_zone` and `dropoff_zone`; null unless both are mapped."""
-    return _finite("hypot(pickup_zone.east_miles - dropoff_zone.east_miles, pickup_zone.north_miles - dropoff_zone.north_miles)")
+    east, north = (F.col(f"pickup_zone.{axis}") - F.col(f"dropoff_zone.{axis}") for axis in AXES)
+    return _finite(F.hypot(east, north))
 
 
 def miles_from_centre() -> Column:
     """The distance of `pickup_zone` from the city centre; null unless it is mapped."""
-    return _finite("hypot(pickup_zone.east_miles, pickup_zone.north_miles)")
+    return _finite(F.hypot(*[F.col(f"pickup_zone.{axis}") for axis in AXES]))
 
 
-def _finite(distance: str) -> Column:
-    return F.expr(f"IF({distance} < double('Infinity'), {distance}, NULL)")
+def _finite(distance: Column) -> Column:
+    return F.when(distance < float("inf"), distance)

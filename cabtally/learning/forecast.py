@@ -34,7 +34,9 @@ def week_forecast(trips: DataFrame, cutoff: date = DEFAULT_CUTOFF, history_weeks
     history = loads.where("hour < 0").withColumn("hour", F.pmod("hour", F.lit(WEEK_HOURS)))
 
     by_shift = [F.sum(F.when(_shift() == shift, F.col("passenger_total")).otherwise(0)) for shift in range(SHIFTS)]
-    vendors = history.groupBy("vendor_id").agg(F.sum("passenger_total").alias("vendor_total"), F.array(*by_shift).alias("by_shift"))
+    vendors = history.groupBy("vendor_id").agg(
+        F.sum("passenger_total").alias("vendor_total"), F.array(*by_shift).alias("by_shift")
+    )
     prior = F.col("vendor_total") / F.col("city_total") * PRIOR_PASSENGERS
     share = (F.get("by_shift", _shift()) + prior) / (F.col("shift_total") + PRIOR_PASSENGERS)
     return (
@@ -51,7 +53,7 @@ def week_forecast(trips: DataFrame, cutoff: date = DEFAULT_CUTOFF, history_weeks
 
 
 def _city_week(history: DataFrame, cutoff: date) -> DataFrame:
-    """For each of the 168 hours, all vendors' passengers of the history in that hour (smoothed), its shift and overall."""
+    """For each of the 168 hours, the history's passengers in that hour (smoothed), in its shift and overall."""
     hours = history.sparkSession.range(WEEK_HOURS, numPartitions=1).select(
         F.col("id").cast("int").alias("hour"),
         F.timestamp_micros(F.unix_micros(midnight(cutoff)) + F.col("id") * micros(HOUR)).alias("window_start"),

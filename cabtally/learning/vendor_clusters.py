@@ -41,7 +41,8 @@ def cluster_vendors(trips: DataFrame, clusters: int = 4, attempts: int = 3) -> D
 
 def _best_k_means(points: DataFrame, clusters: int, attempts: int) -> DataFrame:
     """K-means finds only a local optimum, so of several seeds keep the one with most clusters in use and least cost."""
-    models = [KMeans(k=clusters, seed=seed, tol=0.0, maxIter=100, predictionCol="cluster").fit(points) for seed in range(attempts)]
+    k_means = KMeans(k=clusters, tol=0.0, maxIter=100, predictionCol="cluster")
+    models = [k_means.fit(points, {k_means.seed: seed}) for seed in range(attempts)]
     models.sort(key=lambda model: model.summary.trainingCost)
     return next((model for model in models if 0 not in model.summary.clusterSizes), models[0]).transform(points)
 

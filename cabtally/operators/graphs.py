@@ -78,10 +78,10 @@ def shortest_paths(sources: DataFrame, legs: DataFrame) -> DataFrame:
 def _extend(paths: DataFrame, legs: DataFrame, longest: int) -> DataFrame:
     """Offer one more leg to the paths that the last step improved, which are those with the most legs."""
     onward = legs.withColumn("legs", F.lit(longest))
-    options = "array(struct(node, cost, legs), named_struct('node', next_node, 'cost', cost + leg_cost, 'legs', legs + 1))"
+    stay_or_go_on = "stack(2, node, cost, legs, next_node, cost + leg_cost, legs + 1) AS (node, cost, legs)"
     return (
         paths.join(onward, ["node", "legs"], "left")
-        .selectExpr("source", f"inline({options})")
+        .selectExpr("source", stay_or_go_on)
         .where("node IS NOT NULL")
         .groupBy("source", "node")
         .agg(F.min(F.struct("cost", "legs")).alias("best"))

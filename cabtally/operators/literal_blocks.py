@@ -64,7 +64,7 @@ def chain(batches: Iterable[pd.DataFrame], min_micros: int) -> Iterator[pd.DataF
         yield pd.DataFrame([(*key, stretch.major, stretch.minor, start, finish, total)], columns=STEP_COLUMNS)
 
 
-def _is_long(span, min_micros: int):
+def _is_long(span: np.ndarray | int, min_micros: int) -> np.ndarray | bool:
     return (span > 0) & (span % HOUR_MICROS >= min_micros)
 
 
@@ -88,7 +88,8 @@ def _runs(start: np.ndarray, finish: np.ndarray, min_micros: int) -> tuple[np.nd
     skips = [(1, start, finish)]
     while 2 * skips[-1][0] < size:
         length, lows, highs = skips[-1]
-        skips.append((2 * length, np.minimum(lows[:-length], lows[length:]), np.maximum(highs[:-length], highs[length:])))
+        lows, highs = np.minimum(lows[:-length], lows[length:]), np.maximum(highs[:-length], highs[length:])
+        skips.append((2 * length, lows, highs))
 
     low, high, stop = start, finish, np.arange(1, size + 1)
     while (goes_on := (stop < size) & _is_long(high - low, min_micros)).any():

@@ -18,7 +18,8 @@ def exact_percentiles(
     # Spark sorts fastest when the first key decides, so the group's hash leads.
     group = ["_hash", *keys]
     ascending = Window.partitionBy(*group).orderBy(value)
-    so_far, everything = (ascending.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+    so_far = ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    everything = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     histogram = (
         rows.groupBy(*keys, value)
         .agg(F.count("*").alias("occurrences"))

@@ -4,8 +4,10 @@ Window totals are sums, minima and maxima. They shrink before the shuffle howeve
 totals of separate inputs combine into the totals of their union.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +33,7 @@ def in_windows(trips: DataFrame, length: timedelta) -> DataFrame:
 
 
 def in_report_windows(
-    trips: DataFrame, rules: Iterable[ReportRule], takes: Callable[[ReportRule], Column]
+    trips: DataFrame, rules: Sequence[ReportRule], takes: Callable[[ReportRule], Column]
 ) -> DataFrame:
     """Each timed trip once for every report that `takes` it, so that one scan serves several reports.
 
@@ -47,7 +49,9 @@ def in_report_windows(
         )
         for rule in rules
     ]
-    return timed_trips(trips).select("*", F.inline(F.array(*placements))).where("is_taken").drop("is_taken")
+    # Unlike the filter after the generator, this one reaches the scan and any join before it.
+    wanted = timed_trips(trips).where(reduce(or_, map(takes, rules)))
+    return wanted.select("*", F.inline(F.array(*placements))).where("is_taken").drop("is_taken")
 
 
 def time_span() -> list[Column]:

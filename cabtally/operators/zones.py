@@ -9,6 +9,7 @@ from cabtally.operators.joins import Lookup
 from cabtally.sources.tables import read_table
 
 AIRPORT_KIND = "airport"
+TRIP_ENDS = ("pickup", "dropoff")
 
 
 def read_zones(spark: SparkSession, folder: str) -> Lookup:
@@ -16,7 +17,7 @@ def read_zones(spark: SparkSession, folder: str) -> Lookup:
     return Lookup.of_stored(read_table(spark, folder, "city_zones"))
 
 
-def with_zones(trips: DataFrame, zones: Lookup, *columns: str, ends: Sequence[str] = ("pickup", "dropoff")) -> DataFrame:
+def with_zones(trips: DataFrame, zones: Lookup, *columns: str, ends: Sequence[str] = TRIP_ENDS) -> DataFrame:
     """Add the structs `pickup_zone` and `dropoff_zone` with some columns of the zones; null for an unknown zone."""
     for end in ends:
         key = f"{end}_location_id"
@@ -27,7 +28,7 @@ def with_zones(trips: DataFrame, zones: Lookup, *columns: str, ends: Sequence[st
 
 def with_districts(trips: DataFrame, zones: Lookup) -> DataFrame:
     """Add `pickup_district` and `dropoff_district`; null where the zone is unknown or has no district."""
-    districts = {f"{end}_district": F.col(f"{end}_zone.district") for end in ("pickup", "dropoff")}
+    districts = {f"{end}_district": F.col(f"{end}_zone.district") for end in TRIP_ENDS}
     return with_zones(trips, zones, "district").withColumns(districts).drop("pickup_zone", "dropoff_zone")
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.operators.joins import Lookup
-from cabtally.operators.zones import AIRPORT_KIND, read_zones, with_zones
+from cabtally.operators.zones import AIRPORT_KIND, TRIP_ENDS, read_zones, with_zones
 from cabtally.rules import AIRPORT, AirportRule
 from cabtally.sources.tables import read_table
 
@@ -12,7 +12,8 @@ from cabtally.sources.tables import read_table
 def rate_zone_agreement(trips: DataFrame, zones: Lookup, rule: AirportRule = AIRPORT) -> DataFrame:
     """Per vendor, its trips by whether they have the airport rate and whether they touch an airport zone."""
     rate = F.coalesce(rule.has_rate(), F.lit(False))
-    zone = F.coalesce(F.lit(AIRPORT_KIND).isin(F.col("pickup_zone.zone_kind"), F.col("dropoff_zone.zone_kind")), F.lit(False))
+    starts_there, ends_there = (F.col(f"{end}_zone.zone_kind").eqNullSafe(AIRPORT_KIND) for end in TRIP_ENDS)
+    zone = starts_there | ends_there
     missed = F.when(zone & ~rate & rule.has_party(), F.col("passenger_count")).otherwise(0)
     return (
         with_zones(trips.where("vendor_id IS NOT NULL"), zones, "zone_kind")

@@ -44,7 +44,8 @@ def top_vendors(loads: DataFrame, places: int = 3) -> DataFrame:
     by_load = Window.partitionBy("window_start").orderBy(F.desc("passenger_total"), "vendor_id")
     leaders = loads.withColumn("vendor_rank", F.row_number().over(by_load)).where(F.col("vendor_rank") <= places)
     joint = loads.groupBy("window_start").agg(F.sum("passenger_total").alias("joint_total"))
-    return leaders.join(joint, "window_start").select("window_start", "vendor_rank", "vendor_id", "passenger_total", _share())
+    with_joint = leaders.join(joint, "window_start")
+    return with_joint.select("window_start", "vendor_rank", "vendor_id", "passenger_total", _share())
 
 
 def _share() -> Column:
@@ -63,11 +64,12 @@ def surge_alarms(loads: DataFrame, factor: int = 3, lookback_hours: int = 672) -
         )
         return recent - expired
 
+    load, hours, baseline = F.col("passenger_total"), F.col("baseline_hours"), F.col("baseline_sum")
+    exceeds_exactly = load.cast("decimal(19, 0)") * hours > baseline * factor
     return (
-        loads.withColumns({"baseline_hours": over_lookback(F.lit(1)), "baseline_sum": over_lookback(F.col("passenger_total"))})
-        .where("baseline_hours > 0")
-        .where(F.col("passenger_total").cast("decimal(19, 0)") * F.col("baseline_hours") > F.col("baseline_sum") * factor)
-        .selectExpr(*VENDOR_WINDOW, "passenger_total", "baseline_hours", "baseline_sum / baseline_hours AS baseline_mean")
+        loads.withColumns({"baseline_hours": over_lookback(F.lit(1)), "baseline_sum": over_lookback(load)})
+        .where((hours > 0) & exceeds_exactly)
+        .select(*VENDOR_WINDOW, load, hours, (baseline / hours).alias("baseline_mean"))
     )
 
 

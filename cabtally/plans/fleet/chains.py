@@ -21,7 +21,7 @@ def handovers(trips: DataFrame, longest_wait: timedelta) -> DataFrame:
     join is needed. The timeline is cut into slices, each of which also sees the wait before it.
     """
     time_slice = max(4 * longest_wait, TIME_SLICE)
-    home = window_start("at", time_slice)
+    home, after_wait = window_start("at", time_slice), window_start(shifted("at", longest_wait), time_slice)
     events = (
         "stack(2, pickup_location_id, pickup_ts, trip_id, NULL, dropoff_location_id, dropoff_ts, NULL, trip_id)"
         " AS (location_id, at, starts, ends)"
@@ -33,7 +33,7 @@ def handovers(trips: DataFrame, longest_wait: timedelta) -> DataFrame:
         .where("location_id IS NOT NULL")
         .groupBy("vendor_id", "location_id", "at")
         .agg(F.min("starts").alias("starts"), F.min("ends").alias("ends"))
-        .withColumn("slice", F.explode(F.array_distinct(F.array(home, window_start(shifted("at", longest_wait), time_slice)))))
+        .withColumn("slice", F.explode(F.array_distinct(F.array(home, after_wait))))
         .withColumn("before", F.lag(F.struct("at", "starts", "ends")).over(timeline))
         .where(F.col("slice") == home)
         .select("starts", F.coalesce("ends", F.when(still_waiting, F.col("before.ends"))))

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabtally.functions.times import DAY, HOUR, SECOND, calendar_day, floor_to, micros, trip_micros, whole, window_start
@@ -31,20 +31,28 @@ def daily_peaks(trips: DataFrame) -> DataFrame:
         .agg(
             F.sum("change").alias("change"),
             F.sum("pickups").alias("pickups"),
-            F.expr("min(struct(-level AS depth, at)) FILTER (WHERE pickups > 0) AS peak"),
+            F.min(F.when(F.col("pickups") > 0, _peak(F.col("level"), F.col("at")))).alias("peak"),
         )
     )
     return (
         slices.withColumn("carried", F.zeroifnull(F.sum("change").over(earlier_rows(["vendor_id"], ["slice"]))))
         .where("pickups > 0")
         .groupBy("vendor_id", calendar_day("slice").alias("trip_day"))
-        .agg(F.sum("pickups").alias("pickup_count"), F.expr("min(struct(peak.depth - carried AS depth, peak.at)) AS peak"))
+        .agg(
+            F.sum("pickups").alias("pickup_count"),
+            F.min(_peak(F.col("carried") - F.col("peak.depth"), F.col("peak.at"))).alias("peak"),
+        )
         .selectExpr("vendor_id", "trip_day", "pickup_count", "-peak.depth AS peak_trips", "peak.at AS peak_ts")
     )
 
 
+def _peak(level: Column, at: Column) -> Column:
+    """A level and its instant, in a form whose minimum is the highest level at its earliest instant."""
+    return F.struct((-level).alias("depth"), at.alias("at"))
+
+
 def occupied_time(trips: DataFrame, longest: timedelta = DAY) -> DataFrame:
-    """Per vendor and clock hour, the trips that overlap it and for how long. Trips beyond `longest` are meter faults."""
+    """Per vendor and clock hour, the trips that overlap it and for how long. Those over `longest` are faults."""
     start, end, hour = F.unix_micros("pickup_ts"), F.unix_micros("dropoff_ts"), F.col("hour")
     overlap = F.least(end, hour + micros(HOUR)) - F.greatest(start, hour)
     # Seconds and their fractions are summed apart: that is exact in any order, and microseconds alone could overflow.
@@ -54,7 +62,11 @@ def occupied_time(trips: DataFrame, longest: timedelta = DAY) -> DataFrame:
         .where(trip_micros().between(1, micros(longest)))
         .withColumn("hour", F.explode(F.sequence(floor_to(start, HOUR), end - 1, F.lit(micros(HOUR)))))
         .groupBy("vendor_id", F.timestamp_micros(hour).alias("window_start"))
-        .agg(F.count("*").alias("active_trips"), F.count_if(start >= hour).alias("started_trips"), seconds.alias("occupied_seconds"))
+        .agg(
+            F.count("*").alias("active_trips"),
+            F.count_if(start >= hour).alias("started_trips"),
+            seconds.alias("occupied_seconds"),
+        )
     )
 
 

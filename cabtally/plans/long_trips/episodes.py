@@ -25,26 +25,27 @@ def rolling_periods(trips: DataFrame, rule: LongTripRule = LONG_TRIP) -> DataFra
         timed_trips(trips)
         .where(rule.counts())
         .groupBy("vendor_id", F.unix_micros("pickup_ts").alias("at"))
-        .agg(F.count("*").alias("trips"), F.max("dropoff_ts").alias("dropoff_ts"))
+        .agg(_part(F.count("*"), F.max("dropoff_ts")).alias("part"))
         .withColumn("slice", floor_to(F.col("at"), time_slice))
     )
 
+    # What the whole slices after a slice add to all of its periods stands as one row just before its first instant.
     following = Window.partitionBy("vendor_id").orderBy("slice").rangeBetween(1, length - 1)
     whole_slices = (
         instants.groupBy("vendor_id", "slice")
-        .agg(F.struct(F.sum("trips").alias("trips"), F.max("dropoff_ts").alias("dropoff_ts")).alias("part"))
-        .select("vendor_id", "slice", (F.col("slice") - 1).alias("at"), _tally("part", following).alias("later"))
+        .agg(_part(F.sum("part.trips"), F.max("part.dropoff_ts")).alias("part"))
+        .select("vendor_id", "slice", (F.col("slice") - 1).alias("at"), _over("part", following).alias("later"))
     )
     # An instant stands once in its own slice and once, moved back by a window, where periods that reach it begin.
-    own = "named_struct('slice', slice, 'at', at, 'own', struct(trips, dropoff_ts), 'later', NULL)"
-    moved = f"named_struct('slice', slice - {length}, 'at', at - {length}, 'own', NULL, 'later', struct(trips, dropoff_ts))"
-    parts = instants.selectExpr("vendor_id", f"inline(array({own}, {moved}))").unionByName(whole_slices, allowMissingColumns=True)
+    both_places = f"stack(2, slice, at, part, NULL, slice - {length}, at - {length}, NULL, part)"
+    placed = instants.selectExpr("vendor_id", f"{both_places} AS (slice, at, own, later)")
 
     in_slice = Window.partitionBy("slice", "vendor_id")
     return (
-        parts.withColumn("later", _tally("later", in_slice.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)))
+        placed.unionByName(whole_slices, allowMissingColumns=True)
+        .withColumn("later", _over("later", in_slice.orderBy("at").rangeBetween(Window.unboundedPreceding, -1)))
         .where("own IS NOT NULL")
-        .withColumn("own", _tally("own", in_slice.orderBy(F.desc("at"))))
+        .withColumn("own", _over("own", in_slice.orderBy(F.desc("at"))))
         .selectExpr(
             "vendor_id",
             "timestamp_micros(at) AS first_pickup_ts",
@@ -55,8 +56,12 @@ def rolling_periods(trips: DataFrame, rule: LongTripRule = LONG_TRIP) -> DataFra
     )
 
 
-def _tally(part: str, frame: WindowSpec) -> Column:
-    return F.struct(F.sum(f"{part}.trips").over(frame).alias("trips"), F.max(f"{part}.dropoff_ts").over(frame).alias("dropoff_ts"))
+def _part(trips: Column, last_dropoff: Column) -> Column:
+    return F.struct(trips.alias("trips"), last_dropoff.alias("dropoff_ts"))
+
+
+def _over(part: str, frame: WindowSpec) -> Column:
+    return _part(F.sum(f"{part}.trips").over(frame), F.max(f"{part}.dropoff_ts").over(frame))
 
 
 def streaks(trips: DataFrame, rule: LongTripRule = LONG_TRIP) -> DataFrame:

@@ -1,22 +1,24 @@
-"""How late the feed's trips arrive, to choose how long the streaming reports should wait."""
+"""How late the feed's trips arrive, what that costs the streaming reports, and how long they should wait."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.functions.times import MINUTE
+from cabtally.functions.times import MINUTE, elapsed, whole
+from cabtally.operators.joins import Lookup
 from cabtally.operators.lateness import is_late, window_closings, with_closings
-from cabtally.operators.windows import in_windows
+from cabtally.operators.quantiles import exact_percentiles
+from cabtally.operators.windows import combined_figures, in_windows, reported, single_trip_totals, timed_trips
 from cabtally.rules import ReportRule, for_each_report
-from cabtally.schema import VENDOR_WINDOW
+from cabtally.schema import ARRIVAL_ORDER, VENDOR_WINDOW
 from cabtally.sources.tables import read_table
 
 DELAY_MINUTES = (0, 1, 5, 15, 60, 180, 1440, 4320)
 
 
 def losses_by_delay(feed: DataFrame, rule: ReportRule, delay_minutes: Sequence[int] = DELAY_MINUTES) -> DataFrame:
-    """For each allowed delay, the rows that a report sees, those it would drop, and the vendor windows that lose any."""
+    """Per allowed delay, the rows that a report sees, those it would drop, and the vendor windows that lose any."""
     seen = in_windows(feed, rule.window).where(rule.moves_clock())
     losses = [
         F.struct(
@@ -40,6 +42,63 @@ def losses_by_delay(feed: DataFrame, rule: ReportRule, delay_minutes: Sequence[i
     )
 
 
+def corrections(feed: DataFrame, rule: ReportRule) -> DataFrame:
+    """The report rows that late trips change or add, with the `published_total` of a report that did not wait."""
+    seen = single_trip_totals(feed, rule, "pickup_ts", *ARRIVAL_ORDER)
+    totals = (
+        with_closings(seen.where("total IS NOT NULL"), window_closings(seen, rule.window))
+        .groupBy(*VENDOR_WINDOW)
+        .agg(*combined_figures(), F.sum(F.when(~is_late(), F.col("total"))).alias("on_time"))
+        .where("on_time IS DISTINCT FROM total")
+    )
+    return reported(totals, rule).select(
+        *VENDOR_WINDOW,
+        F.when(rule.is_reported(F.col("on_time")), F.col("on_time")).alias("published_total"),
+        F.col("total").alias("corrected_total"),
+        "first_pickup_ts",
+        "last_dropoff_ts",
+    )
+
+
+def costly_closings(feed: DataFrame, rule: ReportRule) -> DataFrame:
+    """Each message that closed a window before all of its trips had come, and the rows that were dropped for it."""
+    seen = in_windows(feed, rule.window).where(rule.moves_clock())
+    losses = (
+        with_closings(seen, window_closings(seen, rule.window))
+        .where(is_late())
+        .groupBy(F.col("closing.message_id").alias("message_id"))
+        .agg(F.count_distinct("window_start").alias("windows_cut_short"), F.count("*").alias("dropped_rows"))
+    )
+    messages = seen.select("message_id", "vendor_id", "received_ts", "pickup_ts")
+    return Lookup.of(losses).join_to(messages, ["message_id"]).distinct()
+
+
+def delays_by_vendor(feed: DataFrame) -> DataFrame:
+    """Exact percentiles of each vendor's whole minutes from pickup to arrival, and its messages from the future."""
+    delayed = timed_trips(feed).withColumn("minutes", whole(elapsed("pickup_ts", "received_ts"), MINUTE))
+    percents = {"p50_minutes": 50, "p90_minutes": 90, "p99_minutes": 99, "max_minutes": 100}
+    early = F.sum(F.when(F.col("minutes") < 0, F.col("occurrences")).otherwise(0)).alias("early_count")
+    vendors = exact_percentiles(delayed, ["vendor_id"], "minutes", percents, early)
+    return vendors.withColumnRenamed("row_count", "message_count")
+
+
+def late_trip_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """List the rows that turn both streaming reports of the feed into the reports over all its trips."""
+    feed = read_table(spark, sf_dir, "trip_feed")
+    return for_each_report(lambda rule: corrections(feed, rule))
+
+
+def window_closing_messages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Trace the trips that the streaming reports drop to the messages that closed their windows."""
+    feed = read_table(spark, sf_dir, "trip_feed")
+    return for_each_report(lambda rule: costly_closings(feed, rule))
+
+
+def vendor_feed_delays(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Show how long after the pickup each vendor's trips reach the feed, to see who a grace period would lose."""
+    return delays_by_vendor(read_table(spark, sf_dir, "trip_feed"))
+
+
 def watermark_delay_sweep(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Measure how many trips of the feed each streaming report would lose at delays from none to three days."""
     feed = read_table(spark, sf_dir, "trip_feed")

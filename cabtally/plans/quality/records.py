@@ -13,7 +13,15 @@ from cabtally.operators.zones import read_zones, with_zones
 from cabtally.sources.tables import read_table
 
 # The amounts that `total_amount` is meant to be the sum of.
-CHARGES = ("fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "congestion_surcharge")
+CHARGES = (
+    "fare_amount",
+    "extra",
+    "mta_tax",
+    "tip_amount",
+    "tolls_amount",
+    "improvement_surcharge",
+    "congestion_surcharge",
+)
 
 
 def quality_by_vendor(trips: DataFrame, zones: Lookup) -> DataFrame:

@@ -9,7 +9,8 @@ FROM (
            [micros IS NULL, rate_code_id IS NULL OR passenger_count IS NULL, micros <= 0, micros > 21600000000,
             passenger_count < 1 OR passenger_count > 9,
             trip_distance IS NULL OR NOT isfinite(trip_distance) OR trip_distance <= 0,
-            coalesce(store_and_fwd_flag, '') NOT IN ('Y', 'N'), a.location_id IS NULL OR b.location_id IS NULL] AS faults
+            coalesce(store_and_fwd_flag, '') NOT IN ('Y', 'N'),
+            a.location_id IS NULL OR b.location_id IS NULL] AS faults
     FROM $utc_trips
     LEFT JOIN city_zones a ON a.location_id = pickup_location_id
     LEFT JOIN city_zones b ON b.location_id = dropoff_location_id

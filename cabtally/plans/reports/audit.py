@@ -39,8 +39,9 @@ def source_trips(trips: DataFrame, rule: ReportRule) -> DataFrame:
 
 def reading_differences(trips: DataFrame, rule: LongTripRule = LONG_TRIP) -> DataFrame:
     """Each window of the documented long-trip report, and whether the literal reading misses, keeps or alters it."""
-    documented = reported(window_totals(trips, rule), rule).select(*VENDOR_WINDOW, F.struct(*FIGURES).alias("documented"))
-    literal = literal_totals(trips, rule).select(*VENDOR_WINDOW, F.struct(*FIGURES).alias("literal"))
+    figures = F.struct(*FIGURES)
+    documented = reported(window_totals(trips, rule), rule).select(*VENDOR_WINDOW, figures.alias("documented"))
+    literal = literal_totals(trips, rule).select(*VENDOR_WINDOW, figures.alias("literal"))
     verdict = (
         F.when(~rule.is_reported(F.col("literal.total")), "missed")
         .when(F.col("literal") == F.col("documented"), "same")

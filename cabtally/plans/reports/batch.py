@@ -31,7 +31,9 @@ def long_trips(
     return as_report(totals(trips, rule), rule, zone)
 
 
-def airport_report(spark: SparkSession, sf_dir: str, rule: AirportRule = AIRPORT, output: str | None = None) -> DataFrame:
+def airport_report(
+    spark: SparkSession, sf_dir: str, rule: AirportRule = AIRPORT, output: str | None = None
+) -> DataFrame:
     """Write the airport report of the archive, replacing earlier output, and return it."""
     return publish_table(airport(read_table(spark, sf_dir, "trips"), rule), output)
 

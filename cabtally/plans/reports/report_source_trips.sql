@@ -1,4 +1,5 @@
-SELECT 'airport' AS report_name, trip_id, vendor_id, hour_start AS window_start, passenger_count::BIGINT AS contribution,
+SELECT 'airport' AS report_name, trip_id, vendor_id, hour_start AS window_start,
+       passenger_count::BIGINT AS contribution,
        (sum(passenger_count) OVER (PARTITION BY vendor_id, hour_start))::BIGINT AS report_total
 FROM $timed_trips
 WHERE is_airport

@@ -15,8 +15,8 @@ from cabtally.sources.tables import read_table
 
 def routed_trips(trips: DataFrame) -> DataFrame:
     """The trips that have a route and a positive duration, with their whole `duration_seconds`."""
-    routed = trips.where("pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL AND dropoff_ts > pickup_ts")
-    return routed.withColumn("duration_seconds", whole(trip_micros(), SECOND))
+    routed = trips.where("pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL")
+    return routed.where("dropoff_ts > pickup_ts").withColumn("duration_seconds", whole(trip_micros(), SECOND))
 
 
 def duration_percentiles(trips: DataFrame, rule: LongTripRule = LONG_TRIP) -> DataFrame:
@@ -36,7 +36,8 @@ def slow_trips(trips: DataFrame, factor: int = 3, rule: LongTripRule = LONG_TRIP
         Lookup.of(medians)
         .join_to(routed.where(rule.counts()), ROUTE)
         .where(F.col("duration_seconds") > F.col("route_median_seconds") * factor)
-        .selectExpr("trip_id", "vendor_id", *ROUTE, "duration_seconds", "row_count AS route_trips", "route_median_seconds")
+        .withColumnRenamed("row_count", "route_trips")
+        .select("trip_id", "vendor_id", *ROUTE, "duration_seconds", "route_trips", "route_median_seconds")
     )
 
 
@@ -58,10 +59,10 @@ def route_duration_percentiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def slow_long_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Single out archived long trips that took far longer than their route usually does, such as meters left running."""
+    """Single out archived long trips that took far longer than usual for their route, such as meters left running."""
     return slow_trips(read_table(spark, sf_dir, "trips"))
 
 
 def airport_travel_times(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Estimate the travel time from each airport to every zone it reaches, through other zones where that is quicker."""
+    """Estimate the travel time from each airport to every zone it reaches, through other zones if that is quicker."""
     return travel_times(read_table(spark, sf_dir, "trips"), read_zones(spark, sf_dir))

@@ -9,6 +9,8 @@ from cabtally.rules import LONG_TRIP, LongTripRule
 from cabtally.schema import ROUTE
 from cabtally.sources.tables import publish_table, read_table
 
+QUANTILES = {"p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
+
 
 def duration_quantiles(trips: DataFrame, accuracy: int = 2000) -> DataFrame:
     """Estimated median, 90th and 99th percentile seconds per vendor and day, and with a null day over all days.
@@ -16,12 +18,14 @@ def duration_quantiles(trips: DataFrame, accuracy: int = 2000) -> DataFrame:
     An estimate's place in its group is off by about the group's size over `accuracy` at most.
     """
     seconds = whole(trip_micros(), SECOND)
+    estimates = F.percentile_approx("seconds", list(QUANTILES.values()), accuracy)
     return (
         timed_trips(trips)
         .select("vendor_id", calendar_day("pickup_ts").alias("trip_day"), seconds.alias("seconds"))
         .groupingSets([["vendor_id", "trip_day"], ["vendor_id"]], "vendor_id", "trip_day")
-        .agg(F.count("*").alias("trip_count"), F.percentile_approx("seconds", [0.5, 0.9, 0.99], accuracy).alias("at"))
-        .selectExpr("vendor_id", "trip_day", "trip_count", "at[0] AS p50_seconds", "at[1] AS p90_seconds", "at[2] AS p99_seconds")
+        .agg(F.count("*").alias("trip_count"), estimates.alias("estimates"))
+        .withColumns({name: F.get("estimates", place) for place, name in enumerate(QUANTILES)})
+        .drop("estimates")
     )
 
 
@@ -47,7 +51,10 @@ def distinct_routes(sketches: DataFrame) -> DataFrame:
     return (
         sketches.select("*", periods_of("trip_day", "day", "week", "month"))
         .groupBy("vendor_id", "period_kind", "period_start")
-        .agg(F.sum("trip_count").alias("trip_count"), F.theta_sketch_estimate(F.theta_union_agg("routes")).alias("route_estimate"))
+        .agg(
+            F.sum("trip_count").alias("trip_count"),
+            F.theta_sketch_estimate(F.theta_union_agg("routes")).alias("route_estimate"),
+        )
     )
 
 

@@ -1,28 +1,15 @@
-"""Where trips move. Trips are first counted per pair of zones, and only those counts form a graph."""
-
-import math
+"""Where trips move, by district."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.functions.times import calendar_day
-from cabtally.operators import small_graphs
 from cabtally.operators.joins import Lookup
 from cabtally.operators.windows import timed_trips
-from cabtally.operators.zones import between_known_zones, read_zones, with_districts
+from cabtally.operators.zones import read_zones, with_districts
 from cabtally.rules import AIRPORT, LONG_TRIP
-from cabtally.schema import ROUTE
-from cabtally.sources.scratch import materialize
 from cabtally.sources.tables import read_table
 
-# A vendor with more different routes than this is ranked by joins instead of within one task.
-ROUTES_PER_TASK = 1_000_000
-
-# The search for areas holds a few zone-by-zone matrices, of 32 megabytes each at this size.
-MOST_ZONES = 2_000
-
-VENDOR_ZONE = ("vendor_id", "location_id")
-
 
 def flows_by_district(trips: DataFrame, zones: Lookup) -> DataFrame:
     """Trips, long trips and airport passengers per day and ordered pair of districts. No district is one group."""
@@ -37,70 +24,6 @@ def flows_by_district(trips: DataFrame, zones: Lookup) -> DataFrame:
     )
 
 
-def flow_ranks(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
-    """The weighted PageRank of every zone in each vendor's own graph of trips, and the trips that end there."""
-    if not (0 < damping < 1 and 1e-14 <= tolerance < 1):
-        raise ValueError("The damping must lie between 0 and 1, and the tolerance between 1e-14 and 1")
-    routed = trips.dropna(subset=["vendor_id", *ROUTE])
-    routes = materialize(routed.groupBy("vendor_id", *ROUTE).agg(F.count("*").alias("trips")))
-
-    def rank_in_tasks(small: DataFrame) -> DataFrame:
-        return small.groupBy("vendor_id").applyInPandas(
-            lambda of_vendor: small_graphs.rank_zones(of_vendor, damping, tolerance),
-            "vendor_id int, location_id int, arrival_count bigint, flow_rank double",
-        )
-
-    sprawling = routes.groupBy("vendor_id").count().where(F.col("count") > ROUTES_PER_TASK).select("vendor_id")
-    if sprawling.isEmpty():
-        return rank_in_tasks(routes)
-    vendors = Lookup.of(sprawling)
-    by_joins = _rank_by_joins(vendors.join_to(routes, ["vendor_id"], "semi"), damping, tolerance)
-    return rank_in_tasks(vendors.join_to(routes, ["vendor_id"], "anti")).unionByName(by_joins)
-
-
-def _rank_by_joins(routes: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Count the expected visits of cabs that start once from every zone and stop instead of jumping, then scale to 1."""
-    routes = routes.withColumnRenamed("pickup_location_id", "location_id")
-    departures = Lookup.of(routes.groupBy(*VENDOR_ZONE).agg(F.sum("trips").alias("departures")))
-    chances = materialize(departures.join_to(routes, VENDOR_ZONE).withColumn("chance", F.expr("trips / departures") * damping))
-    ends = routes.selectExpr("vendor_id", "stack(2, location_id, 0L, dropoff_location_id, trips) AS (location_id, arrivals)")
-    start = Lookup.of(ends.groupBy(*VENDOR_ZONE).agg(F.sum("arrivals").alias("arrival_count"), F.lit(1.0).alias("visits")))
-
-    visited = start
-    for _ in range(math.ceil(math.log(tolerance, damping))):
-        moved = visited.join_to(chances, VENDOR_ZONE).selectExpr(
-            "vendor_id", "dropoff_location_id AS location_id", "0L AS arrival_count", "visits * chance AS visits"
-        )
-        summed = moved.unionByName(start.table).groupBy(*VENDOR_ZONE).sum("arrival_count", "visits")
-        visited = start.no_larger(materialize(summed.toDF(*start.table.columns)))
-
-    totals = Lookup.of(visited.table.groupBy("vendor_id").agg(F.sum("visits").alias("all_visits")))
-    return totals.join_to(visited.table, ["vendor_id"]).selectExpr(*VENDOR_ZONE, "arrival_count", "visits / all_visits AS flow_rank")
-
-
-def service_areas(trips: DataFrame, zones: Lookup) -> DataFrame:
-    """Divide the zones into areas of high modularity, each named by its lowest `location_id`.
-
-    Spark reduces the trips to the traffic between pairs of known zones. The size of that graph follows from the
-    zone lookup alone, which is checked, so the search for areas takes one short task at any number of trips.
-    """
-    if zones.table.count() > MOST_ZONES:
-        raise ValueError(f"Service areas are meant for a lookup of up to {MOST_ZONES} zones")
-    traffic = trips.groupBy(*ROUTE).agg(F.count("*").alias("trips"))
-    graph = with_districts(between_known_zones(traffic, zones), zones)
-    return graph.groupBy().applyInPandas(small_graphs.divide_zones, "location_id bigint, trip_count bigint, area_id bigint")
-
-
 def district_flows(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Show per day between which districts the archive's trips, long trips and airport passengers move."""
     return flows_by_district(read_table(spark, sf_dir, "trips"), read_zones(spark, sf_dir))
-
-
-def zone_flow_rank(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Rank, for each vendor, the zones where its cabs end up when they keep following their fares."""
-    return flow_ranks(read_table(spark, sf_dir, "trips"))
-
-
-def zone_service_areas(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Divide the city's zones into service areas that keep as much of the archive's traffic inside as they can."""
-    return service_areas(read_table(spark, sf_dir, "trips"), read_zones(spark, sf_dir))

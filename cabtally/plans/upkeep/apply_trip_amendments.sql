@@ -1,5 +1,6 @@
 WITH winners AS (
-    SELECT * REPLACE (make_timestamp(epoch_us(pickup_ts)) AS pickup_ts, make_timestamp(epoch_us(dropoff_ts)) AS dropoff_ts)
+    SELECT * REPLACE (make_timestamp(epoch_us(pickup_ts)) AS pickup_ts,
+                      make_timestamp(epoch_us(dropoff_ts)) AS dropoff_ts)
     FROM trip_amendments
     WHERE change_kind IN ('replace', 'void')
     QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY issued_ts DESC, amendment_id DESC) = 1

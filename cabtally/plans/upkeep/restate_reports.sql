@@ -12,7 +12,8 @@ WITH editions AS (
     WHERE rate_code_id = 2 AND passenger_count >= 2
     GROUP BY ALL
     UNION ALL
-    SELECT is_new, 'long_trip', vendor_id, time_bucket(INTERVAL 3 HOUR, pickup_ts), count(*), min(pickup_ts), max(dropoff_ts)
+    SELECT is_new, 'long_trip', vendor_id, time_bucket(INTERVAL 3 HOUR, pickup_ts),
+           count(*), min(pickup_ts), max(dropoff_ts)
     FROM editions
     WHERE dropoff_ts >= pickup_ts + INTERVAL 20 MINUTE
     GROUP BY ALL
@@ -23,4 +24,5 @@ SELECT report_name, vendor_id, window_start,
        o.total AS old_total, n.total AS new_total, n.first_pickup_ts, n.last_dropoff_ts
 FROM (SELECT * FROM reports WHERE NOT is_new) o
 FULL JOIN (SELECT * FROM reports WHERE is_new) n USING (report_name, vendor_id, window_start)
-WHERE o.total IS DISTINCT FROM n.total OR o.first_pickup_ts != n.first_pickup_ts OR o.last_dropoff_ts != n.last_dropoff_ts
+WHERE o.total IS DISTINCT FROM n.total
+   OR o.first_pickup_ts != n.first_pickup_ts OR o.last_dropoff_ts != n.last_dropoff_ts

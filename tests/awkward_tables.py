@@ -15,9 +15,10 @@ TICK = timedelta(microseconds=1)
 MINUTES = (-30, 0, 0.5, 1, 5, 5, 10, 10, 15, 20, 20, 25, 30, 35, 45, 59, 60, 65, 80, 125, 360, 1440, 3000)
 ODD_FLOATS = (0.0, -0.0, math.nan, math.inf, -math.inf, 0.125, -0.125, 0.005, -0.004, 1.005, 1e9, 999_999_936.0, -58.0)
 ODD_FLAGS = ("", "n", "N ", "Y", "Ñ", "a,b", "x" * 300)
+ODD_FLOAT_TEXTS = (" 1.5\t", ".5", "5.", "1e2", "1E-2f", "2d", "NaN", "-Infinity")
 ODD_TEXTS = {
     "int": ("", " 1", "1 ", "+2", "-0", "007", "2.0", '"1"', "2147483647", "2147483648", "-2147483648", "٢", "NULL"),
-    "float": ("", " 1.5\t", ".5", "5.", "1e2", "1E-2f", "2d", "NaN", "-Infinity", "inf", "nan", "0x1p3", ".", "1e", "1 2"),
+    "float": ("", *ODD_FLOAT_TEXTS, "inf", "nan", "0x1p3", ".", "1e", "1 2"),
     "string": ODD_FLAGS,
     "timestamp": (
         "2024-11-3 1:5:0",
@@ -82,7 +83,8 @@ def _trip(chance: random.Random) -> dict:
 
 
 def _jitter(chance: random.Random) -> timedelta:
-    return chance.choice([0 * TICK] * 6 + [TICK, -TICK, timedelta(milliseconds=250), timedelta(seconds=chance.randrange(300))])
+    shifts = [TICK, -TICK, timedelta(milliseconds=250), timedelta(seconds=chance.randrange(300))]
+    return chance.choice([0 * TICK] * 6 + shifts)
 
 
 def _trips(chance: random.Random, count: int) -> list[dict]:
@@ -132,7 +134,9 @@ def _lines(chance: random.Random) -> list[dict]:
     marked = "\N{BYTE ORDER MARK}" + line()
     texts = [as_line(row) for row in _trips(chance, 900)]
     texts += [line(**{name: text}) for name, kind in TRIP_FIELDS.items() for text in ODD_TEXTS[kind]]
-    texts += ["", ",".join(TRIP_FIELDS), line() + ",", line() + ",more,fields", line() + "\N{LINE SEPARATOR}", line()[:-4]]
+    texts += ["", ",".join(TRIP_FIELDS), line() + ",", line() + ",more,fields"]
+    texts += [line() + "\N{LINE SEPARATOR}", line()[:-4]]
     chance.shuffle(texts)
-    landed = [{"file_name": chance.choice(["a.csv", "a.csv", "A.csv", "b (copy).csv"]), "line_text": text} for text in [marked, *texts]]
+    names = ["a.csv", "a.csv", "A.csv", "b (copy).csv"]
+    landed = [{"file_name": chance.choice(names), "line_text": text} for text in [marked, *texts]]
     return landed + [{"file_name": "clean.csv", "line_text": line(vendor_id=vendor % 2)} for vendor in range(12)]

@@ -46,7 +46,8 @@ def line(**fields: object) -> str:
 
 def as_line(row: Mapping[str, object]) -> str:
     """A trip as a line of text."""
-    return line(**{name: value.replace(tzinfo=None) if isinstance(value, datetime) else value for name, value in row.items()})
+    times = {name: value.replace(tzinfo=None) for name, value in row.items() if isinstance(value, datetime)}
+    return line(**{**row, **times})
 
 
 def arrow_table(name: str, rows: Iterable[Mapping[str, object]]) -> pa.Table:

@@ -1,30 +1,14 @@
 """Every job that has a DuckDB statement must return exactly that statement's rows."""
 
-import importlib
-import inspect
-import pkgutil
-from collections.abc import Callable
-
 import pytest
 
-import cabtally
+from cabtally.catalog import table_jobs
 from cabtally.sql_statements import PACKAGE_ROOT, load_sql
 from tests.builders import write_tables
 from tests.comparison import assert_matches_sql
 
-
-def _jobs_with_statements() -> dict[str, Callable]:
-    statements = {path.stem for path in PACKAGE_ROOT.rglob("*.sql")}
-    modules = [importlib.import_module(found.name) for found in pkgutil.walk_packages(cabtally.__path__, "cabtally.")]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if name in statements and list(inspect.signature(function).parameters)[:2] == ["spark", "sf_dir"]
-    }
-
-
-JOBS = _jobs_with_statements()
+STATEMENTS = {path.stem for path in PACKAGE_ROOT.rglob("*.sql")}
+JOBS = {name: job for name, job in table_jobs().items() if name in STATEMENTS}
 
 MAIN_JOBS = [
     "run_both_reports",
@@ -47,6 +31,7 @@ SIZE_AWARE_JOBS = [
     "near_duplicate_trip_groups",
     "pickup_order_audit",
     "report_source_trips",
+    "resent_file_overlaps",
     "slow_long_trips",
     "stream_late_trips",
     "stream_long_trip_report_literal",
@@ -57,6 +42,14 @@ SIZE_AWARE_JOBS = [
 ]
 
 JOBS_WITH_FIXED_ROWS = ["line_field_profile", "long_trip_threshold_sweep", "watermark_delay_sweep"]
+JOBS_OF_SEVERAL_STEPS = [
+    "append_new_trips",
+    "ingest_trips",
+    "run_both_reports",
+    "stream_airport_report",
+    "stream_reversal_matches",
+    "trip_chains",
+]
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -74,7 +67,7 @@ def test_plans_for_huge_tables(spark, awkward_dir, as_if_huge, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), awkward_dir, load_sql(name))
 
 
-@pytest.mark.parametrize("name", [*JOBS_WITH_FIXED_ROWS, "ingest_trips", "stream_airport_report", "trip_chains"])
+@pytest.mark.parametrize("name", [*JOBS_WITH_FIXED_ROWS, *JOBS_OF_SEVERAL_STEPS])
 def test_empty_tables(spark, tmp_path, name):
     folder = write_tables(tmp_path)
     assert_matches_sql(JOBS[name](spark, folder), folder, load_sql(name))

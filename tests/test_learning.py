@@ -5,7 +5,6 @@ from datetime import date
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cabtally.learning.anomalies import anomaly_scores
 from cabtally.learning.classifiers import learn_long_trip_risk, learn_missing_airport_rate
@@ -29,12 +28,17 @@ def as_pandas(result):
     return result.toArrow().to_pandas()
 
 
+def mean_error(actual, predicted):
+    return (actual - predicted).abs().mean()
+
+
 def test_durations_beat_the_median(spark, small_dir):
     result = as_pandas(learn_trip_duration(spark, small_dir))
     median = scalar(small_dir, f"SELECT median(micros) / 6e7 FROM {EARLIER_TRIPS} AND micros / 6e7 BETWEEN 1 AND 180")
     judged = result[result.actual_minutes.between(1, 180)]
     assert len(result) == scalar(small_dir, "SELECT count(*) FROM trips WHERE pickup_ts >= '2024-11-04'")
-    assert (judged.actual_minutes - judged.predicted_minutes).abs().mean() <= 0.5 * (judged.actual_minutes - median).abs().mean()
+    actual = judged.actual_minutes
+    assert mean_error(actual, judged.predicted_minutes) <= 0.5 * mean_error(actual, median)
 
 
 def test_later_trips_do_not_influence_predicted_durations(spark, awkward_dir):
@@ -61,9 +65,12 @@ def test_the_airport_rate_is_recognised(spark, small_dir):
 
 
 @pytest.mark.parametrize(
-    ("job", "lowest", "highest"), [(learn_trip_duration, 1, 180), (learn_long_trip_risk, 0, 1), (learn_missing_airport_rate, 0, 1)]
+    ("job", "lowest", "highest"),
+    [(learn_trip_duration, 1, 180), (learn_long_trip_risk, 0, 1), (learn_missing_airport_rate, 0, 1)],
 )
-def test_odd_trips_get_predictions_but_only_if_there_is_something_to_learn_from(spark, awkward_dir, tmp_path, job, lowest, highest):
+def test_odd_trips_get_predictions_but_only_if_there_is_something_to_learn_from(
+    spark, awkward_dir, tmp_path, job, lowest, highest
+):
     predictions = as_pandas(job(spark, awkward_dir, date(2024, 11, 3))).iloc[:, -1].astype(float)
     assert len(predictions) > 500 and predictions.between(lowest, highest).all()
 
@@ -76,15 +83,20 @@ def test_the_forecast_beats_a_flat_one_and_follows_each_vendor(spark, large_dir)
     result = as_pandas(forecast_airport_passengers(spark, large_dir))
     recent = "is_airport AND vendor_id IS NOT NULL AND micros IS NOT NULL AND pickup_ts >= '2024-10-07'"
     flat = scalar(large_dir, f"SELECT sum(passenger_count) / 672 FROM {EARLIER_TRIPS} AND {recent}")
-    hours, vendors = (result.groupby(key)[["actual_passengers", "forecast_passengers"]].sum() for key in ("window_start", "vendor_id"))
+    result = result.rename(columns={"actual_passengers": "actual", "forecast_passengers": "forecast"})
+    hours, vendors = (result.groupby(key)[["actual", "forecast"]].sum() for key in ("window_start", "vendor_id"))
     assert len(result) == 168 * len(vendors)
-    assert (hours.actual_passengers - hours.forecast_passengers).abs().mean() <= 0.9 * (hours.actual_passengers - flat).abs().mean()
-    assert (vendors.actual_passengers - vendors.forecast_passengers).abs().sum() <= 0.45 * vendors.actual_passengers.sum()
+    assert mean_error(hours.actual, hours.forecast) <= 0.9 * mean_error(hours.actual, flat)
+    assert (vendors.actual - vendors.forecast).abs().sum() <= 0.45 * vendors.actual.sum()
 
 
 def test_the_forecast_spreads_a_mean_week_of_the_history_and_nothing_else(spark):
     history = [trip("2024-10-07 00:00", passenger_count=4), trip("2024-11-03 23:59", passenger_count=8)]
-    outside = [trip("2024-10-06 23:59", passenger_count=90), trip("2024-11-04 00:00", passenger_count=70), trip("2024-11-05 00:00", vendor_id=2)]
+    outside = [
+        trip("2024-10-06 23:59", passenger_count=90),
+        trip("2024-11-04 00:00", passenger_count=70),
+        trip("2024-11-05 00:00", vendor_id=2),
+    ]
     result = as_pandas(week_forecast(frame(spark, history + outside)))
     assert (len(result), result.actual_passengers.sum()) == (168, 70)
     assert result.forecast_passengers.sum() == pytest.approx(3)
@@ -93,7 +105,8 @@ def test_the_forecast_spreads_a_mean_week_of_the_history_and_nothing_else(spark)
 def test_vendor_clusters_are_tight_and_stable(spark, small_dir):
     result = as_pandas(cluster_vendor_hours(spark, small_dir)).sort_values("vendor_id")
     slots = "SELECT vendor_id, hour(pickup_ts) // 3 AS slot FROM trips WHERE vendor_id IS NOT NULL AND slot IS NOT NULL"
-    counts = np.array(connect(small_dir).execute(f"PIVOT ({slots}) ON slot USING count(*) ORDER BY vendor_id").fetchall())[:, 1:]
+    by_slot = f"PIVOT ({slots}) ON slot USING count(*) ORDER BY vendor_id"
+    counts = np.array(connect(small_dir).execute(by_slot).fetchall())[:, 1:]
     profiles = counts / counts.sum(axis=1, keepdims=True)
     centres = np.array([profiles[result.cluster_id == name].mean(axis=0) for name in result.cluster_id.unique()])
 
@@ -112,11 +125,12 @@ def test_planted_faults_are_flagged_with_their_reason_and_few_other_trips_are(sp
     # Made-up metered trips: an ordinary one, and then the same with one fault each.
     usual = {"minutes": 16, "rate_code_id": 1, "trip_distance": 3, "fare_amount": 13, "pickup_location_id": None}
     faults = [{}, {"minutes": 700}, {"fare_amount": 400}, {"passenger_count": 96}, {"fare_amount": math.nan}]
-    planted = frame(spark, [trip(**{**usual, **fault}, trip_id=place - len(faults)) for place, fault in enumerate(faults)])
-    trips = read_table(spark, small_dir, "trips").unionByName(planted)
+    planted = [trip(**{**usual, **fault}, trip_id=place - len(faults)) for place, fault in enumerate(faults)]
+    trips = read_table(spark, small_dir, "trips").unionByName(frame(spark, planted))
     scores = as_pandas(anomaly_scores(trips, read_zones(spark, small_dir))).sort_values("trip_id")
 
     assert len(scores) == trips.count() and np.isfinite(scores.anomaly_score).all()
     assert list(scores.needs_review[:5]) == [False, True, True, True, False]
-    assert all(word in reason for word, reason in zip(["duration", "fare", "party", "missing"], scores.main_reason[1:5]))
+    for word, reason in zip(["duration", "fare", "party", "missing"], scores.main_reason[1:5], strict=True):
+        assert word in reason
     assert scores.needs_review.mean() < 0.05

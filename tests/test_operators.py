@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cabtally.operators import literal_blocks
 from cabtally.operators.graphs import connected_components, follow_to_roots, shortest_paths
-from cabtally.operators.joins import Lookup
+from cabtally.operators.joins import BROADCAST_BYTES, Lookup
 from cabtally.operators.literal_count import ARRAY_LIMIT, literal_totals
 from cabtally.operators.ordering import with_earlier_max
 from cabtally.plans.quality.near_copies import near_copy_groups
@@ -53,7 +53,9 @@ def components(nodes, edges):
 
 @settings(max_examples=150, deadline=None, database=None)
 @given(
-    trips=st.lists(st.tuples(st.integers(0, 179), st.integers(20, 59), st.sampled_from([0, 0, 0, 1, 2])), min_size=1, max_size=60),
+    trips=st.lists(
+        st.tuples(st.integers(0, 179), st.integers(20, 59), st.sampled_from([0, 0, 0, 1, 2])), min_size=1, max_size=60
+    ),
     block_size=st.integers(1, 25),
     in_pickup_order=st.booleans(),
 )
@@ -71,12 +73,22 @@ def test_a_crowded_window_in_which_every_trip_widens_the_span(spark):
     count = 2 * ARRAY_LIMIT
     step = 180 * MINUTE // count
     trips = spark.range(count).selectExpr(
-        "1 AS vendor_id", f"timestamp_micros(id * {step}) AS pickup_ts", f"timestamp_micros(id * {step} + {25 * MINUTE}) AS dropoff_ts"
+        "1 AS vendor_id",
+        f"timestamp_micros(id * {step}) AS pickup_ts",
+        f"timestamp_micros(id * {step} + {25 * MINUTE}) AS dropoff_ts",
     )
     final = literal_totals(trips).select(F.unix_micros("first_pickup_ts"), F.unix_micros("last_dropoff_ts"), "total")
     assert rows_of(final) == [last_run((number * step, number * step + 25 * MINUTE) for number in range(count))]
 
 
+def test_a_lookup_is_judged_by_its_size_in_memory_and_not_by_its_rows_or_files(spark):
+    def with_names_of(length):
+        return Lookup.of(spark.range(100).selectExpr("id AS key", f"struct(repeat('x', {length}) AS name) AS zone"))
+
+    assert with_names_of(1000).is_small
+    assert not with_names_of(BROADCAST_BYTES // 100).is_small
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, how):
     rows = spark.range(300, numPartitions=6).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id")
@@ -95,7 +107,8 @@ def test_earlier_max_carries_across_blocks_within_each_group(spark, as_if_huge):
     chance = random.Random(1)
     rows = [(chance.choice("aaaabc"), place, chance.randrange(place + 1)) for place in range(300)]
     expected = [(*row, max((v for key, _, v in rows[: row[1]] if key == row[0]), default=None)) for row in rows]
-    assert rows_of(with_earlier_max(table(spark, rows, "key place value"), ["key"], ["place"], "value", "most")) == sorted(expected)
+    found = with_earlier_max(table(spark, rows, "key place value"), ["key"], ["place"], "value", "most")
+    assert rows_of(found) == sorted(expected)
 
 
 def test_a_long_path_finds_its_root_and_depths(spark):
@@ -105,7 +118,8 @@ def test_a_long_path_finds_its_root_and_depths(spark):
 
 
 def test_components_of_a_path_a_star_and_a_cycle(spark):
-    edges = [*pairwise(random.Random(3).sample(range(40), 40)), *[(99, leaf) for leaf in range(50, 60)], (70, 71), (71, 72), (72, 70), (80, 80)]
+    path, star = pairwise(random.Random(3).sample(range(40), 40)), [(99, leaf) for leaf in range(50, 60)]
+    edges = [*path, *star, (70, 71), (71, 72), (72, 70), (80, 80)]
     groups = components({node for edge in edges for node in edge}, edges)
     expected = sorted((node, min(group)) for node, group in groups.items() if node != min(group))
     assert rows_of(connected_components(table(spark, edges, "one other")), "node", "component") == expected

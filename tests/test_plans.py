@@ -11,7 +11,9 @@ from cabtally.plans.long_trips.episodes import long_trip_rolling_three_hours
 from cabtally.plans.long_trips.thresholds import long_trip_threshold_sweep
 from cabtally.plans.reports.audit import vendor_window_activity
 from cabtally.plans.reports.batch import Reading, airport, long_trips
+from cabtally.plans.reports.tallies import report_input, tally
 from cabtally.plans.upkeep.amendments import winning_amendments
+from cabtally.rules import BOTH_REPORTS
 from cabtally.sources.tables import read_table
 
 
@@ -41,6 +43,12 @@ def test_a_report_over_text_matches_and_splits_each_line_once_and_casts_no_float
     assert "as float" not in plan
 
 
+def test_both_reports_and_the_quarantine_come_from_one_scan_and_one_shuffle(spark, small_dir, plan_of):
+    plan = plan_of(tally(report_input(read_table(spark, small_dir, "trip_lines"), "UTC"), BOTH_REPORTS))
+    assert plan.count("RLIKE") == steps(plan, "Scan parquet") == steps(plan, "Exchange") == 1
+    assert steps(plan, "HashAggregate") == 2 and "Sort" not in plan
+
+
 def test_the_literal_reading_folds_once_and_stays_in_the_jvm_for_ordinary_windows(spark, small_dir, plan_of):
     plan = plan_of(long_trips(read_table(spark, small_dir, "trips"), reading=Reading.LITERAL))
     assert plan.count("aggregate(slice(") == 1
@@ -57,5 +65,6 @@ def test_rolling_periods_need_no_join(spark, small_dir, plan_of):
 
 
 def test_leaders_are_picked_within_each_task_before_the_shuffle(spark, small_dir, plan_of):
-    for result in (airport_top_vendors(spark, small_dir), winning_amendments(read_table(spark, small_dir, "trip_amendments"))):
+    amendments = read_table(spark, small_dir, "trip_amendments")
+    for result in (airport_top_vendors(spark, small_dir), winning_amendments(amendments)):
         assert re.search(r"row_number\(\), \d+, Partial", plan_of(result))

@@ -6,6 +6,7 @@ import pytest
 
 from cabtally.__main__ import main
 from cabtally.operators.parsing import InvalidLineError
+from cabtally.plans.reports import tallies
 from cabtally.plans.reports.audit import durations
 from cabtally.plans.reports.batch import Reading, airport, airport_report, long_trips
 from cabtally.plans.reports.file_job import ReportFiles, read_reports, write_reports
@@ -94,6 +95,25 @@ def test_airport_file_and_quarantine(spark, tmp_path, out):
     assert sorted(path.name for path in out.glob("[!.]*")) == ["jfkTrips.csv", "largeTrips.csv", "quarantine"]
 
 
+def test_every_copy_of_an_invalid_line_is_quarantined(spark, tmp_path, out, monkeypatch):
+    monkeypatch.setattr(tallies, "COPIES_PER_RUN", 3)
+    invalid = [""] * 7 + [line(vendor_id=2**31)] * 3 + ["junk"]
+    write_reports(spark, input_file(tmp_path, AIRPORT_TRIPS, *invalid), str(out))
+    assert lines_in(out / "quarantine") == invalid
+    assert lines_in(out / "jfkTrips.csv") == AIRPORT_LINES
+
+
+def test_the_windows_of_the_two_reports_need_not_nest(spark, tmp_path, out):
+    trips = [trip(pickup, 10) for pickup in ("00:10", "00:45", "00:55", "01:30")]
+    settings = ["--airport-window", "40", "--long-trip-window", "50", "--min-minutes", "10", "--min-trips", "2"]
+    assert main(["reports", "--input", input_file(tmp_path, trips), "--output", str(out), *settings], spark) == 0
+    assert [text.rpartition(",")[2] for text in lines_in(out / "jfkTrips.csv")] == ["2)", "4)", "2)"]
+    assert lines_in(out / "largeTrips.csv") == [
+        "(1,2019-06-01,2,2019-06-01 00:10:00.0,2019-06-01 00:55:00.0)",
+        "(1,2019-06-01,2,2019-06-01 00:55:00.0,2019-06-01 01:40:00.0)",
+    ]
+
+
 def test_an_empty_report_replaces_the_earlier_one_and_spares_other_files(spark, tmp_path, out):
     out.mkdir()
     (out / "jfkTrips.csv").write_text("earlier\n")
@@ -142,7 +162,8 @@ def test_a_report_table_is_replaced(spark, tmp_path, out):
 
 
 def test_minutes_are_cut_toward_zero_and_wrap_with_their_sign(spark):
-    expected = {0: (0, 0), 1199: (19, 19), 1200: (20, 20), 3600: (60, 0), 4799: (79, 19), -30: (0, 0), -4200: (-70, -10)}
+    expected = {0: (0, 0), 1199: (19, 19), 1200: (20, 20), 3600: (60, 0), 4799: (79, 19)}
+    expected |= {-30: (0, 0), -4200: (-70, -10)}
     trips = frame(spark, [trip(minutes=seconds / 60, trip_id=seconds) for seconds in expected])
     found = rows_of(durations(trips), "trip_id", "duration_minutes", "literal_minutes")
     assert {seconds: tuple(minutes) for seconds, *minutes in found} == expected

@@ -8,8 +8,13 @@ import numpy as np
 import pytest
 
 from cabtally.operators.joins import Lookup
-from cabtally.plans.routes import flows
-from cabtally.plans.routes.estimates import approx_distinct_routes, approx_duration_quantiles, daily_route_sketches, distinct_routes
+from cabtally.plans.routes import service_areas, zone_rank
+from cabtally.plans.routes.estimates import (
+    approx_distinct_routes,
+    approx_duration_quantiles,
+    daily_route_sketches,
+    distinct_routes,
+)
 from cabtally.sources.tables import read_table
 from cabtally.sql_statements import load_sql
 from tests.builders import frame, rows_of, trip
@@ -33,7 +38,8 @@ def solved_ranks(routes, damping):
         arrivals = moves.sum(axis=0)
         moves[moves.sum(axis=1) == 0] = 1
         moves /= moves.sum(axis=1, keepdims=True)
-        solution = np.linalg.solve(np.eye(len(zones)) - damping * moves.T, np.full(len(zones), (1 - damping) / len(zones)))
+        jumps = np.full(len(zones), (1 - damping) / len(zones))
+        solution = np.linalg.solve(np.eye(len(zones)) - damping * moves.T, jumps)
         ranks.update({(vendor, zone): figures for zone, *figures in zip(zones, arrivals, solution)})
     return ranks
 
@@ -41,7 +47,8 @@ def solved_ranks(routes, damping):
 def assert_ranks(trips, damping, tolerance):
     routes = rows_of(trips.select("vendor_id", "pickup_location_id", "dropoff_location_id").dropna())
     expected = sorted((*key, *figures) for key, figures in solved_ranks(routes, damping).items())
-    np.testing.assert_allclose(rows_of(flows.flow_ranks(trips, damping, tolerance)), expected, rtol=0, atol=20 * tolerance)
+    found = rows_of(zone_rank.flow_ranks(trips, damping, tolerance))
+    np.testing.assert_allclose(found, expected, rtol=0, atol=20 * tolerance)
 
 
 def test_flow_ranks(spark, awkward_dir):
@@ -49,7 +56,7 @@ def test_flow_ranks(spark, awkward_dir):
 
 
 def test_flow_ranks_of_a_vendor_too_large_for_one_task(spark, monkeypatch):
-    monkeypatch.setattr(flows, "ROUTES_PER_TASK", 2)
+    monkeypatch.setattr(zone_rank, "ROUTES_PER_TASK", 2)
     trips = [route(1, 2), route(1, 2), route(1, 3), route(2, 1), route(2, 2), route(4, 1), route(5, 6, vendor_id=2)]
     assert_ranks(frame(spark, trips), damping=0.3, tolerance=1e-6)
 
@@ -60,7 +67,7 @@ def modularity(traffic, areas):
 
 
 def test_service_areas_beat_the_districts_and_no_move_or_merge_helps(spark, small_dir):
-    zones, trip_counts, areas = map(np.array, zip(*rows_of(flows.zone_service_areas(spark, small_dir))))
+    zones, trip_counts, areas = map(np.array, zip(*rows_of(service_areas.zone_service_areas(spark, small_dir))))
     database = connect(small_dir)
     district_of = dict(database.execute("SELECT location_id, district FROM city_zones").fetchall())
     traffic = np.zeros((len(zones), len(zones)))
@@ -78,14 +85,26 @@ def test_service_areas_beat_the_districts_and_no_move_or_merge_helps(spark, smal
     assert max(modularity(traffic, other) for other in moves + merges) <= reached + 1e-9
 
 
-def test_two_busy_triangles_become_two_areas(spark, monkeypatch):
-    zones = Lookup.of(frame(spark, [{"district": None}] * 7, "city_zones"))
+@pytest.mark.parametrize(
+    ("zones_per_task", "districts"),
+    [(7, [None] * 7), (6, ["Hill", "Quay", "Hill", None, "Quay", "Park", None])],
+    ids=["in a task", "by joins"],
+)
+def test_two_busy_triangles_become_two_areas(spark, monkeypatch, zones_per_task, districts):
+    monkeypatch.setattr(service_areas, "ZONES_PER_TASK", zones_per_task)
+    zones = Lookup.of(frame(spark, [{"district": district} for district in districts], "city_zones"))
     triangles = [route(*ends) for corners in ((1, 3, 5), (2, 4, 6)) for ends in combinations(corners, 2)]
     trips = frame(spark, [*triangles * 3, route(5, 6), route(7, 7), route(1, 99), route(None, 2)])
-    assert rows_of(flows.service_areas(trips, zones), "location_id", "area_id") == [(zone, 2 - zone % 2) for zone in range(1, 7)]
-    monkeypatch.setattr(flows, "MOST_ZONES", 6)
-    with pytest.raises(ValueError):
-        flows.service_areas(trips, zones)
+    expected = [(zone, 6 + (zone >= 5), 2 - zone % 2) for zone in range(1, 7)]
+    assert rows_of(service_areas.service_areas(trips, zones)) == expected
+
+
+def test_the_search_by_joins_merges_areas_that_no_single_zone_would_leave(spark, monkeypatch):
+    monkeypatch.setattr(service_areas, "ZONES_PER_TASK", 0)
+    zones = Lookup.of(frame(spark, [{"district": district} for district in "aabbcc"], "city_zones"))
+    traffic = {(1, 2): 3, (3, 4): 3, (1, 3): 2, (2, 4): 2, (5, 6): 30}
+    trips = frame(spark, [route(*ends) for ends, count in traffic.items() for _ in range(count)])
+    assert rows_of(service_areas.service_areas(trips, zones), "area_id") == [(1,)] * 4 + [(5,)] * 2
 
 
 @pytest.mark.parametrize("tables", ["awkward_dir", "large_dir"])
@@ -112,15 +131,20 @@ def test_route_estimates_are_within_five_percent(spark, request, tables):
                count(DISTINCT (pickup_location_id, dropoff_location_id))
         FROM (SELECT *, unnest(['day', 'week', 'month']) AS kind FROM ({load_sql("utc_trips")}))
         WHERE COLUMNS('vendor_id|pickup_ts|location_id') IS NOT NULL GROUP BY ALL ORDER BY ALL"""
-    for found, exact in zip(rows_of(approx_distinct_routes(spark, folder)), connect(folder).execute(periods).fetchall(), strict=True):
+    exact_counts = connect(folder).execute(periods).fetchall()
+    for found, exact in zip(rows_of(approx_distinct_routes(spark, folder)), exact_counts, strict=True):
         assert found[:4] == exact[:4]
         assert found[4] == pytest.approx(exact[4], rel=0.05)
 
 
 def test_route_estimates_ignore_repeats_and_order(spark):
     trips = spark.range(30_000).selectExpr(
-        "1 AS vendor_id", "timestamp_seconds(0) AS pickup_ts", "int(id div 200) AS pickup_location_id", "int(id % 200 - 100) AS dropoff_location_id"
+        "1 AS vendor_id",
+        "timestamp_seconds(0) AS pickup_ts",
+        "int(id div 200) AS pickup_location_id",
+        "int(id % 200 - 100) AS dropoff_location_id",
     )
-    once, twice = (rows_of(distinct_routes(daily_route_sketches(rows)), "route_estimate") for rows in (trips, trips.union(trips).repartition(5)))
+    doubled = trips.union(trips).repartition(5)
+    once, twice = (rows_of(distinct_routes(daily_route_sketches(rows)), "route_estimate") for rows in (trips, doubled))
     assert once == twice
     assert once[0][0] == pytest.approx(30_000, rel=0.05)

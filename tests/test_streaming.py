@@ -173,6 +173,27 @@ def test_a_reversal_waits_exactly_a_day_for_its_charge(feed):
     assert stream.published("reversal_message_id", "charge_message_id") == [(0, 10), (1, None)]
 
 
+def test_payments_beyond_the_horizon_are_never_read_again(feed):
+    stream = feed(ReversalMatches)
+    stream.send(trip(total_amount=5, received_ts=at("01:00")))
+    stream.send(trip(total_amount=5, received_ts=at("2019-06-03 01:00")))
+    # The log of the first batch is deliberately ruined.
+    (logged,) = Path(stream.job.checkpoint_dir, "payments/version=0").glob("part-*")
+    logged.write_text("no longer Parquet")
+    stream.send(trip(total_amount=-5, received_ts=at("2019-06-03 02:00")))
+    assert stream.published("reversal_message_id", "charge_message_id") == [(20, 10)]
+
+
+@pytest.mark.parametrize("first_amount", [5, -5])
+def test_a_match_is_written_once_if_its_second_half_is_redelivered(feed, first_amount):
+    stream = feed(ReversalMatches)
+    second_half = trip(total_amount=-first_amount, message_id=7, received_ts=at("12:00"))
+    stream.send(trip(total_amount=first_amount), second_half)
+    stream.send(second_half)
+    stream.job.finish()
+    assert stream.job.result().count() == 1
+
+
 def test_a_late_message_redelivered_in_the_next_batch_is_captured_once(feed):
     stream = feed(LateTrips)
     late = trip("00:10", message_id=7, received_ts=at("12:00"))
@@ -191,7 +212,8 @@ def test_the_command_line_streams_read_each_file_once(spark, tmp_path):
             folders = ["--output", f"{tmp_path}/{command}", "--checkpoint", f"{tmp_path}/{command}-progress"]
             assert main([command, "--input", str(inbox), *folders], spark) == 0
 
-    assert (tmp_path / "stream-reports/jfkTrips.csv").read_text() == "(1,2019-06-01 00:05:00.0,2019-06-01 00:50:00.0,4)\n"
+    report = (tmp_path / "stream-reports/jfkTrips.csv").read_text()
+    assert report == "(1,2019-06-01 00:05:00.0,2019-06-01 00:50:00.0,4)\n"
     loaded = StreamingLoad(spark, str(inbox), f"{tmp_path}/stream-load", f"{tmp_path}/stream-load-progress").loaded()
     assert (loaded.trips().count(), rows_of(loaded.quarantine())) == (2, [("junk",), ("junk",)])
     assert (tmp_path / "stream-load/outcome=loaded/pickup_day=2019-06-01").is_dir()

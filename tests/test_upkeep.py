@@ -6,6 +6,8 @@ from datetime import date
 
 import pytest
 
+from cabtally.operators import joins
+from cabtally.operators.copies import new_trips
 from cabtally.plans.upkeep.amendments import AmendableArchive, PublishedReports
 from cabtally.plans.upkeep.archive import GrowingArchive, distinct_trips
 from cabtally.plans.upkeep.backfill import DailyAirportReport
@@ -31,7 +33,8 @@ def test_offering_a_feed_twice_adds_nothing_and_rewrites_nothing(spark, tmp_path
     archive = GrowingArchive(spark, str(tmp_path))
     archive.seed(frame(spark, [trip(extra=-0.0), trip(extra=-0.0)]))
     seeded = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("part-*")}
-    messages = [trip(received_ts=at("03:00")), trip("01:00", received_ts=at("05:00")), trip("01:00", received_ts=at("04:00"))]
+    resent = [trip("01:00", received_ts=at(arrival)) for arrival in ("05:00", "04:00")]
+    messages = [trip(received_ts=at("03:00")), *resent]
     feed = frame(spark, messages, "trip_feed")
 
     assert rows_of(archive.offer(feed), "message_id") == [(3,)]
@@ -40,10 +43,26 @@ def test_offering_a_feed_twice_adds_nothing_and_rewrites_nothing(spark, tmp_path
     assert {path: path.stat().st_mtime_ns for path in seeded} == seeded
 
 
+@pytest.mark.parametrize("broadcast_bytes", [10_000, 100, 1], ids=["by ride", "by vendor and hour", "whole archive"])
+def test_held_trips_are_recognised_however_the_archive_is_narrowed_down(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    held = [trip("00:01"), trip(vendor_id=None, pickup_ts=None), trip("00:03", tip_amount=1), trip("09:00")]
+    offered = frame(spark, [*held[:2], trip("00:03"), trip("00:04")])
+    assert rows_of(new_trips(offered, frame(spark, held), ["trip_id"]), "trip_id") == [(3,), (4,)]
+
+
 def test_older_amendments_in_a_later_delivery_do_not_undo_newer_ones(spark, tmp_path):
     archive = AmendableArchive(frame(spark, [trip(), trip(), trip()]), str(tmp_path))
-    newer = [amendment(10, 1, "12:00", "void"), amendment(11, 2, "12:00", "replace", vendor_id=7), amendment(12, 3, "12:00", "VOID")]
-    older = [amendment(20, 1, "11:00", "replace"), amendment(21, 2, "11:00", "void"), amendment(22, 4, "11:00", "replace")]
+    newer = [
+        amendment(10, 1, "12:00", "void"),
+        amendment(11, 2, "12:00", "replace", vendor_id=7),
+        amendment(12, 3, "12:00", "VOID"),
+    ]
+    older = [
+        amendment(20, 1, "11:00", "replace"),
+        amendment(21, 2, "11:00", "void"),
+        amendment(22, 4, "11:00", "replace"),
+    ]
     archive.amend(frame(spark, newer, "trip_amendments"))
     with crashing_write("trips"), pytest.raises(Crash):
         archive.amend(frame(spark, older, "trip_amendments"))
