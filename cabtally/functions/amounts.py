@@ -12,6 +12,11 @@ def is_finite(name: str) -> Column:
     return F.abs(name) < float("inf")
 
 
+def is_negative_zero(name: str) -> Column:
+    """Whether a float is -0.0, which equals 0.0 in every comparison but has negative infinity as its inverse."""
+    return F.pow(F.col(name), F.lit(-1)) == float("-inf")
+
+
 def is_plausible(name: str) -> Column:
     """Whether a float is a number of believable size; null for null."""
     return F.abs(name) < FAULTY_SIZE

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from cabtally.functions.amounts import two_decimals
-from cabtally.functions.times import WALL_CLOCK_EPOCH, utc_text
+from cabtally.functions.times import utc_instant, utc_text
 from cabtally.schema import TRIP_FIELDS
 
 FIELD_COUNT = len(TRIP_FIELDS)
@@ -24,11 +24,11 @@ SHAPES = {
     "string": r"[^,]*+",
 }
 
-# Narrower shapes that nearly all lines have. Trying them first saves about a third of the matching time.
+# Narrower shapes that nearly all lines have. Trying them first saves about half of the matching time.
 USUAL_SHAPES = {
     "int": r"\d+",
-    "timestamp": r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d{3})?",
-    "float": r"(?:\d++\.?\d*|\.\d+)",
+    "timestamp": r"\d\d\d\d-\d\d-\d\d \d\d:\d\d:\d\d(?:\.\d\d\d)?",
+    "float": r"(?:\d*\.)?\d+",
     "string": r"[^,]",
 }
 
@@ -46,23 +46,31 @@ def field_text(name: str) -> Column:
     return F.get("fields", POSITIONS[name])
 
 
-def cast_field(name: str, zone: str = "UTC") -> Column:
-    """A trip field of the array column `fields` as its type, for text that is known to have the right shape.
+def cast_text(text: Column, kind: str, zone: str = "UTC") -> Column:
+    """Text that is known to have the right shape, as a value of a field type.
 
     It is null for an integer beyond 32 bits or a date or time that does not exist. Times are wall-clock times
     in `zone`, cut to milliseconds: an ambiguous one is its earlier instant and a skipped one moves forward.
     """
-    kind, text = TRIP_FIELDS[name], f"get(fields, {POSITIONS[name]})"
     if kind != "timestamp":
-        return F.expr(f"try_cast({text} AS {kind})")
-    since_epoch = f"(try_cast({text} AS timestamp_ntz) - {WALL_CLOCK_EPOCH}) div INTERVAL '0.000001' SECOND"
-    as_if_utc = F.expr(f"timestamp_millis(unix_millis(timestamp_micros({since_epoch})))")
+        return text.try_cast(kind)
+    as_if_utc = F.timestamp_millis(F.unix_millis(utc_instant(text.try_cast("timestamp_ntz"))))
     return as_if_utc if zone == "UTC" else F.to_utc_timestamp(as_if_utc, zone)
 
 
-def parse_field(name: str, zone: str = "UTC") -> Column:
+def parse_text(text: Column, kind: str) -> Column:
+    """Any text as a value of a field type; null if it is malformed."""
+    return F.when(text.rlike(rf"\A{SHAPES[kind]}\z"), cast_text(text, kind))
+
+
+def cast_field(name: str, zone: str = "UTC") -> Column:
+    """A trip field of the array column `fields`, for a line that is known to have the `LINE_SHAPE`."""
+    return cast_text(field_text(name), TRIP_FIELDS[name], zone)
+
+
+def parse_field(name: str) -> Column:
     """A trip field of the array column `fields`, judged alone: its value, or null if it is missing or malformed."""
-    return F.when(field_text(name).rlike(rf"\A{SHAPES[TRIP_FIELDS[name]]}\z"), cast_field(name, zone))
+    return parse_text(field_text(name), TRIP_FIELDS[name])
 
 
 def trip_line() -> Column:

@@ -88,6 +88,12 @@ def periods_of(day: Column | str, *kinds: str) -> Column:
     )
 
 
+def utc_instant(wall_clock: Column) -> Column:
+    """The instant at which a clock on UTC shows a time that has no zone."""
+    since_epoch = wall_clock - F.expr(WALL_CLOCK_EPOCH)
+    return F.timestamp_micros(F.call_function("div", since_epoch, F.expr("INTERVAL '0.000001' SECOND")))
+
+
 def utc_text(instant: Column | str) -> Column:
     """An instant as UTC text with three decimals, such as 2024-10-07 00:05:00.250."""
     since_epoch = F.unix_micros(instant)

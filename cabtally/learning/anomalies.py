@@ -5,13 +5,17 @@ scatter around each. A trip's deviations are measured in units of that scatter,
 reason that a clerk can check. Fitting takes two aggregations, the second without the first one's outliers.
 """
 
+import math
 from functools import reduce
 from operator import add
+from typing import NamedTuple, Self
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.functions.amounts import is_finite
+from cabtally.functions.evaluation import evaluated_once
 from cabtally.learning import features
 from cabtally.learning.features import RATE_CODES
 from cabtally.operators.joins import Lookup
@@ -37,6 +41,31 @@ LEAST_SCATTER = 0.05
 # A rate code with fewer trips than this is judged by the lines of all trips together.
 LEAST_TRIPS = 50
 
+SUMS_PER_LINE = 6
+
+
+class Line(NamedTuple):
+    """A straight line, and the usual distance of points from it."""
+
+    slope: float
+    intercept: float
+    scatter: float
+
+    @classmethod
+    def through(cls, count: float, x: float, y: float, xx: float, xy: float, yy: float) -> Self:
+        """The least-squares line of points, from their sums. Without points, nothing deviates from it."""
+        if not count:
+            return cls(0.0, 0.0, math.inf)
+        mean_x, mean_y = x / count, y / count
+        variance_x, variance_y = xx / count - mean_x**2, yy / count - mean_y**2
+        covariance = xy / count - mean_x * mean_y
+        slope = 0.0 if math.isclose(variance_x, 0, abs_tol=1e-9) else covariance / variance_x
+        return cls(slope, mean_y - slope * mean_x, math.sqrt(max(variance_y - slope * covariance, LEAST_SCATTER**2)))
+
+
+# For each relation, the line of each rate category.
+Model = dict[str, list[Line]]
+
 
 def anomaly_scores(trips: DataFrame, zones: Lookup, review_score: float = 6.0) -> DataFrame:
     """Each trip's `anomaly_score`, the length of its vector of deviations, and the `main_reason` behind it."""
@@ -74,12 +103,9 @@ def _measured(trips: DataFrame, zones: Lookup) -> DataFrame:
         "passengers": F.col("passenger_count").cast("double"),
         "constant": F.lit(0.0),
     }
-    return with_zones(trips, zones, *features.AXES).select(
-        "trip_id",
-        "vendor_id",
-        features.category("rate_code_id", RATE_CODES).alias("rate"),
-        *[_signed_log(measure).alias(name) for name, measure in measures.items()],
-    )
+    inputs = {name: _signed_log(measure) for name, measure in measures.items()}
+    inputs["rate"] = features.category("rate_code_id", RATE_CODES)
+    return with_zones(trips, zones, *features.AXES).select("trip_id", "vendor_id", evaluated_once(inputs))
 
 
 def _signed_log(value: Column) -> Column:
@@ -87,31 +113,31 @@ def _signed_log(value: Column) -> Column:
     return F.signum(value) * F.log1p(F.abs(value))
 
 
-def _fit_lines(measured: DataFrame) -> list[Row | None]:
-    """The model: for each of the seven rate categories, a line per relation. None if there is nothing to fit."""
-    lines = [_line(*measures).alias(name) for name, measures in RELATIONS.items()]
-    fitted = measured.rollup("rate").agg(F.count("*").alias("trips"), *lines).collect()
-    by_rate = {row.rate: row for row in fitted if row.rate is None or row.trips >= LEAST_TRIPS}
-    return [by_rate.get(rate, by_rate.get(None)) for rate in range(len(RATE_CODES) + 1)]
-
+def _fit_lines(measured: DataFrame) -> Model:
+    """Fit all relations from one aggregation. It gives at most one row of sums for each of the rate categories."""
+    sums = [_sums(*measures).alias(relation) for relation, measures in RELATIONS.items()]
+    rows = measured.groupBy("rate").agg(*sums).collect()
+    model = {}
+    for relation in RELATIONS:
+        by_rate = np.zeros((len(RATE_CODES) + 1, SUMS_PER_LINE))
+        for row in rows:
+            by_rate[row.rate] = row[relation]
+        pooled = Line.through(*by_rate.sum(axis=0).tolist())
+        model[relation] = [Line.through(*own) if own[0] >= LEAST_TRIPS else pooled for own in by_rate.tolist()]
+    return model
 
-def _line(y: str, x: str) -> Column:
-    """An aggregate for the least-squares line of one measure on another, and the scatter around it."""
-    slope = F.zeroifnull(F.regr_slope(y, x))
-    intercept = F.regr_avgy(y, x) - slope * F.regr_avgx(y, x)
-    variance = F.try_divide(F.regr_syy(y, x) - slope * F.regr_sxy(y, x), F.regr_count(y, x))
-    scatter = F.sqrt(F.greatest(variance, F.lit(LEAST_SCATTER**2)))
-    return F.struct(slope.alias("slope"), intercept.alias("intercept"), scatter.alias("scatter"))
 
+def _sums(y_name: str, x_name: str) -> Column:
+    """An aggregate for the arguments of `Line.through`, over the trips that have both measures."""
+    x, y = F.col(x_name), F.col(y_name)
+    has_both = x.isNotNull() & y.isNotNull()
+    return F.array(*[F.sum(F.when(has_both, term).otherwise(0.0)) for term in (1.0, x, y, x * x, x * y, y * y)])
 
-def _with_deviations(measured: DataFrame, model: list[Row | None]) -> DataFrame:
-    def coefficient(relation: str, name: str) -> Column:
-        by_rate = F.lit([lines and lines[relation][name] for lines in model])
-        return F.get(by_rate.cast("array<double>"), F.col("rate"))
 
+def _with_deviations(measured: DataFrame, model: Model) -> DataFrame:
     def deviation(relation: str, y: str, x: str) -> Column:
-        expected = coefficient(relation, "intercept") + coefficient(relation, "slope") * F.col(x)
-        return F.zeroifnull(F.abs(F.col(y) - expected) / coefficient(relation, "scatter"))
+        slope, intercept, scatter = (F.get(F.lit(list(by_rate)), F.col("rate")) for by_rate in zip(*model[relation]))
+        return F.zeroifnull(F.abs(F.col(y) - intercept - slope * F.col(x)) / scatter)
 
     return measured.withColumns({name: deviation(name, *measures) for name, measures in RELATIONS.items()})
 

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cabtally.functions.amounts import is_negative_zero
 from cabtally.functions.times import HOUR, window_start
 from cabtally.operators.joins import Lookup
 from cabtally.schema import TRIP_FIELDS, fields_of_type
@@ -19,12 +20,24 @@ def first_copies(rows: DataFrame, order: Sequence[str], **aggregates: Column) ->
 
     Copies collapse before the shuffle, so a trip that was resent a billion times costs one row per task.
     """
-    # Grouping turns -0.0 into 0.0, so the first copy's own floats travel with its place in the order.
-    own = [*order, *fields_of_type("float")]
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    # Grouping turns -0.0 into 0.0, so a bit for each float travels with a copy's place in the order.
+    bits = {name: 1 << place for place, name in enumerate(fields_of_type("float"))}
+    zero_signs = sum(F.when(is_negative_zero(name), bit).otherwise(0) for name, bit in bits.items())
+    as_recorded = {
+        name: F.when(F.col("first.zero_signs").bitwiseAND(bit) != 0, -F.abs(name)).otherwise(F.col(name))
+        for name, bit in bits.items()
+    }
     # A hash leads the key so that the aggregation's sort rarely has to look at the other 18 columns.
-    grouped = rows.groupBy(F.xxhash64(*TRIP_FIELDS), *TRIP_FIELDS).agg(F.min(F.struct(*own)).alias("first"), *named)
-    return grouped.select(*[f"first.{name}" if name in own else name for name in (*order, *TRIP_FIELDS)], *aggregates)
+    return (
+        rows.withColumn("zero_signs", zero_signs)
+        .groupBy(F.xxhash64(*TRIP_FIELDS), *TRIP_FIELDS)
+        .agg(
+            F.min(F.struct(*order, "zero_signs")).alias("first"),
+            *[aggregate.alias(name) for name, aggregate in aggregates.items()],
+        )
+        .withColumns(as_recorded)
+        .select(*[f"first.{name}" for name in order], *TRIP_FIELDS, *aggregates)
+    )
 
 
 def new_trips(offered: DataFrame, held: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -11,31 +11,40 @@ from cabtally.sources.scratch import materialize
 # Several relaxations share one write and one convergence check.
 LEGS_PER_PASS = 4
 
+# Jumps along links that are broadcast need no shuffle, so a pass makes several of them.
+BROADCAST_JUMPS_PER_PASS = 5
+
 
 def follow_to_roots(links: DataFrame) -> Lookup:
     """For each (node, parent) link of a forest, the node's `root` and its `depth` below it.
 
-    Every pass doubles how far a node has looked, so a path of n links takes about log2(n) passes. Nodes that
-    have found their root are not written again.
+    Every pass at least doubles how far a node has looked, so a path of n links takes at most about log2(n)
+    passes. Nodes that have found their root are not written again.
     """
     first = Lookup.of(links.selectExpr("node", "parent AS root", "1L AS depth", "false AS is_settled"))
     pending, settled = first.table, []
     while True:
         known = first.no_larger(reduce(DataFrame.unionByName, settled, pending))
         onward = known.select(F.col("node").alias("root"), F.struct("root", "depth", "is_settled").alias("onward"))
-        further = onward.join_to(pending, ["root"], "left").selectExpr(
-            "node",
-            "coalesce(onward.root, root) AS root",
-            "depth + coalesce(onward.depth, 0) AS depth",
-            "coalesce(onward.is_settled, true) AS is_settled",
-        )
-        jumped = materialize(further)
+        for _ in range(BROADCAST_JUMPS_PER_PASS if onward.is_small else 1):
+            pending = _jump(pending, onward)
+        jumped = materialize(pending)
         settled.append(jumped.where("is_settled"))
         pending = jumped.where("NOT is_settled")
         if pending.isEmpty():
             return first.no_larger(reduce(DataFrame.unionByName, settled).drop("is_settled"))
 
 
+def _jump(nodes: DataFrame, onward: Lookup) -> DataFrame:
+    """Let each node see as far as its farthest known ancestor does. An ancestor that sees nothing is the root."""
+    return onward.join_to(nodes, ["root"], "left").selectExpr(
+        "node",
+        "coalesce(onward.root, root) AS root",
+        "depth + coalesce(onward.depth, 0) AS depth",
+        "coalesce(onward.is_settled, true) AS is_settled",
+    )
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges (one, other), each `node` with the lowest node of its `component`, except that node itself.
 

@@ -82,6 +82,11 @@ class Lookup:
         return _salted_join(rows, self.table, keys, how, hot_keys)
 
 
+def touched_by(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The stored rows that share their keys with a change. For a small batch the rest is dropped at the scan."""
+    return Lookup.of(changes.select(*keys).distinct()).join_to(stored, keys, "semi")
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """The heaviest keys and the slices that each needs. These are estimates: they steer the balance, not the result."""
     probes = min(PROBES_PER_SLICE, ROWS_PER_SLICE)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cabtally.functions.evaluation import evaluated_once
 from cabtally.functions.line_format import FIELD_COUNT, LINE_SHAPE, cast_field, field_text, parse_field, split_line
 from cabtally.schema import TRIP_FIELDS, fields_of_type
 
@@ -19,16 +20,12 @@ def parse_lines(lines: DataFrame, zone: str = "UTC") -> DataFrame:
 
     One pattern checks the shape of the whole line. After that only integers and times can still fail, so a
     query that reads no float validates all of them without casting any.
-
-    Each step is the output of a one-row generator because Catalyst does not push filters through those. With
-    plain projections it would copy the match, the split and the casts into every later condition.
     """
     fallible = fields_of_type("int", "timestamp")
     fields = F.when(F.col("line_text").rlike(LINE_SHAPE), split_line("line_text"))
-    cast = F.struct(*[cast_field(name, zone) for name in fallible])
     return (
-        lines.withColumn("fields", F.explode(F.array(fields)))
-        .select("*", F.inline(F.array(cast)).alias(*fallible))
+        lines.select("*", evaluated_once({"fields": fields}))
+        .select("*", evaluated_once({name: cast_field(name, zone) for name in fallible}))
         .withColumns({name: cast_field(name) for name in fields_of_type("float", "string")})
         .withColumn("is_valid", F.expr(" AND ".join(f"{name} IS NOT NULL" for name in fallible)))
         .select(*lines.columns, "is_valid", *TRIP_FIELDS)

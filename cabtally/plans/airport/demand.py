@@ -10,6 +10,7 @@ from cabtally.functions.times import HOUR, calendar_day, hour_of_day, iso_weekda
 from cabtally.operators.windows import in_windows
 from cabtally.rules import AIRPORT, AirportRule
 from cabtally.schema import VENDOR_WINDOW
+from cabtally.sources.scratch import materialize
 from cabtally.sources.tables import read_table
 
 PERIOD = ("period_kind", "period_start")
@@ -28,7 +29,7 @@ def hourly_loads(trips: DataFrame, rule: AirportRule = AIRPORT) -> DataFrame:
 def rollup(loads: DataFrame) -> DataFrame:
     """Hourly loads per day and month, for each vendor and, with a null vendor, for all together."""
     sums = [F.sum(name).alias(name) for name in ("trip_count", "passenger_total")]
-    periods = (
+    periods = materialize(
         loads.groupingSets([VENDOR_WINDOW, ["window_start"]], *VENDOR_WINDOW)
         .agg(*sums)
         .select("*", periods_of(calendar_day("window_start"), "day", "month"))

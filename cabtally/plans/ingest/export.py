@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.functions.amounts import is_plausible
+from cabtally.functions.evaluation import evaluated_once
 from cabtally.functions.line_format import trip_line
 from cabtally.functions.times import DAY, MICROSECOND, calendar_day, midnight, shifted
 from cabtally.operators.ordering import sorted_and_numbered
@@ -41,8 +42,7 @@ def export_trips(trips: DataFrame, output_dir: str) -> DataFrame:
 
     Returns the `trip_id` and `line_text` of the exported trips.
     """
-    # The one-row generator puts judging and formatting into separate generated methods, each small enough to compile.
-    judged = trips.withColumn("reason", F.explode(F.array(export_obstacle())))
+    judged = trips.select("*", evaluated_once({"reason": export_obstacle()}))
     lines = judged.where("reason IS NULL").select("trip_id", trip_line().alias("line_text"))
     write_lines(lines, f"{output_dir}/lines")
     write_parquet(judged.where("reason IS NOT NULL"), f"{output_dir}/quarantine")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.functions.line_format import field_text, parse_field, split_line
+from cabtally.functions.line_format import SHAPES, parse_text, split_line
 from cabtally.functions.times import HOUR, MILLISECOND, elapsed, whole, window_start
 from cabtally.operators.ordering import with_earlier_max
 from cabtally.operators.parsing import parse_lines, valid_trips
@@ -25,8 +25,9 @@ def field_profile(lines: DataFrame) -> DataFrame:
         parse_lines(lines)
         .groupBy("file_name", odd_text.alias("odd_text"))
         .agg(F.count("*").alias("lines"))
-        .withColumn("fields", split_line("odd_text"))
-        .select("file_name", "lines", F.posexplode(F.array(*map(_state, TRIP_FIELDS))).alias("field_position", "state"))
+        .select("file_name", "lines", split_line("odd_text").alias("fields"))
+        .select("*", F.posexplode(F.lit(list(TRIP_FIELDS.values()))).alias("field_position", "kind"))
+        .withColumn("state", _state())
         .groupBy("field_position", "state", "file_name")
         .agg(F.sum("lines").alias("lines"))
         .groupBy("field_position")
@@ -36,14 +37,15 @@ def field_profile(lines: DataFrame) -> DataFrame:
     return names.join(tallies, "field_position", "left").fillna(0)
 
 
-def _state(name: str) -> Column:
-    text = field_text(name)
+def _state() -> Column:
+    text = F.get("fields", F.col("field_position"))
+    parses = F.coalesce(*[F.when(F.col("kind") == kind, parse_text(text, kind).isNotNull()) for kind in SHAPES])
     return (
         F.when(F.isnull("fields"), "parsed")
         .when(F.isnull(text), "missing")
         .when(text == "", "empty")
-        .when(F.isnull(parse_field(name)), "malformed")
-        .otherwise("parsed")
+        .when(parses, "parsed")
+        .otherwise("malformed")
     )
 
 

@@ -44,8 +44,8 @@ class StrictLoader:
     def offer(self, lines: DataFrame) -> None:
         """Judge and load the files among (line_id, file_name, line_text) whose names the ledger does not hold."""
         version = self._ledger.latest_version() + 1
-        known = self._ledger.read(version - 1).select("file_name")
-        verdicts = Lookup.of(file_verdicts(lines).join(known, "file_name", "anti"))
+        known = Lookup.of_stored(self._ledger.read(version - 1).select("file_name"))
+        verdicts = Lookup.of(file_verdicts(known.join_to(lines, ["file_name"], "anti")))
         if verdicts.table.isEmpty():
             return
         accepted = verdicts.where("load_status = 'loaded'").select("file_name")

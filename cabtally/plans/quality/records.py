@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.functions.amounts import cents, is_finite
+from cabtally.functions.evaluation import evaluated_once
 from cabtally.functions.times import HOUR, micros, trip_micros
 from cabtally.operators.joins import Lookup
 from cabtally.operators.zones import read_zones, with_zones
@@ -49,9 +50,9 @@ def quality_by_vendor(trips: DataFrame, zones: Lookup) -> DataFrame:
 
 def total_mismatches(trips: DataFrame) -> DataFrame:
     """Trips whose total differs from the sum of their charges in whole cents. Unusable amounts skip a trip."""
-    charges = sum(map(cents, CHARGES[1:]), cents(CHARGES[0]))
+    sums = {"charges_cents": sum(map(cents, CHARGES)), "total_cents": cents("total_amount")}
     return (
-        trips.select("trip_id", "vendor_id", charges.alias("charges_cents"), cents("total_amount").alias("total_cents"))
+        trips.select("trip_id", "vendor_id", evaluated_once(sums))
         .withColumn("gap_cents", F.col("total_cents") - F.col("charges_cents"))
         .where("gap_cents != 0")
     )

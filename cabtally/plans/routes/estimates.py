@@ -65,12 +65,9 @@ def frequent_long_routes(trips: DataFrame, one_in: int = 5000, rule: LongTripRul
     sketch they need no final merge in a single task.
     """
     long_trips = timed_trips(trips).dropna(subset=list(ROUTE)).where(rule.counts())
-    return (
-        long_trips.groupBy("vendor_id", *ROUTE)
-        .agg(F.count("*").alias("trip_estimate"))
-        .withColumn("total_long_trips", long_trips.agg(F.count("*")).scalar())
-        .where(F.col("trip_estimate") * one_in >= F.col("total_long_trips"))
-    )
+    counts = long_trips.groupBy("vendor_id", *ROUTE).agg(F.count("*").alias("trip_estimate"))
+    with_total = counts.withColumn("total_long_trips", counts.agg(F.sum("trip_estimate")).scalar())
+    return with_total.where(F.col("trip_estimate") * one_in >= F.col("total_long_trips"))
 
 
 def approx_duration_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:

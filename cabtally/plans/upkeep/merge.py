@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cabtally.operators.joins import Lookup
 from cabtally.operators.windows import TOTALS_SCHEMA, combined_figures, labelled, window_totals
 from cabtally.rules import AIRPORT, LONG_TRIP, ReportRule
 from cabtally.schema import REPORT_FIELDS, VENDOR_WINDOW
-from cabtally.sources.scratch import new_folder
+from cabtally.sources.scratch import materialize, new_folder
 from cabtally.sources.tables import read_table
 from cabtally.sources.versioned import AppendTable, KeyedTable
 
@@ -29,15 +30,16 @@ class MergedReport:
         version = self._ledger.latest_version() + 1
         if not self._ledger.read(version - 1).where(F.col("delivery") == delivery).isEmpty():
             return False
-        earlier = self._windows.read(version - 1).withColumn("earlier_total", F.col("total")).drop("merged_in")
-        added = window_totals(trips, self._rule).withColumn("merged_in", F.lit(version))
-        touched = (
-            added.unionByName(earlier, allowMissingColumns=True)
+        added, earlier = window_totals(trips, self._rule), self._windows.read(version - 1)
+        if version > 0:
+            added = materialize(added)
+            earlier = Lookup.of_stored(added.select(*VENDOR_WINDOW)).join_to(earlier, VENDOR_WINDOW, "semi")
+        merged = (
+            added.unionByName(earlier.withColumn("earlier_total", F.col("total")), allowMissingColumns=True)
             .groupBy(*VENDOR_WINDOW)
-            .agg(*combined_figures(), *[F.max(name).alias(name) for name in ("earlier_total", "merged_in")])
-            .where("merged_in IS NOT NULL")
+            .agg(*combined_figures(), F.max("earlier_total").alias("earlier_total"))
         )
-        self._windows.write(touched, version)
+        self._windows.write(merged.withColumn("merged_in", F.lit(version)), version)
         self._ledger.write(self._spark.sql("SELECT :delivery AS delivery", {"delivery": delivery}), version)
         return True
 

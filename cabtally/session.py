@@ -20,6 +20,7 @@ LARGE_STATE_SETTINGS = {
 
 SESSION_SETTINGS = {
     **PARQUET_SETTINGS,
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",

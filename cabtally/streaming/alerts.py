@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabtally.functions.times import HOUR, elapsed, micros, window_start
+from cabtally.operators.joins import touched_by
 from cabtally.operators.windows import TOTALS_SCHEMA, combined_figures, single_trip_totals
 from cabtally.rules import LONG_TRIP, LongTripRule
 from cabtally.schema import ARRIVAL_ORDER, VENDOR_WINDOW
@@ -35,7 +36,10 @@ class EarlyAlerts(AppendingJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         schema = f"{TOTALS_SCHEMA}, received_ts timestamp, message_id bigint"
         progress = KeyedTable(self.spark, f"{self.checkpoint_dir}/progress", schema, VENDOR_WINDOW)
-        progress.write(self._advance(progress.read(batch_id - 1), batch), batch_id)
+        earlier = progress.read(batch_id - 1)
+        if batch_id > 0:
+            earlier = touched_by(earlier, batch, VENDOR_WINDOW)
+        progress.write(self._advance(earlier, batch), batch_id)
 
         alerts = progress.read_version(batch_id).where(self.rule.is_reported(F.col("total")))
         self.table.write(alerts.withColumnsRenamed({name: f"alert_{name}" for name in ARRIVAL_ORDER}), batch_id)

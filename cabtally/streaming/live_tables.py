@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabtally.functions.times import HOUR, MILLISECOND, MINUTE, elapsed, interval, micros, shifted, window_start
-from cabtally.operators.joins import Lookup
+from cabtally.operators.joins import Lookup, touched_by
 from cabtally.operators.ordering import earlier_rows
 from cabtally.operators.windows import (
     TOTALS_SCHEMA,
@@ -128,6 +128,8 @@ class AirportWaves(LiveTable):
             F.lit(True).alias("is_new"),
         )
         stored = self.table.read(batch_id - 1).withColumn("is_new", F.lit(False))
+        if batch_id > 0:
+            stored = touched_by(stored, batch, ["vendor_id"])
         pieces = self._with_wave(new.select(*stored.columns).union(stored))
         grown = (
             pieces.groupBy("vendor_id", F.col("wave").alias("first_pickup_ts"))

@@ -6,7 +6,7 @@ from datetime import date
 import numpy as np
 import pytest
 
-from cabtally.learning.anomalies import anomaly_scores
+from cabtally.learning.anomalies import Line, anomaly_scores
 from cabtally.learning.classifiers import learn_long_trip_risk, learn_missing_airport_rate
 from cabtally.learning.duration import backtest_durations, learn_trip_duration
 from cabtally.learning.forecast import forecast_airport_passengers, week_forecast
@@ -121,6 +121,18 @@ def test_few_distinct_profiles_each_get_a_cluster(spark):
     assert rows_of(cluster_vendors(frame(spark, trips))) == [(4, 1, 4, 0), (5, 2, 4, 0), (6, 1, 6, 0)]
 
 
+def test_a_line_from_sums_is_the_least_squares_line():
+    x, y = np.array([0, 1, 2, 5.0]), np.array([1, 4, 4, 12.0])
+    slope, intercept = np.polyfit(x, y, 1)
+    fitted = Line.through(len(x), x.sum(), y.sum(), x @ x, x @ y, y @ y)
+    assert fitted == pytest.approx((slope, intercept, np.std(y - intercept - slope * x)))
+
+
+def test_trips_are_scored_even_if_none_is_fit_to_learn_from(spark, awkward_dir):
+    trips = frame(spark, [trip(minutes=-5), trip(fare_amount=math.inf)])
+    assert rows_of(anomaly_scores(trips, read_zones(spark, awkward_dir)), "anomaly_score") == [(0,), (3,)]
+
+
 def test_planted_faults_are_flagged_with_their_reason_and_few_other_trips_are(spark, small_dir):
     # Made-up metered trips: an ordinary one, and then the same with one fault each.
     usual = {"minutes": 16, "rate_code_id": 1, "trip_distance": 3, "fare_amount": 13, "pickup_location_id": None}

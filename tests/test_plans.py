@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from cabtally.operators.joins import touched_by
 from cabtally.operators.parsing import valid_trips
 from cabtally.plans.airport.demand import airport_top_vendors
 from cabtally.plans.fleet.occupancy import peak_concurrent_trips
@@ -15,6 +16,7 @@ from cabtally.plans.reports.tallies import report_input, tally
 from cabtally.plans.upkeep.amendments import winning_amendments
 from cabtally.rules import BOTH_REPORTS
 from cabtally.sources.tables import read_table
+from cabtally.sources.versioned import KeyedTable
 
 
 @pytest.fixture
@@ -60,6 +62,14 @@ def test_trips_are_scanned_once(spark, small_dir, plan_of, job):
     assert steps(plan_of(job(spark, small_dir)), "Scan parquet") == 1
 
 
+def test_stored_rows_that_a_batch_does_not_touch_are_dropped_before_versions_are_merged(spark, tmp_path, plan_of):
+    table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
+    for version in range(2):
+        table.write(spark.range(100), version)
+    order = re.findall(r"^\(\d+\) (\w+)", plan_of(touched_by(table.read(), spark.range(3), ["id"])), re.MULTILINE)
+    assert order.index("BroadcastHashJoin") < order.index("Exchange")
+
+
 def test_rolling_periods_need_no_join(spark, small_dir, plan_of):
     assert "Join" not in plan_of(long_trip_rolling_three_hours(spark, small_dir))
 

@@ -104,13 +104,14 @@ def test_every_copy_of_an_invalid_line_is_quarantined(spark, tmp_path, out, monk
 
 
 def test_the_windows_of_the_two_reports_need_not_nest(spark, tmp_path, out):
-    trips = [trip(pickup, 10) for pickup in ("00:10", "00:45", "00:55", "01:30")]
+    # Counted from 1970, windows of 40 minutes start at 00:00 and 00:40 that day, and those of 50 at 00:30 and 01:20.
+    trips = [trip(pickup, 10) for pickup in ("00:10", "00:20", "00:35", "00:45", "00:55", "01:30")]
     settings = ["--airport-window", "40", "--long-trip-window", "50", "--min-minutes", "10", "--min-trips", "2"]
     assert main(["reports", "--input", input_file(tmp_path, trips), "--output", str(out), *settings], spark) == 0
-    assert [text.rpartition(",")[2] for text in lines_in(out / "jfkTrips.csv")] == ["2)", "4)", "2)"]
+    assert [text.rpartition(",")[2] for text in lines_in(out / "jfkTrips.csv")] == ["6)", "4)", "2)"]
     assert lines_in(out / "largeTrips.csv") == [
-        "(1,2019-06-01,2,2019-06-01 00:10:00.0,2019-06-01 00:55:00.0)",
-        "(1,2019-06-01,2,2019-06-01 00:55:00.0,2019-06-01 01:40:00.0)",
+        "(1,2019-06-01,2,2019-06-01 00:10:00.0,2019-06-01 00:30:00.0)",
+        "(1,2019-06-01,3,2019-06-01 00:35:00.0,2019-06-01 01:05:00.0)",
     ]
 
 
