@@ -56,18 +56,20 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream_reports(spark: SparkSession, options: argparse.Namespace) -> None:
     """Read the text files that arrived since the last run, and write both report files over all files so far."""
-    StreamingReportFiles(spark, *_folders(options), reports=_report_files(options)).finish()
+    reports = _report_files(options)
+    job = StreamingReportFiles(spark, *_folders(options), reports=reports, publish_every_batch=options.follow)
+    _advance(job, options.follow, input_ends=True)
 
 
 def _stream_load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the text files that arrived since the last run to a typed trip table and its quarantine."""
-    _advance(StreamingLoad(spark, *_folders(options), zone=options.zone), options.then)
+    _advance(StreamingLoad(spark, *_folders(options), zone=options.zone), options.follow)
 
 
 def _stream_feed(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job over the Parquet files of feed messages that arrived since the last run."""
     job = FEED_JOBS[options.job](spark, *_folders(options))
-    _advance(job, options.then)
+    _advance(job, options.follow, options.finish)
     if options.export:
         write_parquet(job.result(), options.export, "error")
 
@@ -81,10 +83,10 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(truncate=False)
 
 
-def _advance(job: StreamJob, then: str) -> None:
-    if then == "follow":
+def _advance(job: StreamJob, follow: bool, input_ends: bool = False) -> None:
+    if follow:
         job.start().awaitTermination()
-    elif then == "finish":
+    elif input_ends:
         job.finish()
     else:
         job.catch_up()
@@ -104,7 +106,7 @@ def _report_files(options: argparse.Namespace) -> ReportFiles:
 
 
 def _parser() -> argparse.ArgumentParser:
-    paths, text, rules, resumable, endless = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    paths, text, rules, resumable = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     paths.add_argument("--input", required=True, help="folder of input files; batch jobs also take one file")
     paths.add_argument("--output", required=True, help="folder to write to")
     text.add_argument("--zone", default="UTC", help="time zone of the times in the files (default: %(default)s)")
@@ -112,12 +114,7 @@ def _parser() -> argparse.ArgumentParser:
         rules.add_argument(option, type=int, default=default, metavar="N", help=f"{meaning} (default: %(default)s)")
     rules.add_argument("--parts", action="store_true", help="write each report as a folder of part files")
     resumable.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")
-    endless.add_argument(
-        "--then",
-        choices=["stop", "follow", "finish"],
-        default="stop",
-        help="after the files that are there: stop until the next run (default), wait for more, or end the input",
-    )
+    resumable.add_argument("--follow", action="store_true", help="keep running and wait for more files")
 
     parser = argparse.ArgumentParser(prog="cabtally", description="Cab trip analytics on Spark.")
     commands = parser.add_subparsers(dest="command", required=True)
@@ -134,10 +131,11 @@ def _parser() -> argparse.ArgumentParser:
 
     add_command("load", _load, paths, text)
     add_command("stream-reports", _stream_reports, paths, resumable, text, rules)
-    add_command("stream-load", _stream_load, paths, resumable, endless, text)
+    add_command("stream-load", _stream_load, paths, resumable, text)
 
-    feed = add_command("stream-feed", _stream_feed, paths, resumable, endless)
+    feed = add_command("stream-feed", _stream_feed, paths, resumable)
     feed.add_argument("job", choices=FEED_JOBS, metavar="JOB", help="one of: %(choices)s")
+    feed.add_argument("--finish", action="store_true", help="end the input and publish what is still held back")
     feed.add_argument("--export", help="new folder for the job's current result as a plain Parquet table")
 
     commands.add_parser("list", help="Name and describe the jobs that `run` takes.")

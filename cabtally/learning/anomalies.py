@@ -20,6 +20,7 @@ from cabtally.learning import features
 from cabtally.learning.features import RATE_CODES
 from cabtally.operators.joins import Lookup
 from cabtally.operators.zones import read_zones, with_zones
+from cabtally.schema import MOST_PASSENGERS
 from cabtally.sources.tables import read_table
 
 # What is checked: a measure, and the measure from which it is expected. Party size is expected from none.
@@ -89,7 +90,7 @@ def _is_believable() -> Column:
     return (
         F.col("trip_distance").between(0.05, 200)
         & F.col("fare_amount").between(1, 1000)
-        & F.col("passenger_count").between(1, 9)
+        & F.col("passenger_count").between(1, MOST_PASSENGERS)
         & features.trip_minutes().between(1, 360)
     )
 

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabtally.functions.times import DAY, HOUR, elapsed, micros, midnight, whole
-from cabtally.learning.features import DEFAULT_CUTOFF, time_slot
+from cabtally.learning.features import DEFAULT_CUTOFF, is_before, time_slot
 from cabtally.plans.airport.demand import hourly_loads
+from cabtally.schema import MOST_PASSENGERS
 from cabtally.sources.scratch import materialize
 from cabtally.sources.tables import read_table
 
@@ -27,10 +28,7 @@ PRIOR_PASSENGERS = 500
 
 def week_forecast(trips: DataFrame, cutoff: date = DEFAULT_CUTOFF, history_weeks: int = 4) -> DataFrame:
     """Forecast and actual passengers in each hour of the week from `cutoff`, for every vendor with history."""
-    hour = whole(elapsed(midnight(cutoff), "window_start"), HOUR).cast("int")
-    pickup = F.col("pickup_ts")
-    in_range = (pickup >= midnight(cutoff - 7 * history_weeks * DAY)) & (pickup < midnight(cutoff + 7 * DAY))
-    loads = materialize(hourly_loads(trips.where(in_range)).select("vendor_id", hour.alias("hour"), "passenger_total"))
+    loads = materialize(_loads_around(trips, cutoff, history_weeks))
     history = loads.where("hour < 0").withColumn("hour", F.pmod("hour", F.lit(WEEK_HOURS)))
 
     by_shift = [F.sum(F.when(_shift() == shift, F.col("passenger_total")).otherwise(0)) for shift in range(SHIFTS)]
@@ -52,6 +50,16 @@ def week_forecast(trips: DataFrame, cutoff: date = DEFAULT_CUTOFF, history_weeks
     )
 
 
+def _loads_around(trips: DataFrame, cutoff: date, history_weeks: int) -> DataFrame:
+    """Each vendor's passengers per `hour` from the cutoff. In the history, no party is larger than a cab."""
+    in_range = ~is_before(cutoff - 7 * history_weeks * DAY) & is_before(cutoff + 7 * DAY)
+    party = F.col("passenger_count")
+    believable = F.when(is_before(cutoff) & (party > MOST_PASSENGERS), MOST_PASSENGERS).otherwise(party)
+    hour = whole(elapsed(midnight(cutoff), "window_start"), HOUR).cast("int")
+    loads = hourly_loads(trips.where(in_range).withColumn("passenger_count", believable))
+    return loads.select("vendor_id", hour.alias("hour"), "passenger_total")
+
+
 def _city_week(history: DataFrame, cutoff: date) -> DataFrame:
     """For each of the 168 hours, the history's passengers in that hour (smoothed), in its shift and overall."""
     hours = history.sparkSession.range(WEEK_HOURS, numPartitions=1).select(

@@ -1,6 +1,6 @@
 """Joins of a large table with a narrow one that stay balanced when a single key holds a large share of the rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
@@ -82,9 +82,9 @@ class Lookup:
         return _salted_join(rows, self.table, keys, how, hot_keys)
 
 
-def touched_by(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that share their keys with a change. For a small batch the rest is dropped at the scan."""
-    return Lookup.of(changes.select(*keys).distinct()).join_to(stored, keys, "semi")
+def touched_by(changes: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
+    """A filter for the stored rows that share their keys with a change. Unless those are many, it needs no shuffle."""
+    return lambda stored: Lookup.of(changes.select(*keys).distinct()).join_to(stored, keys, "semi")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

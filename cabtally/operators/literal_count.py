@@ -19,6 +19,7 @@ from cabtally.operators.joins import Lookup
 from cabtally.operators.windows import in_windows
 from cabtally.rules import LONG_TRIP, LongTripRule
 from cabtally.schema import VENDOR_WINDOW
+from cabtally.sources.scratch import materialize
 
 # The most long trips of one vendor and window that are held as one array, which then takes a few megabytes.
 ARRAY_LIMIT = 50_000
@@ -62,9 +63,9 @@ def fold_states(states: DataFrame, order: tuple[Column, Column], rule: LongTripR
         "total",
     ).toDF(*literal_blocks.STEP_COLUMNS)
 
-    crowded = steps.where("total > 0").groupBy(*_KEYS).count().where(F.col("count") > ARRAY_LIMIT)
+    crowded = materialize(steps.where("total > 0").groupBy(*_KEYS).count().where(F.col("count") > ARRAY_LIMIT))
     if not crowded.isEmpty():
-        marked = Lookup.of(crowded).join_to(steps, _KEYS, "left")
+        marked = Lookup.of_stored(crowded).join_to(steps, _KEYS, "left")
         is_split = F.expr("total > 0 AND count IS NOT NULL")
         folded = _fold_in_blocks(marked.where(is_split).drop("count"), rule)
         steps = marked.where(~is_split).drop("count").unionByName(folded)

@@ -11,6 +11,9 @@ from cabtally.operators.ordering import TIME_SLICE, per_group
 from cabtally.operators.windows import timed_trips
 from cabtally.sources.tables import read_table
 
+# Longer slices copy fewer events into the next one, and shorter ones spread a busy place over more tasks.
+WAITS_PER_SLICE = 8
+
 
 def handovers(trips: DataFrame, longest_wait: timedelta) -> DataFrame:
     """Pairs of a `trip_id` and the `previous_trip_id` that its cab probably made just before.
@@ -20,7 +23,7 @@ def handovers(trips: DataFrame, longest_wait: timedelta) -> DataFrame:
     exactly a dropoff and a pickup that are neighbours on the timeline of a vendor and location, and no range
     join is needed. The timeline is cut into slices, each of which also sees the wait before it.
     """
-    time_slice = max(4 * longest_wait, TIME_SLICE)
+    time_slice = max(WAITS_PER_SLICE * longest_wait, TIME_SLICE)
     home, after_wait = window_start("at", time_slice), window_start(shifted("at", longest_wait), time_slice)
     events = (
         "stack(2, pickup_location_id, pickup_ts, trip_id, NULL, dropoff_location_id, dropoff_ts, NULL, trip_id)"

@@ -11,6 +11,7 @@ from cabtally.functions.evaluation import evaluated_once
 from cabtally.functions.times import HOUR, micros, trip_micros
 from cabtally.operators.joins import Lookup
 from cabtally.operators.zones import read_zones, with_zones
+from cabtally.schema import MOST_PASSENGERS
 from cabtally.sources.tables import read_table
 
 # The amounts that `total_amount` is meant to be the sum of.
@@ -32,7 +33,7 @@ def quality_by_vendor(trips: DataFrame, zones: Lookup) -> DataFrame:
         "missing_airport_fields": F.expr("rate_code_id IS NULL OR passenger_count IS NULL"),
         "nonpositive_duration": F.expr("dropoff_ts <= pickup_ts"),
         "over_six_hours": trip_micros() > micros(6 * HOUR),
-        "odd_passengers": F.expr("passenger_count NOT BETWEEN 1 AND 9"),
+        "odd_passengers": ~F.col("passenger_count").between(1, MOST_PASSENGERS),
         "bad_distance": F.expr("trip_distance IS NULL OR trip_distance <= 0") | ~is_finite("trip_distance"),
         "odd_flag": F.expr("store_and_fwd_flag IS NULL OR store_and_fwd_flag NOT IN ('Y', 'N')"),
         "unknown_zone": F.expr("pickup_zone IS NULL OR dropoff_zone IS NULL"),

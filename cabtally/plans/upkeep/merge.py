@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.operators.joins import Lookup
+from cabtally.operators.joins import touched_by
 from cabtally.operators.windows import TOTALS_SCHEMA, combined_figures, labelled, window_totals
 from cabtally.rules import AIRPORT, LONG_TRIP, ReportRule
 from cabtally.schema import REPORT_FIELDS, VENDOR_WINDOW
@@ -30,10 +30,8 @@ class MergedReport:
         version = self._ledger.latest_version() + 1
         if not self._ledger.read(version - 1).where(F.col("delivery") == delivery).isEmpty():
             return False
-        added, earlier = window_totals(trips, self._rule), self._windows.read(version - 1)
-        if version > 0:
-            added = materialize(added)
-            earlier = Lookup.of_stored(added.select(*VENDOR_WINDOW)).join_to(earlier, VENDOR_WINDOW, "semi")
+        added = materialize(window_totals(trips, self._rule))
+        earlier = self._windows.read(version - 1, touched_by(added, VENDOR_WINDOW))
         merged = (
             added.unionByName(earlier.withColumn("earlier_total", F.col("total")), allowMissingColumns=True)
             .groupBy(*VENDOR_WINDOW)

@@ -37,6 +37,9 @@ TABLE_SCHEMAS = {
 # The only fields that the two reports read.
 REPORT_FIELDS = ("vendor_id", "pickup_ts", "dropoff_ts", "passenger_count", "rate_code_id")
 
+# A cab seats no more than this. A higher count is a typing error.
+MOST_PASSENGERS = 9
+
 ROUTE = ("pickup_location_id", "dropoff_location_id")
 VENDOR_WINDOW = ("vendor_id", "window_start")
 ARRIVAL_ORDER = ("received_ts", "message_id")

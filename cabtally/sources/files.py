@@ -7,6 +7,8 @@ from uuid import uuid4
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+PART_PREFIX = "part-"
+
 
 def _path(spark: SparkSession, path: str) -> JavaObject:
     return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
@@ -23,6 +25,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(located)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether Spark has marked a folder as the output of a finished write."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of the entries of a folder; none if the folder does not exist."""
     file_system, located = _locate(spark, folder)
@@ -31,6 +38,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(located))
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse an output folder that holds anything but a table or the beginnings of one, as a mistyped path would."""
+    if not exists(spark, folder) or is_complete(spark, folder):
+        return
+    for name in list_names(spark, folder):
+        if not name.startswith((PART_PREFIX, "_", ".")) and "=" not in name:
+            raise FileExistsError(f"{folder} is not replaced, because {name} is not the output of a job")
+
+
 def total_bytes(spark: SparkSession, path: str) -> int:
     """Size of a file, or of everything below a folder."""
     file_system, located = _locate(spark, path)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cabtally.session import PARQUET_SETTINGS, overridden
+from cabtally.sources import files
 
 
 def write_parquet(
@@ -17,6 +18,8 @@ def write_parquet(
 
     Overwriting replaces the whole table, or with `keep_other_partitions` only the partitions that `rows` has.
     """
+    if mode == "overwrite":
+        files.require_replaceable(rows.sparkSession, path)
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
     with overridden(rows.sparkSession, PARQUET_SETTINGS):

@@ -17,6 +17,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def write_lines(lines: DataFrame, folder: str, mode: str = "overwrite") -> None:
     """Write `line_text` as one text file per partition, named in partition order, by default replacing the folder."""
+    if mode == "overwrite":
+        files.require_replaceable(lines.sparkSession, folder)
     lines.select("line_text").write.mode(mode).option("maxRecordsPerFile", 0).text(folder)
 
 
@@ -34,7 +36,7 @@ def write_report_file(report: DataFrame, folder: str, file_name: str, single_fil
         return
     with files.staging_folder(spark, folder) as staging:
         write_lines(lines.repartition(1), staging)
-        (part,) = (name for name in files.list_names(spark, staging) if name.startswith("part-"))
+        (part,) = (name for name in files.list_names(spark, staging) if name.startswith(files.PART_PREFIX))
         files.replace_file(spark, f"{staging}/{part}", f"{folder}/{file_name}")
 
 

@@ -4,7 +4,7 @@ Step N writes the folder `version=N` and nothing else. Repeating it replaces tha
 it until Spark has marked it complete. Versions count from 0 without gaps, and a table has one writer at a time.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -36,7 +36,7 @@ class VersionedTable:
         names = files.list_names(self.spark, self.path)
         begun = [int(name.removeprefix(VERSION_PREFIX)) for name in names if name.startswith(VERSION_PREFIX)]
         for version in sorted(begun, reverse=True):
-            if files.exists(self.spark, f"{self._folder(version)}/_SUCCESS"):
+            if files.is_complete(self.spark, self._folder(version)):
                 return version
         return NO_VERSION
 
@@ -85,12 +85,15 @@ class KeyedTable(VersionedTable):
     keys: Sequence[str]
     compact_every: int = 32
 
-    def read(self, as_of: int | None = None) -> DataFrame:
-        """The table as of a version, by default the latest."""
+    def read(self, as_of: int | None = None, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        """The table as of a version, by default the latest. `narrow` may drop keys before the versions are merged."""
         as_of = self._resolve(as_of)
-        if as_of == NO_VERSION or as_of % self.compact_every == 0:
-            return self.read_version(as_of)
-        return self._newest(self._changes.read_versions(as_of - as_of % self.compact_every, as_of))
+        if as_of == NO_VERSION:
+            return no_rows(self.spark, self.schema)
+        last_whole = as_of - as_of % self.compact_every
+        if as_of == last_whole:
+            return narrow(self.read_version(as_of))
+        return self._newest(narrow(self._changes.read_versions(last_whole, as_of)))
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Upsert rows, one per key. Those with a true `is_deleted` column delete their key instead."""

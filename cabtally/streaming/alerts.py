@@ -36,9 +36,7 @@ class EarlyAlerts(AppendingJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         schema = f"{TOTALS_SCHEMA}, received_ts timestamp, message_id bigint"
         progress = KeyedTable(self.spark, f"{self.checkpoint_dir}/progress", schema, VENDOR_WINDOW)
-        earlier = progress.read(batch_id - 1)
-        if batch_id > 0:
-            earlier = touched_by(earlier, batch, VENDOR_WINDOW)
+        earlier = progress.read(batch_id - 1, touched_by(batch, VENDOR_WINDOW))
         progress.write(self._advance(earlier, batch), batch_id)
 
         alerts = progress.read_version(batch_id).where(self.rule.is_reported(F.col("total")))

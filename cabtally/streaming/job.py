@@ -117,15 +117,20 @@ class BatchwiseJob(StreamJob):
         return CarriedState(VersionedTable(self.spark, f"{self.checkpoint_dir}/{name}", schema))
 
 
-class LiveTable(BatchwiseJob):
-    """A job that keeps a table current by upserting the rows that each batch changes."""
+class TableJob(BatchwiseJob):
+    """A job whose output is one versioned table. By default, each batch is written as it comes."""
 
     SCHEMA: ClassVar[str]
-    KEYS: ClassVar[tuple[str, ...]]
 
     @property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.spark, self.output_dir, self.SCHEMA, self.KEYS)
+    @abstractmethod
+    def table(self) -> AppendTable | KeyedTable:
+        """The table in `output_dir`."""
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        if not files.list_names(self.spark, self.checkpoint_dir) and self.table.latest_version() != NO_VERSION:
+            raise FileExistsError(f"{self.table.path} was written by a stream with another checkpoint")
+        return super().start(**trigger)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.table.write(batch, batch_id)
@@ -134,20 +139,22 @@ class LiveTable(BatchwiseJob):
         return self.table.read()
 
 
-class AppendingJob(BatchwiseJob):
-    """A job whose batches add rows to a table and never change them."""
+class LiveTable(TableJob):
+    """A job that keeps a table current by upserting the rows that each batch changes."""
 
-    SCHEMA: ClassVar[str]
+    KEYS: ClassVar[tuple[str, ...]]
 
     @property
-    def table(self) -> AppendTable:
-        return AppendTable(self.spark, self.output_dir, self.SCHEMA)
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.output_dir, self.SCHEMA, self.KEYS)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.write(batch, batch_id)
 
-    def result(self) -> DataFrame:
-        return self.table.read()
+class AppendingJob(TableJob):
+    """A job whose batches add rows to a table and never change them."""
+
+    @property
+    def table(self) -> AppendTable:
+        return AppendTable(self.spark, self.output_dir, self.SCHEMA)
 
 
 class HoldingJob(AppendingJob):

@@ -127,9 +127,7 @@ class AirportWaves(LiveTable):
             F.sum("passenger_count").alias("passenger_total"),
             F.lit(True).alias("is_new"),
         )
-        stored = self.table.read(batch_id - 1).withColumn("is_new", F.lit(False))
-        if batch_id > 0:
-            stored = touched_by(stored, batch, ["vendor_id"])
+        stored = self.table.read(batch_id - 1, touched_by(batch, ["vendor_id"])).withColumn("is_new", F.lit(False))
         pieces = self._with_wave(new.select(*stored.columns).union(stored))
         grown = (
             pieces.groupBy("vendor_id", F.col("wave").alias("first_pickup_ts"))

@@ -45,10 +45,12 @@ class StreamingReportFiles(BatchwiseJob):
     """The whole job as a stream. Files may come in any order, and no line is dropped for lateness.
 
     Each batch is parsed once and leaves its tallies and its invalid lines. Finishing adds the tallies up and
-    writes both report files; it can be done again when more files have come.
+    writes both report files; it can be done again when more files have come. For an input that never ends,
+    `publish_every_batch` does so after each batch.
     """
 
     reports: ReportFiles = USUAL_FILES
+    publish_every_batch: bool = False
 
     def source(self) -> DataFrame:
         return report_input(self.read_lines(), self.reports.zone)
@@ -56,9 +58,15 @@ class StreamingReportFiles(BatchwiseJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self._tallies.write(tally(batch, self.reports.rules), batch_id)
         self.quarantine.write(tallied_invalid_lines(self._tallies.read_version(batch_id)), batch_id)
+        if self.publish_every_batch:
+            self.publish()
 
     def finish(self) -> None:
         self.catch_up()
+        self.publish()
+
+    def publish(self) -> None:
+        """Write both report files over all lines so far, replacing the earlier editions."""
         tallies = self._tallies.read()
         for rule in self.reports.rules:
             self.reports.write(tallied_totals(tallies, rule), rule, self.output_dir)

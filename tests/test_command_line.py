@@ -36,9 +36,9 @@ def test_a_feed_job_holds_its_open_window_until_it_is_finished(spark, tmp_path):
     pq.write_table(arrow_table("trip_feed", messages), delivery / "messages.parquet")
     folders = ["--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out", "--checkpoint", f"{tmp_path}/progress"]
 
-    for then, published in (("stop", 1), ("finish", 2)):
-        export = str(tmp_path / then)
-        assert main(["stream-feed", "airport-report", *folders, "--then", then, "--export", export], spark) == 0
+    for options, published in (([], 1), (["--finish"], 2)):
+        export = f"{tmp_path}/export-{published}"
+        assert main(["stream-feed", "airport-report", *folders, *options, "--export", export], spark) == 0
         assert spark.read.parquet(export).count() == published
 
 

@@ -75,6 +75,15 @@ def test_a_load_replaces_both_the_table_and_its_quarantine(spark, tmp_path):
     assert (rows_of(loaded.trips(), "vendor_id"), rows_of(loaded.quarantine())) == ([(5,)], [])
 
 
+@pytest.mark.parametrize("output", ["", "rides.csv"])
+def test_a_load_refuses_to_replace_what_no_job_wrote(spark, tmp_path, output):
+    source = tmp_path / "rides.csv"
+    source.write_text(line())
+    with pytest.raises(FileExistsError, match="rides.csv"):
+        load_files(spark, str(source), str(tmp_path / output))
+    assert source.read_text() == line()
+
+
 def test_files_load_once_and_whole_even_after_a_crash(spark, tmp_path):
     first = lines_frame(spark, [line(), line()], "a.csv")
     more = lines_frame(spark, [line(), ""], "b.csv").union(lines_frame(spark, [line()], "c.csv"))

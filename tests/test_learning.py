@@ -102,6 +102,11 @@ def test_the_forecast_spreads_a_mean_week_of_the_history_and_nothing_else(spark)
     assert result.forecast_passengers.sum() == pytest.approx(3)
 
 
+def test_a_mistyped_party_does_not_carry_the_forecast_away(spark):
+    history = [trip("2024-10-20 12:00", passenger_count=count) for count in (2**31 - 1, 3, None)]
+    assert as_pandas(week_forecast(frame(spark, history))).forecast_passengers.sum() == pytest.approx((9 + 3) / 4)
+
+
 def test_vendor_clusters_are_tight_and_stable(spark, small_dir):
     result = as_pandas(cluster_vendor_hours(spark, small_dir)).sort_values("vendor_id")
     slots = "SELECT vendor_id, hour(pickup_ts) // 3 AS slot FROM trips WHERE vendor_id IS NOT NULL AND slot IS NOT NULL"

@@ -66,7 +66,9 @@ def test_stored_rows_that_a_batch_does_not_touch_are_dropped_before_versions_are
     table = KeyedTable(spark, str(tmp_path), "id bigint", ["id"])
     for version in range(2):
         table.write(spark.range(100), version)
-    order = re.findall(r"^\(\d+\) (\w+)", plan_of(touched_by(table.read(), spark.range(3), ["id"])), re.MULTILINE)
+    touched = table.read(narrow=touched_by(spark.range(3), ["id"]))
+    order = re.findall(r"^\(\d+\) (\w+)", plan_of(touched), re.MULTILINE)
+    assert touched.count() == 3
     assert order.index("BroadcastHashJoin") < order.index("Exchange")
 
 

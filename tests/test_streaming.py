@@ -1,6 +1,7 @@
 """What the streams publish batch by batch, and how they bear restarts and crashes."""
 
 import os
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 from pathlib import Path
@@ -18,7 +19,7 @@ from cabtally.streaming.alerts import EarlyAlerts, VendorSilences
 from cabtally.streaming.arrival_order import ArrivalOrderReport, LateTrips, LiteralLongTripReport
 from cabtally.streaming.cleaning import FirstArrivals, ReversalMatches
 from cabtally.streaming.live_tables import AirportWaves, LiveReport
-from cabtally.streaming.text_files import StreamingLoad
+from cabtally.streaming.text_files import StreamingLoad, StreamingReportFiles
 from cabtally.streaming.watermarked import WatermarkedReport, stream_airport_with_grace
 from tests.builders import arrow_table, at, line, rows_of, trip
 from tests.comparison import assert_matches_sql, connect
@@ -202,6 +203,30 @@ def test_a_late_message_redelivered_in_the_next_batch_is_captured_once(feed):
     assert stream.published("report_name", "message_id") == [("airport", 7)]
 
 
+def test_a_new_checkpoint_may_not_write_over_the_table_of_an_old_one(feed, tmp_path):
+    stream = feed(AirportWaves)
+    stream.send(trip())
+    with pytest.raises(FileExistsError, match="another checkpoint"):
+        replace(stream.job, checkpoint_dir=f"{tmp_path}/other").catch_up()
+    assert stream.published("trip_count") == [(1,)]
+
+
+def test_report_files_follow_every_batch_and_a_crash_counts_no_line_twice(feed):
+    stream = feed(StreamingReportFiles, publish_every_batch=True)
+    report = Path(stream.job.output_dir, "jfkTrips.csv")
+    (stream.inbox / "a.csv").write_text(line())
+    stream.job.catch_up()
+    assert report.read_text().endswith(",2)\n")
+
+    # The second line is deliberately not a trip.
+    (stream.inbox / "b.csv").write_text(f"{line()}\njunk")
+    with crashing_write("quarantine"), pytest.raises(StreamingQueryException, match="Crash"):
+        stream.job.catch_up()
+    stream.job.catch_up()
+    assert report.read_text().endswith(",4)\n")
+    assert rows_of(stream.job.quarantine.read()) == [("junk",)]
+
+
 def test_the_command_line_streams_read_each_file_once(spark, tmp_path):
     inbox = tmp_path / "in"
     inbox.mkdir()
