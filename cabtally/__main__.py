@@ -16,6 +16,7 @@ from cabtally.rules import AIRPORT, LONG_TRIP, AirportRule, LongTripRule
 from cabtally.session import build_session
 from cabtally.sources.parquet import write_parquet
 from cabtally.streaming.job import StreamJob
+from cabtally.streaming.replay import JobFactory
 from cabtally.streaming.text_files import StreamingLoad, StreamingReportFiles
 
 # The settings of the two reports: the option, its default and its meaning.
@@ -57,18 +58,18 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream_reports(spark: SparkSession, options: argparse.Namespace) -> None:
     """Read the text files that arrived since the last run, and write both report files over all files so far."""
     reports = _report_files(options)
-    job = StreamingReportFiles(spark, *_folders(options), reports=reports, publish_every_batch=options.follow)
+    job = _stream(StreamingReportFiles, spark, options, reports=reports, publish_every_batch=options.follow)
     _advance(job, options.follow, input_ends=True)
 
 
 def _stream_load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the text files that arrived since the last run to a typed trip table and its quarantine."""
-    _advance(StreamingLoad(spark, *_folders(options), zone=options.zone), options.follow)
+    _advance(_stream(StreamingLoad, spark, options, zone=options.zone), options.follow)
 
 
 def _stream_feed(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a streaming job over the Parquet files of feed messages that arrived since the last run."""
-    job = FEED_JOBS[options.job](spark, *_folders(options))
+    job = _stream(FEED_JOBS[options.job], spark, options)
     _advance(job, options.follow, options.finish)
     if options.export:
         write_parquet(job.result(), options.export, "error")
@@ -92,8 +93,9 @@ def _advance(job: StreamJob, follow: bool, input_ends: bool = False) -> None:
         job.catch_up()
 
 
-def _folders(options: argparse.Namespace) -> tuple[str, str, str]:
-    return options.input, options.output, options.checkpoint
+def _stream(make_job: JobFactory, spark: SparkSession, options: argparse.Namespace, **settings: object) -> StreamJob:
+    folders = options.input, options.output, options.checkpoint
+    return make_job(spark, *folders, max_files_per_batch=options.max_files, **settings)
 
 
 def _report_files(options: argparse.Namespace) -> ReportFiles:
@@ -114,6 +116,7 @@ def _parser() -> argparse.ArgumentParser:
         rules.add_argument(option, type=int, default=default, metavar="N", help=f"{meaning} (default: %(default)s)")
     rules.add_argument("--parts", action="store_true", help="write each report as a folder of part files")
     resumable.add_argument("--checkpoint", required=True, help="folder in which the stream keeps its progress")
+    resumable.add_argument("--max-files", type=int, metavar="N", help="most files in a batch (default: all new ones)")
     resumable.add_argument("--follow", action="store_true", help="keep running and wait for more files")
 
     parser = argparse.ArgumentParser(prog="cabtally", description="Cab trip analytics on Spark.")

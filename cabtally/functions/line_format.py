@@ -63,6 +63,11 @@ def parse_text(text: Column, kind: str) -> Column:
     return F.when(text.rlike(rf"\A{SHAPES[kind]}\z"), cast_text(text, kind))
 
 
+def parses_as(text: Column, kind: Column) -> Column:
+    """Whether text is well formed for a field type that differs from row to row."""
+    return F.coalesce(*[F.when(kind == name, parse_text(text, name).isNotNull()) for name in SHAPES])
+
+
 def cast_field(name: str, zone: str = "UTC") -> Column:
     """A trip field of the array column `fields`, for a line that is known to have the `LINE_SHAPE`."""
     return cast_text(field_text(name), TRIP_FIELDS[name], zone)

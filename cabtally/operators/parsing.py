@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.functions.evaluation import evaluated_once
-from cabtally.functions.line_format import FIELD_COUNT, LINE_SHAPE, cast_field, field_text, parse_field, split_line
+from cabtally.functions.line_format import FIELD_COUNT, LINE_SHAPE, cast_field, parses_as, split_line
 from cabtally.schema import TRIP_FIELDS, fields_of_type
 
 # Why a field is refused, by its type. The flag is any text and never fails.
@@ -39,23 +39,22 @@ def valid_trips(lines: DataFrame, zone: str = "UTC") -> DataFrame:
 
 def invalid_lines(lines: DataFrame) -> DataFrame:
     """The invalid lines, each with its `field_count`, the leftmost `bad_field` and the `reason`."""
-    faults = [
-        F.when(
-            F.isnull(parse_field(name)),
-            F.array(F.lit(name), F.when(field_text(name) == "", "empty_field").otherwise(REASONS[TRIP_FIELDS[name]])),
-        )
-        for name in fields_of_type(*REASONS)
-    ]
-    too_short = F.when(F.col("field_count") < FIELD_COUNT, F.array(F.lit(None), F.lit("too_few_fields")))
-    # The few invalid lines are gathered first. That keeps the diagnosis out of the generated method that checks
-    # every line, which would otherwise grow too large for the JVM to compile.
+    names, kinds = F.lit(list(TRIP_FIELDS)), F.lit(list(TRIP_FIELDS.values()))
+    verdicts = F.transform(kinds, lambda kind, position: parses_as(F.get("fields", position), kind))
+    has_all_fields, at_fault = F.col("field_count") >= FIELD_COUNT, F.col("at_fault")
+    reason = (
+        F.when(~has_all_fields, "too_few_fields")
+        .when(F.get("fields", at_fault) == "", "empty_field")
+        .otherwise(F.get(F.lit([REASONS.get(kind) for kind in TRIP_FIELDS.values()]), at_fault))
+    )
+    # Invalid lines are usually few and scattered. Gathering them keeps the quarantine from becoming many tiny files.
     return (
         parse_lines(lines)
         .where("NOT is_valid")
         .hint("rebalance")
         .withColumns({"fields": split_line("line_text"), "field_count": F.regexp_count("line_text", F.lit(",")) + 1})
-        .withColumn("fault", F.coalesce(too_short, *faults))
-        .selectExpr(*lines.columns, "field_count", "fault[0] AS bad_field", "fault[1] AS reason")
+        .withColumn("at_fault", F.when(has_all_fields, F.array_position(verdicts, False).cast("int") - 1))
+        .select(*lines.columns, "field_count", F.get(names, at_fault).alias("bad_field"), reason.alias("reason"))
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.functions.line_format import SHAPES, parse_text, split_line
+from cabtally.functions.line_format import parses_as, split_line
 from cabtally.functions.times import HOUR, MILLISECOND, elapsed, whole, window_start
 from cabtally.operators.ordering import with_earlier_max
 from cabtally.operators.parsing import parse_lines, valid_trips
@@ -39,12 +39,11 @@ def field_profile(lines: DataFrame) -> DataFrame:
 
 def _state() -> Column:
     text = F.get("fields", F.col("field_position"))
-    parses = F.coalesce(*[F.when(F.col("kind") == kind, parse_text(text, kind).isNotNull()) for kind in SHAPES])
     return (
         F.when(F.isnull("fields"), "parsed")
         .when(F.isnull(text), "missing")
         .when(text == "", "empty")
-        .when(parses, "parsed")
+        .when(parses_as(text, F.col("kind")), "parsed")
         .otherwise("malformed")
     )
 

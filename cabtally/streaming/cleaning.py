@@ -47,7 +47,8 @@ class ReversalMatches(HoldingJob):
 
     A pair is written when its second half arrives. A reversal is written alone once the feed has moved beyond
     its horizon, or has ended. Each batch's payments are logged as they are, and only the batches that reach into
-    the horizon are read again. Reversals are rare, so they are usually broadcast and no charge is shuffled.
+    the horizon are read again. Reversals are rare, so they are usually broadcast, and only the charges that they
+    concern are shuffled.
     """
 
     horizon: timedelta = DAY
@@ -96,23 +97,27 @@ class ReversalMatches(HoldingJob):
         return log.read_versions(oldest, batch_id).withColumn("is_new", F.col("version") == batch_id), horizon_start
 
     def _new_pairs(self, reversals: DataFrame, charges: DataFrame) -> DataFrame:
-        """The matches of which at least one half had not arrived before, each once however often it was delivered."""
-        # Arrival time is part of the key, in slots one horizon long, so payments far apart are never compared.
+        """The matches of which at least one half had not arrived before, each once however often it was delivered.
+
+        The join key holds the arrival time, in slots one horizon long, and whether the charge is new. So payments
+        that lie far apart, or that have met in an earlier batch, are never compared.
+        """
         slot, step = floor_to(F.col("received"), self.horizon), micros(self.horizon)
-        offers = reversals.select("*", F.explode(F.array(slot - step, slot, slot + step)).alias("slot"))
-        mirrored = charges.withColumn("total_amount", -F.col("total_amount")).select(
-            *PAYMENT, slot.alias("slot"), F.struct("message_id", "received", "is_new").alias("charge")
+        keys = [*PAYMENT, "slot"]
+        offers = Lookup.of_stored(
+            reversals.withColumn("slot", F.explode(F.array(slot - step, slot, slot + step)))
+            .withColumn("charge_is_new", F.explode(F.lit([True, False])))
+            .where("is_new OR charge_is_new")
         )
-        return (
-            Lookup.of_stored(offers)
-            .join_to(mirrored, [*PAYMENT, "slot"])
-            .where(F.abs(F.col("received") - F.col("charge.received")) <= step)
-            .withColumn("charge_message_id", F.col("charge.message_id"))
-            .groupBy(*self.table.columns)
-            .agg(F.expr("bool_and(is_new OR charge.is_new) AS is_new"))
-            .where("is_new")
-            .drop("is_new")
+        mirrored = charges.withColumns({"total_amount": -F.col("total_amount"), "slot": slot})
+        wanted = (
+            offers.select(*keys)
+            .join_to(mirrored, keys, "semi")
+            .groupBy(*keys, F.col("message_id").alias("charge_message_id"), F.col("received").alias("charged"))
+            .agg(F.bool_and("is_new").alias("charge_is_new"))
         )
+        pairs = offers.join_to(wanted, [*keys, "charge_is_new"])
+        return pairs.where(F.abs(F.col("received") - F.col("charged")) <= step).select(*self.table.columns)
 
     @property
     def _waiting(self) -> CarriedState:

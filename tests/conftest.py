@@ -16,6 +16,7 @@ def spark() -> SparkSession:
         "cabtally-tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.sql.session.timeZone": "America/St_Johns",
