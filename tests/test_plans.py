@@ -4,20 +4,29 @@ import re
 
 import pytest
 
+from cabtally.learning.anomalies import score_trip_anomalies
 from cabtally.operators.joins import touched_by
 from cabtally.operators.parsing import valid_trips
 from cabtally.plans.airport.demand import airport_top_vendors
 from cabtally.plans.fleet.occupancy import peak_concurrent_trips
+from cabtally.plans.ingest.profile import line_field_profile
 from cabtally.plans.long_trips.episodes import long_trip_rolling_three_hours
 from cabtally.plans.long_trips.thresholds import long_trip_threshold_sweep
+from cabtally.plans.quality.records import fare_total_mismatches
 from cabtally.plans.reports.audit import vendor_window_activity
 from cabtally.plans.reports.batch import Reading, airport, long_trips
 from cabtally.plans.reports.tallies import report_input, tally
 from cabtally.plans.upkeep.amendments import winning_amendments
+from cabtally.plans.upkeep.archive import distinct_trips
 from cabtally.rules import BOTH_REPORTS
+from cabtally.session import overridden
+from cabtally.sources.replay import stretches
 from cabtally.sources.tables import read_table
 from cabtally.sources.versioned import KeyedTable
 
+# In bytes of bytecode. The JVM interprets any larger method, which is many times slower.
+LARGEST_COMPILED_METHOD = 8000
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -57,6 +66,23 @@ def test_the_literal_reading_folds_once_and_stays_in_the_jvm_for_ordinary_window
     assert "Pandas" not in plan
 
 
+def test_copies_collapse_before_their_one_shuffle(spark, small_dir, plan_of):
+    plan = plan_of(distinct_trips(read_table(spark, small_dir, "trips")))
+    assert steps(plan, "Exchange") == 1 and "partial_min" in plan
+
+
+def test_a_delivery_of_a_replay_reads_only_its_own_stretch(spark, small_dir, plan_of):
+    _, later = stretches(read_table(spark, small_dir, "trip_feed"), "received_ts", 2)
+    assert "GreaterThanOrEqual(received_ts" in plan_of(later)
+
+
+@pytest.mark.parametrize("job", [fare_total_mismatches, line_field_profile, score_trip_anomalies])
+def test_generated_methods_are_small_enough_for_the_jvm_to_compile(spark, small_dir, capsys, job):
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
+        job(spark, small_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= LARGEST_COMPILED_METHOD
+
+
 @pytest.mark.parametrize("job", [vendor_window_activity, long_trip_threshold_sweep, peak_concurrent_trips])
 def test_trips_are_scanned_once(spark, small_dir, plan_of, job):
     assert steps(plan_of(job(spark, small_dir)), "Scan parquet") == 1

@@ -195,6 +195,16 @@ def test_a_match_is_written_once_if_its_second_half_is_redelivered(feed, first_a
     assert stream.job.result().count() == 1
 
 
+def test_every_reversal_meets_every_charge_once_however_often_they_are_delivered(feed):
+    def copies(message_id, amount):
+        return [trip(message_id=message_id, total_amount=amount)] * 50
+
+    stream = feed(ReversalMatches)
+    stream.send(*copies(1, 5), *copies(2, -5))
+    stream.send(*copies(3, 5), *copies(4, -5))
+    assert stream.published("reversal_message_id", "charge_message_id") == [(2, 1), (2, 3), (4, 1), (4, 3)]
+
+
 def test_a_late_message_redelivered_in_the_next_batch_is_captured_once(feed):
     stream = feed(LateTrips)
     late = trip("00:10", message_id=7, received_ts=at("12:00"))
