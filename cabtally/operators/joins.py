@@ -34,7 +34,10 @@ def _value_bytes(value: Column, kind: DataType) -> Column | int:
         return sum((_value_bytes(value[field.name], field.dataType) for field in kind), 2 * WORD_BYTES)
     if isinstance(kind, StringType | BinaryType):
         return F.zeroifnull(F.octet_length(value)).cast("bigint") + 2 * WORD_BYTES
-    if isinstance(kind, ArrayType | MapType):
+    if isinstance(kind, ArrayType):
+        elements = F.aggregate(value, F.lit(0).cast("bigint"), lambda sum_, x: sum_ + _value_bytes(x, kind.elementType))
+        return F.zeroifnull(elements) + 3 * WORD_BYTES
+    if isinstance(kind, MapType):
         raise TypeError(f"A lookup cannot hold a column of type {kind.simpleString()}")
     return WORD_BYTES
 

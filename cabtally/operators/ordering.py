@@ -7,7 +7,7 @@ row per block is carried, so that table is bounded by the number of partitions a
 Spark reads the input twice, first to choose the cuts, so costly input should be materialized beforehand.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -35,19 +35,33 @@ def with_earlier_max(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 
     `order` must be unique within a group. Without `keys`, all rows are one group.
     """
+    running = _running(rows, keys, order, value, F.max)
+    return running.select(*rows.columns, F.greatest("_within", "_carried").alias(name))
+
+
+def with_earlier_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the column `name`: the sum of `value` over the earlier rows of the group, 0 for its first row.
+
+    Rows that tie in `order` follow each other in any order. Without `keys`, all rows are one group.
+    """
+    running = _running(rows, keys, order, value, F.sum)
+    return running.select(*rows.columns, (F.zeroifnull("_within") + F.zeroifnull("_carried")).alias(name))
+
+
+def _running(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, aggregate: Callable[[str], Column]
+) -> DataFrame:
+    """Add the aggregate over the earlier rows `_within` a row's block, and the one `_carried` in from earlier blocks."""
     blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
     segment = F.struct(*keys, "_block")
     carried = (
         blocks.groupBy(*keys, "_block")
-        .agg(F.max(value).alias(value))
-        .select(segment.alias("_segment"), F.max(value).over(earlier_rows(keys, ["_block"])).alias("_carried"))
+        .agg(aggregate(value).alias(value))
+        .select(segment.alias("_segment"), aggregate(value).over(earlier_rows(keys, ["_block"])).alias("_carried"))
         .where("_carried IS NOT NULL")
     )
-    return (
-        blocks.withColumns({name: F.max(value).over(earlier_rows([*keys, "_block"], order)), "_segment": segment})
-        .join(F.broadcast(carried), "_segment", "left")
-        .select(*rows.columns, F.greatest(name, "_carried").alias(name))
-    )
+    within = aggregate(value).over(earlier_rows([*keys, "_block"], order))
+    return blocks.withColumns({"_within": within, "_segment": segment}).join(F.broadcast(carried), "_segment", "left")
 
 
 def sorted_and_numbered(rows: DataFrame, order: Sequence[str], name: str, blocks: int) -> DataFrame:
