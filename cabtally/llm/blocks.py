@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.functions.shipping import ship_with_tasks
@@ -15,9 +15,22 @@ ship_with_tasks(__name__)
 # The working arrays of a block take a few dozen times its size, and at this size still fit a processor's cache.
 BLOCK_BYTES = 256 * 1024
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+ARROW_BATCH_BYTES = 4 * 1024 * 1024
+
 SPACE = ord(" ")
 
 
+def bound_arrow_batches() -> None:
+    """Have the session hand texts to Python a few megabytes at a time, unless it has a limit of its own.
+
+    Spark's default suits short rows. With texts, the JVM and each worker would hold several batches of 64 MB.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(ARROW_BATCH_SETTING, None) is None:
+        settings.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
 def block_ranges(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows that hold about `block_bytes` each. A longer text is never cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
@@ -35,6 +48,7 @@ def over_blocks(
     def per_text(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([compute(texts[rows]) for rows in block_ranges(texts, block_bytes)])
 
+    bound_arrow_batches()
     return per_text(text_or_empty(text))
 
 
