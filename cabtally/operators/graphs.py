@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.operators.joins import Lookup
-from cabtally.sources.scratch import materialize
+from cabtally.sources.scratch import Passes, materialize
 
 # Several relaxations share one write and one convergence check.
 LEGS_PER_PASS = 4
@@ -74,12 +74,12 @@ def shortest_paths(sources: DataFrame, legs: DataFrame) -> DataFrame:
     """
     legs = materialize(legs)
     paths = sources.selectExpr("source", "source AS node", "0L AS cost", "0 AS legs")
-    longest = 0
+    longest, passes = 0, Passes()
     while True:
         for _ in range(LEGS_PER_PASS):
             paths = _extend(paths, legs, longest)
             longest += 1
-        paths = materialize(paths)
+        paths = passes.materialize(paths)
         if paths.where(F.col("legs") == longest).isEmpty():
             return paths
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import cache
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,9 @@ PROBES_PER_SLICE = 1_000
 # Only this many of the heaviest keys are split. Any other holds under a ten-thousandth of the rows and joins as it is.
 MOST_HOT_KEYS = 10_000
 
+# A sieve has a bit for each hash of a lookup's keys, in at most this many words: 56 MB when it is broadcast.
+SIEVE_WORDS = 2**20
+
 
 def hash_table_bytes(table: DataFrame) -> int:
     """The memory that a table takes when broadcast. It is measured on the rows, since files may compress manyfold."""
@@ -76,10 +80,19 @@ class Lookup:
 
         A small lookup is broadcast, and `rows` is not shuffled at all. A large one is joined by shuffle, with the
         hot keys of `rows` spread over several tasks unless it is a stream, whose keys cannot be counted ahead.
+        A semi or anti join shuffles only the rows that pass a sieve of fixed size made from the lookup's keys.
         """
         keys = list(keys)
         if self.is_small:
             return rows.join(F.broadcast(self.table), keys, how)
+        # Equal keys of different types have different hashes.
+        if how not in ("semi", "anti") or rows.select(*keys).dtypes != self.table.select(*keys).dtypes:
+            return self._shuffle_join(rows, keys, how)
+        may_match, cannot_match = _sifted(rows, self.table, keys)
+        joined = self._shuffle_join(may_match, keys, how)
+        return joined.unionByName(cannot_match) if how == "anti" else joined
+
+    def _shuffle_join(self, rows: DataFrame, keys: list[str], how: str) -> DataFrame:
         if rows.isStreaming or (hot_keys := _hot_keys(rows, keys)).isEmpty():
             return rows.join(self.table.hint("merge"), keys, how)
         return _salted_join(rows, self.table, keys, how, hot_keys)
@@ -87,7 +100,19 @@ class Lookup:
 
 def touched_by(changes: DataFrame, keys: Sequence[str]) -> Callable[[DataFrame], DataFrame]:
     """A filter for the stored rows that share their keys with a change. Unless those are many, it needs no shuffle."""
-    return lambda stored: Lookup.of(changes.select(*keys).distinct()).join_to(stored, keys, "semi")
+    changed_keys = cache(lambda: Lookup.of(changes.select(*keys).distinct()))
+    return lambda stored: changed_keys().join_to(stored, keys, "semi")
+
+
+def _sifted(rows: DataFrame, table: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys the table may hold, and those whose keys it surely lacks. Neither is shuffled."""
+    code = F.xxhash64(*keys)
+    word = F.pmod(F.shiftright(code, 6), F.lit(SIEVE_WORDS)).alias("_word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), code.bitwiseAND(63).cast("int"))
+    sieve = table.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(sieve), "_word", "left")
+    passes = F.zeroifnull("_bits").bitwiseAND(bit) != 0
+    return marked.where(passes).drop("_word", "_bits"), marked.where(~passes).drop("_word", "_bits")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cabtally.functions.times import calendar_day, shifted, window_start
+from cabtally.functions.times import calendar_day, micros, shifted, window_start
 from cabtally.rules import ReportRule
 from cabtally.schema import VENDOR_WINDOW
 
@@ -54,6 +54,15 @@ def in_report_windows(
     return wanted.select("*", F.inline(F.array(*placements))).where("is_taken").drop("is_taken")
 
 
+def near_in_time(trips: DataFrame, others: DataFrame, reach: timedelta) -> DataFrame:
+    """The trips picked up within `reach` of the period of some others. A scan skips the row groups outside it."""
+    first, last = others.agg(F.min(F.unix_micros("pickup_ts")), F.max(F.unix_micros("pickup_ts"))).first()
+    if first is None:
+        return trips.where(F.lit(False))
+    start, end = (F.timestamp_micros(F.lit(bound)) for bound in (first - micros(reach), last + micros(reach)))
+    return trips.where(F.col("pickup_ts").between(start, end))
+
+
 def time_span() -> list[Column]:
     """Aggregates for the earliest pickup and the latest dropoff, which may belong to different trips."""
     return [F.min("pickup_ts").alias("first_pickup_ts"), F.max("dropoff_ts").alias("last_dropoff_ts")]
@@ -85,7 +94,7 @@ def own_figures(rule: ReportRule) -> list[Column]:
     return [F.when(rule.counts(), value).alias(name) for name, value in zip(FIGURES, values, strict=True)]
 
 
-def single_trip_totals(trips: DataFrame, rule: ReportRule, *keep: str) -> DataFrame:
+def single_trip_totals(trips: DataFrame, rule: ReportRule, *keep: Column | str) -> DataFrame:
     """Each trip that moves the rule's clock as window totals of its own, with null figures if it does not count."""
     return in_windows(trips, rule.window).where(rule.moves_clock()).select(*VENDOR_WINDOW, *own_figures(rule), *keep)
 

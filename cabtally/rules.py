@@ -120,3 +120,8 @@ def for_each_report(build: Callable[[ReportRule], DataFrame], rules: Iterable[Re
     """The rows that `build` gives for each rule, led by the column `report_name`."""
     named = [build(rule).select(F.lit(rule.name).alias("report_name"), "*") for rule in rules]
     return reduce(DataFrame.unionByName, named)
+
+
+def under_own_rule(value: Callable[[ReportRule], Column], rules: Iterable[ReportRule] = BOTH_REPORTS) -> Column:
+    """For rows of several reports, the value under the rule that a row's `report_name` names."""
+    return F.coalesce(*[F.when(F.col("report_name") == rule.name, value(rule)) for rule in rules])

@@ -27,6 +27,7 @@ TRIP_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in TRIP_FIELDS.items())
 TABLE_SCHEMAS = {
     "trips": f"trip_id bigint, {TRIP_SCHEMA}",
     "trip_feed": f"message_id bigint, received_ts timestamp, {TRIP_SCHEMA}",
+    "unchecked_feed": f"message_id bigint, received_ts timestamp, {TRIP_SCHEMA}",
     "trip_amendments": f"amendment_id bigint, trip_id bigint, issued_ts timestamp, change_kind string, {TRIP_SCHEMA}",
     "trip_lines": "line_id bigint, file_name string, line_text string",
     "city_zones": (

@@ -24,6 +24,10 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every column expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Each stream would otherwise get a class loader of its own, and compile all its generated code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A batch or a pass repeats the plans of the one before it, and they need more classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 

@@ -1,6 +1,6 @@
 """File metadata through Hadoop, so that every path that Spark can read works here too."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -53,6 +53,35 @@ def total_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getLength()
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """How many folders lead down to a folder, itself included, or to a file."""
+    file_system, located = _locate(spark, path)
+    return file_system.makeQualified(located).depth() - file_system.getFileStatus(located).isFile()
+
+
+def write_note(spark: SparkSession, path: str, text: str) -> None:
+    """Write a short text without a Spark job. Readers see either the earlier file or all of the new one."""
+    file_system, draft = _locate(spark, f"{path}.draft")
+    stream = file_system.create(draft, True)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    replace_file(spark, f"{path}.draft", path)
+
+
+def read_note(spark: SparkSession, path: str) -> str | None:
+    """The short text in a file, or None if there is no such file."""
+    file_system, located = _locate(spark, path)
+    if not file_system.exists(located):
+        return None
+    stream = file_system.open(located)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, located = _locate(spark, folder)
@@ -75,15 +104,21 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+def make_removable_folder(spark: SparkSession, parent: str, prefix: str) -> tuple[str, Callable[[], object]]:
+    """Create a uniquely named folder. Returns it with the function that removes it again."""
+    folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+    file_system, located = _make_own_folder(spark, folder)
+    return folder, lambda: file_system.delete(located, True)
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Create a uniquely named folder, hidden from Spark's readers, that is removed at the end of the block."""
-    folder = f"{parent.rstrip('/')}/_staging-{uuid4().hex}"
-    file_system, located = _make_own_folder(spark, folder)
+    folder, remove = make_removable_folder(spark, parent, "_staging")
     try:
         yield folder
     finally:
-        file_system.delete(located, True)
+        remove()
 
 
 def replace_file(spark: SparkSession, source: str, target: str) -> None:

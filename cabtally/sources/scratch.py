@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -34,10 +34,31 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a Parquet table. This cuts their lineage and shows Catalyst their real size."""
-    spark = rows.sparkSession
-    path = f"{_short_lived_folder.get() or new_folder(spark, 'step')}/{uuid4().hex}"
+    return _stored(rows, f"{_step_folder(rows.sparkSession)}/{uuid4().hex}")
+
+
+class Passes:
+    """The passes of an iterative job, each of which needs only the one before it."""
+
+    def __init__(self) -> None:
+        self._remove_previous: Callable[[], object] = lambda: None
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        """Store the rows of a pass, and then remove those of the previous one."""
+        folder, remove = files.make_removable_folder(rows.sparkSession, _step_folder(rows.sparkSession), "pass")
+        stored = _stored(rows, f"{folder}/rows")
+        self._remove_previous()
+        self._remove_previous = remove
+        return stored
+
+
+def _step_folder(spark: SparkSession) -> str:
+    return _short_lived_folder.get() or new_folder(spark, "step")
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     write_parquet(rows, path, "error")
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager

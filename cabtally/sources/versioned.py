@@ -73,6 +73,34 @@ class AppendTable(VersionedTable):
         versions = self.spark.read.schema(f"{self.schema}, version bigint").parquet(self.path)
         return versions.where(F.col("version") <= as_of).drop("version")
 
+    def start_over(self) -> None:
+        """Replace an earlier table at this path, if there is one, by a table without versions."""
+        if files.list_names(self.spark, self.path):
+            write_parquet(no_rows(self.spark, f"{self.schema}, version bigint"), self.path, partition_by="version")
+
+
+@dataclass(frozen=True)
+class SummedTable(VersionedTable):
+    """Every version adds partial results, which `compact` can reduce to fewer rows that add up to the same.
+
+    Every `compact_every`-th version takes in all earlier ones in that form, which bounds the folders that a reader lists.
+    """
+
+    compact: Callable[[DataFrame], DataFrame]
+    compact_every: int = 16
+
+    def read(self, as_of: int | None = None) -> DataFrame:
+        """Partial results that add up to those of all versions so far, by default up to the latest."""
+        as_of = self._resolve(as_of)
+        if as_of == NO_VERSION:
+            return no_rows(self.spark, self.schema)
+        return self.read_versions(as_of - as_of % self.compact_every, as_of).drop("version")
+
+    def write(self, rows: DataFrame, version: int) -> None:
+        if version and version % self.compact_every == 0:
+            rows = rows.unionByName(self.compact(self.read(version - 1)), allowMissingColumns=True)
+        super().write(rows, version)
+
 
 @dataclass(frozen=True)
 class KeyedTable(VersionedTable):
@@ -95,6 +123,11 @@ class KeyedTable(VersionedTable):
             return narrow(self.read_version(as_of))
         return self._newest(narrow(self._changes.read_versions(last_whole, as_of)))
 
+    def history(self) -> DataFrame:
+        """Every row that the table holds or has held, some of them more than once."""
+        changes = AppendTable(self.spark, self.path, self._changes.schema)
+        return changes.read().where("NOT is_deleted").drop("is_deleted")
+
     def write(self, rows: DataFrame, version: int) -> None:
         """Upsert rows, one per key. Those with a true `is_deleted` column delete their key instead."""
         is_deleted = F.col("is_deleted") if "is_deleted" in rows.columns else F.lit(False)

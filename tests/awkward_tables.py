@@ -58,6 +58,7 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> str:
         trip_lines=_lines(chance),
         trip_amendments=_amendments(chance, ids[:150] + [5000, 5001, 5002]),
         city_zones=ZONES,
+        unchecked_feed=_with_fast_clocks(_feed(chance, _trips(chance, 900))),
     )
 
 
@@ -116,6 +117,16 @@ def _feed(chance: random.Random, trips: list[dict]) -> list[dict]:
     return messages
 
 
+def _with_fast_clocks(messages: list[dict]) -> list[dict]:
+    """Hold all messages up a little, and move the pickups of a few to their arrival or beyond it."""
+    leads = (-TICK, 0 * TICK, TICK, timedelta(hours=5), timedelta(days=4000))
+    held = [{**row, "received_ts": row["received_ts"] + timedelta(minutes=10)} for row in messages]
+    for row in held:
+        if row["message_id"] % 100 < len(leads):
+            row["pickup_ts"] = row["received_ts"] + leads[row["message_id"] % 100]
+    return held
+
+
 def _amendments(chance: random.Random, trip_ids: list[int]) -> list[dict]:
     amendments = [
         {

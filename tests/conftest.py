@@ -4,7 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from cabtally.operators import joins, literal_count
+from cabtally.operators import joins
 from cabtally.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
@@ -17,6 +17,8 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
+            # Most of the time of such short jobs would go into optimizing code that runs only once.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.sql.session.timeZone": "America/St_Johns",
@@ -29,6 +31,8 @@ def spark() -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return os.environ["TEST_DATA_DIR"]
 
 
@@ -52,7 +56,7 @@ def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator
     """Shrink every size limit, so that a few rows take the paths that are meant for large and skewed tables."""
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 1)
     monkeypatch.setattr(joins, "ROWS_PER_SLICE", 10)
-    monkeypatch.setattr(literal_count, "ARRAY_LIMIT", 6)
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 4)
     settings = {
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
