@@ -1,8 +1,9 @@
 """Dividing the city into areas that keep as much of the traffic inside as they can, judged by modularity.
 
-Spark reduces the trips to the traffic between pairs of known zones. The size of that graph follows from the
-zone lookup alone. For a lookup of checked size the search takes one short task at any number of trips, and for
-a larger one it runs as repeated joins.
+Spark reduces the trips to the traffic between pairs of known zones, and then improves on a division in passes. In a
+pass, every zone finds the area that it would best move to, and every area the one that it would best merge with.
+Changes that gain alone may lose together, so several selections of them are scored side by side in one aggregation,
+and the best is made. The best single change is always among them, so a pass gains at least as much as that.
 
 The surplus between two sets of zones is their share of all traffic, less the share that chance would give them.
 Modularity rises by twice that surplus when the sets are put together, and falls by as much when they are parted.
@@ -10,104 +11,135 @@ Modularity rises by twice that surplus when the sets are put together, and falls
 
 from itertools import count
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.operators import small_graphs
 from cabtally.operators.joins import Lookup
 from cabtally.operators.zones import between_known_zones, read_zones, with_districts
 from cabtally.schema import ROUTE
-from cabtally.sources.scratch import materialize
+from cabtally.sources.scratch import Passes, materialize
 from cabtally.sources.tables import read_table
 
-# The search within a task holds a few zone-by-zone matrices, of 32 megabytes each at this size.
-ZONES_PER_TASK = 2_000
+# Areas are labelled by one of their zones. A zone that goes it alone adds a multiple of this, which no location id has.
+SPARE_LABELS = 2**32
 
-# Areas are labelled by one of their zones. Those that the search splits off take labels that no location id has.
-FIRST_SPARE_LABEL = 2**32
+# A selection takes the changes that gain more than one of these shares of what the best of their kind gains.
+GAIN_SHARES = (1 / 2, 1 / 8, 0)
 
-AREA_SCHEMA = "location_id bigint, trip_count bigint, area_id bigint"
+# Scores are rounded, so that the order in which shares were added up never decides between equally good divisions.
+SCORE_DIGITS = 10
 
 
-def service_areas(trips: DataFrame, zones: Lookup, least_gain: float = 0.001) -> DataFrame:
+def service_areas(trips: DataFrame, zones: Lookup, least_gain: float = 1e-6) -> DataFrame:
     """Divide the zones that have traffic into areas, each named by its lowest `location_id`.
 
-    The areas are at least as good as the districts, and neither moving one zone nor merging two areas would
-    raise the modularity by more than `least_gain`.
+    The search starts from single zones, and stops when a pass would raise the modularity by no more than `least_gain`.
+    Then neither moving one zone nor merging two areas gains more than that. Should the districts still be better, the
+    same search goes on from them instead.
     """
     traffic = trips.groupBy(*ROUTE).agg(F.count("*").alias("trips"))
-    graph = with_districts(between_known_zones(traffic, zones), zones)
-    if zones.table.count() <= ZONES_PER_TASK:
-        return graph.groupBy().applyInPandas(small_graphs.divide_zones, AREA_SCHEMA)
-    return _divide_by_joins(graph, least_gain)
-
-
-def _divide_by_joins(graph: DataFrame, least_gain: float) -> DataFrame:
-    """Start from the districts and make the best single change until none gains enough."""
     both_ways = (
         "stack(2, pickup_location_id, pickup_district, dropoff_location_id, "
         "dropoff_location_id, dropoff_district, pickup_location_id) AS (location_id, district, neighbour)"
     )
-    links = materialize(graph.selectExpr(both_ways, "trips"))
-    links = links.withColumn("share", F.col("trips") / links.agg(F.sum("trips")).first()[0])
-    zones = links.groupBy("location_id", F.struct("district").alias("district")).agg(
-        F.sum("trips").alias("trip_count"), F.sum("share").alias("zone_share")
-    )
-    areas = materialize(_with_lowest_zone(zones, "district", "area").drop("district"))
-
-    for spare_label in count(FIRST_SPARE_LABEL):
-        change = _best_change(links, areas, spare_label)
-        if change is None or change.gain <= least_gain:
-            break
-        moves = F.col("area") == change.area if change.zone is None else F.col("location_id") == change.zone
-        areas = materialize(areas.withColumn("area", F.when(moves, change.target).otherwise(F.col("area"))))
-    named = _with_lowest_zone(areas, "area", "area_id")
-    return named.select(F.col("location_id").cast("bigint"), "trip_count", "area_id")
-
-
-def _with_lowest_zone(zones: DataFrame, group: str, name: str) -> DataFrame:
-    lowest = zones.groupBy(group).agg(F.min("location_id").cast("bigint").alias(name))
-    return Lookup.of(lowest).join_to(zones, [group])
-
-
-def _best_change(links: DataFrame, areas: DataFrame, spare_label: int) -> Row | None:
-    """The move of a `zone`, or with a null zone of its whole `area`, to the `target` area that has most `gain`."""
-    area_shares = Lookup.of(areas.groupBy("area").agg(F.sum("zone_share").alias("area_share")))
-    placed = area_shares.join_to(areas, ["area"])
-    targets = placed.selectExpr("location_id AS neighbour", "area AS target", "area_share AS target_share")
-    ties = materialize(
-        links.join(targets, "neighbour")
-        .groupBy("location_id", "target", "target_share")
-        .agg(F.sum("share").alias("share"))
-        .join(placed, "location_id")
-    )
-
-    is_home = F.col("target") == F.col("area")
-    elsewhere = F.struct(_surplus(F.col("share"), "zone_share", F.col("target_share")).alias("surplus"), "target")
-    alone = F.struct(F.lit(0.0).alias("surplus"), F.lit(spare_label).alias("target"))
-    at_home = _surplus(F.col("home_share"), "zone_share", F.col("area_share") - F.col("zone_share"))
-    moves = (
-        ties.groupBy("location_id", "area", "zone_share", "area_share")
-        .agg(
-            F.sum(F.when(is_home, F.col("share")).otherwise(0)).alias("home_share"),
-            F.greatest(F.max(F.when(~is_home, elsewhere)), alone).alias("best"),
-        )
-        .select(F.col("best.surplus") - at_home, "area", "best.target", "location_id")
+    links = materialize(with_districts(between_known_zones(traffic, zones), zones).selectExpr(both_ways, "trips"))
+    trip_ends = links.agg(F.sum("trips")).first()[0]
+    districts = links.groupBy("location_id", F.struct("district").alias("area")).agg(F.sum("trips").alias("trip_count"))
+
+    by_district = Lookup.of(_named_by_lowest_zone(Lookup.of(districts)))
+    if not trip_ends:
+        return by_district.table.withColumnRenamed("area", "area_id")
+    apart = by_district.select("location_id", "trip_count", F.col("location_id").alias("area"))
+    reached, areas = _search(links, apart, trip_ends, least_gain)
+    (of_districts,) = _modularities(links, by_district.select("location_id", F.array("area").alias("areas")), trip_ends)
+    if reached < of_districts:
+        _, areas = _search(links, by_district, trip_ends, least_gain)
+    return _named_by_lowest_zone(areas).withColumnRenamed("area", "area_id")
+
+
+def _search(links: DataFrame, areas: Lookup, trip_ends: int, least_gain: float) -> tuple[float, Lookup]:
+    """The modularity and the areas that passes lead to from a start."""
+    passes, spare_label = Passes(), 0
+    while True:
+        spare_label += SPARE_LABELS
+        options = Lookup.of_stored(passes.materialize(_options(links, areas, trip_ends, spare_label)))
+        divisions = options.select("location_id", "trip_count", _divisions(options.table).alias("areas"))
+        scores = _modularities(links, divisions, trip_ends)
+        choice = scores.index(max(scores)) if max(scores) - scores[0] > least_gain else 0
+        areas = divisions.select("location_id", "trip_count", F.get("areas", choice).alias("area"))
+        if choice == 0:
+            return scores[0], areas
+
+
+def _named_by_lowest_zone(areas: Lookup) -> DataFrame:
+    names = areas.no_larger(areas.table.groupBy("area").agg(F.min("location_id").alias("name")))
+    named = names.join_to(areas.table, ["area"])
+    return named.selectExpr("bigint(location_id) AS location_id", "trip_count", "bigint(name) AS area")
+
+
+def _options(links: DataFrame, areas: Lookup, trip_ends: int, spare_label: int) -> DataFrame:
+    """Each zone with its best `move` and its area's best `merger`, if any. Both have a `gain` and a `target` area."""
+
+    def gain(trips_between: Column, own_trips: Column, other_trips: Column) -> Column:
+        return 2 * (trips_between / trip_ends - (own_trips / trip_ends) * (other_trips / trip_ends))
+
+    def option(gained: Column, target: Column) -> Column:
+        return F.struct(gained.alias("gain"), target.alias("target"))
+
+    sizes = areas.no_larger(areas.table.groupBy("area").agg(F.sum("trip_count").alias("area_trips")))
+    placed = areas.no_larger(sizes.join_to(areas.table, ["area"]))
+    as_target = {"location_id": "neighbour", "area": "target", "area_trips": "target_trips"}
+    targets = placed.select(*[F.col(name).alias(alias) for name, alias in as_target.items()])
+    ties = targets.join_to(links, ["neighbour"]).groupBy("location_id", "target", "target_trips")
+    ties = placed.join_to(ties.agg(F.sum("trips").alias("trips")), ["location_id"])
+
+    trips, own, in_area, in_target = map(F.col, ("trips", "trip_count", "area_trips", "target_trips"))
+    target, is_home = F.col("target"), F.col("target") == F.col("area")
+    alone = option(F.lit(0.0), F.col("location_id") + spare_label)
+    best = F.greatest(F.max(F.when(~is_home, option(gain(trips, own, in_target), target))), alone)
+    at_home = gain(F.sum(F.when(is_home, trips).otherwise(0)), own, in_area - own)
+    moves = ties.groupBy("location_id", "trip_count", "area", "area_trips").agg(
+        option(best["gain"] - at_home, best["target"]).alias("move")
     )
-    merges = (
+    mergers = (
         ties.where("target < area")
-        .groupBy("area", "area_share", "target", "target_share")
-        .agg(F.sum("share").alias("share"))
-        .select(_surplus(F.col("share"), "area_share", F.col("target_share")), "area", "target", F.lit(None))
+        .groupBy("area", "area_trips", "target", "target_trips")
+        .agg(option(gain(F.sum(trips), in_area, in_target), target).alias("merger"))
+        .groupBy("area")
+        .agg(F.max("merger").alias("merger"))
     )
-    # Rounding keeps the order in which shares were added up from deciding between equally good changes.
-    changes = moves.union(merges).toDF("surplus", "area", "target", "zone")
-    ranked = changes.withColumn("gain", F.round(2 * F.col("surplus"), 10))
-    return ranked.orderBy(F.desc("gain"), "area", "target", "zone").first()
-
-
-def _surplus(share_between: Column, own_share: str, other_share: Column) -> Column:
-    return share_between - F.col(own_share) * other_share
+    return areas.no_larger(mergers).join_to(moves, ["area"], "left")
+
+
+def _divisions(options: DataFrame) -> Column:
+    """A zone's area under each selection of changes, the first of which changes nothing."""
+    movers = {"move": "location_id", "merger": "area"}
+    leaders = options.agg(*[F.max(F.struct(f"{kind}.gain", mover)) for kind, mover in movers.items()]).first()
+    divisions = [F.col("area")]
+    for (kind, mover), (best_gain, leader) in zip(movers.items(), leaders):
+        if best_gain is not None and best_gain > 0:
+            gaining = [F.col(f"{kind}.gain") > share * best_gain for share in GAIN_SHARES]
+            # Neighbours that would each move to the other's area only swap, unless moves go in one direction.
+            downward = F.col(f"{kind}.target") < F.col("area")
+            selections = [F.col(mover) == leader, *gaining, gaining[-1] & downward, gaining[-1] & ~downward]
+            divisions += [F.when(chosen, F.col(f"{kind}.target")).otherwise(F.col("area")) for chosen in selections]
+    return F.array(*divisions)
+
+
+def _modularities(links: DataFrame, divisions: Lookup, trip_ends: int) -> list[float]:
+    """The modularity of each of the divisions."""
+    own = divisions.select("location_id", "areas")
+    across = divisions.select(F.col("location_id").alias("neighbour"), F.col("areas").alias("areas_across"))
+    share_inside = F.sum(F.expr("IF(area = areas_across[division], trips, 0)")) / trip_ends
+    scores = (
+        across.join_to(own.join_to(links, ["location_id"]), ["neighbour"])
+        .select("trips", "areas_across", F.posexplode("areas").alias("division", "area"))
+        .groupBy("division", "area")
+        .agg((share_inside - F.pow(F.sum("trips") / trip_ends, 2)).alias("surplus"))
+        .groupBy("division")
+        .agg(F.round(F.sum("surplus"), SCORE_DIGITS))
+    )
+    return [score for _, score in sorted(scores.collect())]
 
 
 def zone_service_areas(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cabtally.operators import small_graphs
 from cabtally.operators.joins import Lookup
 from cabtally.schema import ROUTE
-from cabtally.sources.scratch import materialize
+from cabtally.sources.scratch import Passes, materialize
 from cabtally.sources.tables import read_table
 
 # The most routes of one vendor that a task holds, which then take some tens of megabytes.
@@ -55,13 +55,16 @@ def _rank_by_joins(routes: DataFrame, damping: float, tolerance: float) -> DataF
         .agg(F.sum("arrivals").alias("arrival_count"), F.lit(1.0).alias("visits"))
     )
 
-    visited = start
+    visited, passes = start.select("*", F.col("visits").alias("latest")), Passes()
     for _ in range(math.ceil(math.log(tolerance, damping))):
         moved = visited.join_to(moves, VENDOR_ZONE).selectExpr(
-            "vendor_id", "target AS location_id", "0L AS arrival_count", "visits * chance AS visits"
+            "vendor_id", "target", "0L", "latest * chance AS visits", "latest * chance AS latest"
         )
-        summed = moved.unionByName(start.table).groupBy(*VENDOR_ZONE).sum("arrival_count", "visits")
-        visited = start.no_larger(materialize(summed.toDF(*start.table.columns)))
+        summed = visited.table.withColumn("latest", F.lit(0.0)).union(moved).groupBy(*VENDOR_ZONE)
+        summed = summed.sum("arrival_count", "visits", "latest").toDF(*visited.table.columns)
+        visited = start.no_larger(passes.materialize(summed))
+        if visited.table.where(F.col("latest") > tolerance).isEmpty():
+            break
 
     totals = Lookup.of(visited.table.groupBy("vendor_id").agg(F.sum("visits").alias("all_visits")))
     shared_out = totals.join_to(visited.table, ["vendor_id"])

@@ -85,13 +85,15 @@ def test_service_areas_beat_the_districts_and_no_move_or_merge_helps(spark, smal
     assert max(modularity(traffic, other) for other in moves + merges) <= reached + 1e-9
 
 
-@pytest.mark.parametrize(
-    ("zones_per_task", "districts"),
-    [(7, [None] * 7), (6, ["Hill", "Quay", "Hill", None, "Quay", "Park", None])],
-    ids=["in a task", "by joins"],
-)
-def test_two_busy_triangles_become_two_areas(spark, monkeypatch, zones_per_task, districts):
-    monkeypatch.setattr(service_areas, "ZONES_PER_TASK", zones_per_task)
+def test_zones_that_no_trip_touches_change_no_area(spark, data_root):
+    trips, zones = (read_table(spark, f"{data_root}/sf0.001", name) for name in ("trips", "city_zones"))
+    unused = frame(spark, [{"location_id": 10_000 + n, "district": "Heath"} for n in range(2000)], "city_zones")
+    plain, padded = (service_areas.service_areas(trips, Lookup.of(each), 0.02) for each in (zones, zones.union(unused)))
+    assert rows_of(plain) == rows_of(padded)
+
+
+@pytest.mark.parametrize("districts", [[None] * 7, ["Hill", "Quay", "Hill", None, "Quay", "Park", None]], ids=str)
+def test_two_busy_triangles_become_two_areas(spark, districts):
     zones = Lookup.of(frame(spark, [{"district": district} for district in districts], "city_zones"))
     triangles = [route(*ends) for corners in ((1, 3, 5), (2, 4, 6)) for ends in combinations(corners, 2)]
     trips = frame(spark, [*triangles * 3, route(5, 6), route(7, 7), route(1, 99), route(None, 2)])
@@ -99,8 +101,7 @@ def test_two_busy_triangles_become_two_areas(spark, monkeypatch, zones_per_task,
     assert rows_of(service_areas.service_areas(trips, zones)) == expected
 
 
-def test_the_search_by_joins_merges_areas_that_no_single_zone_would_leave(spark, monkeypatch):
-    monkeypatch.setattr(service_areas, "ZONES_PER_TASK", 0)
+def test_the_search_merges_areas_that_no_single_zone_would_leave(spark):
     zones = Lookup.of(frame(spark, [{"district": district} for district in "aabbcc"], "city_zones"))
     traffic = {(1, 2): 3, (3, 4): 3, (1, 3): 2, (2, 4): 2, (5, 6): 30}
     trips = frame(spark, [route(*ends) for ends, count in traffic.items() for _ in range(count)])
