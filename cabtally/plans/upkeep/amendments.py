@@ -1,20 +1,22 @@
-"""Corrections and cancellations of archived trips, and what they do to published reports."""
+"""Corrections and cancellations of archived trips, and what they do to published reports.
 
-from functools import reduce
-from operator import or_
+Both cost what the amendments change. The archive itself is never rewritten, and only the report windows that an
+amended trip leaves or enters are aggregated again.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabtally.operators.joins import Lookup
-from cabtally.operators.windows import FIGURES, TOTALS_SCHEMA, figures, in_report_windows
-from cabtally.rules import BOTH_REPORTS
+from cabtally.operators.joins import Lookup, touched_by
+from cabtally.operators.windows import FIGURES, TOTALS_SCHEMA, figures, in_report_windows, near_in_time
+from cabtally.rules import BOTH_REPORTS, under_own_rule
 from cabtally.schema import REPORT_FIELDS, TABLE_SCHEMAS, TRIP_FIELDS, VENDOR_WINDOW
 from cabtally.sources.scratch import materialize, new_folder
-from cabtally.sources.tables import no_rows, read_table
-from cabtally.sources.versioned import NO_VERSION, AppendTable, KeyedTable, VersionedTable
+from cabtally.sources.tables import read_table
+from cabtally.sources.versioned import NO_VERSION, AppendTable, KeyedTable
 
-AMENDMENT_COLUMNS = ("amendment_id", "issued_ts", "change_kind")
 REPORT_ROW = ("report_name", *VENDOR_WINDOW)
 
 
@@ -23,6 +25,11 @@ def is_applicable() -> Column:
     return F.expr("coalesce(change_kind IN ('replace', 'void'), false)")
 
 
+def refused_amendments(amendments: DataFrame) -> DataFrame:
+    """The amendments of unknown kind, once each."""
+    return amendments.where(~is_applicable()).dropDuplicates(["amendment_id"])
+
+
 def winning_amendments(amendments: DataFrame) -> DataFrame:
     """The applicable amendment of each trip that was issued last. Each task keeps one per trip before the shuffle."""
     newest_first = Window.partitionBy("trip_id").orderBy(F.desc("issued_ts"), F.desc("amendment_id"))
@@ -30,55 +37,47 @@ def winning_amendments(amendments: DataFrame) -> DataFrame:
     return ranked.where("place = 1").drop("place")
 
 
-def overlay(trips: DataFrame, amendments: DataFrame) -> DataFrame:
-    """Trips with each amended one replaced by its winning amendment, even if that is a 'void'."""
-    winners = Lookup.of(winning_amendments(amendments))
-    untouched = winners.select("trip_id").join_to(trips, ["trip_id"], "anti")
-    return untouched.unionByName(winners.table, allowMissingColumns=True)
-
-
-def standing(overlaid: DataFrame) -> DataFrame:
-    """The rows of an `overlay` that are trips and not cancellations."""
-    return overlaid.where("change_kind IS DISTINCT FROM 'void'")
-
-
 class AmendableArchive:
     """A trip table to which amendments can be applied in any order and any number of times.
 
-    It starts out as the table `original`, which is only read. Every merge writes a new snapshot, so one that
-    stops midway leaves the earlier archive readable. An amended row keeps its amendment's time and a cancelled
-    trip stays as a marker, so an older amendment that arrives in a later delivery cannot undo a newer one.
+    It consists of the table `original`, which is only read, and the winning amendment of each amended trip, which
+    takes that trip's place on reading. A merge writes one row per trip that it concerns, as a new version, so one that
+    stops midway leaves the earlier archive readable. A winner keeps its time, also a cancellation, so an older
+    amendment that arrives in a later delivery cannot undo it.
     """
 
     def __init__(self, original: DataFrame, path: str) -> None:
         spark, schema = original.sparkSession, TABLE_SCHEMAS["trip_amendments"]
-        self._original = no_rows(spark, schema).unionByName(original, allowMissingColumns=True)
-        self._snapshots = VersionedTable(spark, f"{path}/trips", schema)
+        self._original = original
+        self._winners = KeyedTable(spark, f"{path}/trips_amended", schema, ["trip_id"])
         self._quarantine = AppendTable(spark, f"{path}/quarantine", schema)
 
     def amend(self, amendments: DataFrame) -> None:
         """Update, insert and delete trips, and quarantine the amendments of unknown kind once each."""
-        refused = amendments.where(~is_applicable()).dropDuplicates(["amendment_id"])
-        newly_refused = refused.join(self._quarantine.read().select("amendment_id"), "amendment_id", "anti")
+        known = self._quarantine.read().select("amendment_id")
+        newly_refused = refused_amendments(amendments).join(known, "amendment_id", "anti")
         self._quarantine.write(newly_refused, self._quarantine.latest_version() + 1)
 
-        version = self._snapshots.latest_version()
-        current = self._snapshot(version)
-        contenders = amendments.unionByName(current.where("amendment_id IS NOT NULL"))
-        self._snapshots.write(overlay(current, contenders), version + 1)
+        version = self._winners.latest_version()
+        earlier = self._winners.read(version, touched_by(amendments, ["trip_id"]))
+        self._winners.write(winning_amendments(amendments.unionByName(earlier)), version + 1)
 
     def read(self) -> DataFrame:
         """The trips as they stand, each with the `amendment_id` that last replaced it, if any."""
-        latest = self._snapshot(self._snapshots.latest_version())
-        return standing(latest).select("trip_id", *TRIP_FIELDS, "amendment_id")
+        winners = self._winners.read()
+        untouched = Lookup.of_stored(winners.select("trip_id")).join_to(self._original, ["trip_id"], "anti")
+        standing = untouched.unionByName(winners.where("change_kind = 'replace'"), allowMissingColumns=True)
+        return standing.select("trip_id", *TRIP_FIELDS, "amendment_id")
+
+    def editions(self, amendments: DataFrame) -> DataFrame:
+        """The `REPORT_FIELDS` that the trips named by some amendments have, or have had at any time."""
+        original, amended = (rows.select("trip_id", *REPORT_FIELDS) for rows in (self._original, self._winners.history()))
+        return touched_by(amendments, ["trip_id"])(original.union(amended))
 
     def quarantine(self) -> DataFrame:
         """The amendments that could not be applied."""
         return self._quarantine.read()
 
-    def _snapshot(self, version: int) -> DataFrame:
-        return self._original if version == NO_VERSION else self._snapshots.read_version(version)
-
 
 class PublishedReports:
     """The rows of both reports in one stored table that can be restated."""
@@ -89,13 +88,19 @@ class PublishedReports:
     def publish(self, trips: DataFrame) -> None:
         """Store the first edition. Does nothing once there is one."""
         if self._table.latest_version() == NO_VERSION:
-            self._table.write(_report_rows(trips), 0)
+            self._table.write(report_rows(trips), 0)
 
-    def restate(self, trips: DataFrame) -> DataFrame:
-        """Bring the reports in line with `trips`, writing only the rows that differ, and return those changes."""
+    def restate(self, trips: DataFrame, changed: DataFrame) -> DataFrame:
+        """Bring the reports in line with `trips`, writing only the rows that differ, and return those changes.
+
+        `changed` holds the trips that were changed, both as they were and as they are. Only their windows are redone.
+        """
+        changed = materialize(changed)
+        affected = touched_by(_counted(changed), REPORT_ROW)
+        nearby = near_in_time(trips, changed, max(rule.window for rule in BOTH_REPORTS))
         version = self._table.latest_version()
-        old = self._table.read(version).select(*REPORT_ROW, F.struct(*FIGURES).alias("old"))
-        new = _report_rows(trips).select(*REPORT_ROW, F.struct(*FIGURES).alias("new"))
+        old = self._table.read(version, affected).select(*REPORT_ROW, F.struct(*FIGURES).alias("old"))
+        new = report_rows(nearby, affected).select(*REPORT_ROW, F.struct(*FIGURES).alias("new"))
         changes = materialize(old.join(new, list(REPORT_ROW), "full").where("old IS DISTINCT FROM new"))
         self._table.write(changes.selectExpr(*REPORT_ROW, "new.*", "new IS NULL AS is_deleted"), version + 1)
         return changes.selectExpr(
@@ -112,27 +117,28 @@ class PublishedReports:
         return self._table.read()
 
 
-def _report_rows(trips: DataFrame) -> DataFrame:
-    reaches_bar = [(F.col("report_name") == rule.name) & rule.is_reported(F.col("total")) for rule in BOTH_REPORTS]
-    return (
-        in_report_windows(trips, BOTH_REPORTS, lambda rule: rule.counts())
-        .groupBy(*REPORT_ROW)
-        .agg(*figures(F.col("contribution")))
-        .where(reduce(or_, reaches_bar))
-    )
+def _counted(trips: DataFrame) -> DataFrame:
+    return in_report_windows(trips, BOTH_REPORTS, lambda rule: rule.counts())
+
+
+def report_rows(trips: DataFrame, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+    """The rows of both reports from one scan. `narrow` may drop whole windows before they are aggregated."""
+    totals = narrow(_counted(trips)).groupBy(*REPORT_ROW).agg(*figures(F.col("contribution")))
+    return totals.where(under_own_rule(lambda rule: rule.is_reported(F.col("total"))))
 
 
-def apply_trip_amendments(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Merge the amendments into a new snapshot of the archive and return that snapshot."""
-    archive = AmendableArchive(read_table(spark, sf_dir, "trips"), new_folder(spark, "archive"))
+def apply_trip_amendments(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the amendments into the stored archive and return the trips as they then stand."""
+    archive = AmendableArchive(read_table(spark, sf_dir, "trips"), output or new_folder(spark, "archive"))
     archive.amend(read_table(spark, sf_dir, "trip_amendments"))
     return archive.read()
 
 
-def restate_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
+def restate_reports(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Publish both reports of the archive, restate them for the amendments, and return the rows that changed."""
-    trips = read_table(spark, sf_dir, "trips").select("trip_id", *REPORT_FIELDS)
-    amendments = read_table(spark, sf_dir, "trip_amendments").select(*AMENDMENT_COLUMNS, *trips.columns)
-    reports = PublishedReports(spark, new_folder(spark, "reports"))
+    trips, amendments = read_table(spark, sf_dir, "trips"), read_table(spark, sf_dir, "trip_amendments")
+    home = output or new_folder(spark, "restated")
+    archive, reports = AmendableArchive(trips, home), PublishedReports(spark, f"{home}/reports")
     reports.publish(trips)
-    return reports.restate(standing(overlay(trips, amendments)))
+    archive.amend(amendments)
+    return reports.restate(archive.read(), archive.editions(amendments))

@@ -43,8 +43,8 @@ def dedupe_trips(spark: SparkSession, sf_dir: str, output: str | None = None) ->
     return publish_table(distinct_trips(read_table(spark, sf_dir, "trips")), output)
 
 
-def append_new_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
+def append_new_trips(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Offer the feed to a copy of the archive and return the trips that were added."""
-    archive = GrowingArchive(spark, new_folder(spark, "archive"))
+    archive = GrowingArchive(spark, output or new_folder(spark, "archive"))
     archive.seed(read_table(spark, sf_dir, "trips"))
     return archive.offer(read_table(spark, sf_dir, "trip_feed"))

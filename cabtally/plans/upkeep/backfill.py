@@ -63,11 +63,19 @@ class DailyAirportReport:
 
 
 def backfill_airport_days(
-    spark: SparkSession, sf_dir: str, first_day: date = date(2024, 10, 28), last_day: date = date(2024, 11, 3)
+    spark: SparkSession,
+    sf_dir: str,
+    first_day: date = date(2024, 10, 28),
+    last_day: date = date(2024, 11, 3),
+    output: str | None = None,
 ) -> DataFrame:
-    """Store the archive's airport report, redo a range of days without resent trips, and return the whole report."""
+    """Redo a range of days of the stored airport report without resent trips, and return the whole report.
+
+    If there is no stored report yet, that of the archive is stored first.
+    """
     trips = read_table(spark, sf_dir, "trips")
-    report = DailyAirportReport(spark, new_folder(spark, "airport-days"))
-    report.write(trips)
+    report = DailyAirportReport(spark, output or new_folder(spark, "airport-days"))
+    if not files.is_complete(spark, report.path):
+        report.write(trips)
     report.backfill(trips, first_day, last_day)
     return report.read()

@@ -53,18 +53,18 @@ class MergedReport:
         return report.select(*VENDOR_WINDOW, *self._rule.columns[1:], action.alias("merge_action"))
 
 
-def _merge_feed_into_archive_report(spark: SparkSession, sf_dir: str, rule: ReportRule) -> DataFrame:
-    report = MergedReport(spark, new_folder(spark, "merged"), rule)
+def _merge_archive_and_feed(spark: SparkSession, sf_dir: str, rule: ReportRule, output: str | None) -> DataFrame:
+    report = MergedReport(spark, output or new_folder(spark, "merged"), rule)
     report.merge(read_table(spark, sf_dir, "trips"), "archive")
     report.merge(read_table(spark, sf_dir, "trip_feed").select("message_id", *REPORT_FIELDS).distinct(), "feed")
     return report.read()
 
 
-def merge_airport_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+def merge_airport_report(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Store the archive's airport report, merge the feed in with each message once, and return the report."""
-    return _merge_feed_into_archive_report(spark, sf_dir, AIRPORT)
+    return _merge_archive_and_feed(spark, sf_dir, AIRPORT, output)
 
 
-def merge_long_trip_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+def merge_long_trip_report(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Store the archive's long-trip windows, merge the feed in with each message once, and return the report."""
-    return _merge_feed_into_archive_report(spark, sf_dir, LONG_TRIP)
+    return _merge_archive_and_feed(spark, sf_dir, LONG_TRIP, output)

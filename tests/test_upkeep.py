@@ -4,6 +4,7 @@ import math
 from collections import Counter
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
 from cabtally.operators import joins
@@ -11,10 +12,11 @@ from cabtally.operators.copies import new_trips
 from cabtally.plans.upkeep.amendments import AmendableArchive, PublishedReports
 from cabtally.plans.upkeep.archive import GrowingArchive, distinct_trips
 from cabtally.plans.upkeep.backfill import DailyAirportReport
+from cabtally.plans.upkeep.consolidation import consolidate_and_report
 from cabtally.plans.upkeep.merge import MergedReport
 from cabtally.rules import LONG_TRIP
 from cabtally.sources.versioned import KeyedTable
-from tests.builders import at, frame, rows_of, trip
+from tests.builders import as_line, at, frame, rows_of, trip, write_tables
 from tests.failures import Crash, crashing_write
 
 
@@ -78,13 +80,66 @@ def test_restating_applies_additions_changes_and_removals_to_the_stored_reports(
     reports.publish(frame(spark, [trip()] * 5))
     amended = frame(spark, [trip()] * 4 + [trip(vendor_id=2)])
 
-    assert rows_of(reports.restate(amended), "report_name", "vendor_id", "restatement", "old_total", "new_total") == [
+    changes = reports.restate(amended, frame(spark, [trip(), trip(vendor_id=2)]))
+    assert rows_of(changes, "report_name", "vendor_id", "restatement", "old_total", "new_total") == [
         ("airport", 1, "changed", 10, 8),
         ("airport", 2, "added", None, 2),
         ("long_trip", 1, "removed", 5, None),
     ]
     assert rows_of(reports.read(), "report_name", "vendor_id", "total") == [("airport", 1, 8), ("airport", 2, 2)]
-    assert reports.restate(amended).isEmpty()
+    assert reports.restate(amended, amended).isEmpty()
+
+
+def test_one_amendment_writes_one_row_and_leaves_every_earlier_file_alone(spark, tmp_path):
+    archive = AmendableArchive(frame(spark, [trip()] * 500), str(tmp_path))
+    many = [amendment(number, number, "11:00", "replace") for number in range(1, 51)]
+    archive.amend(frame(spark, many, "trip_amendments"))
+    earlier = {path: path.stat().st_mtime_ns for path in tmp_path.rglob("part-*")}
+
+    archive.amend(frame(spark, [amendment(99, 7, "12:00", "void")], "trip_amendments"))
+    assert {path: path.stat().st_mtime_ns for path in earlier} == earlier
+    assert sum(pq.read_metadata(path).num_rows for path in set(tmp_path.rglob("part-*")) - set(earlier)) == 1
+    assert archive.read().count() == 499
+
+
+def test_restating_aggregates_only_the_windows_that_an_amended_trip_has_been_in(spark, tmp_path):
+    trips = frame(spark, [trip("00:10", 5), trip("01:10", 5), trip("02:10", 5)])
+    archive, reports = AmendableArchive(trips, f"{tmp_path}/archive"), PublishedReports(spark, f"{tmp_path}/reports")
+    # The stored row of the middle hour is deliberately wrong, and stays so unless that hour is aggregated again.
+    reports.publish(trips.union(frame(spark, [trip("01:20", 5)])))
+
+    for number, pickup in enumerate(("02:20", "05:20")):
+        moved = frame(spark, [amendment(number, 1, "12:00", "replace", pickup=pickup, minutes=5)], "trip_amendments")
+        archive.amend(moved)
+        reports.restate(archive.read(), archive.editions(moved))
+    assert rows_of(reports.read(), "window_start", "total") == [(at("01:00"), 4), (at("02:00"), 2), (at("05:00"), 2)]
+
+
+def test_consolidation_counts_each_trip_once_and_no_replay_undoes_an_amendment(spark, tmp_path):
+    kept, voided, replaced, fed, landed = (trip(passenger_count=count) for count in (2, 30, 400, 5000, 60_000))
+    amendments = [
+        amendment(1, 3, "12:00", "void"),
+        amendment(2, 4, "12:00", "replace", passenger_count=700_000),
+        amendment(3, 1, "12:00", "Void"),
+    ]
+    # The last line is deliberately not a trip.
+    texts = [*map(as_line, (kept, replaced, fed, landed, landed)), "junk"]
+    folder = write_tables(
+        tmp_path / "tables",
+        trips=[kept, kept, voided, replaced, trip(vendor_id=None)],
+        trip_amendments=amendments,
+        trip_feed=[{**row, "received_ts": at("09:00")} for row in (voided, fed, fed)],
+        trip_lines=[{"file_name": "a.csv", "line_text": text} for text in texts],
+    )
+    out = tmp_path / "out"
+    for _ in range(2):
+        assert rows_of(consolidate_and_report(spark, folder, str(out)), "report_name", "report_total") == [
+            ("airport", 765_002)
+        ]
+    assert pq.read_table(out / "trips").shape == (5, 18)
+    assert pq.read_table(out / "quarantine/amendments")["amendment_id"].to_pylist() == [3]
+    assert rows_of(spark.read.text(f"{out}/quarantine/lines")) == [("junk",)]
+    assert (out / "jfkTrips.csv").read_text().endswith(",765002)\n")
 
 
 def test_a_delivery_is_merged_once_even_after_a_crash(spark, tmp_path):
