@@ -6,12 +6,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from cabtally.catalog import FEED_JOBS, summary, table_jobs
+from cabtally.catalog import FEED_JOBS, keeps_output, summary, table_jobs
 from cabtally.functions.times import MINUTE
 from cabtally.operators.parsing import InvalidLineError
 from cabtally.plans.ingest.load import load_files
 from cabtally.plans.reports.batch import Reading
 from cabtally.plans.reports.file_job import ReportFiles, write_reports
+from cabtally.plans.reports.file_order import write_reports_per_file
 from cabtally.rules import AIRPORT, LONG_TRIP, AirportRule, LongTripRule
 from cabtally.session import build_session
 from cabtally.sources.parquet import write_parquet
@@ -32,7 +33,10 @@ RULE_OPTIONS = (
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command and return the exit status."""
-    options = _parser().parse_args(arguments)
+    parser = _parser()
+    options = parser.parse_args(arguments)
+    if options.command == "run" and options.store and not keeps_output(table_jobs()[options.job]):
+        parser.error(f"{options.job} has no files or tables of its own to store")
     if options.command == "list":
         for name, job in sorted(table_jobs().items()):
             print(f"{name:32} {summary(job)}")
@@ -40,7 +44,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     try:
         options.run(spark or build_session(), options)
     except InvalidLineError as error:
-        print(f"Invalid line, nothing was written: {error}", file=sys.stderr)
+        print(f"Invalid line, nothing of its batch was written: {error}", file=sys.stderr)
         return 1
     return 0
 
@@ -50,21 +54,26 @@ def _reports(spark: SparkSession, options: argparse.Namespace) -> None:
     write_reports(spark, options.input, options.output, options.reading, options.strict, _report_files(options))
 
 
+def _file_reports(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write both reports for each text file on its own: in line order, without late trips, in the literal reading."""
+    write_reports_per_file(spark, options.input, options.output, options.strict, _report_files(options))
+
+
 def _load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Read trip text files and write a typed trip table and its quarantine, replacing earlier output."""
-    load_files(spark, options.input, options.output, options.zone)
+    load_files(spark, options.input, options.output, options.zone, options.strict)
 
 
 def _stream_reports(spark: SparkSession, options: argparse.Namespace) -> None:
     """Read the text files that arrived since the last run, and write both report files over all files so far."""
-    reports = _report_files(options)
-    job = _stream(StreamingReportFiles, spark, options, reports=reports, publish_every_batch=options.follow)
+    settings = {"reports": _report_files(options), "reading": options.reading, "strict": options.strict}
+    job = _stream(StreamingReportFiles, spark, options, **settings, publish_every_batch=options.follow)
     _advance(job, options.follow, input_ends=True)
 
 
 def _stream_load(spark: SparkSession, options: argparse.Namespace) -> None:
     """Append the text files that arrived since the last run to a typed trip table and its quarantine."""
-    _advance(_stream(StreamingLoad, spark, options, zone=options.zone), options.follow)
+    _advance(_stream(StreamingLoad, spark, options, zone=options.zone, strict=options.strict), options.follow)
 
 
 def _stream_feed(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -77,7 +86,8 @@ def _stream_feed(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run one of the listed jobs over a data folder, and show or write its result."""
-    result = table_jobs()[options.job](spark, options.data)
+    store = {"output": options.store} if options.store else {}
+    result = table_jobs()[options.job](spark, options.data, **store)
     if options.output:
         write_parquet(result, options.output, "overwrite" if options.replace else "error")
     else:
@@ -86,7 +96,7 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _advance(job: StreamJob, follow: bool, input_ends: bool = False) -> None:
     if follow:
-        job.start().awaitTermination()
+        job.run()
     elif input_ends:
         job.finish()
     else:
@@ -108,10 +118,13 @@ def _report_files(options: argparse.Namespace) -> ReportFiles:
 
 
 def _parser() -> argparse.ArgumentParser:
-    paths, text, rules, resumable = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    paths, text, rules, readings, resumable = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     paths.add_argument("--input", required=True, help="folder of input files; batch jobs also take one file")
     paths.add_argument("--output", required=True, help="folder to write to")
     text.add_argument("--zone", default="UTC", help="time zone of the times in the files (default: %(default)s)")
+    text.add_argument("--strict", action="store_true", help="fail on any invalid line instead of setting it aside")
+    choices = [reading.value for reading in Reading]
+    readings.add_argument("--reading", choices=choices, default=Reading.DOCUMENTED, help="how long trips are counted")
     for option, default, meaning in RULE_OPTIONS:
         rules.add_argument(option, type=int, default=default, metavar="N", help=f"{meaning} (default: %(default)s)")
     rules.add_argument("--parts", action="store_true", help="write each report as a folder of part files")
@@ -127,13 +140,10 @@ def _parser() -> argparse.ArgumentParser:
         command.set_defaults(run=run)
         return command
 
-    reports = add_command("reports", _reports, paths, text, rules)
-    readings = [reading.value for reading in Reading]
-    reports.add_argument("--reading", choices=readings, default=Reading.DOCUMENTED, help="how long trips are counted")
-    reports.add_argument("--strict", action="store_true", help="fail on any invalid line instead of setting it aside")
-
+    add_command("reports", _reports, paths, text, rules, readings)
+    add_command("file-reports", _file_reports, paths, text, rules)
     add_command("load", _load, paths, text)
-    add_command("stream-reports", _stream_reports, paths, resumable, text, rules)
+    add_command("stream-reports", _stream_reports, paths, resumable, text, rules, readings)
     add_command("stream-load", _stream_load, paths, resumable, text)
 
     feed = add_command("stream-feed", _stream_feed, paths, resumable)
@@ -147,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder that holds the input tables")
     run.add_argument("--output", help="folder for the result as Parquet; without it, the first rows are shown")
     run.add_argument("--replace", action="store_true", help="replace the output if it exists")
+    run.add_argument("--store", help="lasting folder for the job's own files and tables, which otherwise go to scratch")
     return parser
 
 

@@ -12,8 +12,10 @@ from cabtally import learning, plans, streaming
 from cabtally.functions.times import HOUR
 from cabtally.rules import AIRPORT, LONG_TRIP
 from cabtally.streaming.alerts import EarlyAlerts, VendorSilences
-from cabtally.streaming.arrival_order import ArrivalOrderReport, LateTrips, LiteralLongTripReport
+from cabtally.streaming.arrival_order import ArrivalOrderReport, LiteralLongTripReport
 from cabtally.streaming.cleaning import FirstArrivals, ReversalMatches
+from cabtally.streaming.clock_guard import GuardedReports
+from cabtally.streaming.late_trips import DroppedTotals, LateTrips
 from cabtally.streaming.live_tables import AirportWaves, LiveReport, SlidingReport
 from cabtally.streaming.replay import JobFactory
 from cabtally.streaming.watermarked import WatermarkedReport
@@ -30,7 +32,9 @@ FEED_JOBS: dict[str, JobFactory] = {
     "long-trip-upsert": partial(LiveReport, rule=LONG_TRIP),
     "long-trip-sliding": partial(SlidingReport, rule=LONG_TRIP),
     "long-trip-early-alerts": EarlyAlerts,
+    "guarded-reports": GuardedReports,
     "late-trips": LateTrips,
+    "dropped-totals": DroppedTotals,
     "dedupe-trips": FirstArrivals,
     "reversal-matches": ReversalMatches,
     "vendor-silences": VendorSilences,
@@ -55,3 +59,8 @@ def table_jobs() -> dict[str, Callable[..., DataFrame]]:
 def summary(job: Callable[..., DataFrame]) -> str:
     """What a job does, in one line."""
     return inspect.getdoc(job).splitlines()[0]
+
+
+def keeps_output(job: Callable[..., DataFrame]) -> bool:
+    """Whether a job writes files or tables of its own, and takes the folder for them as `output`."""
+    return "output" in inspect.signature(job).parameters

@@ -5,31 +5,43 @@ plus the allowed delay. So it is enough to know that closing message for every w
 if it arrives after the one for its own window.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cabtally.functions.times import elapsed, micros, whole
 from cabtally.operators.joins import Lookup
-from cabtally.schema import ARRIVAL_ORDER
 
 WITHOUT_DELAY = {"closing": timedelta(0)}
 
 
-def window_closings(messages: DataFrame, window: timedelta, delays: Mapping[str, timedelta] = WITHOUT_DELAY) -> Lookup:
+def arrival_number(major: Column, minor: Column) -> Column:
+    """Two 64-bit integers as one `arrival` that sorts as they do. Unlike a struct, it is aggregated without a sort."""
+    return (major.cast("decimal(19, 0)") * Decimal(2**64) + minor.cast("decimal(19, 0)")).alias("arrival")
+
+
+def feed_arrival() -> Column:
+    """The `arrival` of a message of a feed."""
+    return arrival_number(F.unix_micros("received_ts"), F.col("message_id"))
+
+
+def window_closings(
+    messages: DataFrame, window: timedelta, delays: Mapping[str, timedelta] = WITHOUT_DELAY, keys: Sequence[str] = ()
+) -> DataFrame:
     """Per `window_start`, a column for each named delay: the arrival that closed the window, or null if none did.
 
-    `messages` needs `window_start`, `pickup_ts`, `received_ts` and `message_id`. The one ordered step sees a
-    single row per window of the calendar, however many messages and vendors there are.
+    `messages` needs `window_start`, `pickup_ts` and `arrival`. Those with different `keys` never close each other's
+    windows. The one ordered step sees a single row per window of the calendar, however many messages there are.
     """
     offsets = sorted({micros(delay % window) for delay in delays.values()} | {0})
     into_window = elapsed("window_start", "pickup_ts")
-    firsts = messages.groupBy("window_start").agg(
-        *[F.min(F.when(into_window >= offset, F.struct(*ARRIVAL_ORDER))).alias(f"from_{offset}") for offset in offsets]
+    firsts = messages.groupBy(*keys, "window_start").agg(
+        *[F.min(F.when(into_window >= offset, F.col("arrival"))).alias(f"from_{offset}") for offset in offsets]
     )
-    newest_first = Window.orderBy(whole(F.unix_micros("window_start"), window).desc())
+    newest_first = Window.partitionBy(*keys).orderBy(whole(F.unix_micros("window_start"), window).desc())
 
     def closing(delay: timedelta) -> Column:
         # The deadline lies within the window this many ahead. Any pickup of a still later window is past it too.
@@ -38,14 +50,16 @@ def window_closings(messages: DataFrame, window: timedelta, delays: Mapping[str,
         beyond = F.min("from_0").over(newest_first.rangeBetween(Window.unboundedPreceding, -ahead - 1))
         return F.least(within, beyond)
 
-    return Lookup.of(firsts.select("window_start", *[closing(delay).alias(name) for name, delay in delays.items()]))
+    return firsts.select(*keys, "window_start", *[closing(delay).alias(name) for name, delay in delays.items()])
 
 
-def with_closings(rows: DataFrame, closings: Lookup) -> DataFrame:
-    """Add the `window_closings` of each row's window."""
-    return closings.join_to(rows, ["window_start"])
+def with_closings(
+    messages: DataFrame, window: timedelta, delays: Mapping[str, timedelta] = WITHOUT_DELAY, keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add to each message the `window_closings` of its window."""
+    return Lookup.of(window_closings(messages, window, delays, keys)).join_to(messages, [*keys, "window_start"])
 
 
 def is_late(closing: str = "closing") -> Column:
     """Whether a message arrived after the closing held in a column of `window_closings`."""
-    return F.coalesce(F.struct(*ARRIVAL_ORDER) > F.col(closing), F.lit(False))
+    return F.coalesce(F.col("arrival") > F.col(closing), F.lit(False))

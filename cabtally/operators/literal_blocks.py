@@ -1,104 +1,124 @@
-"""Task-side helpers that fold the long trips of a crowded window in parallel.
+"""Task-side helpers that fold sorted trips in parallel, however the ends of tasks and batches cut through a window.
 
-A block of consecutive trips does not know the state that will enter it. But that state can stop being long
-only at a trip that widens the block's own span, and from the restart on the outcome depends on the block
-alone. So a block is summarised as a few stretches, each ending at such a trip, together with the outcome of
-a restart at the stretch's first trip. That typically leaves one row in a thousand to be chained in order.
+The trips of one window within one batch are a block. All blocks of a batch are folded at once, as if each began its
+window. Only the first may not, and it cannot know the state that will enter it. But that state can stop being long only
+after a trip that widens the block's own span, and from a restart on the outcome depends on the block alone. So it lists
+those *turns*, and chaining a state through the block is one search of that list.
 """
 
-import sys
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import attrgetter
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
+import pyarrow as pa
+import pyarrow.compute as pc
 
-# Shipped with the tasks, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from cabtally.functions.shipping import ship_with_tasks
 
-KEYS = ("vendor_id", "window_micros")
-STEP_COLUMNS = (*KEYS, "major", "minor", "start", "finish", "total")
-STEP_SCHEMA = "vendor_id int, window_micros long, major long, minor long, start long, finish long, total long"
-STRETCH_SCHEMA = f"{STEP_SCHEMA}, serial long, block long, fresh_start long, fresh_finish long, fresh_total long"
+ship_with_tasks(__name__)
 
+STATE = ("start", "finish", "total")
 HOUR_MICROS = 3_600_000_000
 
+# A short trip widens no span, as if it started at this time and finished at its negative.
+FAR_OFF = np.iinfo(np.int64).max
 
-def summarise(batches: Iterable[pd.DataFrame], min_micros: int) -> Iterator[pd.DataFrame]:
-    """Turn sorted long trips into stretches. The trips of one window within one batch are a block."""
+
+def summarise(batches: Iterable[pa.RecordBatch], keys: Sequence[str], min_micros: int) -> Iterator[pa.RecordBatch]:
+    """A row per block: its keys, its outcome if it begins its window, the `serial` of its first trip, and its `turns`."""
+    for batch in batches:
+        start, finish, total = (batch[name].to_numpy() for name in STATE)
+        lows, highs = np.where(total > 0, start, FAR_OFF), np.where(total > 0, finish, -FAR_OFF)
+        firsts = np.flatnonzero(_opens_window(batch, keys))
+        sizes = np.diff(firsts, append=len(batch))
+        outcomes = _outcomes(start, finish, lows, highs, total, np.repeat(firsts + sizes, sizes), min_micros)
+        turns = _turns(*(each[: sizes[0]] for each in (lows, highs, total, outcomes)))
+        blocks = _with_states(batch.select(keys).take(firsts), outcomes[firsts])
+        blocks = blocks.append_column("serial", batch["serial"].take(firsts))
+        yield blocks.append_column("turns", pa.array([turns.tobytes(), *[None] * (len(firsts) - 1)]))
+
+
+def chain(batches: Iterable[pa.RecordBatch], keys: Sequence[str], min_micros: int) -> Iterator[pa.RecordBatch]:
+    """Stream through sorted blocks, giving each window's final state. A window of one block just passes through."""
+    last_window = None
     for batch in batches:
-        for _, block in batch.groupby(list(KEYS), sort=False):
-            start, finish, total = (block[name].to_numpy() for name in ("start", "finish", "total"))
-            width = np.maximum.accumulate(finish) - np.minimum.accumulate(start)
-            widens = np.diff(width, prepend=-1) > 0
-            firsts = np.flatnonzero(np.append(True, widens[:-1]))
-            fresh_start, fresh_finish, fresh_total = _outcomes(start, finish, total, min_micros)
-            yield block.iloc[firsts].assign(
-                major=block["major"].iat[-1],
-                minor=block["minor"].iat[-1],
-                start=np.minimum.reduceat(start, firsts),
-                finish=np.maximum.reduceat(finish, firsts),
-                total=np.add.reduceat(total, firsts),
-                block=block["serial"].iat[0],
-                fresh_start=fresh_start[firsts],
-                fresh_finish=fresh_finish[firsts],
-                fresh_total=fresh_total[firsts],
-            )
-
-
-def chain(batches: Iterable[pd.DataFrame], min_micros: int) -> Iterator[pd.DataFrame]:
-    """Stream through sorted stretches, giving each window's state after its last long trip, placed as that trip."""
-    stretches = (stretch for batch in batches for stretch in batch.itertuples(index=False))
-    for key, of_window in groupby(stretches, attrgetter(*KEYS)):
-        start, finish, total, settled_block = 0, 0, 0, None
-        for stretch in of_window:
-            if stretch.block == settled_block:
-                continue
-            if _is_long(finish - start, min_micros):
-                start, finish, total = min(start, stretch.start), max(finish, stretch.finish), total + stretch.total
-            else:
-                start, finish, total = stretch.fresh_start, stretch.fresh_finish, stretch.fresh_total
-                settled_block = stretch.block
-        yield pd.DataFrame([(*key, stretch.major, stretch.minor, start, finish, total)], columns=STEP_COLUMNS)
-
-
-def _is_long(span: np.ndarray | int, min_micros: int) -> np.ndarray | bool:
+        blocks = batch.select([*keys, *STATE])
+        if last_window is not None:
+            blocks = pa.concat_batches([last_window.cast(blocks.schema), blocks])
+        opens = _opens_window(blocks, keys)
+        states, windows = np.column_stack([blocks[name] for name in STATE])[opens], np.cumsum(opens) - 1
+        for block in np.flatnonzero(~opens):
+            turns = np.frombuffer(batch["turns"][block - len(blocks)].as_buffer(), np.int64).reshape(-1, 2, len(STATE))
+            states[windows[block]] = _after_block(states[windows[block]], turns, min_micros)
+        folded = _with_states(blocks.select(keys).filter(opens), states)
+        yield folded[:-1]
+        last_window = folded[-1:]
+    if last_window is not None:
+        yield last_window
+
+
+def _opens_window(rows: pa.RecordBatch, keys: Sequence[str]) -> np.ndarray:
+    changes = [pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy(zero_copy_only=False) for key in keys]
+    return np.append(True, np.any(changes, axis=0))
+
+
+def _with_states(keys: pa.RecordBatch, states: np.ndarray) -> pa.RecordBatch:
+    return pa.record_batch([*keys.columns, *states.T], [*keys.column_names, *STATE])
+
+
+def _is_long(span: np.ndarray, min_micros: int) -> np.ndarray:
     return (span > 0) & (span % HOUR_MICROS >= min_micros)
 
 
-def _outcomes(start: np.ndarray, finish: np.ndarray, total: np.ndarray, min_micros: int) -> tuple[np.ndarray, ...]:
-    """For every trip of a block, the state at the block's end if the count starts afresh from that trip."""
-    size = len(start)
-    low, high, stop = _runs(start, finish, min_micros)
-    last_run = np.where(stop < size, stop, np.arange(size))
-    for _ in range(size.bit_length()):
-        last_run = last_run[last_run]
-    remaining = np.cumsum(total[::-1])[::-1]
-    return low[last_run], high[last_run], remaining[last_run]
+def _turns(lows: np.ndarray, highs: np.ndarray, total: np.ndarray, outcomes: np.ndarray) -> np.ndarray:
+    """At each turn of a block, and at its end: what the block has added so far, and the outcome of restarting there."""
+    so_far = np.column_stack([np.minimum.accumulate(lows), np.maximum.accumulate(highs), np.cumsum(total)])
+    added = np.vstack([[FAR_OFF, -FAR_OFF, 0], so_far])
+    is_turn = np.append(True, (added[1:, :2] != added[:-1, :2]).any(axis=1))
+    is_turn[-1] = True
+    return np.stack([added[is_turn], outcomes.take(np.flatnonzero(is_turn), axis=0, mode="clip")], axis=1)
 
 
-def _runs(start: np.ndarray, finish: np.ndarray, min_micros: int) -> tuple[np.ndarray, ...]:
-    """For every trip, the span of the count that starts from it and the position at which that count stops.
+def _after_block(state: np.ndarray, turns: np.ndarray, min_micros: int) -> np.ndarray:
+    (start, finish, total), (lows, highs, added) = state, turns[:, 0].T
+    lows, highs = np.minimum(start, lows), np.maximum(finish, highs)
+    restarts = np.flatnonzero(~_is_long(highs - lows, min_micros)[:-1])
+    return turns[restarts[0], 1] if len(restarts) else np.array([lows[-1], highs[-1], total + added[-1]])
 
-    A long span stays long until it reaches its next whole hour, so a run skips ahead in powers of two.
+
+def _outcomes(
+    start: np.ndarray,
+    finish: np.ndarray,
+    lows: np.ndarray,
+    highs: np.ndarray,
+    total: np.ndarray,
+    block_ends: np.ndarray,
+    min_micros: int,
+) -> np.ndarray:
+    """For every trip, the state at the end of its block if the count starts afresh from that trip.
+
+    A run lasts from a fresh start to the next restart. A long span stays long until it reaches its next whole hour,
+    so a run skips ahead in powers of two, and pointer doubling then leads from each run to the last of its block.
     """
-    size = len(start)
-    skips = [(1, start, finish)]
-    while 2 * skips[-1][0] < size:
-        length, lows, highs = skips[-1]
-        lows, highs = np.minimum(lows[:-length], lows[length:]), np.maximum(highs[:-length], highs[length:])
-        skips.append((2 * length, lows, highs))
-
-    low, high, stop = start, finish, np.arange(1, size + 1)
-    while (goes_on := (stop < size) & _is_long(high - low, min_micros)).any():
+    places = np.arange(len(start))
+    levels = int((block_ends - places).max()).bit_length()
+    skips = [(1, lows, highs)]
+    for _ in range(levels - 1):
+        length, low, high = skips[-1]
+        skips.append((2 * length, np.minimum(low[:-length], low[length:]), np.maximum(high[:-length], high[length:])))
+
+    start, finish, stop, runs = start.copy(), finish.copy(), places + 1, places
+    while len(runs := runs[(stop[runs] < block_ends[runs]) & _is_long(finish[runs] - start[runs], min_micros)]):
+        low, high, at, end = start[runs], finish[runs], stop[runs], block_ends[runs]
         next_hour = ((high - low) // HOUR_MICROS + 1) * HOUR_MICROS
-        for length, lows, highs in reversed(skips):
-            at = np.minimum(stop, size - length)
-            lower, higher = np.minimum(low, lows[at]), np.maximum(high, highs[at])
-            fits = goes_on & (stop + length < size) & (higher - lower < next_hour)
-            low, high, stop = np.where(fits, lower, low), np.where(fits, higher, high), stop + fits * length
-        stop = stop + goes_on
-        low, high = np.minimum(low, start[stop - 1]), np.maximum(high, finish[stop - 1])
-    return low, high, stop
+        for length, skipped_lows, skipped_highs in reversed(skips):
+            lower = np.minimum(low, skipped_lows.take(at, mode="clip"))
+            higher = np.maximum(high, skipped_highs.take(at, mode="clip"))
+            fits = (at + length < end) & (higher - lower < next_hour)
+            low, high, at = np.where(fits, lower, low), np.where(fits, higher, high), at + fits * length
+        start[runs], finish[runs], stop[runs] = np.minimum(low, lows[at]), np.maximum(high, highs[at]), at + 1
+
+    last_run = np.where(stop < block_ends, stop, places)
+    for _ in range(levels):
+        last_run = last_run[last_run]
+    counted = np.append(0, np.cumsum(total))
+    return np.column_stack([start[last_run], finish[last_run], counted[block_ends] - counted[last_run]])

@@ -4,35 +4,30 @@ It departs from the documented rule in two ways. A span of time loses its whole
 with the threshold, so 65 minutes are not long but 80 are. And the count of a window is a running one: it
 starts afresh from the next trip whenever the span of the trips counted so far is not long.
 
-The outcome depends on the order of the trips, so it is a fold and not an aggregate. Windows of checked size
-are folded as one array. A crowded window is first folded in parallel blocks by `literal_blocks`.
+The outcome depends on the order of the trips, so it is a fold and not an aggregate. The trips are sorted into ranges
+of equal size, whatever the size of a window, and folded there by `literal_blocks`.
 """
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.functions.times import HOUR, micros, trip_micros
-from cabtally.operators import literal_blocks
-from cabtally.operators.joins import Lookup
+from cabtally.operators.literal_blocks import STATE, chain, summarise
 from cabtally.operators.windows import in_windows
 from cabtally.rules import LONG_TRIP, LongTripRule
 from cabtally.schema import VENDOR_WINDOW
 from cabtally.sources.scratch import materialize
 
-# The most long trips of one vendor and window that are held as one array, which then takes a few megabytes.
-ARRAY_LIMIT = 50_000
-
-_KEYS = list(literal_blocks.KEYS)
-
 
 def is_literally_long(span_micros: Column, rule: LongTripRule = LONG_TRIP) -> Column:
     """Whether a span is positive and reaches the threshold after losing its whole hours."""
     return (span_micros > 0) & (span_micros % micros(HOUR) >= rule.min_micros)
 
 
-def single_trip_states(trips: DataFrame, rule: LongTripRule, *keep: str) -> DataFrame:
+def single_trip_states(trips: DataFrame, rule: LongTripRule, *keep: Column | str) -> DataFrame:
     """Each timed trip as the state that a count starting from it has: its own span, and a total of 1 or 0."""
     return in_windows(trips, rule.window).select(
         *VENDOR_WINDOW,
@@ -45,73 +40,41 @@ def single_trip_states(trips: DataFrame, rule: LongTripRule, *keep: str) -> Data
 
 def literal_totals(trips: DataFrame, rule: LongTripRule = LONG_TRIP) -> DataFrame:
     """The final state of every vendor and window, as window totals, taking trips by pickup and then dropoff."""
-    order = F.unix_micros("first_pickup_ts"), F.unix_micros("last_dropoff_ts")
-    return fold_states(single_trip_states(trips, rule), order, rule)
+    return fold_states(materialize(single_trip_states(trips, rule)), rule)
 
 
-def fold_states(states: DataFrame, order: tuple[Column, Column], rule: LongTripRule) -> DataFrame:
-    """Fold single-trip states per vendor and window in the order of two integers.
+def fold_states(
+    states: DataFrame, rule: LongTripRule, keys: Sequence[str] = VENDOR_WINDOW, order: Sequence[str] = ()
+) -> DataFrame:
+    """Fold the single-trip states of each window, which `keys` name, by the `order` columns, pickup and dropoff.
 
-    Rows that tie in the order must be equal. The first row of a window may be the outcome of an earlier fold.
+    The states are read more than once, so they should be stored. The first of a window may be an earlier outcome.
     """
-    steps = states.select(
-        "vendor_id",
-        F.unix_micros("window_start"),
-        *order,
-        F.unix_micros("first_pickup_ts"),
-        F.unix_micros("last_dropoff_ts"),
-        "total",
-    ).toDF(*literal_blocks.STEP_COLUMNS)
-
-    crowded = materialize(steps.where("total > 0").groupBy(*_KEYS).count().where(F.col("count") > ARRAY_LIMIT))
-    if not crowded.isEmpty():
-        marked = Lookup.of_stored(crowded).join_to(steps, _KEYS, "left")
-        is_split = F.expr("total > 0 AND count IS NOT NULL")
-        folded = _fold_in_blocks(marked.where(is_split).drop("count"), rule)
-        steps = marked.where(~is_split).drop("count").unionByName(folded)
-    return _fold_as_arrays(steps, rule)
-
-
-def _fold_as_arrays(steps: DataFrame, rule: LongTripRule) -> DataFrame:
-    def take(state: Column, step: Column) -> Column:
-        widened = F.struct(
-            step.major.alias("major"),
-            step.minor.alias("minor"),
-            F.least(state.start, step.start).alias("start"),
-            F.greatest(state.finish, step.finish).alias("finish"),
-            (state.total + step.total).alias("total"),
-        )
-        goes_on = is_literally_long(state.finish - state.start, rule)
-        return F.when(~goes_on, step).when(step.total == 0, state).otherwise(widened)
+    times = F.unix_micros("first_pickup_ts").alias("start"), F.unix_micros("last_dropoff_ts").alias("finish")
+    steps, order = states.select(*keys, *order, *times, "total"), [*order, "start", "finish"]
 
     # A short trip can only wipe a count that the next long trip would restart anyway, so only the last one matters.
-    step = "struct(major, minor, start, finish, total)"
-    needed = F.expr(f"concat(collect_list(IF(total > 0, {step}, NULL)), array(max(IF(total = 0, {step}, NULL))))")
-    in_order = steps.groupBy(*_KEYS).agg(F.sort_array(F.array_compact(needed)).alias("steps"))
-    final = F.aggregate(F.slice("steps", 2, F.size("steps")), F.get("steps", 0), take)
-
-    # As the output of a generator the fold is evaluated once, not again for each later filter on its fields.
-    return in_order.select(*_KEYS, F.inline(F.array(final))).selectExpr(
-        "vendor_id",
-        "timestamp_micros(window_micros) AS window_start",
-        "total",
-        "timestamp_micros(start) AS first_pickup_ts",
-        "timestamp_micros(finish) AS last_dropoff_ts",
-    )
-
-
-def _fold_in_blocks(long_steps: DataFrame, rule: LongTripRule) -> DataFrame:
-    # The input partition breaks ties, so that even copies of one trip can be spread over several ranges.
-    order = [*_KEYS, "major", "minor", "origin"]
-    stretches = (
-        long_steps.withColumn("origin", F.spark_partition_id())
-        .repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select(*literal_blocks.STEP_COLUMNS, F.monotonically_increasing_id().alias("serial"))
-        .mapInPandas(partial(literal_blocks.summarise, min_micros=rule.min_micros), literal_blocks.STRETCH_SCHEMA)
-    )
+    last_short = steps.where("total = 0").groupBy(*keys).agg(F.max(F.struct(*order, "total")).alias("last"))
+    needed = steps.where("total > 0").unionByName(last_short.select(*keys, "last.*"))
+
+    # A hash leads, as Spark sorts fastest when the first key decides. The input partition breaks ties, so that even
+    # the copies of one trip can be spread over several ranges.
+    window = [F.xxhash64(*keys), *keys]
+    schema = steps.select(*keys, *STATE).schema.toNullable().toDDL()
+    settings = {"keys": list(keys), "min_micros": rule.min_micros}
     return (
-        stretches.repartition(*_KEYS)
-        .sortWithinPartitions(*_KEYS, "serial")
-        .mapInPandas(partial(literal_blocks.chain, min_micros=rule.min_micros), literal_blocks.STEP_SCHEMA)
+        needed.withColumn("origin", F.spark_partition_id())
+        .repartitionByRange(*window, *order, "origin")
+        .sortWithinPartitions(*window, *order)
+        .select(*keys, *STATE, F.monotonically_increasing_id().alias("serial"))
+        .mapInArrow(partial(summarise, **settings), f"{schema}, serial bigint, turns binary")
+        .repartition(*keys)
+        .sortWithinPartitions(*window, "serial")
+        .mapInArrow(partial(chain, **settings), schema)
+        .select(
+            *keys,
+            "total",
+            F.timestamp_micros("start").alias("first_pickup_ts"),
+            F.timestamp_micros("finish").alias("last_dropoff_ts"),
+        )
     )

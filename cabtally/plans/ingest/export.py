@@ -61,12 +61,12 @@ def write_in_pickup_order(lines: DataFrame, output_dir: str, file_count: int) ->
     return numbered.select("replay_no", "line_id", calendar_day("pickup_ts").alias("pickup_day"), "line_text")
 
 
-def export_trip_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+def export_trip_lines(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the archive back out as the text that the report job takes, and return each trip's line."""
-    return export_trips(read_table(spark, sf_dir, "trips"), new_folder(spark, "export"))
+    return export_trips(read_table(spark, sf_dir, "trips"), output or new_folder(spark, "export"))
 
 
-def sort_lines_for_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
+def sort_lines_for_replay(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Rewrite the landed lines in ascending pickup order, so that replaying them as a stream drops nothing."""
-    lines = read_landed_lines(spark, sf_dir)
-    return write_in_pickup_order(lines, new_folder(spark, "sorted"), partitions_for(spark, sf_dir, "trip_lines"))
+    lines, output = read_landed_lines(spark, sf_dir), output or new_folder(spark, "sorted")
+    return write_in_pickup_order(lines, output, partitions_for(spark, sf_dir, "trip_lines"))

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cabtally.operators.parsing import invalid_lines, parse_lines
+from cabtally.operators.parsing import invalid_lines, parse_lines, require_valid
 from cabtally.schema import TRIP_FIELDS, TRIP_SCHEMA
 from cabtally.sources.parquet import write_parquet
 from cabtally.sources.replay import lines_as_files
@@ -46,9 +46,17 @@ class LoadedTrips:
         return self.outcomes().where("outcome = 'quarantined'").select("line_text")
 
 
-def load_files(spark: SparkSession, input_path: str, output_dir: str, zone: str = "UTC") -> LoadedTrips:
-    """Load a trip file or a folder of them into `output_dir`, replacing earlier output."""
-    write_parquet(sort_out(read_lines(spark, input_path), zone), output_dir, partition_by="outcome")
+def load_files(
+    spark: SparkSession, input_path: str, output_dir: str, zone: str = "UTC", strict: bool = False
+) -> LoadedTrips:
+    """Load a trip file or a folder of them into `output_dir`, replacing earlier output.
+
+    A strict load first reads the files to check them, and raises `InvalidLineError` before it has touched any output.
+    """
+    lines = read_lines(spark, input_path)
+    if strict:
+        require_valid(lines)
+    write_parquet(sort_out(lines, zone), output_dir, partition_by="outcome")
     return LoadedTrips(spark, output_dir)
 
 

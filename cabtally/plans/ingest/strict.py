@@ -62,8 +62,8 @@ class StrictLoader:
         return self._ledger.read().join(found, "file_name", "left").fillna({"loaded_trips": 0})
 
 
-def strict_file_load(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Offer the landed files to an empty trip table and state which were loaded and which rejected."""
-    loader = StrictLoader(spark, new_folder(spark, "strict-load"))
+def strict_file_load(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Offer the landed files to a trip table and state which were loaded and which rejected."""
+    loader = StrictLoader(spark, output or new_folder(spark, "strict-load"))
     loader.offer(read_landed_lines(spark, sf_dir))
     return loader.statement()

@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.functions.times import MINUTE, elapsed, whole
+from cabtally.functions.times import MINUTE, elapsed, floor_to, whole
 from cabtally.operators.joins import Lookup
-from cabtally.operators.lateness import is_late, window_closings, with_closings
+from cabtally.operators.lateness import feed_arrival, is_late, with_closings
 from cabtally.operators.quantiles import exact_percentiles
 from cabtally.operators.windows import combined_figures, in_windows, reported, single_trip_totals, timed_trips
 from cabtally.rules import ReportRule, for_each_report
-from cabtally.schema import ARRIVAL_ORDER, VENDOR_WINDOW
+from cabtally.schema import VENDOR_WINDOW
 from cabtally.sources.tables import read_table
 
 DELAY_MINUTES = (0, 1, 5, 15, 60, 180, 1440, 4320)
@@ -19,7 +19,7 @@ DELAY_MINUTES = (0, 1, 5, 15, 60, 180, 1440, 4320)
 
 def losses_by_delay(feed: DataFrame, rule: ReportRule, delay_minutes: Sequence[int] = DELAY_MINUTES) -> DataFrame:
     """Per allowed delay, the rows that a report sees, those it would drop, and the vendor windows that lose any."""
-    seen = in_windows(feed, rule.window).where(rule.moves_clock())
+    seen = in_windows(feed, rule.window).where(rule.moves_clock()).select("*", feed_arrival())
     losses = [
         F.struct(
             F.lit(minutes).alias("delay_minutes"),
@@ -31,7 +31,7 @@ def losses_by_delay(feed: DataFrame, rule: ReportRule, delay_minutes: Sequence[i
     ]
     delays = {f"closing_{minutes}": minutes * MINUTE for minutes in delay_minutes}
     return (
-        with_closings(seen, window_closings(seen, rule.window, delays))
+        with_closings(seen, rule.window, delays)
         .groupBy(*VENDOR_WINDOW)
         .agg(
             F.count("*").alias("seen"),
@@ -44,9 +44,10 @@ def losses_by_delay(feed: DataFrame, rule: ReportRule, delay_minutes: Sequence[i
 
 def corrections(feed: DataFrame, rule: ReportRule) -> DataFrame:
     """The report rows that late trips change or add, with the `published_total` of a report that did not wait."""
-    seen = single_trip_totals(feed, rule, "pickup_ts", *ARRIVAL_ORDER)
+    seen = single_trip_totals(feed, rule, "pickup_ts", feed_arrival())
     totals = (
-        with_closings(seen.where("total IS NOT NULL"), window_closings(seen, rule.window))
+        with_closings(seen, rule.window)
+        .where("total IS NOT NULL")
         .groupBy(*VENDOR_WINDOW)
         .agg(*combined_figures(), F.sum(F.when(~is_late(), F.col("total"))).alias("on_time"))
         .where("on_time IS DISTINCT FROM total")
@@ -62,20 +63,24 @@ def corrections(feed: DataFrame, rule: ReportRule) -> DataFrame:
 
 def costly_closings(feed: DataFrame, rule: ReportRule) -> DataFrame:
     """Each message that closed a window before all of its trips had come, and the rows that were dropped for it."""
-    seen = in_windows(feed, rule.window).where(rule.moves_clock())
+    seen = in_windows(feed, rule.window).where(rule.moves_clock()).select("*", feed_arrival())
     losses = (
-        with_closings(seen, window_closings(seen, rule.window))
+        with_closings(seen, rule.window)
         .where(is_late())
-        .groupBy(F.col("closing.message_id").alias("message_id"))
+        .groupBy(F.col("closing").alias("arrival"))
         .agg(F.count_distinct("window_start").alias("windows_cut_short"), F.count("*").alias("dropped_rows"))
     )
-    messages = seen.select("message_id", "vendor_id", "received_ts", "pickup_ts")
-    return Lookup.of(losses).join_to(messages, ["message_id"]).distinct()
+    messages = seen.select("arrival", "message_id", "vendor_id", "received_ts", "pickup_ts")
+    return Lookup.of(losses).join_to(messages, ["arrival"]).drop("arrival").distinct()
 
 
 def delays_by_vendor(feed: DataFrame) -> DataFrame:
-    """Exact percentiles of each vendor's whole minutes from pickup to arrival, and its messages from the future."""
-    delayed = timed_trips(feed).withColumn("minutes", whole(elapsed("pickup_ts", "received_ts"), MINUTE))
+    """Exact percentiles of each vendor's minutes from pickup to arrival, and its messages from the future.
+
+    Minutes are rounded down, so a message that came any time before its pickup has a negative delay.
+    """
+    minutes = whole(floor_to(elapsed("pickup_ts", "received_ts"), MINUTE), MINUTE)
+    delayed = timed_trips(feed).withColumn("minutes", minutes)
     percents = {"p50_minutes": 50, "p90_minutes": 90, "p99_minutes": 99, "max_minutes": 100}
     early = F.sum(F.when(F.col("minutes") < 0, F.col("occurrences")).otherwise(0)).alias("early_count")
     vendors = exact_percentiles(delayed, ["vendor_id"], "minutes", percents, early)

@@ -4,12 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.operators.joins import Lookup
-from cabtally.operators.parsing import valid_trips
+from cabtally.operators.parsing import parse_lines
 from cabtally.operators.windows import in_windows
 from cabtally.rules import AIRPORT, AirportRule
 from cabtally.schema import TRIP_FIELDS, VENDOR_WINDOW
 from cabtally.sources.scratch import materialize
-from cabtally.sources.tables import read_table
+from cabtally.sources.tables import read_landed_lines, read_table
 
 
 def net_airport_passengers(trips: DataFrame, rule: AirportRule = AIRPORT) -> DataFrame:
@@ -46,30 +46,32 @@ def net_airport_passengers(trips: DataFrame, rule: AirportRule = AIRPORT) -> Dat
 
 
 def file_overlaps(lines: DataFrame) -> DataFrame:
-    """Per file and `original_file`, its valid lines whose text first landed in that other file.
+    """Per file and `original_file`, its valid lines whose text first landed in that other file, and their share of it.
 
+    Only hashes are shuffled to find the few lines that may stand in several files, and only those are compared as text.
     A line is compared only with its first landing, so a text that stands in many files costs one row for each.
     """
-    shared = materialize(
-        lines.groupBy(F.xxhash64("line_text"), "line_text")
-        .agg(
-            F.min_by("file_name", "line_id").alias("original_file"),
-            (F.min("file_name") != F.max("file_name")).alias("is_shared"),
-        )
-        .where("is_shared")
-        .select("line_text", "original_file")
+    hashed = lines.withColumn("line_hash", F.xxhash64("line_text"))
+    valid = materialize(parse_lines(hashed).where("is_valid").select("file_name", "line_hash"))
+    sizes = Lookup.of(valid.groupBy("file_name").agg(F.count("*").alias("valid_lines")))
+    suspects = Lookup.of(valid.distinct().groupBy("line_hash").count().where("count > 1").select("line_hash"))
+    landings = materialize(
+        suspects.join_to(hashed, ["line_hash"], "semi")
+        .groupBy("line_text", "file_name")
+        .agg(F.count("*").alias("copies"), F.min("line_id").alias("first"), F.max("line_id").alias("last"))
     )
-    return (
-        Lookup.of(valid_trips(shared).select(*shared.columns))
-        .join_to(lines, ["line_text"])
+    originals = Lookup.of(landings.groupBy("line_text").agg(F.min_by("file_name", "first").alias("original_file")))
+    overlaps = (
+        originals.join_to(landings, ["line_text"])
         .where("file_name != original_file")
         .groupBy("file_name", "original_file")
         .agg(
-            F.count("*").alias("repeated_lines"),
-            F.min("line_id").alias("first_line_id"),
-            F.max("line_id").alias("last_line_id"),
+            F.sum("copies").alias("repeated_lines"),
+            F.min("first").alias("first_line_id"),
+            F.max("last").alias("last_line_id"),
         )
     )
+    return sizes.join_to(overlaps, ["file_name"]).withColumn("repeated_share", F.expr("repeated_lines / valid_lines"))
 
 
 def airport_net_passengers(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -79,4 +81,4 @@ def airport_net_passengers(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def resent_file_overlaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Find landed files that repeat trips of an earlier file under a new name, which a ledger of names lets through."""
-    return file_overlaps(read_table(spark, sf_dir, "trip_lines"))
+    return file_overlaps(read_landed_lines(spark, sf_dir))

@@ -1,19 +1,19 @@
 """The whole job: trip text files in, both report files out."""
 
-from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.operators.literal_count import literal_totals
+from cabtally.functions.line_format import report_line
+from cabtally.operators.literal_count import fold_states, single_trip_states
 from cabtally.operators.parsing import require_valid
-from cabtally.operators.windows import as_report
+from cabtally.operators.windows import labelled
 from cabtally.plans.reports.batch import Reading
 from cabtally.plans.reports.tallies import report_input, tallied_invalid_lines, tallied_totals, tally
 from cabtally.rules import AIRPORT, BOTH_REPORTS, LONG_TRIP, AirportRule, LongTripRule, ReportRule
 from cabtally.sources.replay import lines_as_files
-from cabtally.sources.scratch import cached, materialize, new_folder, short_lived
+from cabtally.sources.scratch import materialize, new_folder, short_lived
 from cabtally.sources.text import read_lines, read_report_files, write_lines, write_report_file
 
 QUARANTINE = "quarantine"
@@ -32,11 +32,15 @@ class ReportFiles:
     def rules(self) -> tuple[ReportRule, ...]:
         return self.airport_rule, self.long_trip_rule
 
+    def lines(self, totals: DataFrame, rule: ReportRule, *keep: Column | str) -> DataFrame:
+        """A rule's reported window totals as the `line_text` of its report file: `(a,b,...)`."""
+        local = {name: F.from_utc_timestamp(name, self.zone) for name in ("first_pickup_ts", "last_dropoff_ts")}
+        report = labelled(totals, rule, self.zone).withColumns(local)
+        return report.select(*keep, report_line(report.select(*rule.columns).schema).alias("line_text"))
+
     def write(self, totals: DataFrame, rule: ReportRule, output_dir: str) -> None:
         """Write a rule's window totals as its report file, replacing the earlier edition."""
-        local = {name: F.from_utc_timestamp(name, self.zone) for name in ("first_pickup_ts", "last_dropoff_ts")}
-        report = as_report(totals, rule, self.zone).withColumns(local)
-        write_report_file(report, output_dir, rule.file_name, self.single_file)
+        write_report_file(self.lines(totals, rule), output_dir, rule.file_name, self.single_file)
 
 
 USUAL_FILES = ReportFiles()
@@ -59,15 +63,19 @@ def write_reports(
     airport_rule, long_trip_rule = reports.airport_rule, reports.long_trip_rule
     parsed = report_input(read_lines(spark, input_path), reports.zone)
 
-    # Only the literal reading goes back to the single trips, so only then are they kept.
-    with short_lived(spark), cached(parsed) if is_literal else nullcontext():
+    with short_lived(spark):
+        # Only the literal reading goes back to the single trips, so only then are their few fields kept.
+        parsed = materialize(parsed) if is_literal else parsed
         tallies = materialize(tally(parsed, reports.rules))
         invalid = tallied_invalid_lines(tallies)
         if strict:
             require_valid(invalid)
         write_lines(invalid, f"{output_dir}/{QUARANTINE}")
 
-        long_trips = literal_totals(parsed, long_trip_rule) if is_literal else tallied_totals(tallies, long_trip_rule)
+        if is_literal:
+            long_trips = fold_states(single_trip_states(parsed, long_trip_rule), long_trip_rule)
+        else:
+            long_trips = tallied_totals(tallies, long_trip_rule)
         reports.write(tallied_totals(tallies, airport_rule), airport_rule, output_dir)
         reports.write(long_trips, long_trip_rule, output_dir)
 
@@ -77,13 +85,15 @@ def read_reports(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_report_files(spark, output_dir, [rule.file_name for rule in BOTH_REPORTS])
 
 
-def run_both_reports(spark: SparkSession, sf_dir: str, reading: Reading = Reading.DOCUMENTED) -> DataFrame:
+def run_both_reports(
+    spark: SparkSession, sf_dir: str, reading: Reading = Reading.DOCUMENTED, output: str | None = None
+) -> DataFrame:
     """Run the whole job over the landed lines, as text files, and return the lines of both reports."""
-    output_dir = new_folder(spark, "reports")
+    output_dir = output or new_folder(spark, "reports")
     write_reports(spark, lines_as_files(spark, sf_dir), output_dir, reading)
     return read_reports(spark, output_dir)
 
 
-def run_both_reports_literal(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run_both_reports_literal(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The whole job with the long-trip report in its literal reading, to match previously published files."""
-    return run_both_reports(spark, sf_dir, Reading.LITERAL)
+    return run_both_reports(spark, sf_dir, Reading.LITERAL, output)

@@ -6,6 +6,7 @@ invalid line. Tallies of separate inputs can be put together by a plain union.
 """
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from cabtally.functions.times import window_start
 from cabtally.operators.parsing import parse_lines
 from cabtally.operators.windows import FIGURES, combined_figures, own_figures
 from cabtally.rules import ReportRule
-from cabtally.schema import REPORT_FIELDS, VENDOR_WINDOW
+from cabtally.schema import REPORT_FIELDS, TRIP_FIELDS, VENDOR_WINDOW
+
+REPORT_INPUT_SCHEMA = ", ".join([*(f"{name} {TRIP_FIELDS[name]}" for name in REPORT_FIELDS), "line_text string"])
 
 # The copies of an invalid line are written out again in runs of this many, which may go to different tasks.
 COPIES_PER_RUN = 10_000
@@ -22,10 +25,10 @@ COPIES_PER_RUN = 10_000
 _SHARE_TYPE = "struct<total:bigint,first_pickup_ts:timestamp,last_dropoff_ts:timestamp>"
 
 
-def report_input(lines: DataFrame, zone: str) -> DataFrame:
+def report_input(lines: DataFrame, zone: str, *keep: str) -> DataFrame:
     """Validate all 18 fields. A valid line keeps the fields that the reports read, an invalid one its `line_text`."""
     fields = [f"IF(is_valid, {name}, NULL) AS {name}" for name in REPORT_FIELDS]
-    return parse_lines(lines, zone).selectExpr(*fields, "IF(is_valid, NULL, line_text) AS line_text")
+    return parse_lines(lines, zone).selectExpr(*fields, "IF(is_valid, NULL, line_text) AS line_text", *keep)
 
 
 def tally_schema(rules: Sequence[ReportRule]) -> str:
@@ -61,6 +64,12 @@ def tallied_totals(tallies: DataFrame, rule: ReportRule) -> DataFrame:
     )
 
 
+def compacted(tallies: DataFrame, rules: Sequence[ReportRule]) -> DataFrame:
+    """Tallies with the same totals in one row per rule, vendor and window, and without the invalid lines."""
+    shares = [tallied_totals(tallies, rule).select("vendor_id", F.struct(*FIGURES).alias(rule.name)) for rule in rules]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), shares)
+
+
 def tallied_invalid_lines(tallies: DataFrame) -> DataFrame:
     """The `line_text` of the invalid lines, each as often as it was read."""
     run_starts = F.sequence(F.lit(0), F.col("line_count") - 1, F.lit(COPIES_PER_RUN))

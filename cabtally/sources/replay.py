@@ -1,8 +1,9 @@
 """Turning landed tables back into delivered files, to reprocess history with the jobs that read files."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from cabtally.operators.joins import Lookup
 from cabtally.sources.parquet import write_parquet
 from cabtally.sources.scratch import new_folder
 from cabtally.sources.tables import read_table
@@ -33,13 +34,32 @@ def deliver_feed(messages: DataFrame, inbox: str) -> None:
 
 
 def deliver_lines(lines: DataFrame, inbox: str) -> None:
-    """Add lines to a folder as text files that read back exactly.
+    """Add lines to a folder as text files that read back exactly."""
+    starts_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    write_lines(lines.select(_as_written(starts_file)), inbox, mode="append")
+
 
-    Text readers drop a byte-order mark at the start of a file, so a line that brings its own there gets a second.
+def deliver_whole_files(lines: DataFrame, inbox: str) -> None:
+    """Add landed lines to a folder as the files that they came in, each in line order and so through one writer.
+
+    A landed name need not be a valid one, so each file lies in a subfolder `landed=DIGEST` with the digest of its name.
     """
-    starts_file = F.monotonically_increasing_id() == F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    place = F.row_number().over(Window.partitionBy("landed").orderBy("line_id"))
+    in_order = lines.withColumn("landed", F.sha1("file_name")).select("landed", _as_written(place == 1))
+    in_order.write.mode("append").option("maxRecordsPerFile", 0).partitionBy("landed").text(inbox)
+
+
+def with_landed_names(rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Turn each `file_name` that is a path written by `deliver_whole_files` back into the name that `lines` have."""
+    names = Lookup.of(lines.select("file_name").distinct().withColumn("landed", F.sha1("file_name")))
+    by_digest = rows.withColumn("landed", F.regexp_extract("file_name", r"^landed=(\w+)", 1)).drop("file_name")
+    return names.join_to(by_digest, ["landed"]).select(*rows.columns)
+
+
+def _as_written(starts_file: Column) -> Column:
+    """Text readers drop a byte-order mark at the start of a file, so a line that brings its own there gets a second."""
     guard = F.when(starts_file & F.startswith("line_text", F.lit(BYTE_ORDER_MARK)), BYTE_ORDER_MARK).otherwise("")
-    write_lines(lines.select(F.concat(guard, "line_text").alias("line_text")), inbox, mode="append")
+    return F.concat(guard, "line_text").alias("line_text")
 
 
 def lines_as_files(spark: SparkSession, folder: str) -> str:

@@ -6,15 +6,32 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.functions.line_format import report_line
+from cabtally.operators.lateness import arrival_number
 from cabtally.sources import files
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of a text file, or of all files below a folder, as the column `line_text`."""
+    """The lines of a text file, or of all files below a folder, as the column `line_text`.
+
+    A byte-order mark at the very start of a file belongs to the file, and is not part of its first line.
+    """
     return spark.read.text(path, recursiveFileLookup=True).withColumnRenamed("value", "line_text")
 
 
+def read_placed_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Like `read_lines`, with each line's `file_name` below the folder and an `arrival` that ascends within its file.
+
+    Files are split among tasks as usual: a line is placed by where its split starts, and by its turn within that.
+    """
+    scheme_host_and_folders = rf"^[^:]*:(?://[^/]*)?+(?:/[^/]+){{{files.depth(spark, path)}}}/"
+    below_folder = F.regexp_replace("_metadata.file_path", scheme_host_and_folders, "")
+    return spark.read.text(path, recursiveFileLookup=True).select(
+        F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        arrival_number(F.col("_metadata.file_block_start"), F.monotonically_increasing_id()),
+        F.col("value").alias("line_text"),
+    )
+
+
 def write_lines(lines: DataFrame, folder: str, mode: str = "overwrite") -> None:
     """Write `line_text` as one text file per partition, named in partition order, by default replacing the folder."""
     if mode == "overwrite":
@@ -22,15 +39,26 @@ def write_lines(lines: DataFrame, folder: str, mode: str = "overwrite") -> None:
     lines.select("line_text").write.mode(mode).option("maxRecordsPerFile", 0).text(folder)
 
 
-def write_report_file(report: DataFrame, folder: str, file_name: str, single_file: bool = True) -> None:
-    """Write a report as `(a,b,...)` lines, replacing the earlier edition even if the report is empty.
+def write_file_per_key(lines: DataFrame, keys: DataFrame, folder: str) -> None:
+    """Replace a folder by a subfolder for each row of `keys`, with one file of the `line_text` that has those keys.
+
+    The lines must hold neither tabs nor quotes. They go through the CSV writer, because it opens a file for a null
+    line without writing to it, and so a key without lines gets an empty file.
+    """
+    files.require_replaceable(lines.sparkSession, folder)
+    per_key = keys.unionByName(lines, allowMissingColumns=True).repartition(*keys.columns)
+    writer = per_key.write.options(maxRecordsPerFile=0, partitionOverwriteMode="static").partitionBy(*keys.columns)
+    writer.csv(folder, mode="overwrite", sep="\t")
+
+
+def write_report_file(lines: DataFrame, folder: str, file_name: str, single_file: bool = True) -> None:
+    """Write the `line_text` of a report, replacing the earlier edition even if the report is empty.
 
     A report has one line per vendor and window however many trips there are. It is computed and formatted in
     parallel, and only the finished lines pass through the one writer that a single file needs. Where even those
     are too many, `single_file=False` writes a folder of parts under the same name.
     """
-    spark = report.sparkSession
-    lines = report.select(report_line(report.schema).alias("line_text"))
+    spark = lines.sparkSession
     if not single_file:
         write_lines(lines, f"{folder}/{file_name}")
         return

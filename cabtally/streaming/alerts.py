@@ -3,21 +3,22 @@
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabtally.functions.times import HOUR, elapsed, micros, window_start
 from cabtally.operators.joins import touched_by
+from cabtally.operators.lateness import feed_arrival
 from cabtally.operators.windows import TOTALS_SCHEMA, combined_figures, single_trip_totals
 from cabtally.rules import LONG_TRIP, LongTripRule
 from cabtally.schema import ARRIVAL_ORDER, VENDOR_WINDOW
 from cabtally.sources.versioned import KeyedTable
-from cabtally.streaming.job import AppendingJob, LiveTable
+from cabtally.streaming.job import AppendingJob, LiveTable, OrderedJob
 from cabtally.streaming.replay import replay_feed
 
 
 @dataclass(frozen=True, kw_only=True)
-class EarlyAlerts(AppendingJob):
+class EarlyAlerts(OrderedJob, AppendingJob):
     """Append one alert per vendor and window, in the batch whose trip brings it to the rule's number of long trips.
 
     The state is each window's figures over its first trips, which stop changing once they reach that number.
@@ -33,6 +34,9 @@ class EarlyAlerts(AppendingJob):
     def source(self) -> DataFrame:
         return single_trip_totals(self.read_feed().where(self.rule.counts()), self.rule, *ARRIVAL_ORDER)
 
+    def arrival(self) -> Column:
+        return feed_arrival()
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         schema = f"{TOTALS_SCHEMA}, received_ts timestamp, message_id bigint"
         progress = KeyedTable(self.spark, f"{self.checkpoint_dir}/progress", schema, VENDOR_WINDOW)
@@ -60,7 +64,7 @@ class EarlyAlerts(AppendingJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class VendorSilences(LiveTable):
+class VendorSilences(OrderedJob, LiveTable):
     """The times for which a vendor sent nothing for longer than `patience`.
 
     The clock is the newest arrival of any vendor. A silence is recorded as soon as that clock shows it, and gets
@@ -76,6 +80,9 @@ class VendorSilences(LiveTable):
     def source(self) -> DataFrame:
         return self.read_feed().where("vendor_id IS NOT NULL")
 
+    def arrival(self) -> Column:
+        return F.unix_micros("received_ts")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         state = self.carried("last_heard", "vendor_id int, received_ts timestamp")
         signs = batch.unionByName(state.before(batch_id))

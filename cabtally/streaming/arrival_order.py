@@ -7,25 +7,31 @@ cut. These jobs decide message by message in arrival order, and give the same re
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.operators.lateness import is_late, window_closings, with_closings
+from cabtally.operators.joins import Lookup
+from cabtally.operators.lateness import arrival_number, feed_arrival, is_late, window_closings
 from cabtally.operators.literal_count import fold_states, single_trip_states
-from cabtally.operators.ordering import with_earlier_max
-from cabtally.operators.windows import TOTALS_SCHEMA, as_report, combined_figures, in_report_windows, single_trip_totals
-from cabtally.rules import AIRPORT, BOTH_REPORTS, LONG_TRIP, LongTripRule, ReportRule
-from cabtally.schema import ARRIVAL_ORDER, VENDOR_WINDOW
+from cabtally.operators.windows import TOTALS_SCHEMA, as_report, combined_figures, single_trip_totals
+from cabtally.rules import AIRPORT, LONG_TRIP, LongTripRule, ReportRule
+from cabtally.schema import VENDOR_WINDOW
+from cabtally.sources.scratch import cached
 from cabtally.sources.versioned import AppendTable
-from cabtally.streaming.job import AppendingJob, CarriedState, HoldingJob
+from cabtally.streaming.job import CarriedState, HoldingJob, OrderedJob
 from cabtally.streaming.replay import replay_feed
 
 # In microseconds since 1970, some 146,000 years ago: earlier than any message can have arrived.
 BEFORE_ALL_ARRIVALS = -(2**62)
 
 
+def as_first_message() -> dict[str, Column]:
+    """Columns with which a row of an open window comes in again before all others, closing every earlier window."""
+    return {"pickup_ts": F.col("window_start"), "arrival": arrival_number(F.lit(BEFORE_ALL_ARRIVALS), F.lit(0))}
+
+
 @dataclass(frozen=True, kw_only=True)
-class ArrivalOrderReport(HoldingJob):
+class ArrivalOrderReport(OrderedJob, HoldingJob):
     """Append each window of a report once, when it closes. Only the newest window is open, and it is the state."""
 
     rule: ReportRule
@@ -35,24 +41,23 @@ class ArrivalOrderReport(HoldingJob):
         return AppendTable(self.spark, self.output_dir, self.rule.schema)
 
     def source(self) -> DataFrame:
-        return single_trip_totals(self.read_feed(), self.rule, "pickup_ts", *ARRIVAL_ORDER)
+        return self.seen(self.read_feed())
+
+    def seen(self, feed: DataFrame) -> DataFrame:
+        """The messages that the report sees, in the form that `process` takes."""
+        return single_trip_totals(feed, self.rule, "pickup_ts", feed_arrival())
 
     def combine(self, on_time: DataFrame) -> DataFrame:
         """The window totals of the messages that came in time."""
         return on_time.groupBy(*VENDOR_WINDOW).agg(*combined_figures())
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        # The open window comes in again as the very first message, so everything before it is closed from the start.
-        as_first_message = {
-            "pickup_ts": F.col("window_start"),
-            "received_ts": F.timestamp_micros(F.lit(BEFORE_ALL_ARRIVALS)),
-            "message_id": F.lit(0),
-        }
-        messages = batch.unionByName(self._open_window(batch_id).withColumns(as_first_message))
-        closings = window_closings(messages, self.rule.window)
-        totals = self.combine(with_closings(messages, closings).where(~is_late()))
-        windows = with_closings(totals, closings).withColumn("is_open", F.isnull("closing"))
-        closed = self._windows.save(windows, batch_id).where("NOT is_open")
+        messages = batch.unionByName(self._open_window(batch_id).withColumns(as_first_message()))
+        with cached(window_closings(messages, self.rule.window)) as per_window:
+            closings = Lookup.of_stored(per_window)
+            totals = self.combine(closings.join_to(messages, ["window_start"]).where(~is_late()))
+            windows = closings.join_to(totals, ["window_start"]).withColumn("is_open", F.isnull("closing"))
+            closed = self._windows.save(windows, batch_id).where("NOT is_open")
         self.table.write(as_report(closed, self.rule), batch_id)
 
     def held_back(self, batch_id: int) -> DataFrame:
@@ -72,47 +77,11 @@ class LiteralLongTripReport(ArrivalOrderReport):
 
     rule: LongTripRule = LONG_TRIP
 
-    def source(self) -> DataFrame:
-        return single_trip_states(self.read_feed(), self.rule, "pickup_ts", *ARRIVAL_ORDER)
+    def seen(self, feed: DataFrame) -> DataFrame:
+        return single_trip_states(feed, self.rule, "pickup_ts", feed_arrival())
 
     def combine(self, on_time: DataFrame) -> DataFrame:
-        return fold_states(on_time, (F.unix_micros("received_ts"), F.col("message_id")), self.rule)
-
-
-@dataclass(frozen=True, kw_only=True)
-class LateTrips(AppendingJob):
-    """Append each message that a report drops, once. The state is each report's last arrival and newest pickup."""
-
-    rules: tuple[ReportRule, ...] = BOTH_REPORTS
-
-    SCHEMA = (
-        "report_name string, message_id bigint, vendor_id int, pickup_ts timestamp, window_end timestamp, "
-        "newest_pickup_ts timestamp"
-    )
-
-    def source(self) -> DataFrame:
-        seen = in_report_windows(self.read_feed(), self.rules, lambda rule: rule.moves_clock())
-        return seen.select("report_name", *ARRIVAL_ORDER, "vendor_id", "pickup_ts", "window_end")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        rows = batch.unionByName(self._reached.before(batch_id), allowMissingColumns=True)
-        # Copies of a message become one row. Those of the previous batch's last message vanish into the carried row.
-        messages = rows.groupBy("report_name", *ARRIVAL_ORDER).agg(
-            *[F.max(name).alias(name) for name in ("vendor_id", "pickup_ts", "window_end")],
-            F.bool_or(F.isnull("vendor_id")).alias("is_carried"),
-        )
-        judged = with_earlier_max(messages, ["report_name"], ARRIVAL_ORDER, "pickup_ts", "newest_pickup_ts")
-        self.table.write(judged.where("newest_pickup_ts >= window_end AND NOT is_carried"), batch_id)
-
-        reached = rows.groupBy("report_name").agg(
-            F.max(F.struct(*ARRIVAL_ORDER)).alias("last"), F.max("pickup_ts").alias("pickup_ts")
-        )
-        self._reached.save(reached.select("report_name", "last.*", "pickup_ts"), batch_id)
-
-    @property
-    def _reached(self) -> CarriedState:
-        schema = "report_name string, received_ts timestamp, message_id bigint, pickup_ts timestamp"
-        return self.carried("reached", schema)
+        return fold_states(on_time, self.rule, order=["arrival"])
 
 
 def stream_airport_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -128,14 +97,3 @@ def stream_long_trip_report(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_long_trip_report_literal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The long-trip report on the feed in its literal reading, without the late trips."""
     return replay_feed(spark, sf_dir, LiteralLongTripReport)
-
-
-def stream_late_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Capture the trips of the feed that each streaming report would silently drop."""
-    return replay_feed(spark, sf_dir, LateTrips)
-
-
-def stream_drop_late(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Count the messages that each streaming report drops per vendor and window, to see which rows fall short."""
-    late = stream_late_trips(spark, sf_dir)
-    return late.groupBy("report_name", "vendor_id", "window_end").agg(F.count("*").alias("dropped_messages"))

@@ -15,7 +15,7 @@ from cabtally.schema import ARRIVAL_ORDER, TABLE_SCHEMAS, TRIP_FIELDS
 from cabtally.session import LARGE_STATE_SETTINGS
 from cabtally.sources.scratch import materialize
 from cabtally.sources.versioned import VersionedTable
-from cabtally.streaming.job import AppendingJob, CarriedState, HoldingJob
+from cabtally.streaming.job import AppendingJob, CarriedState, HoldingJob, OrderedJob
 from cabtally.streaming.replay import replay_feed
 
 PAYMENT = ("vendor_id", "pickup_ts", "dropoff_ts", "total_amount")
@@ -42,7 +42,7 @@ class FirstArrivals(AppendingJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class ReversalMatches(HoldingJob):
+class ReversalMatches(OrderedJob, HoldingJob):
     """Append each reversal with every charge of the same ride and amount that arrives within `horizon` of it.
 
     A pair is written when its second half arrives. A reversal is written alone once the feed has moved beyond
@@ -62,6 +62,9 @@ class ReversalMatches(HoldingJob):
         payments = timed_trips(self.read_feed()).where(is_finite("total_amount"))
         return payments.select("message_id", F.unix_micros("received_ts").alias("received"), *PAYMENT)
 
+    def arrival(self) -> Column:
+        return F.col("received")
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         payments, horizon_start = self._log(batch, batch_id)
         reversals = materialize(

@@ -1,22 +1,28 @@
 """What all streaming jobs share: their folders, their life cycle, and the state they carry between batches."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import KW_ONLY, dataclass
 from typing import ClassVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from cabtally.schema import ARRIVAL_ORDER, REPORT_FIELDS, TABLE_SCHEMAS
 from cabtally.session import PARQUET_SETTINGS, overridden
 from cabtally.sources import files
-from cabtally.sources.scratch import short_lived
+from cabtally.sources.scratch import cached, short_lived
 from cabtally.sources.versioned import NO_VERSION, AppendTable, KeyedTable, VersionedTable
 
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+class ArrivalOrderError(ValueError):
+    """A batch holds a message that arrived before one of an earlier batch."""
+
+
 @dataclass(frozen=True)
 class StreamJob(ABC):
     """A job over the files that arrive in `input_dir`. All its memory is in its folders, so it can stop at any time.
@@ -45,16 +51,23 @@ class StreamJob(ABC):
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the stream with the arguments of Spark's `trigger`. By default, batch follows batch."""
+        return self._launch(**trigger)
+
+    def _launch(self, **trigger: str | bool) -> StreamingQuery:
         writer = self.writer().option("checkpointLocation", self.checkpoint_dir)
         partitions = {SHUFFLE_PARTITIONS: str(self.state_partitions)} if self.state_partitions else {}
         # A stream copies the session's settings when it starts, so the override need only last until then.
-        with overridden(self.spark, {**self.SETTINGS, **partitions}):
+        with overridden(self.spark, {**PARQUET_SETTINGS, **self.SETTINGS, **partitions}):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
+    def run(self, **trigger: str | bool) -> None:
+        """Start the stream and wait until it stops, which by default it only does by failing."""
+        with overridden(self.spark, PARQUET_SETTINGS):
+            self.start(**trigger).awaitTermination()
+
     def catch_up(self) -> None:
         """Process the files that have arrived, and stop."""
-        with overridden(self.spark, PARQUET_SETTINGS):
-            self.start(availableNow=True).awaitTermination()
+        self.run(availableNow=True)
 
     def finish(self) -> None:
         """Process the files that have arrived as the last ones, and publish whatever was waiting for more."""
@@ -73,6 +86,31 @@ class StreamJob(ABC):
         return reader.option("maxFilesPerTrigger", self.max_files_per_batch) if self.max_files_per_batch else reader
 
 
+class FiniteJob(StreamJob):
+    """A job that closes what is open when its input ends. It could only drop later input, so it refuses that."""
+
+    @abstractmethod
+    def close(self) -> None:
+        """Publish what was waiting for more input. Doing so again, also after a failure, changes nothing."""
+
+    def start(self, **trigger: str | bool) -> StreamingQuery:
+        if files.exists(self.spark, self._end_note):
+            raise RuntimeError(f"The stream at {self.checkpoint_dir} has been finished")
+        return super().start(**trigger)
+
+    def finish(self) -> None:
+        if not files.exists(self.spark, self._end_note):
+            self.catch_up()
+            files.write_note(self.spark, self._end_note, str(files.total_bytes(self.spark, self.input_dir)))
+        self.close()
+        if files.total_bytes(self.spark, self.input_dir) > int(files.read_note(self.spark, self._end_note)):
+            raise RuntimeError(f"Files came to {self.input_dir} after its stream was finished, and do not count")
+
+    @property
+    def _end_note(self) -> str:
+        return f"{self.checkpoint_dir}/input_bytes_at_end"
+
+
 @dataclass(frozen=True)
 class CarriedState:
     """Rows that one batch leaves for the next. Spark repeats at most the last batch, so two slots in turn suffice."""
@@ -106,17 +144,38 @@ class BatchwiseJob(StreamJob):
         """Handle one batch."""
 
     def writer(self) -> DataStreamWriter:
-        def process_and_tidy(batch: DataFrame, batch_id: int) -> None:
-            with short_lived(self.spark):
-                self.process(batch, batch_id)
+        return self.source().writeStream.outputMode("update").foreachBatch(self._take_batch)
 
-        return self.source().writeStream.outputMode("update").foreachBatch(process_and_tidy)
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with short_lived(self.spark):
+            self.process(batch, batch_id)
 
     def carried(self, name: str, schema: str) -> CarriedState:
         """A table of the job's state from batch to batch, kept beside Spark's checkpoint."""
         return CarriedState(VersionedTable(self.spark, f"{self.checkpoint_dir}/{name}", schema))
 
 
+class OrderedJob(BatchwiseJob):
+    """A job whose result is right only if batches follow the order of arrival. It fails on one that goes back.
+
+    A batch is read once, and held in Spark's cache for the check and the steps after it.
+    """
+
+    def arrival(self) -> Column:
+        """A whole number that orders the rows of `source` by their arrival."""
+        return F.col("arrival")
+
+    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
+        own_note, earlier_note = (f"{self.checkpoint_dir}/last_arrival_{slot % 2}" for slot in (batch_id, batch_id - 1))
+        with cached(batch):
+            first, last = batch.agg(F.min(self.arrival()), F.max(self.arrival())).first()
+            reached = json.loads(files.read_note(self.spark, earlier_note) or "null")
+            if None not in (first, reached) and first < reached:
+                raise ArrivalOrderError(f"Batch {batch_id} of {self.input_dir} goes back before an earlier batch's end")
+            files.write_note(self.spark, own_note, json.dumps(reached if last is None else int(last)))
+            super()._take_batch(batch, batch_id)
+
+
 class TableJob(BatchwiseJob):
     """A job whose output is one versioned table. By default, each batch is written as it comes."""
 
@@ -157,26 +216,20 @@ class AppendingJob(TableJob):
         return AppendTable(self.spark, self.output_dir, self.SCHEMA)
 
 
-class HoldingJob(AppendingJob):
-    """A job that holds rows back until later input settles them. Once finished, it takes no more input."""
+class HoldingJob(FiniteJob, AppendingJob):
+    """A job that holds rows back until later input settles them, or the input ends."""
 
     @abstractmethod
     def held_back(self, batch_id: int) -> DataFrame:
         """The rows to publish if the input ends before this batch."""
 
-    def start(self, **trigger: str | bool) -> StreamingQuery:
-        if files.list_names(self.spark, self._end_marker):
-            raise RuntimeError(f"The stream at {self.checkpoint_dir} has been finished")
-        return super().start(**trigger)
-
-    def finish(self) -> None:
-        # The marker names the closing version, so finishing again, also after a failure, writes the same one.
-        if not files.list_names(self.spark, self._end_marker):
-            self.catch_up()
-            files.make_folder(self.spark, f"{self._end_marker}/{self.table.latest_version() + 1}")
-        (closing_version,) = map(int, files.list_names(self.spark, self._end_marker))
-        self.table.write(self.held_back(closing_version), closing_version)
+    def release(self, batch_id: int) -> None:
+        """Publish what is held back, in place of a batch."""
+        self.table.write(self.held_back(batch_id), batch_id)
 
-    @property
-    def _end_marker(self) -> str:
-        return f"{self.checkpoint_dir}/end_of_input"
+    def close(self) -> None:
+        # The note names the closing version, so that closing again writes the same one.
+        note = f"{self.checkpoint_dir}/closing_version"
+        if not files.exists(self.spark, note):
+            files.write_note(self.spark, note, str(self.table.latest_version() + 1))
+        self.release(int(files.read_note(self.spark, note)))

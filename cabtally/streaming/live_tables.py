@@ -4,10 +4,20 @@ from dataclasses import dataclass
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cabtally.functions.times import HOUR, MILLISECOND, MINUTE, elapsed, interval, micros, shifted, window_start
+from cabtally.functions.times import (
+    HOUR,
+    MILLISECOND,
+    MINUTE,
+    elapsed,
+    floor_to,
+    interval,
+    micros,
+    shifted,
+    window_start,
+)
 from cabtally.operators.joins import Lookup, touched_by
 from cabtally.operators.ordering import earlier_rows
 from cabtally.operators.windows import (
@@ -24,6 +34,7 @@ from cabtally.operators.zones import read_zones, with_districts
 from cabtally.rules import AIRPORT, BOTH_REPORTS, LONG_TRIP, AirportRule, ReportRule
 from cabtally.schema import REPORT_FIELDS, ROUTE, VENDOR_WINDOW
 from cabtally.session import LARGE_STATE_SETTINGS
+from cabtally.sources.scratch import materialize
 from cabtally.streaming.job import LiveTable
 from cabtally.streaming.replay import replay_feed
 
@@ -103,8 +114,8 @@ class AirportWaves(LiveTable):
     """Each vendor's airport pickups in waves, which a quiet time of more than `gap` sets apart.
 
     A late trip may extend a wave or join two. Pickups within one gap-long slot of the clock always share a
-    wave, so a batch shrinks to one piece per vendor and slot before it meets the stored waves. Spark's session
-    window would instead send every row of a vendor to one task.
+    wave, so a batch shrinks to one piece per vendor and slot, and meets only the stored waves that reach into
+    its slots or the adjoining ones. Spark's session window would instead send every row of a vendor to one task.
     """
 
     rule: AirportRule = AIRPORT
@@ -127,8 +138,9 @@ class AirportWaves(LiveTable):
             F.sum("passenger_count").alias("passenger_total"),
             F.lit(True).alias("is_new"),
         )
-        stored = self.table.read(batch_id - 1, touched_by(batch, ["vendor_id"])).withColumn("is_new", F.lit(False))
-        pieces = self._with_wave(new.select(*stored.columns).union(stored))
+        new = materialize(new.select(*self.table.columns, "is_new"))
+        stored = self.waves_near(new, batch_id - 1).withColumn("is_new", F.lit(False))
+        pieces = self._with_wave(new.union(stored))
         grown = (
             pieces.groupBy("vendor_id", F.col("wave").alias("first_pickup_ts"))
             .agg(
@@ -138,8 +150,22 @@ class AirportWaves(LiveTable):
             .where("is_new")
             .withColumn("is_deleted", F.lit(False))
         )
-        absorbed = pieces.where("NOT is_new AND first_pickup_ts != wave").selectExpr(*self.KEYS, "true AS is_deleted")
-        self.table.write(grown.unionByName(absorbed, allowMissingColumns=True), batch_id)
+        absorbed = pieces.where("NOT is_new AND first_pickup_ts != wave").withColumn("is_deleted", F.lit(True))
+        self.table.write(grown.unionByName(absorbed.select(*grown.columns)), batch_id)
+
+    def waves_near(self, pieces: DataFrame, as_of: int | None = None) -> DataFrame:
+        """The stored waves that some piece may touch, picked out before anything is shuffled or sorted.
+
+        A wave only ever grows, and keeps its extent when it is deleted. So if any version of it is near, its newest is.
+        """
+        step = micros(self.gap)
+
+        def slots(margin: int) -> Column:
+            first, last = (floor_to(F.unix_micros(name), self.gap) for name in ("first_pickup_ts", "last_pickup_ts"))
+            return F.explode(F.sequence(first - margin, last + margin, F.lit(step))).alias("slot")
+
+        in_reach = touched_by(pieces.select("vendor_id", slots(step)), ["vendor_id", "slot"])
+        return self.table.read(as_of, lambda waves: in_reach(waves.select("*", slots(0))).drop("slot").distinct())
 
     def _with_wave(self, pieces: DataFrame) -> DataFrame:
         """Add `wave`, the first pickup of the wave that each piece belongs to."""

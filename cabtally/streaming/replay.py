@@ -19,10 +19,11 @@ def replay_feed(
     deliveries: int = 2,
     order: str = "received_ts",
     input_ends: bool = True,
+    table: str = "trip_feed",
 ) -> DataFrame:
-    """The result of a job over the `trip_feed` table of a data folder, delivered in the order of a time column."""
-    job = _job_in_scratch(spark, make_job, folder, "trip_feed")
-    feed = read_table(spark, folder, "trip_feed").select(*job.FEED_COLUMNS)
+    """The result of a job over a table of messages in a data folder, delivered in the order of a time column."""
+    job = _job_in_scratch(spark, make_job, folder, table)
+    feed = read_table(spark, folder, table).select(*job.FEED_COLUMNS)
     return run_deliveries(job, stretches(feed, order, deliveries), deliver_feed, input_ends)
 
 

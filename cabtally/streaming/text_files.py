@@ -1,28 +1,69 @@
 """Streams of trip text files."""
 
+import re
 from dataclasses import dataclass
+from functools import partial
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from cabtally.functions.times import calendar_day
+from cabtally.operators.joins import touched_by
+from cabtally.operators.literal_count import fold_states, single_trip_states
+from cabtally.operators.parsing import InvalidLineError, require_valid
+from cabtally.operators.windows import TOTALS_SCHEMA, near_in_time
 from cabtally.plans.ingest.load import LoadedTrips, sort_out
+from cabtally.plans.reports.batch import Reading
 from cabtally.plans.reports.file_job import QUARANTINE, USUAL_FILES, ReportFiles, read_reports
-from cabtally.plans.reports.tallies import report_input, tallied_invalid_lines, tallied_totals, tally, tally_schema
-from cabtally.sources.versioned import AppendTable
+from cabtally.plans.reports.tallies import (
+    REPORT_INPUT_SCHEMA,
+    compacted,
+    report_input,
+    tallied_invalid_lines,
+    tallied_totals,
+    tally,
+    tally_schema,
+)
+from cabtally.schema import VENDOR_WINDOW
+from cabtally.sources.scratch import materialize, short_lived
+from cabtally.sources.versioned import NO_VERSION, AppendTable, KeyedTable, SummedTable
 from cabtally.streaming.job import BatchwiseJob, StreamJob
 from cabtally.streaming.replay import replay_lines
 
 
 @dataclass(frozen=True, kw_only=True)
-class StreamingLoad(StreamJob):
+class TextJob(StreamJob):
+    """A stream of trip lines. If it is `strict`, an invalid line raises `InvalidLineError` instead of being set aside.
+
+    The batch with that line then leaves nothing behind. Once its files are repaired under the same names, the next
+    run reads them again and goes on from there.
+    """
+
+    strict: bool = False
+
+    def run(self, **trigger: str | bool) -> None:
+        try:
+            super().run(**trigger)
+        except StreamingQueryException as failure:
+            # Spark passes on only the text of what went wrong within a batch.
+            if found := re.search(rf"{InvalidLineError.__name__}: (.*?)(?: SQLSTATE|$)", str(failure), re.MULTILINE):
+                raise InvalidLineError(found[1]) from failure
+            raise
+
+
+@dataclass(frozen=True, kw_only=True)
+class StreamingLoad(TextJob):
     """Append each line exactly once: valid ones to a typed table split by UTC pickup day, others to its quarantine."""
 
     zone: str = "UTC"
 
     def writer(self) -> DataStreamWriter:
         outcomes = sort_out(self.read_lines(), self.zone).withColumn("pickup_day", calendar_day("pickup_ts"))
+        if self.strict:
+            refusal = F.raise_error(F.format_string(f"{InvalidLineError.__name__}: '%s'", "line_text"))
+            outcomes = outcomes.withColumn("outcome", F.when(F.isnull("line_text"), "loaded").otherwise(refusal))
         writer = outcomes.writeStream.format("parquet").option("path", self.output_dir)
         return writer.partitionBy("outcome", "pickup_day")
 
@@ -41,23 +82,38 @@ class StreamingLoad(StreamJob):
 
 
 @dataclass(frozen=True, kw_only=True)
-class StreamingReportFiles(BatchwiseJob):
+class StreamingReportFiles(TextJob, BatchwiseJob):
     """The whole job as a stream. Files may come in any order, and no line is dropped for lateness.
 
     Each batch is parsed once and leaves its tallies and its invalid lines. Finishing adds the tallies up and
     writes both report files; it can be done again when more files have come. For an input that never ends,
-    `publish_every_batch` does so after each batch.
+    `publish_every_batch` does so after each batch. Tallies are compacted as they go, so publishing costs what the
+    reports hold, however many batches there were.
+
+    The literal reading cannot be added up: a new trip may change its window's count either way. So that reading
+    also keeps the times of the trips, and publishing folds those windows anew that have gained any.
     """
 
     reports: ReportFiles = USUAL_FILES
+    reading: Reading = Reading.DOCUMENTED
     publish_every_batch: bool = False
 
     def source(self) -> DataFrame:
         return report_input(self.read_lines(), self.reports.zone)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._tallies.write(tally(batch, self.reports.rules), batch_id)
-        self.quarantine.write(tallied_invalid_lines(self._tallies.read_version(batch_id)), batch_id)
+        if self.reading == Reading.LITERAL:
+            self._trips.write(batch, batch_id)
+            batch = self._trips.read_version(batch_id)
+        tallies = tally(batch, self.reports.rules)
+        if self.strict:
+            tallies = materialize(tallies)
+            require_valid(tallied_invalid_lines(tallies))
+        # The tallies decide which batches count, so they are written only when the batch has passed.
+        self.tallies.write(tallies, batch_id)
+        if batch_id == 0:
+            self.quarantine.start_over()
+        self.quarantine.write(tallied_invalid_lines(self.tallies.read_version(batch_id)), batch_id)
         if self.publish_every_batch:
             self.publish()
 
@@ -67,21 +123,48 @@ class StreamingReportFiles(BatchwiseJob):
 
     def publish(self) -> None:
         """Write both report files over all lines so far, replacing the earlier editions."""
-        tallies = self._tallies.read()
-        for rule in self.reports.rules:
-            self.reports.write(tallied_totals(tallies, rule), rule, self.output_dir)
+        last_batch = self.tallies.latest_version()
+        if last_batch == NO_VERSION:
+            self.quarantine.start_over()
+        totals = {rule: tallied_totals(self.tallies.read(last_batch), rule) for rule in self.reports.rules}
+        if self.reading == Reading.LITERAL:
+            totals[self.reports.long_trip_rule] = self._literal_totals(last_batch)
+        for rule, of_rule in totals.items():
+            self.reports.write(of_rule, rule, self.output_dir)
 
     def result(self) -> DataFrame:
         return read_reports(self.spark, self.output_dir)
 
     @property
     def quarantine(self) -> AppendTable:
-        """The invalid lines, unchanged."""
+        """The invalid lines, unchanged. Like the reports, it replaces what a stream with another checkpoint left."""
         return AppendTable(self.spark, f"{self.output_dir}/{QUARANTINE}", "line_text string")
 
     @property
-    def _tallies(self) -> AppendTable:
-        return AppendTable(self.spark, f"{self.checkpoint_dir}/tallies", tally_schema(self.reports.rules))
+    def tallies(self) -> SummedTable:
+        """What the batches have left for the reports."""
+        rules = self.reports.rules
+        compact = partial(compacted, rules=rules)
+        return SummedTable(self.spark, f"{self.checkpoint_dir}/tallies", tally_schema(rules), compact)
+
+    @property
+    def _trips(self) -> AppendTable:
+        return AppendTable(self.spark, f"{self.checkpoint_dir}/trips", REPORT_INPUT_SCHEMA)
+
+    def _literal_totals(self, last_batch: int) -> DataFrame:
+        rule, schema = self.reports.long_trip_rule, f"{TOTALS_SCHEMA}, next_batch int"
+        folded = KeyedTable(self.spark, f"{self.checkpoint_dir}/folded", schema, VENDOR_WINDOW)
+        version = folded.latest_version()
+        first_batch = folded.read_version(version).agg(F.max("next_batch")).first()[0] or 0
+        if first_batch <= last_batch:
+            with short_lived(self.spark):
+                new_trips = self._trips.read_versions(first_batch, last_batch)
+                states = single_trip_states(new_trips, rule)
+                if first_batch > 0:
+                    nearby = near_in_time(self._trips.read(last_batch), new_trips, rule.window)
+                    states = materialize(touched_by(states, VENDOR_WINDOW)(single_trip_states(nearby, rule)))
+                folded.write(fold_states(states, rule).withColumn("next_batch", F.lit(last_batch + 1)), version + 1)
+        return folded.read()
 
 
 def stream_ingest_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -92,3 +175,8 @@ def stream_ingest_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
 def stream_both_reports(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Run the whole job over the landed lines as a stream of text files, and return the lines of both reports."""
     return replay_lines(spark, sf_dir, StreamingReportFiles)
+
+
+def stream_both_reports_literal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The whole job as a stream of text files, with the long-trip report in its literal reading."""
+    return replay_lines(spark, sf_dir, partial(StreamingReportFiles, reading=Reading.LITERAL))

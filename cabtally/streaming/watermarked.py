@@ -21,7 +21,7 @@ from cabtally.operators.windows import (
 from cabtally.rules import AIRPORT, BOTH_REPORTS, LONG_TRIP, ReportRule
 from cabtally.schema import VENDOR_WINDOW
 from cabtally.sources import files
-from cabtally.streaming.job import StreamJob
+from cabtally.streaming.job import FiniteJob, StreamJob
 from cabtally.streaming.replay import replay_feed
 
 # Spark's watermark starts at 1970 and would drop the trips of clocks set earlier, so event time runs this far ahead.
@@ -30,7 +30,7 @@ END_OF_TIME = 100_000 * 365 * DAY
 
 
 @dataclass(frozen=True, kw_only=True)
-class WatermarkedReport(StreamJob):
+class WatermarkedReport(FiniteJob):
     """Append each window of a report once, after pickups have passed its end by the `grace` period.
 
     A trip that arrives before then always counts. A later one may still count, since the watermark moves only
@@ -57,12 +57,11 @@ class WatermarkedReport(StreamJob):
         )
         return reported(totals, self.rule).writeStream.format("parquet").option("path", self.output_dir)
 
-    def finish(self) -> None:
+    def close(self) -> None:
         """Send an end marker, whose event time lies beyond every window and so closes them all."""
-        if self.max_files_per_batch:
-            self.catch_up()
-        self.spark.sql("SELECT 'end of input'").write.mode("append").text(self._end_markers)
-        self.catch_up()
+        if not files.exists(self.spark, f"{self._end_markers}/marker"):
+            files.write_note(self.spark, f"{self._end_markers}/marker", "end of input")
+        self._launch(availableNow=True).awaitTermination()
 
     def result(self) -> DataFrame:
         emitted = labelled(self.spark.read.schema(TOTALS_SCHEMA).parquet(self.output_dir), self.rule)

@@ -22,16 +22,19 @@ MAIN_JOBS = [
     "airport_travel_times",
 ]
 
-# The jobs that change their plan when a table is too large to broadcast or a window too large for one array.
+# The jobs that change their plan when a table is too large to broadcast, or in which a window may span batches.
 SIZE_AWARE_JOBS = [
     "agg_long_trip_fold",
     "append_new_trips",
     "apply_trip_amendments",
+    "consolidate_and_report",
     "district_flows",
     "near_duplicate_trip_groups",
     "pickup_order_audit",
     "report_source_trips",
     "resent_file_overlaps",
+    "restate_reports",
+    "run_both_reports_file_order",
     "slow_long_trips",
     "stream_late_trips",
     "stream_long_trip_report_literal",
@@ -46,6 +49,7 @@ JOBS_OF_SEVERAL_STEPS = [
     "append_new_trips",
     "ingest_trips",
     "run_both_reports",
+    "run_both_reports_file_order",
     "stream_airport_report",
     "stream_reversal_matches",
     "trip_chains",

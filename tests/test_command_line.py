@@ -6,7 +6,7 @@ from pyspark.errors import AnalysisException
 
 from cabtally.__main__ import main
 from cabtally.catalog import FEED_JOBS, table_jobs
-from tests.builders import arrow_table, at, rows_of, trip, write_tables
+from tests.builders import arrow_table, at, line, rows_of, trip, write_tables
 
 
 def test_every_job_is_listed_with_a_sentence(capsys):
@@ -29,6 +29,49 @@ def test_a_result_is_shown_or_written_and_replaced_only_on_request(spark, tmp_pa
     assert rows_of(spark.read.parquet(output), "passenger_total") == [(4,)]
 
 
+@pytest.fixture(scope="module")
+def tables(tmp_path_factory):
+    return write_tables(
+        tmp_path_factory.mktemp("tables"),
+        trips=[trip(), trip("01:05")],
+        trip_feed=[trip("00:15", received_ts=at("05:00"))],
+        trip_lines=[{"file_name": "a.csv", "line_text": line()}],
+        trip_amendments=[{"trip_id": 2, "issued_ts": at("09:00"), "change_kind": "void"}],
+    )
+
+
+@pytest.mark.parametrize(
+    ("job", "pattern"),
+    [
+        ("export_trip_lines", "lines/part-*"),
+        ("sort_lines_for_replay", "part-*"),
+        ("strict_file_load", "trips/version=0/part-*"),
+        ("append_new_trips", "version=1/part-*"),
+        ("backfill_airport_days", "trip_day=2019-06-01/part-*"),
+        ("merge_long_trip_report", "windows/version=1/part-*"),
+        ("apply_trip_amendments", "trips_amended/version=0/part-*"),
+        ("restate_reports", "reports/version=1/part-*"),
+    ],
+)
+def test_a_writing_job_keeps_its_files_in_the_given_store(spark, tables, tmp_path, job, pattern):
+    assert main(["run", job, "--data", tables, "--store", f"{tmp_path}/store"], spark) == 0
+    assert any(path.stat().st_size for path in (tmp_path / "store").glob(pattern))
+
+
+def test_a_second_merge_into_the_same_store_changes_nothing(spark, tables, tmp_path, capsys):
+    def merge():
+        assert main(["run", "merge_airport_report", "--data", tables, "--store", str(tmp_path)], spark) == 0
+        return {path: path.stat().st_mtime_ns for path in tmp_path.rglob("*")}, capsys.readouterr().out
+
+    first, second = merge(), merge()
+    assert first == second and "updated" in first[1]
+
+
+def test_a_job_that_writes_nothing_refuses_a_store(spark, tables, tmp_path):
+    with pytest.raises(SystemExit):
+        main(["run", "airport_rollup", "--data", tables, "--store", str(tmp_path)], spark)
+
+
 def test_a_feed_job_holds_its_open_window_until_it_is_finished(spark, tmp_path):
     delivery = tmp_path / "in" / "monday"
     delivery.mkdir(parents=True)

@@ -7,6 +7,7 @@ from itertools import combinations, pairwise
 from types import SimpleNamespace
 
 import pandas as pd
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -15,10 +16,11 @@ from pyspark.sql import functions as F
 from cabtally.operators import literal_blocks
 from cabtally.operators.graphs import connected_components, follow_to_roots, shortest_paths
 from cabtally.operators.joins import BROADCAST_BYTES, Lookup
-from cabtally.operators.literal_count import ARRAY_LIMIT, literal_totals
-from cabtally.operators.ordering import with_earlier_max
+from cabtally.operators.literal_count import literal_totals
+from cabtally.operators.ordering import with_earlier_max, with_earlier_sum
 from cabtally.plans.quality.near_copies import near_copy_groups
-from cabtally.sources.scratch import shared_folder
+from cabtally.sources import files
+from cabtally.sources.scratch import Passes, shared_folder
 from tests.builders import at, frame, rows_of, trip
 
 MINUTE = 60_000_000
@@ -33,13 +35,13 @@ def is_long(start, finish):
 
 
 def last_run(spans):
-    """The span and count that the literal reading ends with, for long trips in order."""
+    """The span and count that the literal reading ends with, for trips in order."""
     start = finish = count = 0
     for pickup, dropoff in spans:
-        if is_long(start, finish):
+        if not is_long(start, finish):
+            start, finish, count = pickup, dropoff, int(is_long(pickup, dropoff))
+        elif is_long(pickup, dropoff):
             start, finish, count = min(start, pickup), max(finish, dropoff), count + 1
-        else:
-            start, finish, count = pickup, dropoff, 1
     return start, finish, count
 
 
@@ -51,26 +53,36 @@ def components(nodes, edges):
     return groups
 
 
-@settings(max_examples=150, deadline=None, database=None)
+@settings(max_examples=300, deadline=None, database=None)
 @given(
     trips=st.lists(
-        st.tuples(st.integers(0, 179), st.integers(20, 59), st.sampled_from([0, 0, 0, 1, 2])), min_size=1, max_size=60
+        st.tuples(
+            st.sampled_from([1, 2, 2, 2, 2, 3]),
+            st.integers(0, 179),
+            st.one_of(st.integers(20, 59), st.integers(20, 59), st.integers(-30, 19)),
+            st.sampled_from([0, 0, 0, 1, 2]),
+        ),
+        min_size=1,
+        max_size=90,
     ),
-    block_size=st.integers(1, 25),
+    batch_size=st.integers(1, 25),
+    blocks_per_batch=st.integers(1, 5),
     in_pickup_order=st.booleans(),
 )
-def test_blocks_chain_to_the_same_state_as_one_pass(trips, block_size, in_pickup_order):
-    spans = [(start * MINUTE, (start + minutes + 60 * hours) * MINUTE) for start, minutes, hours in trips]
-    spans = sorted(spans) if in_pickup_order else spans
-    steps = [(1, 0, place, 0, *span, 1, place) for place, span in enumerate(spans)]
-    steps = pd.DataFrame(steps, columns=[*literal_blocks.STEP_COLUMNS, "serial"])
-    batches = [steps[first : first + block_size] for first in range(0, len(steps), block_size)]
-    (final,) = literal_blocks.chain(literal_blocks.summarise(batches, 20 * MINUTE), 20 * MINUTE)
-    assert tuple(final.iloc[0][["major", "start", "finish", "total"]]) == (len(spans) - 1, *last_run(spans))
+def test_blocks_chain_to_the_same_state_as_one_pass(trips, batch_size, blocks_per_batch, in_pickup_order):
+    spans = [(key, start * MINUTE, (start + minutes + 60 * hours) * MINUTE) for key, start, minutes, hours in trips]
+    spans.sort(key=None if in_pickup_order else lambda span: span[0])
+    rows = [(*span, int(is_long(*span[1:])), serial) for serial, span in enumerate(spans)]
+    steps = pa.table(list(map(list, zip(*rows))), ["key", *literal_blocks.STATE, "serial"])
+    blocks = pa.Table.from_batches(literal_blocks.summarise(steps.to_batches(batch_size), ["key"], 20 * MINUTE))
+    folded = literal_blocks.chain(blocks.combine_chunks().to_batches(blocks_per_batch), ["key"], 20 * MINUTE)
+    keys = sorted({span[0] for span in spans})
+    expected = [(key, *last_run(span[1:] for span in spans if span[0] == key)) for key in keys]
+    assert [tuple(row.values()) for batch in folded for row in batch.to_pylist()] == expected
 
 
 def test_a_crowded_window_in_which_every_trip_widens_the_span(spark):
-    count = 2 * ARRAY_LIMIT
+    count = 100_000
     step = 180 * MINUTE // count
     trips = spark.range(count).selectExpr(
         "1 AS vendor_id",
@@ -111,6 +123,22 @@ def test_earlier_max_carries_across_blocks_within_each_group(spark, as_if_huge):
     assert rows_of(found) == sorted(expected)
 
 
+def test_earlier_sum_carries_across_blocks_within_each_group(spark, as_if_huge):
+    chance = random.Random(5)
+    rows = [(chance.choice("aaaabc"), place, chance.randrange(100)) for place in range(300)]
+    expected = [(*row, sum(value for key, _, value in rows[: row[1]] if key == row[0])) for row in rows]
+    found = with_earlier_sum(table(spark, rows, "key place value"), ["key"], ["place"], "value", "before")
+    assert rows_of(found) == sorted(expected)
+
+
+def test_an_iterative_job_keeps_only_its_latest_pass(spark):
+    passes = Passes()
+    first = passes.materialize(spark.range(3))
+    first_files = first.inputFiles()
+    assert rows_of(passes.materialize(first.selectExpr("id + 1 AS id"))) == [(1,), (2,), (3,)]
+    assert first_files and not any(files.exists(spark, path) for path in first_files)
+
+
 def test_a_long_path_finds_its_root_and_depths(spark):
     path = random.Random(2).sample(range(1000), 70)
     roots = follow_to_roots(table(spark, list(pairwise(path)), "parent node"))

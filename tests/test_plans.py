@@ -4,9 +4,13 @@ import re
 
 import pytest
 
+from cabtally.functions.times import HOUR
 from cabtally.learning.anomalies import score_trip_anomalies
-from cabtally.operators.joins import touched_by
+from cabtally.operators import joins
+from cabtally.operators.joins import Lookup, touched_by
+from cabtally.operators.lateness import feed_arrival, window_closings
 from cabtally.operators.parsing import valid_trips
+from cabtally.operators.windows import in_windows
 from cabtally.plans.airport.demand import airport_top_vendors
 from cabtally.plans.fleet.occupancy import peak_concurrent_trips
 from cabtally.plans.ingest.profile import line_field_profile
@@ -23,6 +27,7 @@ from cabtally.session import overridden
 from cabtally.sources.replay import stretches
 from cabtally.sources.tables import read_table
 from cabtally.sources.versioned import KeyedTable
+from tests.builders import frame, rows_of, trip
 
 # In bytes of bytecode. The JVM interprets any larger method, which is many times slower.
 LARGEST_COMPILED_METHOD = 8000
@@ -60,10 +65,32 @@ def test_both_reports_and_the_quarantine_come_from_one_scan_and_one_shuffle(spar
     assert steps(plan, "HashAggregate") == 2 and "Sort" not in plan
 
 
-def test_the_literal_reading_folds_once_and_stays_in_the_jvm_for_ordinary_windows(spark, small_dir, plan_of):
-    plan = plan_of(long_trips(read_table(spark, small_dir, "trips"), reading=Reading.LITERAL))
-    assert plan.count("aggregate(slice(") == 1
-    assert "Pandas" not in plan
+def test_the_literal_reading_reads_its_source_once_however_crowded_a_window_is(spark, as_if_huge):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    trips = frame(spark, [trip()] * 200)
+    report = long_trips(trips.mapInArrow(counted, trips.schema), reading=Reading.LITERAL)
+    assert rows_of(report, "trip_count") == [(200,)]
+    assert reads.value == 200
+
+
+def test_a_sieve_keeps_most_rows_out_of_the_shuffle_of_a_large_anti_join(spark, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 1)
+    shuffled = []
+    monkeypatch.setattr(Lookup, "_shuffle_join", lambda _, rows, *rest: shuffled.append(rows.count()) or rows)
+    Lookup.of(spark.range(0, 100_000, 1000)).join_to(spark.range(100_000), ["id"], "anti")
+    assert 100 <= shuffled[0] < 110
+
+
+def test_window_closings_are_found_without_sorting_the_messages(spark, small_dir, plan_of):
+    seen = in_windows(read_table(spark, small_dir, "trip_feed"), HOUR).select("*", feed_arrival())
+    plan = plan_of(window_closings(seen, HOUR))
+    assert steps(plan, "HashAggregate") == 2 and "SortAggregate" not in plan
 
 
 def test_copies_collapse_before_their_one_shuffle(spark, small_dir, plan_of):

@@ -42,6 +42,12 @@ def test_vendor_delays_show_messages_from_the_future(feed):
     assert delays == [(1, 93, 110, 0), (9, -1348, -1348, 1)]
 
 
+def test_a_message_less_than_a_minute_before_its_pickup_is_early(spark):
+    arrivals = ("00:59:15", "01:00:00", "01:00:45")
+    feed = frame(spark, [trip("01:00", received_ts=at(arrival)) for arrival in arrivals], "trip_feed")
+    assert rows_of(delays_by_vendor(feed), "max_minutes", "early_count") == [(0, 1)]
+
+
 def test_net_passengers_leave_out_copies_reversals_and_the_charges_that_they_cancel(spark):
     resent = [trip("00:01", passenger_count=2, total_amount=math.nan)] * 3
     cancelled = [trip("00:02", passenger_count=10, total_amount=amount) for amount in (50, -50)]
@@ -59,7 +65,7 @@ def test_a_repeated_line_is_charged_to_its_first_file_unless_it_is_invalid(spark
     ]
     lines = frame(spark, [{"file_name": name, "line_text": text} for name, text in landed], "trip_lines")
     assert rows_of(file_overlaps(lines)) == [
-        ("a.csv", "b.csv", 2, 6, 7),
-        ("c.csv", "a.csv", 1, 9, 9),
-        ("c.csv", "b.csv", 1, 10, 10),
+        ("a.csv", "b.csv", 2, 6, 7, 3, 2 / 3),
+        ("c.csv", "a.csv", 1, 9, 9, 2, 0.5),
+        ("c.csv", "b.csv", 1, 10, 10, 2, 0.5),
     ]

@@ -11,17 +11,20 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cabtally.__main__ import main
+from cabtally.plans.quality.delays import watermark_delay_sweep
 from cabtally.rules import AIRPORT, LONG_TRIP
 from cabtally.sources import files
 from cabtally.sources.scratch import shared_folder
 from cabtally.sql_statements import load_sql
 from cabtally.streaming.alerts import EarlyAlerts, VendorSilences
-from cabtally.streaming.arrival_order import ArrivalOrderReport, LateTrips, LiteralLongTripReport
+from cabtally.streaming.arrival_order import ArrivalOrderReport, LiteralLongTripReport
 from cabtally.streaming.cleaning import FirstArrivals, ReversalMatches
+from cabtally.streaming.clock_guard import GuardedReports
+from cabtally.streaming.late_trips import DroppedTotals, LateTrips, stream_drop_late
 from cabtally.streaming.live_tables import AirportWaves, LiveReport
 from cabtally.streaming.text_files import StreamingLoad, StreamingReportFiles
 from cabtally.streaming.watermarked import WatermarkedReport, stream_airport_with_grace
-from tests.builders import arrow_table, at, line, rows_of, trip
+from tests.builders import arrow_table, at, frame, line, rows_of, trip
 from tests.comparison import assert_matches_sql, connect
 from tests.failures import crashing_write
 
@@ -63,6 +66,7 @@ def feed(spark, tmp_path):
         (partial(ArrivalOrderReport, rule=AIRPORT), "stream_airport_report"),
         (LiteralLongTripReport, "stream_long_trip_report_literal"),
         (LateTrips, "stream_late_trips"),
+        (DroppedTotals, "stream_drop_late"),
         (partial(LiveReport, rule=AIRPORT), "stream_airport_upsert"),
         (AirportWaves, "stream_airport_waves"),
         (EarlyAlerts, "stream_long_trip_early_alerts"),
@@ -119,6 +123,67 @@ def test_a_watermark_waits_for_the_grace_period_and_then_forgets_the_hour(spark,
     assert stream.published("window_start", "passenger_total") == [(at("00:00"), 5), (at("01:00"), 4)]
 
 
+@pytest.mark.parametrize("make_job", [WatermarkedReport, ArrivalOrderReport])
+def test_input_after_the_end_is_refused_and_finishing_again_changes_nothing(feed, make_job):
+    stream = feed(make_job, rule=AIRPORT)
+    stream.send(trip("00:10"))
+    stream.job.finish()
+    stream.job.finish()
+    with pytest.raises(RuntimeError, match="has been finished"):
+        stream.send(trip("09:10"))
+    with pytest.raises(RuntimeError, match="do not count"):
+        stream.job.finish()
+    assert stream.published("first_pickup_ts") == [(at("00:10"),)]
+
+
+@pytest.mark.parametrize(
+    "make_job",
+    [partial(ArrivalOrderReport, rule=AIRPORT), DroppedTotals, EarlyAlerts, VendorSilences, ReversalMatches],
+    ids=["report", "dropped", "alerts", "silences", "reversals"],
+)
+def test_a_batch_that_goes_back_in_arrival_order_fails(feed, make_job):
+    stream = feed(make_job)
+    stream.send(trip("01:10", received_ts=at("05:00")))
+    with pytest.raises(StreamingQueryException, match="ArrivalOrderError"):
+        stream.send(trip("00:10", received_ts=at("04:59:59")))
+    assert stream.job.table.latest_version() == 0
+
+
+def test_the_guard_sets_a_fast_clock_aside_before_it_closes_a_window_even_across_a_crash(feed):
+    stream = feed(GuardedReports)
+    ahead = trip("12:00:00.001", vendor_id=9, tip_amount=3.5)
+    stream.send(trip("00:10"), ahead, *[trip("00:20")] * 3)
+    with crashing_write("out/long_trip"), pytest.raises(StreamingQueryException, match="Crash"):
+        stream.send(trip("00:30"), trip("12:01", vendor_id=8), trip("00:40"))
+    stream.job.finish()
+    stream.job.finish()
+    assert stream.published("output_name", "vendor_id", "window_start", "output_total") == [
+        ("airport", 1, at("00:00"), 10),
+        ("airport", 8, at("12:00"), 2),
+        ("long_trip", 1, at("00:00"), 5),
+        ("quarantine", 9, at("12:00"), 1),
+    ]
+    assert rows_of(stream.job.table.read()) == [(1, at("12:00"), *ahead.values())]
+
+
+def test_dropped_rows_count_repeats_and_short_trips_but_only_a_lost_contribution_falls_short(feed):
+    stream = feed(DroppedTotals)
+    stream.send(*[trip("00:10", rate_code_id=1)] * 4, trip("03:00", 1))
+    late = trip("00:20", passenger_count=3, message_id=10)
+    stream.send(late, late, trip("00:30", 1, rate_code_id=1), trip("00:30", rate_code_id=1, vendor_id=2))
+    assert stream.published() == [
+        ("airport", 1, at("01:00"), 2, 6, 6, True),
+        ("long_trip", 1, at("03:00"), 3, 2, 6, True),
+        ("long_trip", 2, at("03:00"), 1, 1, 1, False),
+    ]
+
+
+def test_dropped_rows_add_up_to_the_losses_without_any_delay(spark, small_dir):
+    dropped = stream_drop_late(spark, small_dir).groupBy("report_name").sum("dropped_rows")
+    without_delay = watermark_delay_sweep(spark, small_dir).where("delay_minutes = 0")
+    assert rows_of(dropped) == rows_of(without_delay, "report_name", "dropped_rows")
+
+
 def test_a_short_trip_closes_a_long_trip_window(feed):
     stream = feed(WatermarkedReport, rule=LONG_TRIP)
     stream.send(*[trip()] * 5, trip("03:00", 1))
@@ -155,6 +220,21 @@ def test_a_late_trip_joins_two_waves(feed):
     assert stream.published("first_pickup_ts", "last_pickup_ts", "trip_count") == [(at("00:01"), at("00:40"), 4)]
 
 
+def test_after_forty_batches_a_new_one_meets_only_the_waves_near_its_pickups(spark, feed):
+    job = feed(AirportWaves).job
+    for batch_id in range(40):
+        pickup = at("00:05") + timedelta(hours=batch_id)
+        wave = spark.sql("SELECT 1, :pickup, :pickup, :pickup, 1L, 2L", {"pickup": pickup}).toDF(*job.table.columns)
+        job.table.write(wave, batch_id)
+    batch = frame(spark, [trip("07:20"), trip("2019-06-02 13:50")])
+    pieces = batch.selectExpr("vendor_id", "pickup_ts AS first_pickup_ts", "pickup_ts AS last_pickup_ts")
+    assert rows_of(job.waves_near(pieces), "first_pickup_ts") == [(at("07:05"),), (at("2019-06-02 14:05"),)]
+
+    job.process(batch, 40)
+    assert job.table.read_version(40).count() == 3
+    assert rows_of(job.result().groupBy("trip_count").count()) == [(1, 38), (2, 2)]
+
+
 def test_a_silence_is_recorded_before_the_vendor_is_back(feed):
     stream = feed(VendorSilences)
     stream.send(trip(received_ts=at("01:00")), trip(vendor_id=2, received_ts=at("04:00")))
