@@ -24,7 +24,7 @@ FAR_OFF = np.iinfo(np.int64).max
 
 
 def summarise(batches: Iterable[pa.RecordBatch], keys: Sequence[str], min_micros: int) -> Iterator[pa.RecordBatch]:
-    """A row per block: its keys, its outcome if it begins its window, the `serial` of its first trip, and its `turns`."""
+    """A row per block: its keys, its outcome if it begins its window, its first trip's `serial`, and its `turns`."""
     for batch in batches:
         start, finish, total = (batch[name].to_numpy() for name in STATE)
         lows, highs = np.where(total > 0, start, FAR_OFF), np.where(total > 0, finish, -FAR_OFF)

@@ -51,7 +51,7 @@ def with_earlier_sum(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
 def _running(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, aggregate: Callable[[str], Column]
 ) -> DataFrame:
-    """Add the aggregate over the earlier rows `_within` a row's block, and the one `_carried` in from earlier blocks."""
+    """Add the aggregate over the earlier rows `_within` a row's block, and that `_carried` in from earlier ones."""
     blocks = materialize(rows.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id()))
     segment = F.struct(*keys, "_block")
     carried = (

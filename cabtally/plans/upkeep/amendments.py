@@ -71,8 +71,8 @@ class AmendableArchive:
 
     def editions(self, amendments: DataFrame) -> DataFrame:
         """The `REPORT_FIELDS` that the trips named by some amendments have, or have had at any time."""
-        original, amended = (rows.select("trip_id", *REPORT_FIELDS) for rows in (self._original, self._winners.history()))
-        return touched_by(amendments, ["trip_id"])(original.union(amended))
+        editions = self._original.unionByName(self._winners.history(), allowMissingColumns=True)
+        return touched_by(amendments, ["trip_id"])(editions.select("trip_id", *REPORT_FIELDS))
 
     def quarantine(self) -> DataFrame:
         """The amendments that could not be applied."""

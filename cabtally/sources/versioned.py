@@ -83,7 +83,7 @@ class AppendTable(VersionedTable):
 class SummedTable(VersionedTable):
     """Every version adds partial results, which `compact` can reduce to fewer rows that add up to the same.
 
-    Every `compact_every`-th version takes in all earlier ones in that form, which bounds the folders that a reader lists.
+    Every `compact_every`-th version takes in all earlier ones in that form, which bounds what a reader lists.
     """
 
     compact: Callable[[DataFrame], DataFrame]

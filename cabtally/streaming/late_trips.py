@@ -81,7 +81,7 @@ class DroppedTotals(LatenessJob):
         reached.save(messages.groupBy("report_name").agg(F.max("window_start").alias("window_start")), batch_id)
 
     def result(self) -> DataFrame:
-        """The windows with dropped rows. One `falls_short` if they would have changed its report row or given it one."""
+        """The windows with dropped rows. One `falls_short` if they would have changed or added its report row."""
         sums = [F.sum(name).alias(name) for name in ("dropped_rows", "lost_total", "full_total")]
         is_reported = under_own_rule(lambda rule: rule.is_reported(F.col("full_total")), self.rules)
         windows = self.table.read().groupBy(*REPORT_WINDOW).agg(*sums).where("dropped_rows > 0")

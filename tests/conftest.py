@@ -8,6 +8,9 @@ from cabtally.operators import joins
 from cabtally.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
+# With such short jobs, the JVM would spend half its time on optimizing code that runs only once.
+QUICK_START_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -17,8 +20,7 @@ def spark() -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            # Most of the time of such short jobs would go into optimizing code that runs only once.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": QUICK_START_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.leafNodeDefaultParallelism": "3",
             "spark.sql.session.timeZone": "America/St_Johns",

@@ -153,9 +153,10 @@ def test_a_trip_that_ends_on_the_hour_does_not_occupy_the_next(run):
 
 def test_takings_round_half_cents_away_from_zero_by_the_stored_value(run):
     # As a 32-bit number, 1.005 is a little less than that, while eighths are exact.
+    missing = {"payment_type": None, "dropoff_ts": None}
     trips = [
-        trip(fare_amount=0.125, tip_amount=-0.375, total_amount=1.005, payment_type=None),
-        trip(fare_amount=1e9, tip_amount=math.nan, total_amount=2.5, payment_type=None, rate_code_id=1, dropoff_ts=None),
+        trip(fare_amount=0.125, tip_amount=-0.375, total_amount=1.005, **missing),
+        trip(fare_amount=1e9, tip_amount=math.nan, total_amount=2.5, rate_code_id=1, **missing),
     ]
     assert run("vendor_daily_takings", trips=trips) == [(1, JUNE_1, None, 2, 13, -38, 350, 100)]
 
