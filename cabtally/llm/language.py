@@ -38,7 +38,7 @@ GRAM_MULTIPLIER = 0x9E3779B1
 # The share of a language's n-grams that is expected not to have come up in training.
 UNSEEN_SHARE = 0.05
 
-# A margin is the mean evidence per byte, as if the text had this many more bytes without any, so short texts are unsure.
+# A margin is the mean evidence per byte, as if a text had this many more bytes without any. So short ones are unsure.
 DOUBT_BYTES = 8
 
 # Codewords have at most 2**CODE_BITS - 1 bits, unless there are more languages than such a code can tell apart.

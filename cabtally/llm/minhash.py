@@ -148,7 +148,7 @@ def _shared_buckets(entries: DataFrame) -> DataFrame:
 
 
 def _seats_with_pivots(entries: DataFrame, slice_bytes: int) -> DataFrame:
-    """Seat a text with each of its pivots once, however many bands they share. A pivot visits each slice of its texts."""
+    """Seat a text with each of its pivots once, however many bands they share. A pivot visits each slice of them."""
     members = materialize(entries.where("node != pivot").select("pivot", "node", "weight").distinct())
     pivots = Lookup.of(members.groupBy("pivot").agg(F.ceil(F.sum("weight") / slice_bytes).alias("slices")))
     seated = pivots.join_to(members, ["pivot"]).selectExpr("pivot", "node", "pmod(xxhash64(node), slices) AS slice")

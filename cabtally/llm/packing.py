@@ -39,7 +39,7 @@ class SumOfSquaresPacker:
         # What the sum grows by when a sequence reaches each level: (n + 1)**2 - n**2. A full one is not counted.
         self._growth = np.ones(window + 1, np.int64)
         self._growth[window] = 0
-        # What it shrinks by when one leaves each level. A new sequence leaves level 0, and none can leave an empty level.
+        # What it shrinks by when one leaves each level. A new sequence leaves level 0, and none an empty level.
         self._barred = np.iinfo(np.int64).min // 2
         self._relief = np.full(window, self._barred)
         self._relief[0] = 0

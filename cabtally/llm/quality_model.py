@@ -1,4 +1,4 @@
-"""A logistic classifier of text quality. It reads a text's form, not its words, so it carries over between languages."""
+"""A logistic classifier of text quality. It reads a text's form, not its words, and so suits any language."""
 
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase, digits

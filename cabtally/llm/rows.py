@@ -20,7 +20,7 @@ def take_copies(documents: DataFrame, decisions: DataFrame, copies: Column) -> D
 
 
 def take_kept(documents: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The documents, with all their columns, that `decisions` marks as `kept` by `row_key`. A repeated row comes once."""
+    """The documents, with all their columns, that `decisions` marks as `kept` by `row_key`, each once."""
     return _take(documents, decisions, F.max(F.col("kept").cast("int")))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from cabtally.functions.evaluation import evaluated_once
 from cabtally.sources.scratch import materialize
 
-# A candidate is a value of six or more characters that is assigned to a name, or a run of 16 that a key could be made of.
+# A candidate is a value of six or more characters that is assigned to a name, or a run of 16 that could be a key.
 ASSIGNED_VALUE = r"""[=:][ \t]?["']?(?!//)(?:[^\s"'`,;:=()\[\]]{6,}+={0,2})"""
 LONG_RUN = r"(?<![\w+/-])[\w+/-]{16,}+(?:={1,2}(?![\w\"']))?"
 CANDIDATE = f"{ASSIGNED_VALUE}|{LONG_RUN}"

@@ -17,7 +17,8 @@ def labelled_documents(spark, seeds):
     texts, paths = [], []
     for seed in seeds:
         chance = random.Random(seed)
-        key, hexadecimal = ("".join(chance.choices(each, k=20 + seed % 17)) for each in (ascii_letters + digits, "0123abcd"))
+        alphabets = ascii_letters + digits, "0123abcd"
+        key, hexadecimal = ("".join(chance.choices(alphabet, k=20 + seed % 17)) for alphabet in alphabets)
         forms = [
             (f'token = "{hexadecimal}"', "src/main.py"),
             (f"commit {hexadecimal}", "src/main.py"),

@@ -136,10 +136,11 @@ def test_a_task_packs_alike_in_whatever_order_its_rows_arrive(spark):
 
 
 def test_the_sample_corpus_is_packed_without_gaps_and_with_little_padding(spark, small_dir):
-    tokens = {doc_id: [*ids_of(text), 1] for doc_id, text in rows_of(read_documents(spark, small_dir), "doc_id", "text")}
-    fills = Counter()
+    texts = rows_of(read_documents(spark, small_dir), "doc_id", "text")
+    tokens = {doc_id: [*ids_of(text), 1] for doc_id, text in texts}
+    pieces, fills = packed_pieces(spark, small_dir), Counter()
     columns = ("sequence_id", "offset", "doc_id", "start", "length", "ids_crc32", "doc_tokens")
-    for sequence_id, offset, doc_id, start, length, crc, doc_tokens in rows_of(packed_pieces(spark, small_dir), *columns):
+    for sequence_id, offset, doc_id, start, length, crc, doc_tokens in rows_of(pieces, *columns):
         assert (offset, doc_tokens) == (fills[sequence_id], len(tokens[doc_id]))
         assert crc == zlib.crc32(np.array(tokens[doc_id][start : start + length], "<u4").tobytes())
         fills[sequence_id] += length
