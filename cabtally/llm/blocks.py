@@ -57,6 +57,11 @@ def text_or_empty(text: Column | str = "text") -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def decodable_text(text: Column | str = "text") -> Column:
+    """Like `text_or_empty`, with the replacement character in place of any bytes that are not UTF-8."""
+    return F.make_valid_utf8(text_or_empty(text))
+
+
 def as_bytes(texts: pa.Array, suffix: str = "") -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of texts end to end, each followed by `suffix`, and the offsets that enclose each text."""
     texts = texts.cast(pa.string())

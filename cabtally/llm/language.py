@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cabtally.functions.evaluation import evaluated_once
 from cabtally.functions.shipping import ship_with_tasks
-from cabtally.llm.blocks import SPACE, as_lists, as_words, block_ranges, over_blocks
+from cabtally.llm.blocks import SPACE, as_lists, as_words, block_ranges, decodable_text, over_blocks
 from cabtally.llm.tables import read_documents
 from cabtally.sources.scratch import materialize
 
@@ -111,7 +111,8 @@ class LanguageModel:
             fields = names.take(first), best, names.take(second), best - next_best < least_lead
             return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "runner_up", "is_ambiguous"])
 
-        return over_blocks(predict, text, "lang_pred string, score double, runner_up string, is_ambiguous boolean")
+        schema = "lang_pred string, score double, runner_up string, is_ambiguous boolean"
+        return over_blocks(predict, decodable_text(text), schema)
 
 
 def train_language_model(labelled: DataFrame, documents_per_language: int = 5000) -> LanguageModel:
@@ -120,21 +121,29 @@ def train_language_model(labelled: DataFrame, documents_per_language: int = 5000
     Rows without a language or without a letter teach nothing. With no other rows the model knows no language.
     The n-grams are counted by Spark, and only their totals per language and bucket are collected.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
-    sizes = dict(usable.groupBy("lang").count().limit(MOST_LANGUAGES + 1).collect())
-    if len(sizes) > MOST_LANGUAGES:
-        raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
-    languages, code = sorted(sizes), codewords(len(sizes))
+    sample = _balanced_sample(labelled.where(F.col("lang").isNotNull()), documents_per_language)
+    languages = sorted(sample.agg(F.collect_set("lang")).first()[0])
+    code = codewords(len(languages))
     if len(languages) < 2:
         return LanguageModel(languages, np.zeros((0, 2**BUCKET_BITS), np.float32), code)
 
     language = (F.array_position(F.lit(languages), F.col("lang")) - 1).cast("int")
-    lot = F.pmod(F.xxhash64("doc_id", "text"), F.get(F.lit([sizes[name] for name in languages]), language))
-    sample = materialize(usable.where(lot < documents_per_language).select(language.alias("language"), "text"))
+    sample = sample.select(language.alias("language"), "text")
     model = LanguageModel(languages, _gram_weights(_gram_counts(sample, len(languages)), code), np.ones_like(code))
     return replace(model, trust=_trust(model, sample, code))
 
 
+def _balanced_sample(labelled: DataFrame, documents_per_language: int) -> DataFrame:
+    """Rows with a letter, picked by a hash at a rate that suits the size of their language."""
+    sizes = labelled.groupBy("lang").agg(F.count("*").alias("size")).limit(MOST_LANGUAGES + 1).collect()
+    if len(sizes) > MOST_LANGUAGES:
+        raise ValueError(f"lang has more than {MOST_LANGUAGES} values")
+    size_of = F.create_map(*[F.lit(each) for row in sizes for each in row]).cast("map<string, bigint>")
+    is_picked = F.pmod(F.xxhash64("doc_id", "text"), size_of[F.col("lang")]) < documents_per_language
+    picked = labelled.where(is_picked & F.col("text").rlike(LETTER))
+    return materialize(picked.select("lang", decodable_text().alias("text")))
+
+
 def _gram_counts(sample: DataFrame, languages: int) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cabtally.functions.shipping import ship_with_tasks
-from cabtally.llm.blocks import as_binaries, block_ranges, offsets_of, over_blocks
+from cabtally.llm.blocks import as_binaries, block_ranges, offsets_of, over_blocks, text_or_empty
 from cabtally.llm.buckets import Forest, into_tiles, links_within_tiles, with_classes, with_components
 from cabtally.llm.rows import row_key
 from cabtally.llm.shingles import word_shingles
@@ -106,10 +106,10 @@ def minhash_classes(
     distinct = rows.where("node = row_number")
     entries = _shared_buckets(distinct.select("node", "weight", F.explode("buckets").alias("bucket")))
     candidates = Lookup.of(distinct.join(entries.select("node").distinct(), "node").select("node", "row_key"))
-    texts = materialize(candidates.join_to(documents.select(row_key(), "text"), ["row_key"]).select("node", "text"))
+    texts = _texts_of(candidates, documents)
 
     def verified(seats: DataFrame) -> DataFrame:
-        seated = Lookup.of(seats.select("tile", "node", "component", "probes")).join_to(texts.fillna(""), ["node"])
+        seated = Lookup.of(seats.select("tile", "node", "component", "probes")).join_to(texts, ["node"])
         return links_within_tiles(seated, partial(_similar_in_tiles, family=family, threshold=threshold))
 
     nodes = with_components(candidates.table.select("node"), verified(_seats_with_pivots(entries, slice_bytes)))
@@ -130,7 +130,7 @@ def _merge_copies(documents: DataFrame, family: MinHash, carry: Sequence[Column]
         "doc_id",
         row_key(),
         F.struct("doc_id", *carry).alias("carried"),
-        F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"),
+        F.unhex(F.sha2(text_or_empty(), 256)).alias("digest"),
         (F.zeroifnull(F.octet_length("text")) + ROW_BYTES).alias("weight"),
         family.signature("text").alias("buckets"),
     )
@@ -141,6 +141,13 @@ def _merge_copies(documents: DataFrame, family: MinHash, carry: Sequence[Column]
     return merged.withColumn("node", F.coalesce("node", "row_number"))
 
 
+def _texts_of(candidates: Lookup, documents: DataFrame) -> DataFrame:
+    """The `text` of each candidate `node`. They are shuffled only if whole rows turn out to be repeated."""
+    keyed = documents.select(row_key(), text_or_empty().alias("text"))
+    texts = materialize(candidates.join_to(keyed, ["row_key"]).select("node", "text"))
+    return texts if texts.count() == candidates.table.count() else materialize(texts.distinct())
+
+
 def _shared_buckets(entries: DataFrame) -> DataFrame:
     """The entries of the buckets that hold several texts, each with the lowest node of its bucket as `pivot`."""
     ends = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("texts"))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.functions.shipping import ship_with_tasks
-from cabtally.llm.blocks import as_binaries, bound_arrow_batches, offsets_of, ranges, text_or_empty
+from cabtally.llm.blocks import as_binaries, bound_arrow_batches, decodable_text, offsets_of, ranges
 from cabtally.llm.encoding import read_tokenizer, task_encoder
 from cabtally.llm.tables import read_documents
 
@@ -78,7 +78,7 @@ def pack(documents: DataFrame, window: int = 2048, end_id: int = 1, tokenizer_pa
     if window < 1:
         raise ValueError(f"A sequence must hold a token, not {window}")
     bound_arrow_batches()
-    texts = documents.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    texts = documents.select(F.col("doc_id").cast("bigint"), decodable_text().alias("text"))
     arrivals = texts.sortWithinPartitions(F.octet_length("text").desc(), "doc_id", "text")
     per_task = partial(_pack_task, definition=read_tokenizer(tokenizer_path), window=window, end_id=end_id)
     first_sequence = F.shiftleft(F.spark_partition_id().cast("bigint"), TASK_SHIFT)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cabtally.llm.blocks import bound_arrow_batches, text_or_empty
+from cabtally.llm.blocks import bound_arrow_batches, decodable_text
 from cabtally.llm.encoding import read_tokenizer, task_encoder
 from cabtally.llm.tables import read_documents
 from cabtally.operators.ordering import with_earlier_sum
@@ -32,7 +32,7 @@ def token_count(text: Column | str, tokenizer_path: str | None = None) -> Column
             yield pa.array(np.concatenate([np.diff(offsets) for _, _, offsets in encoder.encode_blocks(texts)]))
 
     bound_arrow_batches()
-    return count(text_or_empty(text))
+    return count(decodable_text(text))
 
 
 def length_histogram(documents: DataFrame, tokenizer_path: str | None = None) -> DataFrame:

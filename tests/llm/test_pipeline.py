@@ -26,7 +26,9 @@ def stages(spark, tmp_path_factory):
     ids, texts, langs, sources = zip(*clean, *planted)
     folder = tmp_path_factory.mktemp("corpus")
     documents = corpus(spark, texts, ids, lang=langs, source=sources).withColumn("odd.name", F.lit(1))
-    documents.write.parquet(f"{folder}/documents.parquet")
+    # One text deliberately ends in a byte that is not UTF-8.
+    garbled = F.expr("IF(doc_id = 3, string(concat(binary(text), X'FF')), text)")
+    documents.withColumn("text", garbled).write.parquet(f"{folder}/documents.parquet")
     corpus_pipeline.run(spark, str(folder), f"{folder}/stages")
     written = {name: spark.read.parquet(f"{folder}/stages/{name}") for name, _ in corpus_pipeline.STAGES}
     return {"input": documents, **written}
@@ -46,7 +48,8 @@ def test_each_filter_drops_what_was_planted_for_it_and_nothing_else(stages):
 def test_all_stages_but_the_last_pass_whole_rows_on(stages):
     given = set(rows_of(stages["input"]))
     for documents in list(stages.values())[1:-1]:
-        assert documents.dtypes == stages["input"].dtypes and set(rows_of(documents)) <= given
+        assert documents.dtypes == stages["input"].dtypes
+        assert set(rows_of(documents.where("doc_id IS DISTINCT FROM 3"))) <= given
 
 
 def test_the_mix_drops_and_repeats_documents_and_every_repeat_is_packed(stages):
