@@ -96,13 +96,15 @@ def chunk_recipes(
 def _variants_by_owner(evidence: DataFrame) -> Lookup:
     """For the rows with a chunk that is not the first to have its digest, a map from that chunk's start to its variant.
 
-    A task sends each distinct chunk on once, however many copies it has read.
+    A task sends each distinct chunk on once, however many copies it has read. Only digests are shuffled after that.
     """
-    variant = F.row_number().over(Window.partitionBy("digest").orderBy("bytes")) - 1
     distinct = evidence.select("digest", "bytes").distinct()
-    collisions = Lookup.of(distinct.withColumn("variant", variant).where("variant > 0"))
+    collisions = Lookup.of(distinct.groupBy("digest").count().where("count > 1").select("digest"))
     # Without collisions, as is usual, Catalyst drops this second reading of the texts from the plan.
-    affected = collisions.join_to(evidence.where(F.lit(not collisions.table.isEmpty())), ["digest", "bytes"])
+    involved = collisions.join_to(evidence.where(F.lit(not collisions.table.isEmpty())), ["digest"], "semi")
+    variant = F.row_number().over(Window.partitionBy("digest").orderBy("bytes")) - 1
+    numbered = involved.select("digest", "bytes").distinct().withColumn("variant", variant)
+    affected = involved.join(numbered.where("variant > 0"), ["digest", "bytes"])
     variants = F.collect_set(F.struct("start", "variant")).alias("variants")
     by_owner = Lookup.of(affected.groupBy("owner").agg(variants))
     return by_owner.select("owner", F.map_from_entries("variants").alias("variants"))
