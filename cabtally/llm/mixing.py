@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cabtally.llm.tables import read_documents
 from cabtally.operators.joins import Lookup
-from cabtally.operators.ordering import with_earlier_sum
+from cabtally.operators.ordering import earlier_rows, with_earlier_sum
 from cabtally.sources.scratch import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -18,6 +18,9 @@ BYTES_PER_SYMBOL_RUN = 50
 
 LEAST_QUALITY = 1e-9
 
+# At least this many documents, in the order of their keys, are on hand to fill the gap that a long one leaves.
+FILLERS = 1000
+
 
 def prose_quality(text: Column | str = "text") -> Column:
     """A sampling weight that needs no model: 1 for plain prose, and toward 0 for a text that is full of symbols."""
@@ -25,6 +28,13 @@ def prose_quality(text: Column | str = "text") -> Column:
     return 1 / (1 + BYTES_PER_SYMBOL_RUN * density)
 
 
+def sampling_key(quality: Column, seed: int) -> Column:
+    """An exponentially distributed key with a document's quality as its rate, drawn from a hash of its id and text."""
+    rate = F.least(F.greatest(F.nanvl(quality, F.lit(0.0)), F.lit(LEAST_QUALITY)), F.lit(1 / LEAST_QUALITY))
+    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
+    return -F.log(uniform) / rate
+
+
 def cycling_weights(documents: DataFrame, cycle: Sequence[float] = (1, 2, 3)) -> DataFrame:
     """Give each `source` a `weight` from a repeating cycle, in order of code points and with the null source last."""
     sources = materialize(documents.select("source").distinct().selectExpr("*", "source IS NULL AS last", "1 AS one"))
@@ -59,14 +69,12 @@ def mix_sources(
     own. A very long document is taken whole or not at all. An empty table gives an empty result.
     """
     size = F.regexp_count("text", F.lit(WORD)) if size is None else size
-    rate = F.greatest(F.nanvl(prose_quality() if quality is None else quality, F.lit(0.0)), F.lit(LEAST_QUALITY))
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "text"), 12) + 0.5) / 2.0**52
     rows = materialize(
         documents.select(
             "doc_id",
             F.struct("source").alias("origin"),
             F.zeroifnull(size).cast("bigint").alias("size"),
-            (-F.log(uniform) / rate).alias("key"),
+            sampling_key(prose_quality() if quality is None else quality, seed).alias("key"),
             *carry,
         )
     )
@@ -82,24 +90,53 @@ def mix_sources(
 def _draw_remainders(rows: DataFrame, targets: Lookup) -> DataFrame:
     """Mark as `is_drawn` the documents whose running size, in the order of their keys, stays within the `remainder`.
 
-    A long document can stop that well short. So the rest, led by those that fit, then bring the gap nearest to zero.
+    The keys of a source are bucket-sorted on a log scale, on which no mix of rates can bunch them up. There are about
+    as many buckets as documents in each. The running sum over the buckets settles all but the `undecided` ones, where
+    it reaches the remainder, so only those few are shuffled and sorted document by document.
     """
-    order = ["key", "doc_id", "size"]
-    ranked = targets.join_to(with_earlier_sum(rows, ["origin"], order, "size", "size_before"), ["origin"])
-    fits = F.expr("size_before + size <= remainder")
-    rest = ranked.where(~fits)
-    gaps = Lookup.of(rest.groupBy("origin").agg(F.expr("max(remainder - size_before)").alias("gap")))
-    waiting = gaps.join_to(rest.drop("size_before"), ["origin"]).withColumn("overflows", F.expr("size > gap"))
-    fillers = with_earlier_sum(waiting, ["origin"], ["overflows", *order], "size", "size_before")
-    fillers = fillers.select(*ranked.columns, F.expr("size_before + size / 2 < gap").alias("is_drawn"))
-    return ranked.where(fits).withColumn("is_drawn", F.expr("remainder > 0")).unionByName(fillers)
+    placed = targets.join_to(rows, ["origin"]).withColumn("bucket", F.expr("floor(ln(key) * sqrt(documents) / 8)"))
+    marked = _undecided_buckets(placed).join_to(placed, ["origin"], "left")
+    is_undecided = F.expr("coalesce(bucket BETWEEN undecided.first AND undecided.last, false)")
+    settled = marked.where(~is_undecided).withColumn("is_drawn", F.expr("coalesce(bucket < undecided.first, false)"))
+
+    def size_before(*leading: str) -> Column:
+        return F.zeroifnull(F.sum("size").over(earlier_rows(["origin"], [*leading, "key", "doc_id", "size"])))
+
+    # A long document can stop the sum well short. The rest, led by those that fit, then bring the gap nearest to zero.
+    room = F.col("remainder") - F.col("undecided.size_before")
+    gap = room - F.sum(F.expr("IF(overshoots, 0, size)")).over(Window.partitionBy("origin"))
+    sorted_out = (
+        marked.where(is_undecided)
+        .withColumn("overshoots", size_before() + F.col("size") > room)
+        .withColumn("is_too_long", F.col("size") > gap)
+        .withColumn("is_drawn", size_before("overshoots", "is_too_long") + F.col("size") / 2 < room)
+    )
+    return settled.union(sorted_out.select(*settled.columns))
+
+
+def _undecided_buckets(placed: DataFrame) -> Lookup:
+    """Per source with a remainder: the `first` bucket to reach it, the `last` with fillers, and the `size_before`."""
+    buckets = placed.where("remainder > 0").groupBy("origin", "remainder", "bucket")
+    earlier = earlier_rows(["origin"], ["bucket"])
+    fillers_before = F.sum("documents").over(earlier) - F.first("documents").over(earlier)
+    bounds = "struct(min(bucket) AS first, max(bucket) AS last, min(size_before) AS size_before) AS undecided"
+    return Lookup.of(
+        buckets.agg(F.sum("size").alias("size"), F.count("*").alias("documents"))
+        .withColumn("size_before", F.zeroifnull(F.sum("size").over(earlier)))
+        .where("size_before + size >= remainder")
+        .withColumn("fillers_before", F.zeroifnull(fillers_before))
+        .where(F.col("fillers_before") < FILLERS)
+        .groupBy("origin")
+        .agg(F.expr(bounds))
+    )
 
 
 def _source_targets(rows: DataFrame, weights: DataFrame, budget: float | None, most_epochs: int) -> Lookup:
     """Raise the size per unit of weight until the sources that are not exhausted make up for those that are."""
-    sizes = rows.groupBy("origin").agg(F.sum("size").alias("source_size"))
-    positive = weights.where("weight > 0").groupBy(F.struct("source").alias("origin"))
-    sources = Lookup.of(sizes.join(positive.agg(F.sum("weight").cast("double").alias("weight")), "origin", "left"))
+    positive = weights.where("weight > 0").selectExpr("struct(source) AS origin", "double(weight) AS weight")
+    sums = F.sum("size").alias("source_size"), F.count("size").alias("documents"), F.sum("weight").alias("weight")
+    together = rows.select("origin", "size").unionByName(positive, allowMissingColumns=True)
+    sources = Lookup.of(together.groupBy("origin").agg(*sums).where("documents > 0"))
     capacity, weight, level = F.col("source_size") * most_epochs, F.zeroifnull("weight"), 0.0
     while True:
         is_exhausted = capacity <= weight * level
@@ -116,7 +153,7 @@ def _source_targets(rows: DataFrame, weights: DataFrame, budget: float | None, m
     epochs = F.zeroifnull(F.floor(F.try_divide(target, "source_size")))
     remainder = F.greatest(target - epochs * F.col("source_size"), F.lit(0.0))
     figures = {"target": target, "epochs": epochs, "remainder": remainder}
-    return sources.select("origin", "source_size", *[figure.alias(name) for name, figure in figures.items()])
+    return sources.select("*", *[figure.alias(name) for name, figure in figures.items()])
 
 
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from cabtally.llm.mixing import cycling_weights, mix_sources, prose_quality, source_mix
+from cabtally.llm.mixing import cycling_weights, mix_sources, prose_quality, sampling_key, source_mix
 from tests.builders import rows_of
 from tests.llm.corpus import corpus, prose
 
@@ -41,6 +41,14 @@ def test_whole_epochs_come_first_and_the_rest_is_drawn_by_quality_alike_in_any_p
     assert sum(doc_id % 2 == 0 for doc_id, copies in first if copies == 3) == pytest.approx(238, abs=25)
 
 
+def test_the_draw_equals_a_plain_sort_of_the_keys_however_far_the_qualities_lie_apart(spark):
+    documents = spark.range(20_000).selectExpr("id AS doc_id", "'word' AS text", "'a' AS source")
+    quality = F.pow(10, F.col("doc_id") % 5)
+    drawn = mix_sources(documents, weights_of(spark, a=1), budget=7777, quality=quality).where("copies = 1")
+    by_key = documents.orderBy(sampling_key(quality, seed=0)).limit(7777)
+    assert rows_of(drawn, "doc_id") == rows_of(by_key, "doc_id")
+
+
 def test_odd_rows_and_a_long_document_that_does_not_fit(spark, as_if_huge):
     # Each row: its id, text and source.
     rows = [
