@@ -9,8 +9,6 @@ The surplus between two sets of zones is their share of all traffic, less the sh
 Modularity rises by twice that surplus when the sets are put together, and falls by as much when they are parted.
 """
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 

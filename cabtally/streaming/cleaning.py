@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import timedelta
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from cabtally.functions.amounts import is_finite
 from cabtally.functions.times import DAY, floor_to, micros
 from cabtally.operators.copies import first_copies
 from cabtally.operators.joins import Lookup
+from cabtally.operators.lateness import feed_arrival
 from cabtally.operators.windows import timed_trips
 from cabtally.schema import ARRIVAL_ORDER, TABLE_SCHEMAS, TRIP_FIELDS
 from cabtally.session import LARGE_STATE_SETTINGS
@@ -24,12 +26,11 @@ PAYMENT_LOG_SCHEMA = (
 )
 
 
-class FirstArrivals(AppendingJob):
+class FirstArrivals(OrderedJob, AppendingJob):
     """Append the first arrival of each distinct trip. Spark's state store remembers every trip for good, on disk.
 
     `dropDuplicates` would keep an arbitrary copy within a batch and shuffle all of them. An aggregate keeps the
-    first and collapses the rest beforehand. A trip is new if all its copies so far carry one batch's time, which
-    Spark logs with the batch and so keeps when it repeats one.
+    first and collapses the rest beforehand. A trip is new if that first copy arrived after all earlier batches.
     """
 
     FEED_COLUMNS = (*ARRIVAL_ORDER, *TRIP_FIELDS)
@@ -37,8 +38,11 @@ class FirstArrivals(AppendingJob):
     SETTINGS = LARGE_STATE_SETTINGS
 
     def source(self) -> DataFrame:
-        stamped = self.read_feed().withColumn("batch_ts", F.current_timestamp())
-        return first_copies(stamped, ARRIVAL_ORDER, is_new=F.min("batch_ts") == F.max("batch_ts")).where("is_new")
+        return first_copies(self.read_feed().select("*", feed_arrival()), ARRIVAL_ORDER, arrival=F.max("arrival"))
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        reached = self.last_arrival_before(batch_id)
+        self.table.write(batch if reached is None else batch.where(feed_arrival() > Decimal(reached)), batch_id)
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -165,16 +165,23 @@ class OrderedJob(BatchwiseJob):
         """A whole number that orders the rows of `source` by their arrival."""
         return F.col("arrival")
 
+    def last_arrival_before(self, batch_id: int) -> int | None:
+        """The latest `arrival` in the batches before the current one, if they had any rows."""
+        return json.loads(files.read_note(self.spark, self._arrival_note(batch_id - 1)) or "null")
+
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        own_note, earlier_note = (f"{self.checkpoint_dir}/last_arrival_{slot % 2}" for slot in (batch_id, batch_id - 1))
         with cached(batch):
             first, last = batch.agg(F.min(self.arrival()), F.max(self.arrival())).first()
-            reached = json.loads(files.read_note(self.spark, earlier_note) or "null")
+            reached = self.last_arrival_before(batch_id)
             if None not in (first, reached) and first < reached:
                 raise ArrivalOrderError(f"Batch {batch_id} of {self.input_dir} goes back before an earlier batch's end")
-            files.write_note(self.spark, own_note, json.dumps(reached if last is None else int(last)))
+            reached = reached if last is None else int(last)
+            files.write_note(self.spark, self._arrival_note(batch_id), json.dumps(reached))
             super()._take_batch(batch, batch_id)
 
+    def _arrival_note(self, batch_id: int) -> str:
+        return f"{self.checkpoint_dir}/last_arrival_{batch_id % 2}"
+
 
 class TableJob(BatchwiseJob):
     """A job whose output is one versioned table. By default, each batch is written as it comes."""
