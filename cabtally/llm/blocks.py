@@ -31,6 +31,12 @@ def bound_arrow_batches() -> None:
         settings.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
+def release_freed_memory() -> None:
+    """Give the memory that a task has freed back to the system. Workers are reused, and would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def block_ranges(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows that hold about `block_bytes` each. A longer text is never cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 1
@@ -39,14 +45,14 @@ def block_ranges(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[sl
     return map(slice, bounds, bounds[1:])
 
 
-def over_blocks(
-    compute: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str, block_bytes: int = BLOCK_BYTES
-) -> Column:
+def over_blocks(compute: Callable[[pa.Array], pa.Array], text: Column | str, result_type: str) -> Column:
     """A column with one value per text, which `compute` gives for a block of texts. Null counts as empty."""
 
     @F.arrow_udf(result_type)
     def per_text(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in block_ranges(texts, block_bytes)])
+        values = pa.concat_arrays([compute(texts[rows]) for rows in block_ranges(texts)])
+        release_freed_memory()
+        return values
 
     bound_arrow_batches()
     return per_text(text_or_empty(text))

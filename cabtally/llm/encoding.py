@@ -9,6 +9,7 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
@@ -17,13 +18,13 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from cabtally.functions.shipping import ship_with_tasks
-from cabtally.llm.blocks import as_binaries, as_bytes, block_ranges
+from cabtally.llm.blocks import as_binaries, as_bytes, block_ranges, release_freed_memory
 
 ship_with_tasks(__name__)
 
 DEFAULT_TOKENIZER_FILE = "byte_bpe_50k.json"
 
-ENCODING_BLOCK_BYTES = 4 * 1024 * 1024
+ENCODING_BLOCK_BYTES = 2 * 1024 * 1024
 TOKENIZER_CALL_BYTES = 32 * 1024
 
 # A task forgets the words that it has encoded when they pass either of these bounds.
@@ -69,8 +70,13 @@ class Encoder:
             cuts = self._cuts(data, offsets)
             words = as_binaries(data, cuts).dictionary_encode()
             ids = self._ids_of(words.dictionary).take(words.indices)
+            release_freed_memory()
             yield rows, ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, offsets)].astype(np.int64)
 
+    def close(self) -> None:
+        """Free the tokenizer and the remembered words."""
+        del self._tokenizer, self._words, self._ids
+
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where texts end, before the space that leads a word, and between a letter and a punctuation mark."""
         is_cut = np.zeros(len(data) + 1, bool)
@@ -107,10 +113,19 @@ class Encoder:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.uint32()))
 
 
-def task_encoder(definition: str) -> Encoder:
-    """An encoder that keeps to the one core that Spark gave the task."""
+@contextmanager
+def task_encoder(definition: str) -> Iterator[Encoder]:
+    """An encoder that keeps to the one core that Spark gave the task, and leaves no memory behind in the worker."""
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    # Arrow then shares one heap with the tokenizer and numpy, so that each can reuse what the others have freed.
+    encoder, usual_pool = Encoder(definition), pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield encoder
+    finally:
+        encoder.close()
+        pa.set_memory_pool(usual_pool)
+        release_freed_memory()
 
 
 def _never_merges_across_words(settings: dict) -> bool:

@@ -33,7 +33,7 @@ class SumOfSquaresPacker:
     """Places pieces one at a time so that the sum of the squared numbers of open sequences per level stays least."""
 
     def __init__(self, window: int) -> None:
-        self._window = window
+        self.window = window
         self._opened = 0
         self._sequences_at: list[list[int]] = [[] for _ in range(window)]
         # What the sum grows by when a sequence reaches each level: (n + 1)**2 - n**2. A full one is not counted.
@@ -46,7 +46,7 @@ class SumOfSquaresPacker:
 
     def place(self, length: int) -> tuple[int, int]:
         """The sequence that takes a piece, and the piece's offset there. Of equally good levels the fullest wins."""
-        highest = self._window - length
+        highest = self.window - length
         level = highest - int((self._growth[length:] - self._relief[: highest + 1])[::-1].argmin())
         if level:
             sequence = self._sequences_at[level].pop()
@@ -88,26 +88,32 @@ def pack(documents: DataFrame, window: int = 2048, end_id: int = 1, tokenizer_pa
 def _pack_task(
     batches: Iterator[pa.RecordBatch], definition: str, window: int, end_id: int
 ) -> Iterator[pa.RecordBatch]:
-    encoder, packer = task_encoder(definition), SumOfSquaresPacker(window)
-    for batch in batches:
-        for rows, ids, offsets in encoder.encode_blocks(batch["text"]):
-            doc_tokens = np.diff(offsets) + 1
-            piece_counts = -(-doc_tokens // window)
-            owners = np.repeat(np.arange(len(doc_tokens)), piece_counts)
-            starts = ranges(np.zeros_like(piece_counts), piece_counts) * window
-            lengths = np.minimum(doc_tokens[owners] - starts, window)
-            sequences, levels = np.array([packer.place(length) for length in lengths.tolist()]).T
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"][rows].take(owners),
-                    "start": starts,
-                    "length": lengths,
-                    "ids": as_binaries(np.insert(ids, offsets[1:], end_id).astype("<u4"), offsets_of(lengths)),
-                    "doc_tokens": doc_tokens[owners],
-                    "sequence_id": batch["first_sequence"][0].as_py() + sequences,
-                    "offset": levels,
-                }
-            )
+    packer = SumOfSquaresPacker(window)
+    with task_encoder(definition) as encoder:
+        for batch in batches:
+            for rows, ids, offsets in encoder.encode_blocks(batch["text"]):
+                yield _placed_pieces(batch[rows], np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1, packer)
+
+
+def _placed_pieces(
+    documents: pa.RecordBatch, ids: np.ndarray, doc_tokens: np.ndarray, packer: SumOfSquaresPacker
+) -> pa.RecordBatch:
+    piece_counts = -(-doc_tokens // packer.window)
+    owners = np.repeat(np.arange(len(doc_tokens)), piece_counts)
+    starts = ranges(np.zeros_like(piece_counts), piece_counts) * packer.window
+    lengths = np.minimum(doc_tokens[owners] - starts, packer.window)
+    sequences, levels = np.array([packer.place(length) for length in lengths.tolist()]).T
+    return pa.record_batch(
+        {
+            "doc_id": documents["doc_id"].take(owners),
+            "start": starts,
+            "length": lengths,
+            "ids": as_binaries(ids.astype("<u4", copy=False), offsets_of(lengths)),
+            "doc_tokens": doc_tokens[owners],
+            "sequence_id": documents["first_sequence"][0].as_py() + sequences,
+            "offset": levels,
+        }
+    )
 
 
 def assemble_sequences(pieces: DataFrame, window: int = 2048, pad_id: int = 0) -> DataFrame:

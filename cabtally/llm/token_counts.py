@@ -27,9 +27,9 @@ def token_count(text: Column | str, tokenizer_path: str | None = None) -> Column
 
     @F.arrow_udf("bigint")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = task_encoder(definition)
-        for texts in batches:
-            yield pa.array(np.concatenate([np.diff(offsets) for _, _, offsets in encoder.encode_blocks(texts)]))
+        with task_encoder(definition) as encoder:
+            for texts in batches:
+                yield pa.array(np.concatenate([np.diff(offsets) for _, _, offsets in encoder.encode_blocks(texts)]))
 
     bound_arrow_batches()
     return count(decodable_text(text))
