@@ -119,8 +119,8 @@ def exact_copies(
     `chunk_bytes` nor `digest_bits` changes the result, since collisions are found and told apart.
 
     A null text counts as empty, and a text of any length is compared whole. Repeats of a row all count, and are all
-    `kept` if they have the largest id. A null id stays only in a group without any other. An empty table gives an
-    empty result.
+    `kept` if they have the largest id. A null id stays only in a group without any other. An empty table gives an empty
+    result. Other columns are ignored, whatever their names.
     """
     rows = chunk_recipes(documents, chunk_bytes, digest_bits, carry)
     groups = rows.groupBy("recipe").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))

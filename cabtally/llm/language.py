@@ -182,9 +182,10 @@ def identify_languages(
 ) -> DataFrame:
     """Predict the language of each whole text, from nothing but the text and without a shuffle.
 
-    Returns a row per input row, repeated ones too: `doc_id`, the `carry` columns, `lang_pred`, `score`, `runner_up`
-    and `is_ambiguous`. A text that is null or has no letter is `und` with score 0 and ambiguous, as is every text for a
+    Returns a row per input row, repeated ones too: `doc_id`, the `carry` columns, `lang_pred`, `score`, `runner_up` and
+    `is_ambiguous`. A text that is null or has no letter is `und` with score 0 and ambiguous, as is every text for a
     model that knows no language. A tie goes to the language that sorts first. An empty table gives an empty result.
+    Other columns are ignored, whatever their names.
     """
     predicted = documents.select(model.prediction("text", least_lead).alias("prediction"), "doc_id", *carry)
     return predicted.select(*predicted.columns[1:], "prediction.*")

@@ -35,9 +35,10 @@ def remove_boilerplate(documents: DataFrame, ratio: float = 0.1, least_pages: in
     content. A host has at most its mean lines per page divided by `ratio` such lines, however many pages it has.
     So they are joined to its pages as one list, and no page is taken apart and put together again.
 
-    Blank lines always stay, and so does a line that is on exactly that share of the pages. A null text stays null
-    and has no lines, but counts as a page, as does each repeat of a row. A page without a host is left as it is.
-    Texts of any length are read whole, and an empty table gives an empty result.
+    Blank lines always stay, and so does a line that is on exactly that share of the pages. A null text stays null and
+    has no lines, but counts as a page, as does each repeat of a row. A page without a host is left as it is. Texts of
+    any length are read whole, and an empty table gives an empty result. Other columns are ignored, whatever their
+    names.
     """
     if not 0 < ratio <= 1:
         raise ValueError(f"The ratio must be above 0 and at most 1, not {ratio}")

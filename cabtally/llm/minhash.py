@@ -99,8 +99,9 @@ def minhash_classes(
     texts, which settles a crowd of near copies in linear time. Where a bucket still spans several groups, all its
     pairs across them are checked, so that no link is lost. A task holds about twice `slice_bytes` of a bucket.
 
-    Null, empty and blank texts form one group. A text of any length is read whole. Rows with a null or repeated id
-    take part as they are, and a group without any id has a null `class_id`. An empty table gives an empty result.
+    Null, empty and blank texts form one group. A text of any length is read whole. Rows with a null or repeated id take
+    part as they are, and a group without any id has a null `class_id`. An empty table gives an empty result. Other
+    columns are ignored, whatever their names.
     """
     rows = _merge_copies(documents, family, carry)
     distinct = rows.where("node = row_number")

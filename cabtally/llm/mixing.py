@@ -66,7 +66,8 @@ def mix_sources(
 
     A null source is a source like any other, and one without a positive weight gives nothing. A null or empty text has
     size 0. A null or non-positive quality comes last. Repeated rows and rows without an id count as documents of their
-    own. A very long document is taken whole or not at all. An empty table gives an empty result.
+    own. A very long document is taken whole or not at all. An empty table gives an empty result. Equal keys are taken
+    in the order of their ids. Other columns are ignored, whatever their names.
     """
     size = F.regexp_count("text", F.lit(WORD)) if size is None else size
     rows = materialize(

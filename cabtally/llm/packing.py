@@ -73,7 +73,7 @@ def pack(documents: DataFrame, window: int = 2048, end_id: int = 1, tokenizer_pa
     short ones fill the last gaps, and so that a task that is run again packs alike in whatever order its rows arrive.
 
     A null or empty text is one piece that holds `end_id`. Every row is packed, also a repeated one or one without an
-    id. An empty table gives no pieces.
+    id. An empty table gives no pieces. Other columns are ignored, whatever their names.
     """
     if window < 1:
         raise ValueError(f"A sequence must hold a token, not {window}")

@@ -28,7 +28,8 @@ def score_quality(documents: DataFrame, model: QualityModel, threshold: float =
     `section_posterior` shares of good documents, the combined `quality_score`, and `kept` if that reaches `threshold`.
 
     A null text, or one without words, scores near 0. Null hosts form one host, and so do the null sections of a host.
-    Repeated rows and rows without an id count as documents of their own. An empty table gives an empty result.
+    Repeated rows and rows without an id count as documents of their own. An empty table gives an empty result. Other
+    columns are ignored, whatever their names.
     """
     evidence = documents.select("doc_id", "host", "section", model.log_odds("text").alias("log_odds"))
     scored = pool_evidence(materialize(evidence), model.prior_log_odds)

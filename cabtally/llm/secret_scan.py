@@ -158,6 +158,7 @@ def scan_secrets(documents: DataFrame, forest: SecretForest, threshold: float =
 
     A null or empty text has no findings, and a text of any length is searched whole. A null path says nothing either
     way. Each repeat of a row has its own findings, as has a row without an id. An empty table gives an empty result.
+    Other columns are ignored, whatever their names.
     """
     findings = forest.score(find_candidates(documents)).where(F.col("probability") >= threshold)
     hint = F.expr("left(candidate, least(length(candidate) DIV 4, 4))").alias("hint")

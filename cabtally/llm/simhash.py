@@ -113,9 +113,9 @@ def simhash_classes(
     `kept` (it has that id) and the `carry` columns. Equal fingerprints are merged before the search, so copies cost
     nothing there, and `slice_rows` bounds what a task holds of a bucket without changing the result.
 
-    A null, empty or blank text has the fingerprint 0 and links like any other. A text of any length is read whole.
-    Rows with a null or repeated id take part as they are, and a group without any id has a null `class_id`.
-    An empty table gives an empty result.
+    A null, empty or blank text has the fingerprint 0 and links like any other. A text of any length is read whole. Rows
+    with a null or repeated id take part as they are, and a group without any id has a null `class_id`. An empty table
+    gives an empty result. A tied vote gives a 0 bit. Other columns are ignored, whatever their names.
     """
     rows = materialize(documents.select("doc_id", simhash("text", shingle_words).alias("node"), *carry))
     links = close_links(materialize(rows.select("node").distinct()), radius, slice_rows)

@@ -41,8 +41,8 @@ def length_histogram(documents: DataFrame, tokenizer_path: str | None = None) ->
     `documents` have just that length and `longer_documents` exceed it. `truncated_tokens` remain when every document
     is cut to it. `total_documents` and `total_tokens` are those of the corpus.
 
-    A null or empty text has length 0, a text of any length is encoded whole, and repeated rows all count.
-    An empty table gives an empty histogram.
+    A null or empty text has length 0, a text of any length is encoded whole, and repeated rows all count. An empty
+    table gives an empty histogram. Other columns are ignored, whatever their names.
     """
     lengths = documents.select(token_count("text", tokenizer_path).alias("length"))
     counts = materialize(

@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences: language, exact and near duplicates, source mix, packing.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the last return
-the columns of the documents, whatever those are. Odd rows are handled as each stage's operator describes.
+the columns of the documents unchanged, extra ones included, whatever their names. Every stage reads whole texts of any
+length, and gives an empty table for an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,27 +20,43 @@ from cabtally.sources.tables import publish_table
 
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages from the labelled documents, and drop texts without letters or of ambiguous language."""
+    """Learn the languages from the labelled documents, and drop texts without letters or of ambiguous language.
+
+    Null and empty texts go, as does a text on which two languages tie. A row with a null `lang` teaches nothing and is
+    judged like any other. Repeats of a row all stay or all go. Without any labelled text, nothing stays.
+    """
     return keep_identified(docs, train_language_model(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with the same text, keep the one with the largest id, and that once even if its row is repeated."""
+    """Of documents with the same text, keep the one with the largest id, and that once even if its row is repeated.
+
+    A null text equals an empty one. A row without an id stays only if no copy of it has one.
+    """
     return take_kept(docs, exact_copies(docs, carry=[row_key()]))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose SimHashes of four-word shingles are linked within four bits, keep the smallest id once."""
+    """Of documents whose SimHashes of four-word shingles are linked within four bits, keep the smallest id once.
+
+    Null, empty and blank texts are copies of each other. A row without an id stays only in a group without any id.
+    """
     return take_kept(docs, simhash_classes(docs, shingle_words=4, radius=4, carry=[row_key()]))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop or repeat documents until the sources weigh 1, 2 and 3 in turn. A document comes at most three times."""
+    """Drop or repeat documents until the sources weigh 1, 2 and 3 in turn. A document comes at most three times.
+
+    The null source is the last in turn. Null and empty texts have no size, and each repeat of a row counts on its own.
+    """
     return take_copies(docs, mix_sources(docs, cycling_weights(docs), carry=[row_key()]), F.col("copies"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack every row, repeats included, into sequences of 2048 tokens: a row per piece, with its ids and their CRC."""
+    """Pack every row, repeats included, into sequences of 2048 tokens: a row per piece, with its ids and their CRC.
+
+    A null or empty text is one piece of just the end id, and a row without an id is packed like any other.
+    """
     return pack(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
