@@ -192,7 +192,12 @@ def identify_languages(
 
 
 def keep_identified(documents: DataFrame, model: LanguageModel, least_lead: float = 0.2) -> DataFrame:
-    """The documents, with all their columns, whose language is neither undetermined nor ambiguous."""
+    """The documents, with all their columns, whose language is neither undetermined nor ambiguous.
+
+    A model that knows no language has no grounds to reject a text, so only those without a letter go then.
+    """
+    if not model.languages:
+        return documents.where(F.col("text").rlike(LETTER))
     predicted = documents.select(F.struct("*").alias("row"), model.prediction("text", least_lead).alias("prediction"))
     is_clear = ~F.col("prediction.is_ambiguous") & (F.col("prediction.lang_pred") != UNDETERMINED)
     return predicted.select("row", evaluated_once({"is_clear": is_clear})).where("is_clear").select("row.*")

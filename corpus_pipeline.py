@@ -23,7 +23,7 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Learn the languages from the labelled documents, and drop texts without letters or of ambiguous language.
 
     Null and empty texts go, as does a text on which two languages tie. A row with a null `lang` teaches nothing and is
-    judged like any other. Repeats of a row all stay or all go. Without any labelled text, nothing stays.
+    judged like any other. Repeats of a row all stay or all go. Without any label, every text with a letter stays.
     """
     return keep_identified(docs, train_language_model(docs))
 

@@ -66,6 +66,27 @@ def test_a_repeated_row_is_taken_as_often_as_its_decisions_add_up_to(spark, as_i
     assert Counter(rows_of(taken, "text")) == {("a",): 5, ("c",): 1, ("d",): 2, (None,): 1}
 
 
+def test_a_corpus_without_language_labels_keeps_its_texts(spark, tmp_path):
+    documents = corpus(spark, [prose(1), prose(2, lang="dd"), "1234 ...", "", None], lang=[None] * 5)
+    kept = corpus_pipeline.keep_clear_languages(spark, documents, str(tmp_path))
+    assert rows_of(kept) == rows_of(documents.where("doc_id < 2"))
+
+
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", {}),
+        ("exact_dedup", {2: 1, 3: 1}),
+        ("simhash_near_dedup", {1: 1}),
+        ("source_mixing", {}),
+        ("packing", {None: 1, 1: 2, 2: 1, 3: 1}),
+    ],
+)
+def test_each_stage_on_its_own_bears_a_corpus_of_nulls_and_blanks(spark, tmp_path, name, expected):
+    documents = corpus(spark, [None, None, None, "", " "], [None, 1, 1, 2, 3], lang=[None] * 5, source=[None] * 5)
+    assert ids_of(dict(corpus_pipeline.STAGES)[name](spark, documents, str(tmp_path))) == expected
+
+
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     corpus(spark, [], lang=[], source=[]).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
