@@ -1,11 +1,13 @@
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from cabtally.operators import joins
 from cabtally.session import build_session
+from cabtally.sources import scratch
 from tests.awkward_tables import write_awkward_tables
 
 # With such short jobs, the JVM would spend half its time on optimizing code that runs only once.
@@ -53,6 +55,14 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture
+def own_scratch(tmp_path: Path, monkeypatch: pytest.MonkeyPatch) -> Path:
+    """Where intermediate results go in place of the session's shared folder, which other applications may use too."""
+    folder = tmp_path / "scratch"
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(folder))
+    return folder
+
+
 @pytest.fixture
 def as_if_huge(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
     """Shrink every size limit, so that a few rows take the paths that are meant for large and skewed tables."""

@@ -6,10 +6,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from cabtally.session import PARQUET_SETTINGS, overridden
-from cabtally.sources import files
 from cabtally.sources.parquet import write_parquet
 from cabtally.sources.replay import stretches
-from cabtally.sources.scratch import materialize, shared_folder, short_lived
+from cabtally.sources.scratch import materialize, short_lived
 from tests.builders import frame, rows_of, trip
 from tests.failures import Crash
 
@@ -29,14 +28,14 @@ def test_written_times_have_statistics_whatever_the_session_says(spark, tmp_path
     assert pq.read_metadata(part).row_group(0).column(0).physical_type == "INT64"
 
 
-def test_short_lived_steps_are_removed_and_others_are_kept(spark):
+def test_short_lived_steps_are_removed_and_others_are_kept(spark, own_scratch):
     kept = materialize(spark.range(3))
-    before = files.list_names(spark, shared_folder(spark))
+    before = set(own_scratch.iterdir())
     with short_lived(spark):
         part = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
         assert part.exists()
     assert not part.exists()
-    assert files.list_names(spark, shared_folder(spark)) == before
+    assert set(own_scratch.iterdir()) == before
     assert kept.count() == 3
 
 

@@ -13,8 +13,6 @@ from pyspark.errors import StreamingQueryException
 from cabtally.__main__ import main
 from cabtally.plans.quality.delays import watermark_delay_sweep
 from cabtally.rules import AIRPORT, LONG_TRIP
-from cabtally.sources import files
-from cabtally.sources.scratch import shared_folder
 from cabtally.sql_statements import load_sql
 from cabtally.streaming.alerts import EarlyAlerts, VendorSilences
 from cabtally.streaming.arrival_order import ArrivalOrderReport, LiteralLongTripReport
@@ -93,15 +91,14 @@ def test_cuts_between_copies_an_empty_batch_and_a_crash_change_nothing(feed, awk
     assert_matches_sql(stream.job.result(), awkward_dir, load_sql(statement))
 
 
-def test_a_window_is_published_when_it_closes_and_lateness_is_per_message(spark, feed):
+def test_a_window_is_published_when_it_closes_and_lateness_is_per_message(feed, own_scratch):
     stream = feed(ArrivalOrderReport, rule=AIRPORT)
-    scratch = files.list_names(spark, shared_folder(spark))
     stream.send(trip("00:30"), trip("05:00", rate_code_id=1), trip("00:10", passenger_count=3))
     assert stream.published() == []
 
     stream.send(trip("00:20", passenger_count=4), trip("01:00"), trip("00:40", passenger_count=50))
     assert stream.published("first_pickup_ts", "passenger_total") == [(at("00:10"), 9)]
-    assert files.list_names(spark, shared_folder(spark)) == scratch
+    assert list(own_scratch.iterdir()) == []
 
     stream.job.finish()
     assert stream.published("first_pickup_ts", "passenger_total") == [(at("00:10"), 9), (at("01:00"), 2)]
