@@ -26,6 +26,9 @@ MOST_HOT_KEYS = 10_000
 # A sieve has a bit for each hash of a lookup's keys, in at most this many words: 56 MB when it is broadcast.
 SIEVE_WORDS = 2**20
 
+# With this many keys to a word, a sieve still holds back three in five of the rows that have no match.
+MOST_KEYS_PER_SIEVE_WORD = 32
+
 
 def hash_table_bytes(table: DataFrame) -> int:
     """The memory that a table takes when broadcast. It is measured on the rows, since files may compress manyfold."""
@@ -85,12 +88,24 @@ class Lookup:
         keys = list(keys)
         if self.is_small:
             return rows.join(F.broadcast(self.table), keys, how)
+        return self._sifted_join(rows, keys, how) if how in ("semi", "anti") else self._shuffle_join(rows, keys, how)
+
+    def join_to_few(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+        """Like `join_to`, for rows that are costly to move and mostly have no match: any kind of join uses the sieve.
+
+        A lookup with so many keys that most rows would pass the sieve anyway is joined without it.
+        """
+        if self.is_small or self.table.count() > SIEVE_WORDS * MOST_KEYS_PER_SIEVE_WORD:
+            return self.join_to(rows, keys, how)
+        return self._sifted_join(rows, list(keys), how)
+
+    def _sifted_join(self, rows: DataFrame, keys: list[str], how: str) -> DataFrame:
         # Equal keys of different types have different hashes.
-        if how not in ("semi", "anti") or rows.select(*keys).dtypes != self.table.select(*keys).dtypes:
+        if rows.select(*keys).dtypes != self.table.select(*keys).dtypes:
             return self._shuffle_join(rows, keys, how)
         may_match, cannot_match = _sifted(rows, self.table, keys)
         joined = self._shuffle_join(may_match, keys, how)
-        return joined.unionByName(cannot_match) if how == "anti" else joined
+        return joined.unionByName(cannot_match, allowMissingColumns=True) if how in ("left", "anti") else joined
 
     def _shuffle_join(self, rows: DataFrame, keys: list[str], how: str) -> DataFrame:
         if rows.isStreaming or (hot_keys := _hot_keys(rows, keys)).isEmpty():

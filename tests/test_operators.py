@@ -108,6 +108,25 @@ def test_a_salted_join_equals_a_plain_one(spark, as_if_huge, how):
     assert rows_of(Lookup.of(lookup).join_to(rows, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize(("keys", "kind"), [(20, "bigint"), (200, "bigint"), (20, "int")])
+def test_a_join_to_few_equals_a_plain_one_with_and_without_its_sieve(spark, as_if_huge, how, keys, kind):
+    rows = spark.range(300, numPartitions=6).selectExpr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id END AS key", "id")
+    lookup = spark.range(keys).selectExpr(f"{kind}(id) AS key", "-id AS value")
+    assert rows_of(Lookup.of(lookup).join_to_few(rows, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
+
+
+def test_a_join_to_few_leaves_most_rows_without_a_match_in_the_tasks_that_read_them(spark, as_if_huge):
+    def in_two_largest_tasks(joined):
+        tasks = Counter(task for task, _ in rows_of(joined.select(F.spark_partition_id(), "value")))
+        return sum(count for _, count in tasks.most_common(2))
+
+    rows = spark.range(2000, numPartitions=2)
+    lookup = Lookup.of(spark.range(10).selectExpr("id", "-id AS value"))
+    assert in_two_largest_tasks(lookup.join_to_few(rows, ["id"], "left")) > 1800
+    assert in_two_largest_tasks(lookup.join_to(rows, ["id"], "left")) < 1000
+
+
 @pytest.mark.parametrize("key", ["7L", "bigint(NULL)"])
 def test_a_salted_join_spreads_identical_rows_over_tasks(spark, as_if_huge, key):
     rows = spark.range(640, numPartitions=32).selectExpr(f"{key} AS key")
