@@ -85,7 +85,7 @@ def chunk_recipes(
     suspects = Lookup.of(repeated.join_to(uses, ["digest"], "semi").distinct())
 
     contents = documents.select(row_key().alias("owner"), F.col("text").cast("binary").alias("content"))
-    evidence = suspects.join_to(contents, ["owner"]).selectExpr(
+    evidence = suspects.join_to_few(contents, ["owner"]).selectExpr(
         "owner", "start", "digest", "substring(content, start + 1, length) AS bytes"
     )
     variants = _variants_by_owner(evidence).join_to(rows, ["owner"], "left")

@@ -145,7 +145,7 @@ def _merge_copies(documents: DataFrame, family: MinHash, carry: Sequence[Column]
 def _texts_of(candidates: Lookup, documents: DataFrame) -> DataFrame:
     """The `text` of each candidate `node`. They are shuffled only if whole rows turn out to be repeated."""
     keyed = documents.select(row_key(), text_or_empty().alias("text"))
-    texts = materialize(candidates.join_to(keyed, ["row_key"]).select("node", "text"))
+    texts = materialize(candidates.join_to_few(keyed, ["row_key"]).select("node", "text"))
     return texts if texts.count() == candidates.table.count() else materialize(texts.distinct())
 
 

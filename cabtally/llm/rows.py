@@ -33,8 +33,8 @@ def _take(documents: DataFrame, decisions: DataFrame, wanted: Column) -> DataFra
         .selectExpr("row_key", "int(wanted DIV present) AS each", "int(wanted % present) AS rest")
     )
     keyed = documents.select(row_key(), F.struct("*").alias("row"))
-    taken = changes.join_to(keyed, ["row_key"], "left").selectExpr("row", "coalesce(each, 1) AS copies")
+    taken = changes.join_to_few(keyed, ["row_key"], "left").selectExpr("row", "coalesce(each, 1) AS copies")
     uneven = changes.where("rest > 0")
     if not uneven.table.isEmpty():
-        taken = taken.union(uneven.join_to(keyed, ["row_key"]).dropDuplicates(["row_key"]).select("row", "rest"))
+        taken = taken.union(uneven.join_to_few(keyed, ["row_key"]).dropDuplicates(["row_key"]).select("row", "rest"))
     return taken.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies")))).select("row.*")
