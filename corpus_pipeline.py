@@ -5,6 +5,10 @@ the columns of the documents unchanged, extra ones included, whatever their name
 length, and gives an empty table for an empty one.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,9 +19,16 @@ from cabtally.llm.packing import pack
 from cabtally.llm.rows import row_key, take_copies, take_kept
 from cabtally.llm.simhash import simhash_classes
 from cabtally.llm.tables import read_documents
-from cabtally.sources.scratch import short_lived
+from cabtally.session import build_session
+from cabtally.sources import files
+from cabtally.sources.scratch import new_folder, short_lived
 from cabtally.sources.tables import publish_table
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+# A run names itself and its data folder in this file of the output folder, and again in each stage that it finishes.
+RUN_NOTE = "_run"
+
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop texts without letters or of ambiguous language.
@@ -69,13 +80,70 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output: str | None = None, resume: bool = False) -> DataFrame:
     """Run all stages on the documents of a data folder, and return the packed pieces.
 
-    Each stage's result is written as Parquet and read again, to a folder of its name in `output` or else to scratch.
+    Each stage's result is written as Parquet and read again, to a folder of its name in `output`. Without `output` it
+    goes to scratch, and is removed as soon as the next stage is written.
+
+    With `resume`, the run that was last started in `output` goes on after the stages that it finished. Stages that
+    older runs left there are computed anew, and a run on another data folder is refused.
     """
-    docs = read_documents(spark, sf_dir)
+    if output is None:
+        if resume:
+            raise ValueError("Only a run with an output folder can be resumed")
+        return _run_in_scratch(spark, sf_dir)
+    docs, run_name = read_documents(spark, sf_dir), _start_run(spark, sf_dir, output, resume)
+    for name, stage in STAGES:
+        folder = f"{output}/{name}"
+        resume = resume and files.read_note(spark, f"{folder}/{RUN_NOTE}") == run_name
+        if resume:
+            docs = spark.read.parquet(folder)
+        else:
+            docs = _write_stage(stage, docs, sf_dir, folder)
+            files.write_note(spark, f"{folder}/{RUN_NOTE}", run_name)
+    return docs
+
+
+def _start_run(spark: SparkSession, sf_dir: str, output: str, resume: bool) -> str:
+    """The name of the run to go on with, or else that of a new one."""
+    data_folder, run_name = sf_dir.rstrip("/"), files.read_note(spark, f"{output}/{RUN_NOTE}") if resume else None
+    if run_name is None:
+        run_name = f"{uuid4().hex} {data_folder}"
+        files.write_note(spark, f"{output}/{RUN_NOTE}", run_name)
+    elif (earlier_folder := run_name.partition(" ")[2]) != data_folder:
+        raise ValueError(f"The run in {output} read {earlier_folder}, not {data_folder}")
+    return run_name
+
+
+def _run_in_scratch(spark: SparkSession, sf_dir: str) -> DataFrame:
+    docs, scratch, remove_previous = read_documents(spark, sf_dir), new_folder(spark, "corpus"), lambda: None
     for name, stage in STAGES:
-        with short_lived(spark):
-            docs = publish_table(stage(spark, docs, sf_dir), output and f"{output}/{name}")
+        folder, remove = files.make_removable_folder(spark, scratch, name)
+        docs = _write_stage(stage, docs, sf_dir, folder)
+        remove_previous()
+        remove_previous = remove
     return docs
+
+
+def _write_stage(stage: Stage, docs: DataFrame, sf_dir: str, folder: str) -> DataFrame:
+    with short_lived(docs.sparkSession):
+        return publish_table(stage(docs.sparkSession, docs, sf_dir), folder)
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Turn the documents of a data folder into packed training sequences, and say how many rows each stage wrote."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="folder that gets a table for each stage")
+    parser.add_argument("--resume", action="store_true", help="go on after the stages that the last run finished")
+    options = parser.parse_args(arguments)
+    spark = spark or build_session("corpus-pipeline")
+    run(spark, options.data, options.output, options.resume)
+    for name, _ in STAGES:
+        rows = spark.read.parquet(f"{options.output}/{name}").count()
+        print(f"{name:20} {rows:>15,} rows")
+
+
+if __name__ == "__main__":
+    main()

@@ -1,6 +1,8 @@
 """The pipeline, stage by stage, on a made-up corpus with planted copies and odd rows."""
 
 from collections import Counter
+from functools import partial
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,3 +92,51 @@ def test_each_stage_on_its_own_bears_a_corpus_of_nulls_and_blanks(spark, tmp_pat
 def test_an_empty_corpus_gives_no_pieces(spark, tmp_path):
     corpus(spark, [], lang=[], source=[]).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+@pytest.fixture
+def toy(spark, tmp_path, monkeypatch):
+    """A pipeline of three stages that each drop the lowest id, note that they were called and fail when told to."""
+    toy = SimpleNamespace(data=str(tmp_path), output=f"{tmp_path}/stages", called=[], failing=None)
+
+    def drop_lowest_id(name, spark, docs, sf_dir):
+        toy.called.append(name)
+        if name == toy.failing:
+            raise OSError(f"{name} was cut off")
+        return docs.where(F.col("doc_id") > docs.agg(F.min("doc_id")).first()[0])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, partial(drop_lowest_id, name)) for name in "abc"])
+    corpus(spark, ["ka"] * 5).write.parquet(f"{tmp_path}/documents.parquet")
+    return toy
+
+
+def test_a_resumed_run_skips_what_it_finished_and_trusts_nothing_of_an_older_run(spark, toy):
+    corpus_pipeline.run(spark, toy.data, toy.output)
+    corpus(spark, ["mo"] * 4, range(10, 14)).write.parquet(f"{toy.data}/documents.parquet", mode="overwrite")
+    toy.failing = "b"
+    with pytest.raises(OSError, match="cut off"):
+        corpus_pipeline.run(spark, toy.data, toy.output)
+
+    toy.called, toy.failing = [], None
+    assert ids_of(corpus_pipeline.run(spark, toy.data, toy.output, resume=True)) == {13: 1}
+    assert ids_of(corpus_pipeline.run(spark, f"{toy.data}/", toy.output, resume=True)) == {13: 1}
+    assert toy.called == ["b", "c"]
+
+
+def test_a_run_is_not_resumed_on_other_documents_or_without_a_folder(spark, toy):
+    corpus_pipeline.run(spark, toy.data, toy.output)
+    corpus(spark, ["mo"]).write.parquet(f"{toy.data}/other/documents.parquet")
+    with pytest.raises(ValueError, match="other"):
+        corpus_pipeline.run(spark, f"{toy.data}/other", toy.output, resume=True)
+    with pytest.raises(ValueError, match="output folder"):
+        corpus_pipeline.run(spark, toy.data, resume=True)
+
+
+def test_a_run_in_scratch_keeps_only_its_last_stage(spark, toy, own_scratch):
+    assert ids_of(corpus_pipeline.run(spark, toy.data)) == {3: 1, 4: 1}
+    assert [mark.parent.name.partition("-")[0] for mark in own_scratch.rglob("_SUCCESS")] == ["c"]
+
+
+def test_the_command_line_says_how_many_rows_each_stage_wrote(spark, toy, capsys):
+    corpus_pipeline.main([toy.data, toy.output, "--resume"], spark)
+    assert capsys.readouterr().out.split() == "a 4 rows b 3 rows c 2 rows".split()
