@@ -7,7 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.functions.shipping import ship_with_tasks
@@ -15,6 +15,7 @@ from cabtally.llm.blocks import as_binaries, block_ranges, offsets_of, over_bloc
 from cabtally.llm.buckets import Forest, into_tiles, links_within_tiles, with_classes, with_components
 from cabtally.llm.rows import row_key
 from cabtally.llm.shingles import word_shingles
+from cabtally.llm.tables import read_documents
 from cabtally.operators.joins import Lookup
 from cabtally.sources.scratch import materialize
 
@@ -222,3 +223,8 @@ class _ShingleSets:
         in_text[self._shingles[self._offsets[text] : self._offsets[text + 1]]] = 1
         shared = np.add.reduceat(in_text[self._shingles], self._offsets[:-1], dtype=np.int32)
         return shared / (self._sizes + self._sizes[text] - shared)
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group the documents that a Jaccard similarity of 0.8 between their five-word shingles links."""
+    return minhash_classes(read_documents(spark, sf_dir))

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from cabtally.llm.rows import row_key, take_copies
+from cabtally.llm.rows import row_key, take_copies, take_kept
 from tests.builders import rows_of
 from tests.llm.corpus import SYLLABLES, corpus, prose, with_word_changed
 
@@ -68,6 +68,15 @@ def test_a_repeated_row_is_taken_as_often_as_its_decisions_add_up_to(spark, as_i
     assert Counter(rows_of(taken, "text")) == {("a",): 5, ("c",): 1, ("d",): 2, (None,): 1}
 
 
+def test_kept_rows_stay_whole_whether_or_not_they_are_shuffled(spark, as_if_huge):
+    extras = {"odd.name": F.lit(1), "_word": F.lit(2), "each": F.lit(3), "tags": F.create_map(F.lit("id"), "doc_id")}
+    documents = corpus(spark, [None, *map(prose, range(199))]).withColumns(extras)
+    is_kept = F.col("doc_id") % 10 > 0
+    kept = take_kept(documents, documents.select(row_key(), is_kept.alias("kept")))
+    assert kept.dtypes == documents.dtypes
+    assert kept.orderBy("doc_id").collect() == documents.where(is_kept).orderBy("doc_id").collect()
+
+
 def test_a_corpus_without_language_labels_keeps_its_texts(spark, tmp_path):
     documents = corpus(spark, [prose(1), prose(2, lang="dd"), "1234 ...", "", None], lang=[None] * 5)
     kept = corpus_pipeline.keep_clear_languages(spark, documents, str(tmp_path))
