@@ -1,14 +1,15 @@
 """Mixing sources to target weights by weighted sampling without replacement (Efraimidis and Spirakis, 2006)."""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cabtally.llm.tables import read_documents
 from cabtally.operators.joins import Lookup
 from cabtally.operators.ordering import earlier_rows, with_earlier_sum
-from cabtally.sources.scratch import materialize
+from cabtally.sources.scratch import Passes, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -18,9 +19,6 @@ BYTES_PER_SYMBOL_RUN = 50
 
 LEAST_QUALITY = 1e-9
 
-# At least this many documents, in the order of their keys, are on hand to fill the gap that a long one leaves.
-FILLERS = 1000
-
 
 def prose_quality(text: Column | str = "text") -> Column:
     """A sampling weight that needs no model: 1 for plain prose, and toward 0 for a text that is full of symbols."""
@@ -59,15 +57,17 @@ def mix_sources(
     `size` measures a document, by default in words, and the budget is by default the size of the corpus. No source is
     asked for more than `most_epochs` times its size; the others share what it cannot give. A source is first taken
     whole as often as its target allows. For the rest, its documents draw exponential keys with their `quality` as the
-    rate, and are taken whole in the order of those keys until their sizes add up to the target.
+    rate, and in the order of those keys each is taken whole if it still fits the target. Last, the shortest of the
+    others is taken if that brings the source nearer to its target.
 
     Returns a row per input row: `doc_id`, `size`, `source_size`, `target`, `taken` (size times copies), `source`,
     `copies` and the `carry` columns. The keys depend only on the seed and the rows, so reruns agree.
 
     A null source is a source like any other, and one without a positive weight gives nothing. A null or empty text has
-    size 0. A null or non-positive quality comes last. Repeated rows and rows without an id count as documents of their
-    own. A very long document is taken whole or not at all. An empty table gives an empty result. Equal keys are taken
-    in the order of their ids. Other columns are ignored, whatever their names.
+    size 0, and as it fills no gap it is drawn only ahead of the first document that does not fit. A null or
+    non-positive quality comes last. Repeated rows and rows without an id count as documents of their own. A very long
+    document is taken whole or not at all. An empty table gives an empty result. Equal keys are taken in the order of
+    their ids. Other columns are ignored, whatever their names.
     """
     size = F.regexp_count("text", F.lit(WORD)) if size is None else size
     rows = materialize(
@@ -76,6 +76,7 @@ def mix_sources(
             F.struct("source").alias("origin"),
             F.zeroifnull(size).cast("bigint").alias("size"),
             sampling_key(prose_quality() if quality is None else quality, seed).alias("key"),
+            F.monotonically_increasing_id().alias("serial"),
             *carry,
         )
     )
@@ -84,52 +85,61 @@ def mix_sources(
         _draw_remainders(rows, targets)
         .withColumn("copies", F.expr("epochs + int(is_drawn)"))
         .withColumn("taken", F.col("size") * F.col("copies"))
-        .select("doc_id", "size", "source_size", "target", "taken", "origin.source", "copies", *rows.columns[4:])
+        .select("doc_id", "size", "source_size", "target", "taken", "origin.source", "copies", *rows.columns[5:])
     )
 
 
 def _draw_remainders(rows: DataFrame, targets: Lookup) -> DataFrame:
-    """Mark as `is_drawn` the documents whose running size, in the order of their keys, stays within the `remainder`.
+    """Mark as `is_drawn` each document that, in the order of the keys, fits what is left of the `remainder`.
 
     The keys of a source are bucket-sorted on a log scale, on which no mix of rates can bunch them up. There are about
-    as many buckets as documents in each. The running sum over the buckets settles all but the `undecided` ones, where
-    it reaches the remainder, so only those few are shuffled and sorted document by document.
+    as many buckets as documents in each. The `serial` gives even the repeats of a row a `place` of their own.
     """
-    placed = targets.join_to(rows, ["origin"]).withColumn("bucket", F.expr("floor(ln(key) * sqrt(documents) / 8)"))
-    marked = _undecided_buckets(placed).join_to(placed, ["origin"], "left")
-    is_undecided = F.expr("coalesce(bucket BETWEEN undecided.first AND undecided.last, false)")
-    settled = marked.where(~is_undecided).withColumn("is_drawn", F.expr("coalesce(bucket < undecided.first, false)"))
-
-    def size_before(*leading: str) -> Column:
-        return F.zeroifnull(F.sum("size").over(earlier_rows(["origin"], [*leading, "key", "doc_id", "size"])))
-
-    # A long document can stop the sum well short. The rest, led by those that fit, then bring the gap nearest to zero.
-    room = F.col("remainder") - F.col("undecided.size_before")
-    gap = room - F.sum(F.expr("IF(overshoots, 0, size)")).over(Window.partitionBy("origin"))
-    sorted_out = (
-        marked.where(is_undecided)
-        .withColumn("overshoots", size_before() + F.col("size") > room)
-        .withColumn("is_too_long", F.col("size") > gap)
-        .withColumn("is_drawn", size_before("overshoots", "is_too_long") + F.col("size") / 2 < room)
-    )
-    return settled.union(sorted_out.select(*settled.columns))
-
-
-def _undecided_buckets(placed: DataFrame) -> Lookup:
-    """Per source with a remainder: the `first` bucket to reach it, the `last` with fillers, and the `size_before`."""
-    buckets = placed.where("remainder > 0").groupBy("origin", "remainder", "bucket")
-    earlier = earlier_rows(["origin"], ["bucket"])
-    fillers_before = F.sum("documents").over(earlier) - F.first("documents").over(earlier)
-    bounds = "struct(min(bucket) AS first, max(bucket) AS last, min(size_before) AS size_before) AS undecided"
-    return Lookup.of(
-        buckets.agg(F.sum("size").alias("size"), F.count("*").alias("documents"))
-        .withColumn("size_before", F.zeroifnull(F.sum("size").over(earlier)))
-        .where("size_before + size >= remainder")
-        .withColumn("fillers_before", F.zeroifnull(fillers_before))
-        .where(F.col("fillers_before") < FILLERS)
-        .groupBy("origin")
-        .agg(F.expr(bounds))
-    )
+    bucket, place = F.expr("floor(ln(key) * sqrt(documents) / 8)"), F.struct("key", "doc_id", "size", "serial")
+    placed = targets.join_to(rows, ["origin"]).withColumns({"bucket": bucket, "place": place})
+    fits = F.expr("forall(stops, each -> place < each.stop OR size BETWEEN 1 AND each.gap)")
+    marked = _stops(placed, targets).join_to(placed, ["origin"], "left")
+    return _rounded(marked.withColumn("is_drawn", F.coalesce(fits, F.col("remainder") > 0)), targets)
+
+
+def _stops(placed: DataFrame, targets: Lookup) -> Lookup:
+    """Per source, its `stops`: from each place `stop` on, only documents no longer than its `gap` can be drawn.
+
+    A pass sums the waiting documents until one does not fit. The running sum over the buckets finds its bucket, and
+    only that one is sorted document by document. All later documents that fit the gap wait for the next pass. The gap
+    shrinks from pass to pass, and they go on until no document fits.
+    """
+    waiting = placed.where("remainder > 0").selectExpr("origin", "bucket", "place", "size", "remainder AS gap")
+    passes, found = Passes(), []
+    while True:
+        documents = waiting.drop("gap")
+        buckets = waiting.groupBy("origin", "gap", "bucket").agg(F.sum("size").alias("size"))
+        undecided = _first_too_large(buckets, "bucket", targets).join_to(documents, ["origin", "bucket"])
+        stops = _first_too_large(undecided, "place", targets).select("origin", F.col("place").alias("stop"), "gap")
+        found.append(stops.table)
+        fillers = stops.join_to(documents, ["origin"]).where("place > stop AND size BETWEEN 1 AND gap")
+        waiting = passes.materialize(fillers.drop("stop"))
+        if waiting.isEmpty():
+            break
+    by_source = reduce(DataFrame.union, found).groupBy("origin")
+    return Lookup.of(by_source.agg(F.collect_list(F.struct("stop", "gap")).alias("stops")))
+
+
+def _first_too_large(items: DataFrame, order: str, targets: Lookup) -> Lookup:
+    """Per source: where in `order` the running `size` first exceeds the `gap`, and the `gap` that is left there."""
+    gap = F.col("gap") - F.zeroifnull(F.sum("size").over(earlier_rows(["origin"], [order])))
+    first = items.withColumn("gap", gap).where("gap >= 0 AND size > gap")
+    return targets.no_larger(materialize(first.select("origin", order, "gap")))
+
+
+def _rounded(marked: DataFrame, targets: Lookup) -> DataFrame:
+    """Also draw the shortest document of a source that did not fit, if it overshoots by less than the gap it closes."""
+    gap = F.first("remainder") - F.sum(F.expr("IF(is_drawn, size, 0)"))
+    shortest = F.min(F.when(F.expr("NOT is_drawn AND size > 0"), F.struct("size", "place")))
+    sources = marked.groupBy("origin").agg(gap.alias("gap"), shortest.alias("shortest"))
+    nearer = sources.where("shortest.size / 2 < gap").selectExpr("origin", "shortest.place.serial AS closing")
+    closed = targets.no_larger(materialize(nearer)).join_to(marked, ["origin"], "left")
+    return closed.withColumn("is_drawn", F.expr("is_drawn OR serial <=> closing"))
 
 
 def _source_targets(rows: DataFrame, weights: DataFrame, budget: float | None, most_epochs: int) -> Lookup:

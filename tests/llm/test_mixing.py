@@ -63,6 +63,47 @@ def test_odd_rows_and_a_long_document_that_does_not_fit(spark, as_if_huge):
     assert rows_of(figures) == [(None, 4, 12, 3, 12), ("a", 50_080, 50, 41, 50), ("b", 0, 0, 2, 0), ("c", 2, 0, 1, 0)]
 
 
+@pytest.mark.parametrize(
+    ("long_sizes", "short_size"),
+    [([2_000_000], "20"), ([700_000], "20"), ([2_000_000, 350_000, 350_000], "20"), ([700_000], "40 * (doc_id % 2)")],
+    ids=["far too long", "just too long", "several long", "half empty"],
+)
+def test_short_documents_fill_a_gap_of_any_width_that_long_ones_leave(spark, long_sizes, short_size):
+    # The long documents have the lowest ids, and a quality that puts them first.
+    documents = spark.range(50_000).selectExpr("id AS doc_id", "'word' AS text", "'a' AS source")
+    long_size = F.get(F.lit(long_sizes), F.col("doc_id").cast("int"))
+    size, quality = F.coalesce(long_size, F.expr(short_size)), F.when(long_size.isNull(), 1.0).otherwise(1e9)
+    mix = mix_sources(documents, weights_of(spark, a=1), budget=600_000, size=size, quality=quality)
+    assert rows_of(mix.agg(F.count("*"), F.sum("taken"))) == [(50_000, 600_000)]
+
+
+def drawn_one_by_one(documents, gap):
+    """Of (id, size) pairs in the order of their keys: each that fits, then the shortest other if that comes nearer."""
+    drawn, passed_over = [], []
+    for doc_id, size in documents:
+        if size > gap:
+            passed_over.append((doc_id, size))
+        elif size or not passed_over:
+            drawn.append((doc_id, size))
+            gap -= size
+    shortest = min(passed_over, key=lambda document: document[1])
+    return [*drawn, shortest] if shortest[1] / 2 < gap else drawn
+
+
+def test_the_draw_equals_a_walk_through_all_documents_with_uneven_sizes_and_repeated_rows(spark):
+    documents = spark.range(12_000).selectExpr(
+        "IF(id % 4000 < 200, NULL, id % 4000) AS doc_id", "string(id % 8000) AS text", "chr(97 + id % 4) AS source"
+    )
+    size = F.expr("IF(hash(text) % 10 = 0, 0, 5 + bigint(pow(1.01, pmod(xxhash64(text), 1200))))")
+    mix = mix_sources(documents, weights_of(spark, a=1, b=2, c=3, d=7), budget=20_000_000, size=size)
+    taken = rows_of(mix, "source", "target", "doc_id", "size", "copies")
+    by_key = documents.orderBy(sampling_key(prose_quality(), seed=0)).select("source", "doc_id", size).collect()
+    assert len(taken) == 12_000
+    for source, target in {row[:2] for row in taken}:
+        expected = drawn_one_by_one([row[1:] for row in by_key if row[0] == source], target)
+        assert Counter(row[2:4] for row in taken if row[0] == source and row[4]) == Counter(expected)
+
+
 def test_an_empty_table_gives_an_empty_mix(spark):
     documents = corpus(spark, [], source=[])
     assert mix_sources(documents, cycling_weights(documents)).isEmpty()
